@@ -1,11 +1,11 @@
 """Two yes-or-no questions: is this product a bundle, and will this sale come back?"""
 
 import datetime
+import json
 from collections.abc import Mapping
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -59,9 +59,20 @@ def with_chance(cases: DataFrame, features: list[str], label: str, is_training:
     hasher = FeatureHasher(inputCols=features, outputCol="features", numFeatures=_FEATURE_SLOTS)
     hashed = hasher.transform(cases).withColumn("label", F.col(label).cast("double"))
     learner = LogisticRegression(regParam=_PRIOR_ROWS / seen["total"], standardization=False)
-    scored = learner.fit(hashed.where(is_training)).transform(hashed)
-    chance = F.round(vector_to_array("probability")[1], _SCORE_DECIMALS)
-    return scored.select(*cases.columns, chance.alias("chance"))
+    chance = _probability(learner.fit(hashed.where(is_training)))
+    return hashed.select(*cases.columns, F.round(chance, _SCORE_DECIMALS).alias("chance"))
+
+
+def _probability(model: LogisticRegressionModel) -> Column:
+    """The model's answer for the sparse vector `features`.
+
+    `model.transform` would send the training summary and its session to the executors, which
+    Spark 4.1 cannot serialise once the session has observed metrics.
+    """
+    weights = F.from_json(F.lit(json.dumps(model.coefficients.toArray().tolist())), "array<double>")
+    vector = F.unwrap_udt("features")
+    terms = F.zip_with(vector["indices"], vector["values"], lambda slot, x: weights[slot] * x)
+    return 1 / (1 + F.exp(-F.aggregate(terms, F.lit(model.intercept), lambda a, b: a + b)))
 
 
 def detect_bundles(sales: DataFrame, bundles: DataFrame) -> DataFrame:
