@@ -1 +1,5 @@
-"""Split sales of bundles into their items and price them, on Spark."""
+"""Split sales of bundles into their items and price them, on Spark.
+
+A *batch* is the sales of one file date and account. A *call* archives a batch's bundle sales
+(*parents*) and replaces each by item rows (*children*). Start at `kitsplit.jobs.breakout`.
+"""

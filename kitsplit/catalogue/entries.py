@@ -10,7 +10,7 @@ from kitsplit.catalogue.pricing import with_line_price
 from kitsplit.functions.money import share, without_residue
 from kitsplit.functions.sales import VARIANT, holds, variant_key
 from kitsplit.operators.groups import Groups
-from kitsplit.sources.conform import default_value
+from kitsplit.sources.conform import default_sql
 from kitsplit.sources.tables import ENTRIES, LISTINGS, MAX_TEXT_LENGTH, TEXT
 
 HAS_KNOWN_KIND = "entry_kind IN ('add', 'change', 'remove')"
@@ -45,9 +45,8 @@ def latest_entries(entries: DataFrame, *columns: str) -> DataFrame:
 
 def listings_of(entries: DataFrame) -> DataFrame:
     """The entries with the account of their listing: the default if omitted, else as typed."""
-    default = default_value(LISTINGS.defaults["bundle_dist_acct"])
-    account = F.when(F.col("acct_omitted"), default).otherwise(F.col("bundle_dist_acct"))
-    return entries.withColumn("bundle_dist_acct", account)
+    account = f"if(acct_omitted, {default_sql(LISTINGS, 'bundle_dist_acct')}, bundle_dist_acct)"
+    return entries.withColumn("bundle_dist_acct", F.expr(account))
 
 
 def per_component(rows: DataFrame) -> DataFrame:

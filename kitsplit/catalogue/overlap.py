@@ -22,6 +22,7 @@ def duplicates(bundles: DataFrame, items: DataFrame) -> DataFrame:
 
     A bundle with a null item code has unknown content and is left out.
     """
+    variants = bundles.select("bundle_id", *variant_key("bundle_upc", "bundle_variant"))
     contents = (
         items.select("bundle_id", item_key())
         .groupBy("bundle_id")
@@ -31,7 +32,7 @@ def duplicates(bundles: DataFrame, items: DataFrame) -> DataFrame:
             fingerprint("item_upc").alias("content"),
         )
         .where("coded = item_count")
-        .join(bundles.select("bundle_id", *variant_key("bundle_upc", "bundle_variant")), "bundle_id")
+        .join(variants, "bundle_id")
     )
     grouped = Groups(contents, "content", "item_count").totals(
         contents,

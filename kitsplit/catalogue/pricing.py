@@ -98,13 +98,19 @@ def weighted_lines(catalogue: Catalogue) -> DataFrame:
     )
 
 
-def product_lines(catalogue: Catalogue, weighted: bool = False) -> DataFrame:
+def product_lines(
+    catalogue: Catalogue, weighted: bool = False, sold: DataFrame | None = None
+) -> DataFrame:
     """What a sale of each `product` is split into: the items of all its listed variants.
 
-    `booked_price` is the item's list price, or its weighted price if `weighted`.
+    `booked_price` is the item's list price, or its weighted price if `weighted`. Given `sold`,
+    only the products in that table are included.
     """
     bundles = catalogue.bundles.where("bundle_upc IS NOT NULL")
     bundles = bundles.select("bundle_id", fold("bundle_upc").alias("product"), "bundle_price")
+    if sold is not None:
+        products = sold.select("product").distinct()
+        bundles = lookup(bundles, products, ["product"], "semi", spread_by=["bundle_id"])
     if weighted:
         items, price = weighted_items(bundles, catalogue.items), "line_price"
     else:
@@ -140,10 +146,12 @@ def variant_items(bundles: DataFrame, items: DataFrame) -> DataFrame:
 
 
 def with_bases(items: DataFrame) -> DataFrame:
-    """The items that take part in a split to the cent, with `basis` and `basis_total`."""
+    """The items with a positive `basis`, with their bundle's `basis_total` and `paying_items`."""
     paying = items.withColumn("basis", basis_of("bundle_item_price"))
     paying = paying.where("basis > 0 AND bundle_id IS NOT NULL")
-    return Groups(items, "bundle_id").totals(paying, ITEM_ID, basis_total=F.sum("basis"))
+    return Groups(paying, "bundle_id").totals(
+        paying, ITEM_ID, basis_total=F.sum("basis"), paying_items=F.count("*")
+    )
 
 
 def price_cards(bundles: DataFrame, items: DataFrame) -> DataFrame:

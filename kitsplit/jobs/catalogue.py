@@ -20,7 +20,7 @@ from kitsplit.operators.numbering import bounds_of, sum_earlier
 from kitsplit.operators.skew import lookup
 from kitsplit.sources.inputs import Catalogue
 from kitsplit.sources.scratch import materialize, report
-from kitsplit.sources.tables import BUNDLES, ENTRIES, ITEMS, LISTINGS
+from kitsplit.sources.tables import BUNDLES, ENTRIES, ITEMS, LISTINGS, Table
 from kitsplit.sources.warehouse import Transaction, Warehouse
 
 LOADED_ENTRIES = "loaded_entry"
@@ -47,11 +47,13 @@ def load_additions(warehouse: Warehouse, entries: DataFrame) -> DataFrame:
         txn.append(LISTINGS.name, listings_of(new))
         txn.append(LOADED_ENTRIES, loaded)
 
-    stored = Catalogue.stored_in(txn)
+    def added_to(table: Table) -> DataFrame:
+        return txn.read(table.name, written_in="version").where(F.col("version") == txn.version)
+
     return (
-        loaded.join(stored.bundles, "bundle_id")
-        .join(stored.listings.drop("bundle_dist_id"), "bundle_id")
-        .join(stored.items, "bundle_id", "left")
+        loaded.join(added_to(BUNDLES), "bundle_id")
+        .join(added_to(LISTINGS).drop("bundle_dist_id"), "bundle_id")
+        .join(added_to(ITEMS), "bundle_id", "left")
         .selectExpr(
             "entry_id",
             "coalesce(int(bundle_item_id - last_item_id), 0) AS position",
@@ -157,15 +159,16 @@ def _describe_changes(catalogue: Catalogue, changes: DataFrame) -> DataFrame:
         F.count("*").alias("items"), F.sum("bundle_item_price").alias("item_total")
     )
     listings = catalogue.listings.groupBy("bundle_id").agg(F.count("*").alias("listings"))
+    applied = changes.select("bundle_id", "entry_id", "is_new")
     return (
-        catalogue.bundles.join(changes.select("bundle_id", "entry_id", "is_new"), "bundle_id", "left")
+        catalogue.bundles.join(applied, "bundle_id", "left")
         .join(items, "bundle_id", "left")
         .join(listings, "bundle_id", "left")
         .selectExpr(
             "bundle_id",
             "if(is_new, NULL, bundle_id) AS old_bundle_id",
             "entry_id",
-            "CASE is_new WHEN true THEN 'inserted' WHEN false THEN 'updated' ELSE 'kept' END action",
+            "if(entry_id IS NULL, 'kept', if(is_new, 'inserted', 'updated')) AS action",
             *_UPDATABLE,
             "coalesce(items, 0) AS item_count",
             "coalesce(listings, 0) AS listing_count",

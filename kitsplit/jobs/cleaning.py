@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kitsplit.functions.money import AMOUNT
+from kitsplit.functions.sales import SALE_ID
 from kitsplit.jobs.rewrite import dates_of, extents_of
 from kitsplit.operators.groups import Groups
 from kitsplit.operators.skew import lookup
-from kitsplit.plans.breakout import SALE_ID
 from kitsplit.sources.conform import check_columns
 from kitsplit.sources.scratch import materialize
 from kitsplit.sources.tables import SALES
@@ -65,15 +65,16 @@ def remove_reloads(warehouse: Warehouse) -> DataFrame:
 
 def with_violations(sales: DataFrame) -> DataFrame:
     """Add `violations`: each `rule` that the row breaks, with the `difference` of a wrong sum."""
-    checks = {rule: (broken, "NULL") for rule, broken in _MISSING_VALUE_RULES.items()}
+
+    def check(rule: str, broken: str, difference: str = "NULL") -> str:
+        violation = f"struct('{rule}' AS rule, CAST({difference} AS {AMOUNT}) AS difference)"
+        return f"if({broken}, array({violation}), array())"
+
+    checks = [check(rule, broken) for rule, broken in _MISSING_VALUE_RULES.items()]
     for rule, (stated, parts, allowed) in _SUM_RULES.items():
         difference = " - ".join(f"CAST({name} AS {AMOUNT})" for name in [stated, *parts])
-        checks[rule] = (f"abs({difference}) > {allowed}", difference)
-    found = ", ".join(
-        f"if({broken}, array(struct('{rule}' AS rule, CAST({gap} AS {AMOUNT}) AS difference)), array())"
-        for rule, (broken, gap) in checks.items()
-    )
-    return sales.withColumn("violations", F.expr(f"concat({found})"))
+        checks.append(check(rule, f"abs({difference}) > {allowed}", difference))
+    return sales.withColumn("violations", F.expr(f"concat({', '.join(checks)})"))
 
 
 def validate(warehouse: Warehouse, sales: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """Setting up a warehouse: the catalogue tables, the archive and the two pricing views."""
 
+import json
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -11,6 +12,10 @@ from kitsplit.sources.warehouse import Snapshot, Warehouse
 
 INSTALLED_TABLES = (*CATALOGUE_TABLES, ARCHIVE)
 
+_DESCRIPTION = """array<struct<
+    column_name: string, position: int, data_type: string, is_identity: boolean,
+    default_rule: string>>"""
+
 _VIEWS = {
     "bundle_item_totals": """
         WITH sums AS (
@@ -60,16 +65,17 @@ def describe(snapshot: Snapshot) -> DataFrame:
     def columns_of(name: str) -> DataFrame:
         table = snapshot.definition(name)
         described = [
-            F.struct(
-                F.lit(column.name).alias("column_name"),
-                F.lit(position).alias("position"),
-                F.lit(column.dataType.simpleString()).alias("data_type"),
-                F.lit(column.name == table.identity).alias("is_identity"),
-                F.lit(table.defaults.get(column.name)).cast("string").alias("default_rule"),
-            )
+            {
+                "column_name": column.name,
+                "position": position,
+                "data_type": column.dataType.simpleString(),
+                "is_identity": column.name == table.identity,
+                "default_rule": table.defaults.get(column.name),
+            }
             for position, column in enumerate(table.schema, start=1)
         ]
+        columns = F.inline(F.from_json(F.lit(json.dumps(described)), _DESCRIPTION))
         counted = snapshot.read(name).agg(F.count("*").alias("row_count"))
-        return counted.select(F.lit(name).alias("table_name"), F.inline(F.array(described)), "row_count")
+        return counted.select(F.lit(name).alias("table_name"), columns, "row_count")
 
     return reduce(DataFrame.union, map(columns_of, snapshot))

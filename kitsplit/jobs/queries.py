@@ -1,23 +1,20 @@
 """The jobs as queries: each runs on a new working copy of a folder of input tables."""
 
 import datetime
-from contextlib import suppress
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kitsplit.catalogue.pricing import product_lines
-from kitsplit.functions.money import sum_amounts, to_amount
+from kitsplit.functions.money import sum_amounts
 from kitsplit.functions.sales import ITEM_PRICE_COLUMNS, in_batch
 from kitsplit.jobs import breakout, catalogue, cleaning, install, intake, repair, restore
 from kitsplit.jobs.breakout import Options, Outcome, break_out_batch
-from kitsplit.jobs.rewrite import extents_of, store_children
-from kitsplit.plans.breakout import split
+from kitsplit.jobs.drill import rehearse_restarts
+from kitsplit.jobs.rewrite import extents_of, new_keys, store_children
+from kitsplit.plans.breakout import split_with_keys
 from kitsplit.plans.queries import ACCOUNT, FILEDATE
 from kitsplit.sources.inputs import Catalogue, Inputs
 from kitsplit.sources.tables import ARCHIVE, CATALOGUE_TABLES, SALES, STORED_SALES
-from kitsplit.sources.warehouse import Warehouse
 
 _ALL_TABLES = (STORED_SALES, ARCHIVE, *CATALOGUE_TABLES)
 
@@ -86,8 +83,9 @@ def append_children(
     with inputs.working_copy(STORED_SALES).transaction() as txn:
         sales = txn.read(SALES.name)
         parents = sales.where(Options().is_parent(in_batch(filedate, account)))
-        children = split(parents, product_lines(inputs.catalogue))
-        store_children(txn, SALES.name, extents_of(parents), sales, children)
+        extents = extents_of(parents)
+        children = split_with_keys(parents, inputs.catalogue, new_keys(txn, SALES.name, extents))
+        store_children(txn, SALES.name, extents, sales, children)
     return txn.read(SALES.name)
 
 
@@ -124,47 +122,12 @@ def breakout_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-class _DrillStop(Exception):
-    """Ends a call on purpose."""
-
-
 def breakout_restart(
     spark: SparkSession, data_dir: str, filedate: datetime.date = FILEDATE, account: str = ACCOUNT
 ) -> DataFrame:
     """A recovery drill: control totals after stopping a call at each point and restarting it."""
-
-    def drill(stop_point: str) -> DataFrame:
-        def stop_there(point: str) -> None:
-            if point == stop_point:
-                raise _DrillStop
-
-        root = Inputs(spark, data_dir).working_copy(*_ALL_TABLES).root
-        with suppress(_DrillStop):
-            options = Options(progress=stop_there)
-            break_out_batch(Warehouse(spark, root), filedate, account, options, run_id="drill")
-        warehouse = Warehouse(spark, root)
-        call = break_out_batch(warehouse, filedate, account, run_id="drill")
-        kinds = {"sale": call.sales, "parent": call.replaced}
-        rows = [rows.selectExpr(f"'{kind}' kind", "recordseq", "net_sales") for kind, rows in kinds.items()]
-        rows.append(warehouse.read(ARCHIVE.name).selectExpr("'archived'", "NULL", "NULL"))
-        return reduce(DataFrame.union, rows).withColumn("stop_point", F.lit(stop_point))
-
-    points = (breakout.BEFORE_WRITES, breakout.BETWEEN_WRITES, breakout.AFTER_WRITES)
-    per_key = (
-        reduce(DataFrame.union, map(drill, points))
-        .groupBy("stop_point", "recordseq")
-        .agg(
-            *[F.expr(f"count_if(kind = '{kind}') AS {kind}") for kind in ("sale", "parent", "archived")],
-            F.sum(to_amount(F.expr("if(kind = 'sale', net_sales, NULL)"))).alias("net_sales"),
-        )
-    )
-    return per_key.groupBy("stop_point").agg(
-        F.sum("sale").alias("sales_rows"),
-        F.expr("count_if(sale > 0) AS distinct_keys"),
-        F.sum("archived").alias("archive_rows"),
-        F.expr("count_if(sale > 0 AND parent > 0) AS parents_left"),
-        F.sum("net_sales").alias("net_sales"),
-    )
+    inputs = Inputs(spark, data_dir)
+    return rehearse_restarts(lambda: inputs.working_copy(*_ALL_TABLES), filedate, account)
 
 
 def repair_interrupted_runs(spark: SparkSession, data_dir: str) -> DataFrame:

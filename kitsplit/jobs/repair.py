@@ -8,12 +8,11 @@ from pyspark.sql import functions as F
 
 from kitsplit.catalogue.audit import product_profiles
 from kitsplit.catalogue.entries import IS_ADDITION, per_component
-from kitsplit.catalogue.pricing import product_lines
-from kitsplit.functions.sales import account_key, is_blank_row, is_item_row
+from kitsplit.functions.sales import SALE_ID, account_key, is_blank_row, is_item_row
 from kitsplit.functions.text import fold
-from kitsplit.jobs.rewrite import dates_of, extents_of, store_children
+from kitsplit.jobs.rewrite import dates_of, extents_of, new_keys, store_children
 from kitsplit.operators.skew import lookup
-from kitsplit.plans.breakout import SALE_ID, as_children, split, with_keys_of
+from kitsplit.plans.breakout import as_children, split_with_keys, with_keys_of
 from kitsplit.sources.inputs import Catalogue
 from kitsplit.sources.scratch import materialize
 from kitsplit.sources.tables import ARCHIVE, BIGINT, SALES
@@ -38,7 +37,8 @@ def finish_interrupted_calls(warehouse: Warehouse) -> DataFrame:
         # A child under an archived key would look like one more leftover parent.
         txn.reserve_ids(SALES.name, archive.agg(F.max("recordseq")).first()[0])
         kept = sales.join(repairs, "recordseq", "anti")
-        store_children(txn, SALES.name, extents, kept, split(unsplit, product_lines(catalogue)))
+        children = split_with_keys(unsplit, catalogue, new_keys(txn, SALES.name, extents))
+        store_children(txn, SALES.name, extents, kept, children)
     return repairs
 
 
@@ -65,13 +65,14 @@ def refill_blanks(warehouse: Warehouse, entries: DataFrame) -> DataFrame:
     """Replace the blank rows of bundles that have since been typed in by their item rows.
 
     A blank row has lost its variant id, so it is matched by product and size to the last addition
-    that has components. Its sale is archived already. Returns the new rows, without their keys.
+    that has components. Its sale is archived already. Returns the new rows.
     """
     size = ["product", "size"]
     contents = (
         entries.where(f"{IS_ADDITION} AND size(components) > 0")
         .groupBy(fold("bundle_upc").alias("product"), fold("bundle_size").alias("size"))
-        .agg(F.max("entry_id").alias("entry_id"), F.max_by("components", "entry_id").alias("components"))
+        .agg(F.max_by(F.struct("entry_id", "components"), "entry_id").alias("entry"))
+        .select(*size, "entry.*")
     )
     with warehouse.transaction() as txn:
         sales = txn.read(SALES.name)
@@ -80,9 +81,12 @@ def refill_blanks(warehouse: Warehouse, entries: DataFrame) -> DataFrame:
         )
         blanks = materialize(lookup(blanks, contents, size, "left", spread_by=SALE_ID))
         known = blanks.where("entry_id IS NOT NULL")
+        extents = extents_of(known)
+        known = new_keys(txn, SALES.name, extents).reserve(known, F.size("components"))
         children = as_children(per_component(known), "item_upc", "item_name", "item_price")
+        children = children.withColumn("recordseq", F.expr("key_before + position"))
         kept = sales.where(~is_blank_row()).union(blanks.where("entry_id IS NULL").to(sales.schema))
-        store_children(txn, SALES.name, extents_of(known), kept, children, order=["position"])
+        store_children(txn, SALES.name, extents, kept, children)
     return children
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from kitsplit.functions.sales import (
     ITEM_COLUMNS,
     ITEM_PRICE_COLUMNS,
+    SALE_ID,
     account_key,
     holds,
     in_batch,
@@ -22,7 +23,7 @@ from kitsplit.functions.text import fold
 from kitsplit.jobs.rewrite import dates_of, extents_of
 from kitsplit.operators.groups import Groups
 from kitsplit.operators.skew import lookup
-from kitsplit.plans.breakout import SALE_ID
+from kitsplit.plans.breakout import with_keys_of
 from kitsplit.sources.scratch import materialize
 from kitsplit.sources.tables import ARCHIVE, SALES
 from kitsplit.sources.warehouse import Warehouse, in_partitions
@@ -61,15 +62,15 @@ def undo_calls(warehouse: Warehouse, batch: tuple[datetime.date, str] | None = N
         archive = txn.read(ARCHIVE.name)
         archived = materialize(_archived_sales(archive.where(in_scope)))
         dates = dates_of(extents_of(archived))
-        undone = archived.select("batch", F.lit(True).alias("is_undone")).distinct()
         sales = txn.read(SALES.name)
-        marked = sales.where(in_partitions(SALES, dates)).withColumn("batch", _batch())
-        marked = lookup(marked, materialize(undone), ["batch"], "left", spread_by=SALE_ID)
-        is_removed = holds(F.col("is_undone") & _looks_like_child())
-        children = materialize(marked.where(is_removed))
-
-        plan = materialize(_with_donors(_with_obstacles(archived, sales, children), children))
-        rows = marked.where(~is_removed).unionByName(_rebuilt(plan), allowMissingColumns=True)
+        of_dates = sales.where(in_partitions(SALES, dates))
+        children = materialize(with_keys_of(of_dates, _child_keys(of_dates, archived)))
+        children = children.withColumn("batch", _batch())
+        kept = sales.join(children, "recordseq", "anti")
+
+        plan = materialize(_with_obstacles(archived, kept, children))
+        plan = materialize(_with_donors(plan, children))
+        rows = kept.unionByName(_rebuilt(plan), allowMissingColumns=True)
         txn.replace_partitions(SALES.name, dates, rows)
         txn.replace_partitions(ARCHIVE.name, dates, archive.where(~in_scope))
         txn.append(UNDONE_CHILDREN, children.to(sales.schema))
@@ -90,11 +91,28 @@ def _batch() -> Column:
     return F.struct("filedate", account_key())
 
 
-def _looks_like_child() -> Column:
-    """A child names its parent, has its item's code twice, or lacks a code and has one price."""
-    one_price = " AND ".join(f"net_sales <=> {name}" for name in ITEM_PRICE_COLUMNS)
+def _child_keys(sales: DataFrame, archived: DataFrame) -> DataFrame:
+    """The keys of the children in the archived batches.
+
+    A child names its parent or has its item's code twice. That of an item without a code has
+    neither, so it is told by having one price in all four amounts and an archived product, but
+    neither the key nor the title of an archived bundle sale.
+    """
+    product = F.struct(_batch(), fold("product_id"))
+    names = {"batch": _batch(), "product": product, "title": F.struct(product, "product_title")}
+    sales, archived = sales.withColumns(names), archived.withColumns(names)
+
+    def by(key: str, how: str, rows: DataFrame, table: DataFrame = archived) -> DataFrame:
+        return lookup(rows, table.select(key).distinct(), [key], how, spread_by=SALE_ID)
+
+    is_evident = holds(F.isnotnull("source_recordseq") | is_item_row())
+    evident = by("batch", "semi", sales.where(is_evident))
     no_code = "variant_id IS NULL AND fix_upc IS NULL AND variant_title IS NOT NULL"
-    return F.isnotnull("source_recordseq") | is_item_row() | F.expr(f"{no_code} AND {one_price}")
+    one_price = " AND ".join(f"net_sales <=> {name}" for name in ITEM_PRICE_COLUMNS)
+    likely = by("product", "semi", sales.where(~is_evident & F.expr(f"{no_code} AND {one_price}")))
+    likely = by("recordseq", "anti", likely)
+    likely = by("title", "anti", likely, archived.dropna(subset=["variant_id", "product_title"]))
+    return evident.select("recordseq").union(likely.select("recordseq"))
 
 
 def _archived_sales(archive: DataFrame) -> DataFrame:
@@ -107,32 +125,29 @@ def _archived_sales(archive: DataFrame) -> DataFrame:
     return sales.select("recordseq", "sale.*").withColumn("batch", _batch())
 
 
-def _with_obstacles(archived: DataFrame, sales: DataFrame, children: DataFrame) -> DataFrame:
+def _with_obstacles(archived: DataFrame, kept: DataFrame, children: DataFrame) -> DataFrame:
     """Add the `obstacle` to putting each archived sale back, null if there is none."""
     # Splitting a child again yields all lines of its product, so a twin of it is among them.
     line = F.struct("batch", fold("product_id"), "variant_id", "product_title").alias("line")
     lines = children.select(line, F.lit(True).alias("is_item")).distinct()
-    staying = sales.select("recordseq").join(children, "recordseq", "anti")
     obstacle = F.expr(
         """CASE WHEN recordseq IS NULL THEN 'no_key' WHEN is_present THEN 'still_present'
                 WHEN is_item THEN 'item_row' END"""
     )
     flagged = lookup(archived.select("*", line), lines, ["line"], "left", spread_by=SALE_ID)
-    flagged = flagged.join(staying.withColumn("is_present", F.lit(True)), "recordseq", "left")
+    flagged = flagged.join(kept.selectExpr("recordseq", "true AS is_present"), "recordseq", "left")
     return flagged.withColumn("obstacle", obstacle).drop("line", "is_item", "is_present")
 
 
 def _with_donors(archived: DataFrame, children: DataFrame) -> DataFrame:
     """Add `donor`: the copied columns of one child of each sale to put back, if one is known."""
     parents = archived.where("obstacle IS NULL")
-    named = (
-        children.where("source_recordseq IS NOT NULL")
-        .groupBy("source_recordseq")
-        .agg(F.min("recordseq"))
-        .toDF("recordseq", "child_key")
-    )
+    names_parent = parents.selectExpr("recordseq AS source_recordseq", "true AS names_parent")
+    linked = lookup(children, names_parent, ["source_recordseq"], "left", spread_by=SALE_ID)
+    named = linked.where("names_parent").groupBy("source_recordseq").agg(F.min("recordseq"))
+    named = named.toDF("recordseq", "child_key")
     paired = _pair_in_key_order(
-        parents.join(named, "recordseq", "anti"), children.where("source_recordseq IS NULL")
+        parents.join(named, "recordseq", "anti"), linked.where("names_parent IS NULL")
     )
     copies = children.selectExpr("recordseq AS child_key", f"struct({', '.join(_COPIED)}) AS donor")
     donors = named.union(paired).join(copies, "child_key").drop("child_key")

@@ -5,5 +5,5 @@ WITH afterwards AS (
 SELECT unnest(['before_writes', 'between_writes', 'after_writes']) AS stop_point,
        count(*) AS sales_rows, count(*) AS distinct_keys,
        (SELECT count(*) FROM archive) + (SELECT count(*) FROM batch_parents) AS archive_rows,
-       0::BIGINT AS parents_left, sum(net_amount) AS net_sales
+       0::BIGINT AS parents_left, coalesce(sum(net_amount), 0) AS net_sales
 FROM afterwards

@@ -9,9 +9,10 @@ from pyspark.ml.feature import FeatureHasher
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kitsplit.functions.sales import holds, is_kind, is_unsplit_bundle_sale
+from kitsplit.functions.sales import SALE_ID, holds, is_kind
 from kitsplit.functions.text import fold, mentions_bundle
-from kitsplit.operators.groups import join_as_of
+from kitsplit.operators.groups import Groups, join_as_of
+from kitsplit.plans.breakout import unsplit_bundle_sales
 from kitsplit.sources.scratch import materialize_measured
 
 RETURN_WINDOW_DAYS = 60
@@ -20,6 +21,8 @@ RETURN_WINDOW_DAYS = 60
 _FEATURE_SLOTS = 1 << 12
 # The weight of the penalty on coefficients, in training rows.
 _PRIOR_ROWS = 10
+# Further steps no longer change the ranking of held-out cases.
+_FITTING_STEPS = 25
 _SCORE_DECIMALS = 6
 
 # Aggregates over a product's sales. Its title and ids are left out on purpose.
@@ -46,7 +49,9 @@ def _named(features: Mapping[str, str]) -> list[Column]:
     return [F.expr(f"{expression} AS {name}") for name, expression in features.items()]
 
 
-def with_chance(cases: DataFrame, features: list[str], label: str, is_training: Column) -> DataFrame:
+def with_chance(
+    cases: DataFrame, features: list[str], label: str, is_training: Column
+) -> DataFrame:
     """Add the `chance` that `label` holds, by logistic regression on the training rows.
 
     Where those rows do not show both outcomes, every chance is their smoothed rate.
@@ -58,7 +63,9 @@ def with_chance(cases: DataFrame, features: list[str], label: str, is_training:
         return cases.withColumn("chance", F.lit((seen["positive"] + 1) / (seen["total"] + 2)))
     hasher = FeatureHasher(inputCols=features, outputCol="features", numFeatures=_FEATURE_SLOTS)
     hashed = hasher.transform(cases).withColumn("label", F.col(label).cast("double"))
-    learner = LogisticRegression(regParam=_PRIOR_ROWS / seen["total"], standardization=False)
+    learner = LogisticRegression(
+        regParam=_PRIOR_ROWS / seen["total"], standardization=False, maxIter=_FITTING_STEPS
+    )
     chance = _probability(learner.fit(hashed.where(is_training)))
     return hashed.select(*cases.columns, F.round(chance, _SCORE_DECIMALS).alias("chance"))
 
@@ -69,7 +76,8 @@ def _probability(model: LogisticRegressionModel) -> Column:
     `model.transform` would send the training summary and its session to the executors, which
     Spark 4.1 cannot serialise once the session has observed metrics.
     """
-    weights = F.from_json(F.lit(json.dumps(model.coefficients.toArray().tolist())), "array<double>")
+    coefficients = json.dumps(model.coefficients.toArray().tolist())
+    weights = F.from_json(F.lit(coefficients), "array<double>")
     vector = F.unwrap_udt("features")
     terms = F.zip_with(vector["indices"], vector["values"], lambda slot, x: weights[slot] * x)
     return 1 / (1 + F.exp(-F.aggregate(terms, F.lit(model.intercept), lambda a, b: a + b)))
@@ -101,7 +109,7 @@ def return_risk(sales: DataFrame, first_day: datetime.date, last_day: datetime.d
     """
     line = ["order", "variant"]
     # With time running backwards, the latest return "as of" a sale is the next one to come.
-    parents = sales.where(is_unsplit_bundle_sale()).select(
+    parents = unsplit_bundle_sales(sales).select(
         "*",
         fold("order_id").alias("order"),
         fold("variant_id").alias("variant"),
@@ -118,5 +126,7 @@ def return_risk(sales: DataFrame, first_day: datetime.date, last_day: datetime.d
     )
     returned = holds(F.expr(f"countdown - version <= {RETURN_WINDOW_DAYS}"))
     cases = join_as_of(orders, returns, line, "countdown").withColumn("returned", returned)
-    scored = with_chance(cases.drop(*line), list(_SALE_FEATURES), "returned", F.col("is_past"))
+    # One return can answer both a past and a scored sale of an order line; it must not be learned.
+    cases = Groups(orders, *line).totals(cases, SALE_ID, all_past=F.bool_and("is_past"))
+    scored = with_chance(cases.drop(*line), list(_SALE_FEATURES), "returned", F.col("all_past"))
     return scored.where("NOT is_past").selectExpr("recordseq", "returned", "chance AS risk")

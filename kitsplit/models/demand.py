@@ -4,30 +4,34 @@ import datetime
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kitsplit.functions.money import sum_or_zero
+from kitsplit.plans.breakout import unsplit_bundle_sales
 from kitsplit.reports.revenue import item_sales
 from kitsplit.sources.scratch import materialize_measured
 
 # How many of the months before the forecast serve as examples.
 _TRAINING_MONTHS = 6
+# With fewer examples than this per feature, the forecast is the mean of the last quarter.
+_EXAMPLES_PER_FEATURE = 10
 
-# The spans of earlier months whose units describe an item, counted back from the month in hand.
+# The units that describe an item, by how many months before the month in hand they were ordered.
 _SPANS = {
-    "last_month": (-1, -1),
-    "second_last_month": (-2, -2),
-    "third_last_month": (-3, -3),
-    "last_quarter": (-3, -1),
-    "last_half_year": (-6, -1),
-    "past_units": (Window.unboundedPreceding, -1),
+    "last_month": "ago = 1",
+    "second_last_month": "ago = 2",
+    "third_last_month": "ago = 3",
+    "last_quarter": "ago BETWEEN 1 AND 3",
+    "last_half_year": "ago BETWEEN 1 AND 6",
+    "past_units": "ago > 0",
 }
 _FEATURES = {
     **{f"log_{span}": f"ln(1 + greatest({span}, 0))" for span in _SPANS},
     "log_age": "ln(age)",
     "log_rate": "ln(1 + greatest(past_units, 0) / age)",
 }
+_LABEL = "ln(1 + greatest(units, 0))"
 
 
 def forecast_demand(
@@ -38,57 +42,47 @@ def forecast_demand(
     One regression, shared by all items, learns from the preceding months how a month's units
     follow from an item's recent past. `actual_units` is there for judging it and is not used.
     """
+    features = [f"{expression} AS {name}" for name, expression in _FEATURES.items()]
     history, counted = materialize_measured(
-        _histories(sales, bundles, items, month), examples=F.expr("count_if(month < 0)")
+        _histories(sales, bundles, items, month).selectExpr("*", *features),
+        examples=F.expr("count_if(in_hand < 0)"),
     )
-    if counted["examples"] > 10 * len(_FEATURES):
-        features = history.selectExpr(
-            "*",
-            "ln(1 + greatest(units, 0)) AS label",
-            *[f"{expression} AS {name}" for name, expression in _FEATURES.items()],
-        )
-        features = VectorAssembler(inputCols=list(_FEATURES), outputCol="features").transform(features)
-        model = LinearRegression(solver="normal", regParam=1e-3).fit(features.where("month < 0"))
-        history, forecast = model.transform(features), "expm1(prediction)"
-    else:
-        forecast = "last_quarter / least(age, 3)"
-    return history.where("month = 0").selectExpr(
-        "item_upc", "past_units", "units AS actual_units", f"greatest({forecast}, 0) AS forecast_units"
+    forecast = "last_quarter / least(age, 3)"
+    if counted["examples"] > _EXAMPLES_PER_FEATURE * len(_FEATURES):
+        assembler = VectorAssembler(inputCols=list(_FEATURES), outputCol="features")
+        history = assembler.transform(history).selectExpr("*", f"{_LABEL} AS label")
+        model = LinearRegression(solver="normal", regParam=1e-3).fit(history.where("in_hand < 0"))
+        history, forecast = model.transform(history), "expm1(prediction)"
+    return history.where("in_hand = 0").selectExpr(
+        "item_upc",
+        "past_units",
+        "units AS actual_units",
+        f"round(greatest({forecast}, 0), 6) AS forecast_units",
     )
 
 
 def _histories(
     sales: DataFrame, bundles: DataFrame, items: DataFrame, month: datetime.date
 ) -> DataFrame:
-    """Per item and recent `month` after its first (0 is the forecast's): units, age and spans."""
-    offset = f"(year(day) - {month.year}) * 12 + month(day) - {month.month}"
-    ordered = sales.withColumns(
-        {"month": F.expr(offset), "net_quantity": F.col("ordered_item_quantity")}
-    )
-    credits = item_sales(ordered.where("month <= 0"), bundles, items, "month")
-    # Months too old for any span but the whole past are summed as one.
-    oldest = -_TRAINING_MONTHS + _SPANS["last_half_year"][0] - 1
-    monthly = [
-        sum_or_zero(F.expr(f"if(greatest(month, {oldest}) = {each}, units, 0)"))
-        for each in range(oldest, 1)
-    ]
-    series = credits.groupBy("item_upc").agg(
-        F.min("month").alias("first_month"), F.array(monthly).alias("series")
-    )
-
-    def units_in(first: int, last: int) -> str:
-        start = "1" if first == Window.unboundedPreceding else f"place + {first}"
-        return f"aggregate(slice(series, {start}, place + {last} - ({start}) + 1), 0L, (a, b) -> a + b)"
+    """The `units`, `age` and spans of each item in each recent month after its first.
 
+    `in_hand` counts the months from the one to be forecast, which is 0.
+    """
+    offset = F.expr(f"(year(day) - {month.year}) * 12 + month(day) - {month.month}")
+    ordered = unsplit_bundle_sales(sales).withColumns(
+        {"month": offset, "net_quantity": F.col("ordered_item_quantity")}
+    )
+    spans = {"units": "ago = 0", **_SPANS}
     return (
-        series.selectExpr("*", f"explode(sequence({-_TRAINING_MONTHS}, 0)) AS month")
-        .where("month > first_month")
-        .selectExpr("*", f"month - {oldest} + 1 AS place")
-        .selectExpr(
-            "item_upc",
-            "month",
-            "month - first_month AS age",
-            "element_at(series, place) AS units",
-            *[f"{units_in(*span)} AS {name}" for name, span in _SPANS.items()],
+        item_sales(ordered.where("month <= 0"), bundles, items, "month")
+        .groupBy("item_upc", "month")
+        .agg(sum_or_zero("units").alias("ordered"))
+        .selectExpr("*", f"explode(sequence(greatest(month, {-_TRAINING_MONTHS}), 0)) AS in_hand")
+        .selectExpr("*", "in_hand - month AS ago")
+        .groupBy("item_upc", "in_hand")
+        .agg(
+            F.max("ago").alias("age"),
+            *[F.expr(f"sum(if({span}, ordered, 0)) AS {name}") for name, span in spans.items()],
         )
+        .where("age > 0")
     )

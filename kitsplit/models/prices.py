@@ -24,7 +24,8 @@ def impute_prices(bundles: DataFrame, items: DataFrame) -> DataFrame:
     """
     role = f"""CASE WHEN NOT {IS_PRICED} THEN 'missing' WHEN bundle_item_id % 5 = 0 THEN 'test'
                     ELSE 'train' END AS role"""
-    rows = items.select("*", F.expr(role), item_key(), article_kind("bundle_item_name").alias("kind"))
+    kind = article_kind("bundle_item_name").alias("kind")
+    rows = items.select("*", F.expr(role), item_key(), kind)
     train = rows.where("role = 'train'")
     median = F.percentile_approx("bundle_item_price", 0.5)
     overall = train.agg(median).first()[0] or 1.0
@@ -34,7 +35,7 @@ def impute_prices(bundles: DataFrame, items: DataFrame) -> DataFrame:
 
     trusted = F.expr(f"if(abs(ln(by_item_upc / by_kind)) > {_MOST_LOG_GAP}, NULL, by_item_upc)")
     rows = rows.withColumn("predicted_price", F.coalesce(trusted, "by_kind", F.lit(overall)))
-    rows = rows.withColumn("price", F.expr("if(role = 'missing', predicted_price, bundle_item_price)"))
+    rows = rows.selectExpr("*", "if(role = 'missing', predicted_price, bundle_item_price) AS price")
     known = bundles.selectExpr("bundle_id", "true AS known")
     return join_bundles(with_weights(rows, "price"), known, "left").selectExpr(
         "bundle_item_id",

@@ -1,4 +1,11 @@
-"""Splitting amounts into whole cents that add up, by the method of largest remainders."""
+"""Splitting amounts into whole cents that add up, by the method of largest remainders.
+
+Each part gets its exact share of an amount's magnitude rounded down. The cents left over go one
+each to the largest remainders, among equals to the earlier part. Signs and nulls are kept.
+
+`apportion_packed` needs no shuffle, but wants the parts of a whole in one array. `apportion` works
+on one row per part and takes wholes of any size. Both give the same shares.
+"""
 
 from collections.abc import Sequence
 
@@ -8,37 +15,71 @@ from pyspark.sql import functions as F
 from kitsplit.functions.money import CENTS
 from kitsplit.operators.groups import Groups
 
+MOST_PACKED_PARTS = 1000
+
+# In these SQL templates, {0} stands for the name of an amount column.
+_IN_CENTS = f"bigint(CAST({{0}} AS {CENTS}) * 100)"
+
+
+def _scaled(basis: str, operator: str) -> str:
+    """Cents times basis, `div` or `%` the total: in integers, or in decimals on overflow."""
+    quick = f"try_multiply(abs({{0}}_cents), {basis})"
+    wide = f"CAST(abs({{0}}_cents) AS decimal(18,0)) * CAST({basis} AS decimal(19,0))"
+    return f"coalesce({quick} {operator} basis_total, bigint({wide} {operator} basis_total))"
+
+
+def _signed(magnitude: str) -> str:
+    return f"CAST(CAST({magnitude} AS decimal(18,0)) * if({{0}}_cents < 0, -0.01, 0.01) AS {CENTS})"
+
+
+def _for_each(rows: DataFrame, amounts: Sequence[str], **templates: str) -> DataFrame:
+    """Add a column `<amount>_<name>` for each amount and template."""
+    added = [f"{sql} AS {{0}}_{name}".format(a) for name, sql in templates.items() for a in amounts]
+    return rows.selectExpr("*", *added)
+
 
 def basis_of(price: str) -> Column:
     """A price rounded to four places, as a whole number, so that proportions are exact."""
     return F.expr(f"bigint(CAST({price} AS decimal(22,4)) * 10000)")
 
 
-def apportion(parts: DataFrame, wholes: Groups, amounts: Sequence[str], tie: str) -> DataFrame:
-    """Replace each amount column by the part's share of it, to the cent.
+def apportion(parts: DataFrame, wholes: Groups, amounts: Sequence[str], order: str) -> DataFrame:
+    """Replace each amount column by the part's share of it.
 
-    Every part of a whole carries the whole's amounts, its own positive `basis` and the whole's
-    `basis_total`. It gets its exact share of each magnitude rounded down; the cents left over go
-    to the largest remainders, equal ones to the lowest `tie`. Signs and nulls are kept.
+    Every part carries the amounts and `basis_total` of its whole, and its own positive `basis`.
     """
-    names = parts.columns
-
-    def each(**templates: str) -> dict[str, Column]:
-        return {
-            f"{amount}_{role}": F.expr(template.format(amount))
-            for role, template in templates.items()
-            for amount in amounts
-        }
-
-    exact = "CAST(abs({0}_cents) AS decimal(18,0)) * CAST(basis AS decimal(19,0))"
-    parts = parts.withColumns(each(cents=f"bigint(CAST({{0}} AS {CENTS}) * 100)")).withColumns(
-        each(floor=f"{exact} div basis_total", remainder=f"bigint({exact} % basis_total)")
-    )
-    given = {f"{amount}_given": F.sum(f"{amount}_floor") for amount in amounts}
-    parts = wholes.totals(parts, [tie], **given)
+    others = [name for name in parts.columns if name not in amounts]
+    parts = _for_each(parts, amounts, cents=_IN_CENTS)
+    parts = _for_each(parts, amounts, floor=_scaled("basis", "div"), rest=_scaled("basis", "%"))
+    parts = wholes.totals(parts, [order], **{f"{a}_given": F.sum(f"{a}_floor") for a in amounts})
     for amount in amounts:
-        parts = wholes.rank(parts, f"{amount}_place", [F.desc(f"{amount}_remainder"), tie])
+        parts = wholes.rank(parts, f"{amount}_place", [F.desc(f"{amount}_rest"), order])
+    share = _signed("{0}_floor + int({0}_place <= abs({0}_cents) - {0}_given)")
+    return parts.selectExpr(*others, *[f"{share} AS {{0}}".format(a) for a in amounts])
+
+
+def is_packable(part_count: str) -> Column:
+    """Whether a whole with this many parts and its `basis_total` suits `apportion_packed`."""
+    largest_total = 2**63 // MOST_PACKED_PARTS
+    return F.expr(f"{part_count} <= {MOST_PACKED_PARTS} AND basis_total <= {largest_total}")
+
+
+def apportion_packed(wholes: DataFrame, amounts: Sequence[str]) -> DataFrame:
+    """One row per element of `parts`, as `part`, with its share in each amount column.
 
-    magnitude = "{0}_floor + if({0}_place <= abs({0}_cents) - {0}_given, 1, 0)"
-    signed = f"CAST(({magnitude}) * if({{0}}_cents < 0, -0.01, 0.01) AS {CENTS}) AS {{0}}"
-    return parts.selectExpr(*[signed.format(name) if name in amounts else name for name in names])
+    `parts` is an array of structs with a positive `basis`; those sum to `basis_total`.
+    """
+
+    def claim(part: str, index: str) -> str:
+        """A number that sorts parts by remainder, and earlier parts above later equals."""
+        return f"{_scaled(f'{part}.basis', '%')} * {MOST_PACKED_PARTS} - {index}"
+
+    others = [name for name in wholes.columns if name not in (*amounts, "parts")]
+    left_over = f"aggregate(parts, abs({{0}}_cents), (n, p) -> n - {_scaled('p.basis', 'div')})"
+    claims = f"sort_array(transform(parts, (p, i) -> {claim('p', 'i')}), false)"
+    first_unmet = f"if({{0}}_cents != 0, {claims}[int({left_over})], 0)"
+    wholes = _for_each(_for_each(wholes, amounts, cents=_IN_CENTS), amounts, bar=first_unmet)
+    share = _signed(f"{_scaled('part.basis', 'div')} + int({claim('part', 'index')} > {{0}}_bar)")
+    return wholes.selectExpr("*", "posexplode(parts) AS (index, part)").selectExpr(
+        *others, "part", *[f"{share} AS {{0}}".format(a) for a in amounts]
+    )

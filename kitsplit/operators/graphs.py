@@ -18,8 +18,8 @@ _OTHER_END = {"src": "dst", "dst": "src"}
 def _at_both_ends(edges: DataFrame, nodes: DataFrame, how: str = "inner") -> DataFrame:
     """Join a table keyed by `node` to both ends, its columns prefixed `src_` and `dst_`."""
     for end, other in _OTHER_END.items():
-        renamed = nodes.toDF(*[end if name == "node" else f"{end}_{name}" for name in nodes.columns])
-        edges = lookup(edges, renamed, [end], how, spread_by=[other])
+        names = [end if name == "node" else f"{end}_{name}" for name in nodes.columns]
+        edges = lookup(edges, nodes.toDF(*names), [end], how, spread_by=[other])
     return edges
 
 
@@ -87,8 +87,9 @@ def _trim(edges: DataFrame) -> DataFrame | None:
 
 
 def _least_ahead_and_behind(edges: DataFrame) -> DataFrame:
+    """The least node one or more steps `ahead` of, and `behind`, each node of a trimmed graph."""
     steps = edges.selectExpr("stack(2, true, src, dst, false, dst, src) AS (forward, node, next)")
-    labels = steps.groupBy("forward", "node").agg(F.expr("least(node, min(next)) AS label"))
+    labels = steps.groupBy("forward", "node").agg(F.min("next").alias("label"))
     before = None
     while True:
         # A node also asks the node that is its label, which shortens long runs.
@@ -97,7 +98,7 @@ def _least_ahead_and_behind(edges: DataFrame) -> DataFrame:
         labels, measured = materialize_measured(
             lookup(asking, known, ["forward", "next"], spread_by=["node"])
             .groupBy("forward", "node")
-            .agg(F.min("label").alias("label")),
+            .agg(F.min(F.least("next", "label")).alias("label")),
             total=F.expr("sum(CAST(label AS decimal(20,0)))"),
         )
         if measured == before:

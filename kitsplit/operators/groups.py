@@ -7,11 +7,11 @@ groups into slices, work on the slices in parallel, and combine the few per-slic
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from kitsplit.functions.money import or_zero
-from kitsplit.operators.skew import hot_keys, salted_join
+from kitsplit.operators.skew import HotKeys
 from kitsplit.sources.scratch import materialize
 
 Order = Sequence[Column | str]
@@ -26,20 +26,20 @@ class Groups:
 
     def __init__(self, rows: DataFrame, *keys: str):
         self._keys = keys
-        self._hot = hot_keys(rows, keys)
+        self._hot = HotKeys(rows, keys)
 
     def totals(self, rows: DataFrame, spread_by: Sequence[str], **aggregates: Column) -> DataFrame:
         """Add aggregates of the whole group. `spread_by` should tell its rows apart."""
-        if self._hot is None:
+        if not self._hot:
             group = Window.partitionBy(*self._keys)
             return rows.withColumns({name: agg.over(group) for name, agg in aggregates.items()})
         keyed = rows.withColumn("_group", F.struct(*self._keys))
         totals = keyed.groupBy("_group").agg(*[agg.alias(name) for name, agg in aggregates.items()])
-        return salted_join(keyed, totals, ["_group"], "inner", self._hot, spread_by).drop("_group")
+        return self._hot.join(keyed, totals, ["_group"], "inner", spread_by).drop("_group")
 
     def rank(self, rows: DataFrame, name: str, order: Order) -> DataFrame:
         """Add each row's place in its group, from 1."""
-        if self._hot is None:
+        if not self._hot:
             place = F.row_number().over(Window.partitionBy(*self._keys).orderBy(*order))
             return rows.withColumn(name, place.cast("long"))
         return self.sum_before(rows, name, F.lit(1), order).withColumn(name, F.col(name) + 1)
@@ -66,7 +66,7 @@ class Groups:
         aggregate: Callable[[Column | str], Column],
         combine: Callable[[str, str], Column],
     ) -> DataFrame:
-        if self._hot is None:
+        if not self._hot:
             return rows.withColumn(name, aggregate(value).over(earlier_rows(self._keys, order)))
         # Range boundaries are sampled, so the slices are stored before they are read twice.
         ranged = rows.repartitionByRange(*self._keys, *order)
@@ -88,7 +88,7 @@ class Groups:
         )
 
 
-def earlier_rows(keys: Sequence[Column | str], order: Order):
+def earlier_rows(keys: Sequence[Column | str], order: Order) -> WindowSpec:
     """The window of the rows that come before the current one in its group."""
     return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
 

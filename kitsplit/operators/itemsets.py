@@ -36,7 +36,8 @@ def frequent_sets(members: DataFrame, min_support: int, max_size: int) -> DataFr
             .agg(F.expr("count(*) + bit_count(max(mask)) AS support"))
             .where(f"support >= {min_support}")
         )
-        found.append(frequent.select(F.sort_array(F.array(*stem, "item")).alias("items"), "support"))
+        items = F.sort_array(F.array(*stem, "item")).alias("items")
+        found.append(frequent.select(items, "support"))
         if not count or size == max_size:
             break
         kept = lookup(grown, frequent, [*stem, "item"], "semi", spread_by=["basket"])

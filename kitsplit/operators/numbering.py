@@ -8,7 +8,7 @@ laid out, so a retried task or a repeated job gives the same ones.
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kitsplit.functions.money import or_zero
@@ -47,11 +47,16 @@ def sum_earlier(
     ties: Sequence[str] = (),
 ) -> DataFrame:
     """Add, under each name in `sizes`, the sum of that size over all earlier rows."""
-    blocks_wanted = _BLOCKS_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism
-    bits = min(((bounds[1] - bounds[0]) // blocks_wanted).bit_length(), _BLOCK_BITS)
+    bits = block_bits(rows.sparkSession, bounds)
     return _sum_earlier(rows.withColumns(dict(sizes)), list(sizes), by, bounds, ties, bits)
 
 
+def block_bits(spark: SparkSession, bounds: Bounds) -> int:
+    """By how many bits to shift values within `bounds` to get small blocks for every core."""
+    blocks_wanted = _BLOCKS_PER_CORE * spark.sparkContext.defaultParallelism
+    return min(((bounds[1] - bounds[0]) // blocks_wanted).bit_length(), _BLOCK_BITS)
+
+
 def _sum_earlier(
     rows: DataFrame, sizes: list[str], by: str, bounds: Bounds, ties: Sequence[str], bits: int
 ) -> DataFrame:

@@ -38,8 +38,9 @@ def similar_pairs(left: DataFrame, right: DataFrame, threshold: Fraction) -> Dat
     candidates are then counted exactly. Returns `left_id`, `right_id`, `shared`, `similarity`.
     """
     top, bottom = threshold.numerator, threshold.denominator
-    left = left.selectExpr("id AS left_id", "size AS left_size", "place AS left_place", "token")
-    right = right.selectExpr("id AS right_id", "size AS right_size", "place AS right_place", "token")
+    ranking = ("id", "size", "place")
+    left = left.select("token", *[F.col(name).alias(f"left_{name}") for name in ranking])
+    right = right.select("token", *[F.col(name).alias(f"right_{name}") for name in ranking])
     pair = ["left_id", "right_id", "left_size", "right_size"]
 
     def suffices(shared: str) -> str:
@@ -79,7 +80,8 @@ def best_matches(wanted: DataFrame, offered: DataFrame, threshold: Fraction) ->
     candidates = _short_matches(wanted, offered, threshold).union(
         _long_matches(wanted, offered, threshold)
     )
-    scored = lookup(candidates, offered.toDF("other", "id"), ["id"], spread_by=["tokens"]).selectExpr(
+    paired = lookup(candidates, offered.toDF("other", "id"), ["id"], spread_by=["tokens"])
+    scored = paired.selectExpr(
         "tokens",
         "id",
         "size(array_intersect(tokens, other)) AS shared",

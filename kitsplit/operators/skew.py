@@ -6,58 +6,94 @@ multiply the rows. `lookup` therefore finds hot keys itself and salts them.
 """
 
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kitsplit.session import BROADCAST_ROWS, HOT_KEY_ROWS, SMALL_INPUT_BYTES, setting
 from kitsplit.sources.scratch import materialize_counted
 
-# Session settings, with their defaults.
-SMALL_INPUT_BYTES = "spark.kitsplit.smallInputBytes"
-HOT_KEY_ROWS = "spark.kitsplit.hotKeyRows"
-BROADCAST_ROWS = "spark.kitsplit.broadcastRows"
-_DEFAULTS = {SMALL_INPUT_BYTES: 32 << 20, HOT_KEY_ROWS: 100_000, BROADCAST_ROWS: 500_000}
-
 # Any further key holds under 1/10,000 of the rows, and is joined unsalted with the same result.
 _MOST_HOT_KEYS = 10_000
 # The sample is sized so that a key on the verge of being hot shows this many rows in it.
 _SAMPLED_PER_HOT_KEY = 100
-
-
-def _setting(rows: DataFrame, name: str) -> int:
-    return int(rows.sparkSession.conf.get(name, str(_DEFAULTS[name])))
+# Several slices per hot key's worth of rows, and per shuffle partition, even out their hashing.
+_OVERCUT = 4
 
 
 def is_small(rows: DataFrame) -> bool:
     """Whether the files behind the rows are so small that one task could take them all."""
     leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
     size = sum(int(leaves.apply(index).stats().sizeInBytes()) for index in range(leaves.size()))
-    return size <= _setting(rows, SMALL_INPUT_BYTES)
+    return size <= setting(rows.sparkSession, SMALL_INPUT_BYTES)
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
-    """The `_key_hash` and number of `_slices` of each hot key; None if there is none.
+class HotKeys:
+    """The values of `keys` that have too many of `rows` for one task, looked for when needed.
 
-    The counts come from a sample. They only steer the layout, never a result, and are stored so
-    that a retried task sees the same ones.
+    One search serves any rows derived from these in which the keys are spread alike.
     """
-    if is_small(rows):
-        return None
-    hot_rows = _setting(rows, HOT_KEY_ROWS)
-    sampled_rows = min(hot_rows, _SAMPLED_PER_HOT_KEY)
-    most_slices = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    slices = F.least(F.ceil(F.col("count") * 4 / sampled_rows), F.lit(most_slices))
-    hot, found = materialize_counted(
-        rows.select(F.xxhash64(*keys).alias("_key_hash"))
-        .sample(fraction=sampled_rows / hot_rows, seed=0)
-        .groupBy("_key_hash")
-        .count()
-        .where(F.col("count") > sampled_rows)
-        .orderBy(F.desc("count"))
-        .limit(_MOST_HOT_KEYS)
-        .select("_key_hash", slices.alias("_slices"))
-    )
-    return hot if found else None
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str]):
+        self._rows = rows
+        self._keys = keys
+
+    def __bool__(self) -> bool:
+        return self._slices is not None
+
+    @cached_property
+    def _slices(self) -> DataFrame | None:
+        """The number of `_slices` for the `_key_hash` of each hot key; None if there is none.
+
+        The counts come from a sample. They only steer the layout, never a result, and are stored
+        so that a retried task sees the same ones.
+        """
+        if is_small(self._rows):
+            return None
+        spark = self._rows.sparkSession
+        hot_rows = setting(spark, HOT_KEY_ROWS)
+        sampled_rows = min(hot_rows, _SAMPLED_PER_HOT_KEY)
+        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        slices = F.ceil(F.least(F.col("count") / sampled_rows, F.lit(partitions)) * _OVERCUT)
+        hot, found = materialize_counted(
+            self._rows.sample(fraction=sampled_rows / hot_rows, seed=0)
+            .groupBy(F.xxhash64(*self._keys).alias("_key_hash"))
+            .count()
+            .where(F.col("count") > sampled_rows)
+            .orderBy(F.desc("count"))
+            .limit(_MOST_HOT_KEYS)
+            .select("_key_hash", slices.alias("_slices"))
+        )
+        return hot if found else None
+
+    def join(
+        self,
+        facts: DataFrame,
+        table: DataFrame,
+        on: Sequence[str],
+        how: str,
+        spread_by: Sequence[str],
+    ) -> DataFrame:
+        """Join with the facts of each hot key cut in slices and its table rows copied to each.
+
+        `on` names the keys, or one struct of them, which hashes the same.
+        """
+        if not self:
+            return facts.join(table, list(on), how)
+
+        def salted(rows: DataFrame, salt: str) -> DataFrame:
+            return (
+                rows.withColumn("_key_hash", F.xxhash64(*on))
+                .join(F.broadcast(self._slices), "_key_hash", "left")
+                .fillna(1, "_slices")
+                .withColumn("_salt", F.expr(salt))
+                .drop("_key_hash", "_slices")
+            )
+
+        cut = salted(facts, f"pmod(xxhash64({', '.join(spread_by)}), _slices)")
+        copied = salted(table, "explode(sequence(0, _slices - 1))")
+        return cut.join(copied, [*on, "_salt"], how).drop("_salt")
 
 
 def lookup(
@@ -67,40 +103,18 @@ def lookup(
     how: str = "inner",
     *,
     spread_by: Sequence[str],
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """An inner, left, semi or anti equi-join in which any key of `facts` may be hot.
 
     `table` is broadcast only after it has been stored and found small in both rows and bytes.
-    Otherwise the rows of each hot key are spread by their `spread_by` columns, which should
-    tell them apart. Small inputs are left to Spark.
+    Otherwise the facts of each hot key are spread by their `spread_by` columns, which should
+    tell them apart; pass `hot` to reuse a search for such keys. Small inputs are left to Spark.
     """
     if is_small(facts):
         return facts.join(table, list(on), how)
     if is_small(table):
         table, count = materialize_counted(table)
-        if count <= _setting(table, BROADCAST_ROWS) and is_small(table):
+        if count <= setting(table.sparkSession, BROADCAST_ROWS) and is_small(table):
             return facts.join(F.broadcast(table), list(on), how)
-    hot = hot_keys(facts, on)
-    if hot is None:
-        return facts.join(table, list(on), how)
-    return salted_join(facts, table, on, how, hot, spread_by)
-
-
-def salted_join(
-    facts: DataFrame,
-    table: DataFrame,
-    on: Sequence[str],
-    how: str,
-    hot: DataFrame,
-    spread_by: Sequence[str],
-) -> DataFrame:
-    """Join with the facts of each `hot` key cut in slices and its table rows copied to each."""
-
-    def with_slices(rows: DataFrame) -> DataFrame:
-        hashed = rows.withColumn("_key_hash", F.xxhash64(*on))
-        return hashed.join(F.broadcast(hot), "_key_hash", "left").drop("_key_hash")
-
-    slices = F.coalesce("_slices", F.lit(1))
-    cut = with_slices(facts).withColumn("_salt", F.pmod(F.xxhash64(*spread_by), slices))
-    copied = with_slices(table).withColumn("_salt", F.explode(F.sequence(F.lit(0), slices - 1)))
-    return cut.drop("_slices").join(copied.drop("_slices"), [*on, "_salt"], how).drop("_salt")
+    return (HotKeys(facts, on) if hot is None else hot).join(facts, table, on, how, spread_by)

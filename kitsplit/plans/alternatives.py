@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from kitsplit.catalogue import pricing
 from kitsplit.catalogue.entries import IS_REMOVAL, variant_entries, weighted_components
-from kitsplit.functions.sales import VARIANT, account_key, is_kind, variant_key
+from kitsplit.functions.sales import SALE_ID, VARIANT, account_key, is_kind, variant_key
 from kitsplit.functions.text import fold
-from kitsplit.operators.apportion import apportion
+from kitsplit.operators.apportion import apportion, apportion_packed, is_packable
 from kitsplit.operators.groups import (
     LOWER_MIDDLE,
     UPPER_MIDDLE,
@@ -17,12 +17,14 @@ from kitsplit.operators.groups import (
     value_counts,
 )
 from kitsplit.operators.skew import lookup
-from kitsplit.plans.breakout import SALE_ID
 from kitsplit.sources.inputs import Catalogue
+from kitsplit.sources.scratch import materialize_measured
 from kitsplit.sources.tables import NO_ACCOUNT
 
 PRORATED = ("gross_sales", "discounts", "returns", "net_sales", "shipping", "taxes", "total_sales")
 
+_PART = ("bundle_item_id", "bundle_item_upc", "basis")
+
 
 def prorate(parents: DataFrame, bundles: DataFrame, items: DataFrame) -> DataFrame:
     """Spread what each parent really paid, saved, got back and was taxed over its items.
@@ -31,13 +33,25 @@ def prorate(parents: DataFrame, bundles: DataFrame, items: DataFrame) -> DataFra
     positive price keeps its amounts on one row without an item.
     """
     bases = pricing.join_bundles(pricing.with_bases(items), pricing.variant_bundles(bundles))
-    bases = bases.select(*VARIANT, "bundle_item_id", "bundle_item_upc", "basis", "basis_total")
-    keyed = parents.select("recordseq", *variant_key(), *PRORATED)
-    parts = lookup(keyed, bases, VARIANT, "left", spread_by=SALE_ID)
-    parts = parts.fillna(1, ["basis", "basis_total"])
-    return apportion(parts, Groups(parts, "recordseq"), PRORATED, "bundle_item_id").select(
-        "recordseq", "bundle_item_id", "bundle_item_upc", *PRORATED
+    bases = bases.select(
+        *VARIANT, *_PART, "basis_total", is_packable("paying_items").alias("packable")
+    )
+    bases, measured = materialize_measured(bases, oversized=F.expr("count_if(NOT packable)"))
+    # The rare bundle that is too large for an array gets an empty one, and is split row by row.
+    parts = F.sort_array(F.collect_list(F.when(F.col("packable"), F.struct(*_PART))))
+    packed = bases.groupBy(*VARIANT, "basis_total").agg(parts.alias("parts"))
+    undivided = "array(struct(NULL AS bundle_item_id, NULL AS bundle_item_upc, 1L AS basis))"
+    sales = parents.select("recordseq", *variant_key(), *PRORATED)
+    wholes = lookup(sales, packed, VARIANT, "left", spread_by=SALE_ID).fillna(1, "basis_total")
+    wholes = wholes.withColumn("parts", F.expr(f"coalesce(parts, {undivided})"))
+    shares = apportion_packed(wholes, PRORATED).select(
+        "recordseq", "part.bundle_item_id", "part.bundle_item_upc", *PRORATED
     )
+    if not measured["oversized"]:
+        return shares
+    rows = lookup(sales, bases.where("NOT packable"), VARIANT, spread_by=SALE_ID)
+    rows = apportion(rows, Groups(rows, "recordseq"), PRORATED, "bundle_item_id")
+    return shares.union(rows.select(*shares.columns))
 
 
 def split_strictly(parents: DataFrame, catalogue: Catalogue) -> DataFrame:

@@ -6,55 +6,105 @@ quantities, discounts and taxes are copied to every child. `kitsplit.plans.alter
 splits that do better.
 """
 
-from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kitsplit.catalogue.pricing import repeat_per_listing
-from kitsplit.functions.sales import ITEM_CODE_COLUMNS, ITEM_NAME_COLUMNS, ITEM_PRICE_COLUMNS
+from kitsplit.catalogue.pricing import ITEM_ID, product_lines, repeat_per_listing
+from kitsplit.functions.sales import (
+    ITEM_CODE_COLUMNS,
+    ITEM_NAME_COLUMNS,
+    ITEM_PRICE_COLUMNS,
+    SALE_ID,
+    is_unsplit_bundle_sale,
+)
 from kitsplit.functions.text import fold
-from kitsplit.operators.numbering import Bounds, number_rows
-from kitsplit.operators.skew import lookup
+from kitsplit.operators.groups import Groups
+from kitsplit.operators.numbering import Bounds, block_bits, sum_earlier
+from kitsplit.operators.skew import HotKeys, is_small, lookup
 from kitsplit.sources.conform import cast_strictly
+from kitsplit.sources.inputs import Catalogue
+from kitsplit.sources.scratch import materialize
 from kitsplit.sources.tables import ARCHIVE
 
 # The ids under which sales are archived unless a call gives others.
 DISTRIBUTOR_ID = 207
 FORMAT_TYPE_ID = 1
 
-SALE_ID = ["recordseq"]
-LINE_ORDER = ("bundle_item_id", "copy_no")
 
+class NewKeys(NamedTuple):
+    """Keys for children: those that follow `after`, for parents with keys in `parent_bounds`."""
 
-def expand(parents: DataFrame, lines: DataFrame) -> DataFrame:
+    after: int
+    parent_bounds: Bounds
+
+    def reserve(self, parents: DataFrame, children: Column) -> DataFrame:
+        """Give each parent, in key order, a run of `children` keys following its `key_before`."""
+        sizes = {"key_before": children}
+        placed = sum_earlier(parents, sizes, by="recordseq", bounds=self.parent_bounds)
+        return placed.withColumn("key_before", F.col("key_before") + self.after)
+
+
+def unsplit_bundle_sales(sales: DataFrame) -> DataFrame:
+    """The bundle sales of all batches that are not item rows of an earlier split."""
+    return sales.where(is_unsplit_bundle_sale())
+
+
+def expand(parents: DataFrame, lines: DataFrame, hot: HotKeys | None = None) -> DataFrame:
     """Each parent beside each of its `product_lines`, or beside nulls if it has none."""
     keyed = parents.withColumn("product", fold("product_id"))
-    return repeat_per_listing(lookup(keyed, lines, ["product"], "left", spread_by=SALE_ID))
+    return repeat_per_listing(lookup(keyed, lines, ["product"], "left", spread_by=SALE_ID, hot=hot))
 
 
-def as_children(pairs: DataFrame, code: str, name: str, price: str) -> DataFrame:
+def as_children(
+    pairs: DataFrame,
+    code: str = "bundle_item_upc",
+    name: str = "bundle_item_name",
+    price: str = "booked_price",
+) -> DataFrame:
     """Turn parents beside their items into children, given the item's three columns.
 
-    The parent's key moves to `source_recordseq`; `number_children` gives the child its own.
+    The parent's key moves to `source_recordseq`, which leaves the child without one.
     """
     sources = {ITEM_CODE_COLUMNS: code, ITEM_NAME_COLUMNS: name, ITEM_PRICE_COLUMNS: price}
-    overrides = {target: pairs[source] for targets, source in sources.items() for target in targets}
-    return pairs.withColumns({**overrides, "source_recordseq": pairs["recordseq"]}).drop("recordseq")
+    changed = {target: pairs[source] for targets, source in sources.items() for target in targets}
+    return pairs.withColumns({**changed, "source_recordseq": pairs["recordseq"]}).drop("recordseq")
 
 
-def split(parents: DataFrame, lines: DataFrame) -> DataFrame:
+def split(parents: DataFrame, catalogue: Catalogue, weighted: bool = False) -> DataFrame:
     """The children of the parents. A parent without lines gets one child with no item values."""
-    return as_children(expand(parents, lines), "bundle_item_upc", "bundle_item_name", "booked_price")
+    return as_children(expand(parents, product_lines(catalogue, weighted)))
 
 
-def number_children(
-    children: DataFrame, after: int, parent_keys: Bounds, order: Sequence[str] = LINE_ORDER
+def split_with_keys(
+    parents: DataFrame, catalogue: Catalogue, keys: NewKeys, weighted: bool = False
 ) -> DataFrame:
-    """Give children the keys that follow `after`, by parent and then by `order`."""
-    return number_rows(
-        children, "recordseq", after=after, by="source_recordseq", bounds=parent_keys, ties=order
-    )
+    """Like `split`, with gap-free keys in the order of parent, item and copy.
+
+    Keys are dealt out to a narrow table of parents, so the children, which are several times as
+    many and 52 columns wide, are never shuffled or sorted for them.
+    """
+    sold = materialize(parents.select("recordseq", fold("product_id").alias("product")))
+    best_sellers = HotKeys(sold, ["product"])
+    lines = materialize(_placed_in_product(product_lines(catalogue, weighted, sold)))
+    fanout = lines.where("lines_before = 0").select("product", "lines")
+    sold = lookup(sold, fanout, ["product"], "left", spread_by=SALE_ID, hot=best_sellers)
+    runs = keys.reserve(sold, F.expr("coalesce(lines, 1)")).select("recordseq", "key_before")
+    parents = parents.join(runs, "recordseq")
+    if is_small(lines):
+        # No shuffle lies ahead, and a batch that fills only a few files would fan out in few tasks.
+        bits = block_bits(parents.sparkSession, keys.parent_bounds)
+        parents = parents.repartition(F.shiftright("recordseq", bits))
+    own_key = F.expr("key_before + coalesce(lines_before, 0) + copy_no")
+    return as_children(expand(parents, lines, best_sellers)).withColumn("recordseq", own_key)
+
+
+def _placed_in_product(lines: DataFrame) -> DataFrame:
+    """Add the product's number of `lines`, copies included, and the `lines_before` each item's."""
+    products = Groups(lines, "product")
+    lines = products.sum_before(lines, "lines_before", F.col("listings"), ITEM_ID)
+    return products.totals(lines, ITEM_ID, lines=F.sum("listings"))
 
 
 def archive_rows(

@@ -12,11 +12,11 @@ from kitsplit.functions.sales import (
     holds,
     in_batch,
     is_bundle_sale,
-    is_unsplit_bundle_sale,
 )
 from kitsplit.functions.text import mentions_bundle, same_text
 from kitsplit.operators.numbering import bounds_of
 from kitsplit.plans import alternatives, breakout
+from kitsplit.plans.breakout import unsplit_bundle_sales
 from kitsplit.sources.conform import check_columns, conform
 from kitsplit.sources.inputs import Inputs
 from kitsplit.sources.scratch import materialize
@@ -56,7 +56,8 @@ def filter_has_variant(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def collated_equality(spark: SparkSession, data_dir: str, account: str = ACCOUNT) -> DataFrame:
     """Each spelling of an account name: its sales, its key, and whether it names `account`."""
-    spellings = Inputs(spark, data_dir).sales.groupBy("accountname").agg(F.count("*").alias("sales"))
+    sales = Inputs(spark, data_dir).sales
+    spellings = sales.groupBy("accountname").agg(F.count("*").alias("sales"))
     matches = holds(same_text("accountname", F.lit(account)))
     return spellings.select("*", account_key(), matches.alias("matches"))
 
@@ -106,7 +107,8 @@ def audit_user(spark: SparkSession, data_dir: str) -> DataFrame:
 def expand_parents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every unsplit bundle sale beside each catalogue line of its product, or beside nulls."""
     inputs = Inputs(spark, data_dir)
-    return breakout.expand(_parents(inputs), product_lines(inputs.catalogue)).select(
+    pairs = breakout.expand(unsplit_bundle_sales(inputs.sales), product_lines(inputs.catalogue))
+    return pairs.select(
         "recordseq", "product_id", "bundle_item_upc", "bundle_item_name", "booked_price"
     )
 
@@ -114,23 +116,23 @@ def expand_parents(spark: SparkSession, data_dir: str) -> DataFrame:
 def child_projection(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full item rows of every unsplit bundle sale, before they get keys."""
     inputs = Inputs(spark, data_dir)
-    children = breakout.split(_parents(inputs), product_lines(inputs.catalogue))
+    children = breakout.split(unsplit_bundle_sales(inputs.sales), inputs.catalogue)
     return children.selectExpr("source_recordseq", *SALES.schema.names[1:])
 
 
 def surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gap-free keys for the item rows of all unsplit bundle sales, in parent order."""
     inputs = Inputs(spark, data_dir)
-    keys = bounds_of(inputs.sales, "recordseq")
-    children = breakout.split(_parents(inputs), product_lines(inputs.catalogue))
-    numbered = breakout.number_children(children, after=keys[1], parent_keys=keys)
-    return numbered.select("recordseq", "source_recordseq", "bundle_item_id", "copy_no")
+    first, last = bounds_of(inputs.sales, "recordseq")
+    keys = breakout.NewKeys(after=last, parent_bounds=(first, last))
+    children = breakout.split_with_keys(unsplit_bundle_sales(inputs.sales), inputs.catalogue, keys)
+    return children.select("recordseq", "source_recordseq", "bundle_item_id", "copy_no")
 
 
 def breakout_weighted_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """All unsplit bundle sales as item rows at weighted rather than list prices."""
     inputs = Inputs(spark, data_dir)
-    children = breakout.split(_parents(inputs), product_lines(inputs.catalogue, weighted=True))
+    children = breakout.split(unsplit_bundle_sales(inputs.sales), inputs.catalogue, weighted=True)
     return children.select(
         "source_recordseq",
         "filedate",
@@ -148,26 +150,22 @@ def breakout_weighted_price(spark: SparkSession, data_dir: str) -> DataFrame:
 def breakout_prorated_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The real amounts of every unsplit bundle sale spread over its items, to the cent."""
     inputs = Inputs(spark, data_dir)
-    return alternatives.prorate(_parents(inputs), inputs.bundles, inputs.items)
+    return alternatives.prorate(unsplit_bundle_sales(inputs.sales), inputs.bundles, inputs.items)
 
 
 def breakout_strict_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bundle sales split by variant and listing; unmatched ones stay whole, with the reason."""
     inputs = Inputs(spark, data_dir)
-    return alternatives.split_strictly(_parents(inputs), inputs.catalogue)
+    return alternatives.split_strictly(unsplit_bundle_sales(inputs.sales), inputs.catalogue)
 
 
 def breakout_price_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bundle sales split by the catalogue entry in force on their day."""
     inputs = Inputs(spark, data_dir)
-    return alternatives.split_as_of(_parents(inputs), inputs.entries)
+    return alternatives.split_as_of(unsplit_bundle_sales(inputs.sales), inputs.entries)
 
 
 def standalone_price_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bundles reweighted by what their items sell for alone."""
     inputs = Inputs(spark, data_dir)
     return alternatives.standalone_weights(inputs.sales, inputs.bundles, inputs.items)
-
-
-def _parents(inputs: Inputs) -> DataFrame:
-    return inputs.sales.where(is_unsplit_bundle_sale())

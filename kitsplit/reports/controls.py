@@ -8,6 +8,7 @@ from kitsplit.catalogue.pricing import item_key
 from kitsplit.functions.money import sum_amounts, sum_or_zero
 from kitsplit.functions.sales import (
     BATCH,
+    SALE_ID,
     VARIANT,
     account_key,
     has_batch,
@@ -20,7 +21,7 @@ from kitsplit.functions.sales import (
 )
 from kitsplit.functions.text import fold, mentions_bundle
 from kitsplit.operators.skew import lookup
-from kitsplit.plans.breakout import SALE_ID
+from kitsplit.plans.breakout import unsplit_bundle_sales
 from kitsplit.sources.inputs import Catalogue
 from kitsplit.sources.scratch import materialize
 
@@ -28,7 +29,7 @@ from kitsplit.sources.scratch import materialize
 def unmatched_sales(sales: DataFrame, catalogue: Catalogue) -> DataFrame:
     """Per account and product, the bundle sales that a call would blank out, and why."""
     sold = (
-        sales.where(is_unsplit_bundle_sale())
+        unsplit_bundle_sales(sales)
         .groupBy(account_key(), fold("product_id").alias("product"))
         .agg(
             F.min("product_title").alias("title"),

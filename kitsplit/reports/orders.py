@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from kitsplit.catalogue import pricing
 from kitsplit.functions.money import share, sum_amounts
 from kitsplit.functions.sales import (
+    SALE_ID,
     VARIANT,
     account_key,
     is_kind,
@@ -16,8 +17,7 @@ from kitsplit.functions.text import fold
 from kitsplit.operators.groups import join_as_of
 from kitsplit.operators.itemsets import frequent_sets
 from kitsplit.operators.skew import lookup
-from kitsplit.plans.breakout import SALE_ID
-from kitsplit.sources.scratch import materialize
+from kitsplit.plans.breakout import unsplit_bundle_sales
 
 # A sketch of 2**14 hashes is exact up to that many orders, and within about 0.8% beyond.
 _SKETCH_BITS = 14
@@ -44,9 +44,12 @@ def bundle_share(sales: DataFrame) -> DataFrame:
     # An order can span accounts and countries, so each level needs its own row per order.
     levels = [["account", "country", "order_id"], ["account", "order_id"], ["order_id"]]
     level = F.expr("int(2 - grouping(account) - grouping(country)) AS level")
+    # Zeros for the overall level give it a row even where there are no sales.
+    zeros = sales.sparkSession.range(1).selectExpr(*[f"0 AS {name}" for name in ("level", *sums)])
     return (
         orders.groupingSets(levels, *levels[0])
         .agg(level, *sums.values())
+        .unionByName(zeros, allowMissingColumns=True)
         .groupBy("level", "account", "country")
         .agg(
             sums["sales"],
@@ -63,7 +66,7 @@ def bundle_share(sales: DataFrame) -> DataFrame:
 def match_returns(sales: DataFrame) -> DataFrame:
     """Each returned bundle with the latest sale of its order and variant up to that day."""
     line = ["account", "order", "variant"]
-    parents = sales.where(is_unsplit_bundle_sale()).select(
+    parents = unsplit_bundle_sales(sales).select(
         "*", account_key(), fold("order_id").alias("order"), fold("variant_id").alias("variant")
     )
     returns = parents.where(is_kind("return"))
@@ -100,12 +103,14 @@ def bundle_proposals(
 
 def _covered_sets(sets: DataFrame, codes: DataFrame) -> DataFrame:
     """The `items` that one bundle holds together. Only holders of the rarest code are tried."""
+    members = sets.selectExpr("items", "explode(items) AS item_upc")
+    holders = codes.groupBy("item_upc").agg(F.count("*").alias("holders"))
     rarest = (
-        sets.selectExpr("items", "explode(items) AS item_upc")
-        .transform(lookup, codes.groupBy("item_upc").count(), ["item_upc"], spread_by=["items"])
+        lookup(members, holders, ["item_upc"], spread_by=["items"])
         .groupBy("items")
-        .agg(F.min_by("item_upc", F.struct("count", "item_upc")).alias("item_upc"), F.count("*").alias("known"))
-        .where("known = size(items)")
+        .agg(F.min(F.struct("holders", "item_upc")).alias("rarest"), F.count("*").alias("held"))
+        .where("held = size(items)")
+        .select("items", "rarest.item_upc")
     )
     asked = lookup(codes, rarest, ["item_upc"], spread_by=["bundle_id"])
     return (
@@ -127,7 +132,7 @@ def order_reach(sales: DataFrame, bundles: DataFrame, items: DataFrame) -> DataF
     contents = pricing.join_bundles(items, pricing.variant_bundles(bundles))
     contents = contents.select(*VARIANT, pricing.item_key()).dropna().distinct()
     sketches = (
-        sales.where(is_unsplit_bundle_sale())
+        unsplit_bundle_sales(sales)
         .dropna(subset=["order_id", "accountname"])
         .groupBy(account_key(), *variant_key())
         .agg(F.theta_sketch_agg(F.xxhash64("order_id"), _SKETCH_BITS).alias("orders"))

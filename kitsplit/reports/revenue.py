@@ -22,31 +22,28 @@ from kitsplit.functions.sales import (
 )
 from kitsplit.functions.text import article_kind, fold
 from kitsplit.operators.skew import lookup
+from kitsplit.plans.breakout import unsplit_bundle_sales
 
 # The kinds of article that are recordings. Everything else is merchandise.
 MUSIC_KINDS = ("cd", "lp", "cassette", "download")
 
 
-def variant_sales(sales: DataFrame, *keys: Column | str) -> DataFrame:
-    """The number of unsplit bundle `sales`, their `quantity` and `net`, per variant and `keys`."""
-    return (
-        sales.where(is_unsplit_bundle_sale())
-        .groupBy(*variant_key(), *keys)
-        .agg(
-            F.count("*").alias("sales"),
-            F.sum("net_quantity").alias("quantity"),
-            F.sum("net_sales").alias("net"),
-        )
+def variant_sales(parents: DataFrame, *keys: Column | str) -> DataFrame:
+    """The number of `sales`, their `quantity` and their `net` amount, per variant and `keys`."""
+    return parents.groupBy(*variant_key(), *keys).agg(
+        F.count("*").alias("sales"),
+        F.sum("net_quantity").alias("quantity"),
+        F.sum("net_sales").alias("net"),
     )
 
 
 def item_sales(
-    sales: DataFrame, bundles: DataFrame, items: DataFrame, *keys: Column | str
+    parents: DataFrame, bundles: DataFrame, items: DataFrame, *keys: Column | str
 ) -> DataFrame:
     """`variant_sales` per coded item of the variant, with its `lines`, `units` and `revenue`."""
     contents = pricing.variant_items(bundles, items).where("item_upc IS NOT NULL")
     return (
-        variant_sales(sales, *keys)
+        variant_sales(parents, *keys)
         .join(contents, VARIANT)
         .selectExpr(
             "*", "sales * pieces AS lines", "quantity * pieces AS units", "net * weight AS revenue"
@@ -84,9 +81,10 @@ def top_items(sales: DataFrame, bundles: DataFrame, items: DataFrame, top: int =
 
     Spark keeps only the best `top` of each account in every task before it shuffles for the rank.
     """
+    parents = unsplit_bundle_sales(sales).where("accountname IS NOT NULL")
     best_first = Window.partitionBy("account").orderBy(F.desc("revenue"), "item_upc")
     return (
-        item_sales(sales.where("accountname IS NOT NULL"), bundles, items, account_key())
+        item_sales(parents, bundles, items, account_key())
         .groupBy("account", "item_upc")
         .agg(
             sum_revenue("revenue").alias("revenue"),
@@ -113,7 +111,7 @@ def music_and_merchandise(sales: DataFrame, bundles: DataFrame, items: DataFrame
         .join(pricing.variant_bundles(bundles), "bundle_id")
     )
     return (
-        variant_sales(sales, "filedate", account_key())
+        variant_sales(unsplit_bundle_sales(sales), "filedate", account_key())
         .join(shares, VARIANT, "left")
         .groupBy(*BATCH)
         .agg(
@@ -132,7 +130,7 @@ def weekly_units(sales: DataFrame, bundles: DataFrame, items: DataFrame) -> Data
     """
     monday = F.trunc(F.to_date("day"), "week").alias("week")
     weekly = (
-        item_sales(sales.where("day IS NOT NULL"), bundles, items, monday)
+        item_sales(unsplit_bundle_sales(sales).where("day IS NOT NULL"), bundles, items, monday)
         .groupBy("item_upc", "week")
         .agg(sum_or_zero("units").alias("units"))
         .withColumn("day_number", F.unix_date("week"))
@@ -152,7 +150,8 @@ def weekly_units(sales: DataFrame, bundles: DataFrame, items: DataFrame) -> Data
 
 def discount_depth(sales: DataFrame, bundles: DataFrame, items: DataFrame) -> DataFrame:
     """Each bundle's price, and what buyers paid per unit, as shares of its item total."""
-    paid = variant_sales(sales.where("net_quantity > 0 AND net_sales IS NOT NULL"))
+    bought = unsplit_bundle_sales(sales).where("net_quantity > 0 AND net_sales IS NOT NULL")
+    paid = variant_sales(bought)
     return (
         pricing.sum_item_prices(items)
         .where("item_total > 0")
@@ -174,7 +173,7 @@ def nested_item_sales(sales: DataFrame, bundles: DataFrame, items: DataFrame) ->
     """Units and revenue per file date and final item, through bundles nested to any depth."""
     contents = pricing.join_bundles(final_items(bundles, items), pricing.variant_bundles(bundles))
     return (
-        variant_sales(sales, "filedate")
+        variant_sales(unsplit_bundle_sales(sales), "filedate")
         .join(contents, VARIANT)
         .groupBy("filedate", "item_upc")
         .agg(
@@ -231,7 +230,7 @@ def change_impact(
         current.unionByName(proposed, allowMissingColumns=True)
         .groupBy(*VARIANT, "item_upc")
         .agg(F.sum("current").alias("current"), F.sum("proposed").alias("proposed"))
-        .join(variant_sales(sales), VARIANT)
+        .join(variant_sales(unsplit_bundle_sales(sales)), VARIANT)
         .groupBy("item_upc")
         .agg(
             F.count("*").alias("variants"),

@@ -1,12 +1,28 @@
-"""A Spark session with the settings that suit these jobs. They run on any other session too."""
+"""Spark settings. The library runs on any session; `get_session` builds one that suits it."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-SETTINGS = {
+# Inputs up to this size are not searched for hot keys.
+SMALL_INPUT_BYTES = "spark.kitsplit.smallInputBytes"
+# A key with more rows than this is spread over several tasks.
+HOT_KEY_ROWS = "spark.kitsplit.hotKeyRows"
+# A table with more rows than this is never broadcast by the library.
+BROADCAST_ROWS = "spark.kitsplit.broadcastRows"
+
+_DEFAULTS = {SMALL_INPUT_BYTES: 32 << 20, HOT_KEY_ROWS: 100_000, BROADCAST_ROWS: 500_000}
+
+# Code fused over all 52 sales columns takes the JVM so long to compile that jobs on whole rows
+# run at half speed. Above this many columns, Spark generates small methods instead.
+WIDE_ROWS = {"spark.sql.codegen.maxFields": "40"}
+# A few shuffled bytes can be much work if they then fan out or go to many folders.
+HEAVY_WRITES = {**WIDE_ROWS, "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k"}
+
+_SESSION = {
+    **WIDE_ROWS,
     "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     # Split a skewed join even if that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -15,7 +31,25 @@ SETTINGS = {
 }
 
 
-def get_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
+def get_session(master: str | None = None, extra: Mapping[str, str] | None = None) -> SparkSession:
     """The running session or a new one. Under `spark-submit`, leave `master` out."""
-    builder = SparkSession.builder.appName("kitsplit").config(map={**SETTINGS, **(settings or {})})
+    builder = SparkSession.builder.appName("kitsplit").config(map={**_SESSION, **(extra or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def setting(spark: SparkSession, name: str) -> int:
+    """The session's value for one of the library's settings, or its default."""
+    return int(spark.conf.get(name, str(_DEFAULTS[name])))
+
+
+@contextmanager
+def tuned(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply, while the block runs, those settings that the session has not set itself."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)

@@ -1,7 +1,6 @@
 """Fitting rows to a table definition: defaults, casts and checks."""
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from kitsplit.sources.tables import MAX_TEXT_LENGTH, NOW, TEXT, USER, Table
@@ -24,13 +23,11 @@ def check_columns(rows: DataFrame, table: Table) -> None:
         raise SchemaMismatch(f"rows do not fit {table.name}: " + "; ".join(problems))
 
 
-def default_value(rule: str | None) -> Column:
-    """The value of a default rule. Time and user are the same on all rows of one write."""
-    if rule == NOW:
-        return F.localtimestamp()
-    if rule == USER:
-        return F.current_user()
-    return F.lit(rule)
+def default_sql(table: Table, column: str) -> str:
+    """The SQL for a column's default. Time and user are the same on all rows of one write."""
+    rule = table.defaults.get(column)
+    value = {None: "NULL", NOW: "localtimestamp()", USER: "current_user()"}.get(rule, repr(rule))
+    return f"CAST({value} AS {table.schema[column].dataType.simpleString()})"
 
 
 def conform(rows: DataFrame, table: Table) -> DataFrame:
@@ -40,12 +37,10 @@ def conform(rows: DataFrame, table: Table) -> DataFrame:
     stays null.
     """
     given = {name.lower() for name in rows.columns}
-    defaults = {
-        column.name: default_value(table.defaults.get(column.name)).cast(column.dataType)
-        for column in table.schema
-        if column.name not in given
-    }
-    return (rows.withColumns(defaults) if defaults else rows).to(table.schema)
+    omitted = [name for name in table.schema.names if name not in given]
+    if omitted:
+        rows = rows.selectExpr("*", *[f"{default_sql(table, name)} AS {name}" for name in omitted])
+    return rows.to(table.schema)
 
 
 def cast_strictly(rows: DataFrame, table: Table) -> DataFrame:

@@ -9,10 +9,10 @@ class Folder:
     """A folder, accessed with the session's Hadoop settings. Nothing here deletes."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._jvm = spark._jvm
-        self._new_path = self._jvm.org.apache.hadoop.fs.Path
-        self._fs = self._new_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
-        self.path = path.rstrip("/")
+        self._new_path = spark._jvm.org.apache.hadoop.fs.Path
+        given = self._new_path(str(path))
+        self._fs = given.getFileSystem(spark._jsc.hadoopConfiguration())
+        self.path = self._fs.makeQualified(given).toString()
 
     def names(self, subfolder: str) -> list[str]:
         """The names in a subfolder; none if it does not exist."""

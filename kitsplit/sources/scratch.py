@@ -12,6 +12,8 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from kitsplit.session import WIDE_ROWS, tuned
+
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 log = logging.getLogger(__name__)
@@ -37,22 +39,24 @@ def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
     """Compute the rows now and return them read back, with no lineage behind them."""
     spark = rows.sparkSession
     path = path or scratch_folder(spark, "step")
-    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path)
+    with tuned(spark, WIDE_ROWS):
+        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
 def materialize_measured(
     rows: DataFrame, path: str | None = None, **aggregates: Column
 ) -> tuple[DataFrame, dict[str, Any]]:
-    """Like `materialize`, and evaluate some aggregates over the rows in the same pass."""
+    """Like `materialize`, and take the `count` and other aggregates in the same pass."""
     observation = Observation()
+    aggregates = {"count": F.expr("count(*)"), **aggregates}
     observed = rows.observe(observation, *[agg.alias(name) for name, agg in aggregates.items()])
     return materialize(observed, path), observation.get
 
 
 def materialize_counted(rows: DataFrame, path: str | None = None) -> tuple[DataFrame, int]:
     """Like `materialize`, and count the rows in the same pass."""
-    stored, measured = materialize_measured(rows, path, count=F.expr("count(*)"))
+    stored, measured = materialize_measured(rows, path)
     return stored, measured["count"]
 
 

@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from kitsplit.session import HEAVY_WRITES, tuned
 from kitsplit.sources.conform import conform
 from kitsplit.sources.files import Folder
 from kitsplit.sources.tables import INT, TEXT, Table
@@ -130,6 +131,25 @@ class Snapshot:
             self._tables[name] = stored = replace(stored, last_id=greatest or 0)
         return stored.last_id
 
+    def unused_folders(self) -> list[str]:
+        """The folders that only other versions or stopped jobs wrote or still refer to.
+
+        Of the latest version, these can be cleared once no job or reader is using them.
+        """
+        return sorted(
+            f"{self.warehouse.root}/{name}/{folder}"
+            for name, stored in self._tables.items()
+            for write in self.warehouse.folder.names(name)
+            for folder in self._folders_of(stored.table, write)
+            if folder not in stored.folders
+        )
+
+    def _folders_of(self, table: Table, write: str) -> list[str]:
+        if not table.partition_by:
+            return [write]
+        found = self.warehouse.folder.names(f"{table.name}/{write}")
+        return [f"{write}/{part}" for part in found if part.startswith(f"{table.partition_by}=")]
+
     def _stored(self, name: str) -> _Stored:
         if name not in self._tables:
             raise KeyError(f"no table {name} in {self.warehouse.root}")
@@ -149,7 +169,7 @@ class Transaction(Snapshot):
         The files are only ever read, and must stay as they are. A partition is copied into the
         warehouse when a job first changes it.
         """
-        self._tables[table.name] = _Stored(table, source=path)
+        self._tables[table.name] = _Stored(table, source=Folder(self.warehouse.spark, path).path)
 
     def reserve_ids(self, name: str, through: int | None) -> None:
         """Keep new ids of a table above `through`."""
@@ -188,13 +208,11 @@ class Transaction(Snapshot):
         if table.identity:
             rows = rows.observe(ids, F.max(table.identity).alias("last"))
         path = f"{self.warehouse.root}/{name}/{folder}"
-        rows.write.parquet(path, partitionBy=table.partition_by)
+        with tuned(rows.sparkSession, HEAVY_WRITES):
+            rows.write.parquet(path, partitionBy=table.partition_by)
         if table.identity:
             self.reserve_ids(name, ids.get["last"] or 0)
-        if not table.partition_by:
-            return [folder]
-        found = self.warehouse.folder.names(f"{name}/{folder}")
-        return [f"{folder}/{part}" for part in found if part.startswith(f"{table.partition_by}=")]
+        return self._folders_of(table, folder)
 
     def _update(self, name: str, **changes) -> None:
         self._tables[name] = replace(self._stored(name), **changes)

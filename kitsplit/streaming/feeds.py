@@ -29,11 +29,12 @@ def take_in_lines(
     # An absurd amount of over 34 digits stays out of the total rather than stop the stream.
     amount = F.expr(sales_files.field_value("net_sales")).try_cast(AMOUNT)
     net_sales = sum_or_zero(F.when(F.col("verdict") == sales_files.ACCEPTED, amount))
+    totals = [*counts, net_sales.alias("net_sales")]
 
     def write(txn: Transaction, batch: DataFrame) -> None:
         txn.append(LOADED_LINES, sales_files.accepted_rows(batch), partition_by="filedate")
         txn.append(QUARANTINE, sales_files.rejected_lines(batch))
-        txn.append(FILE_TOTALS, batch.groupBy("file_name").agg(*counts, net_sales.alias("net_sales")))
+        txn.append(FILE_TOTALS, batch.groupBy("file_name").agg(*totals))
 
     return sink.start(judged, warehouse, LOADED_LINES, write, interval)
 

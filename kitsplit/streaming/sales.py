@@ -5,12 +5,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from kitsplit.catalogue.audit import product_profiles
-from kitsplit.catalogue.pricing import product_lines
 from kitsplit.functions.money import REVENUE_DECIMALS, sum_amounts, sum_or_zero
 from kitsplit.functions.sales import has_batch, holds, is_unsplit_bundle_sale, month_of
 from kitsplit.functions.text import fold
 from kitsplit.jobs.breakout import archive
-from kitsplit.plans.breakout import split
+from kitsplit.plans.breakout import split, unsplit_bundle_sales
 from kitsplit.reports.revenue import item_sales
 from kitsplit.sources.inputs import Catalogue
 from kitsplit.sources.warehouse import Transaction, Warehouse
@@ -35,17 +34,16 @@ def split_sales(
     sale that each came from.
     """
     is_parent = holds(has_batch() & is_unsplit_bundle_sale())
-    lines = product_lines(catalogue)
 
     def write(txn: Transaction, batch: DataFrame) -> None:
         parents = batch.where(is_parent)
         passed = batch.where(~is_parent).withColumnRenamed("recordseq", "source_recordseq")
-        children = split(parents, lines).to(passed.schema)
+        children = split(parents, catalogue).to(passed.schema)
         rows = passed.selectExpr("*", "false AS is_child").union(children.selectExpr("*", "true"))
         archive(txn, parents)
-        txn.append(SPLIT_SALES, rows.hint("rebalance", "filedate"), partition_by="filedate")
+        txn.append(SPLIT_SALES, rows, partition_by="filedate")
 
-    return sink.start(sales, warehouse, SPLIT_SALES, write, interval)
+    return sink.start(sales, warehouse, SPLIT_SALES, write, interval, cache=False)
 
 
 def track_daily_revenue(
@@ -69,8 +67,13 @@ def track_daily_revenue(
         added = summed(item_sales(batch, bundles, items, "month", "sale_date"))
         sink.merge(txn, DAILY_REVENUE, "month", batch, added, lambda old: summed(old.union(added)))
 
-    dated = sales.where(is_unsplit_bundle_sale() & F.isnotnull("day")).withColumns(
-        {"month": month_of("day"), "sale_date": F.to_date("day")}
+    dated = unsplit_bundle_sales(sales.where("day IS NOT NULL")).select(
+        "product_id",
+        "variant_id",
+        "net_quantity",
+        "net_sales",
+        month_of("day").alias("month"),
+        F.to_date("day").alias("sale_date"),
     )
     return sink.start(dated, warehouse, DAILY_REVENUE, write, interval)
 
@@ -124,7 +127,7 @@ def track_order_balances(
 ) -> StreamingQuery:
     """Keep the balance of each bundle order line that has returns, in whatever order they come."""
     totals = (
-        sales.where(is_unsplit_bundle_sale())
+        unsplit_bundle_sales(sales)
         .dropna(subset=_ORDER_LINE)
         .groupBy(*[fold(name).alias(name) for name in _ORDER_LINE])
         .agg(

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from kitsplit.session import WIDE_ROWS, tuned
 from kitsplit.sources.warehouse import Transaction, Warehouse, in_partitions
 
 BUCKET = "bucket"
@@ -19,20 +20,23 @@ def start(
     name: str,
     write: Callable[[Transaction, DataFrame], None],
     interval: str | None = None,
+    cache: bool = True,
 ) -> StreamingQuery:
     """Call `write` with the new or changed rows of each micro-batch, inside one transaction.
 
     The number of the micro-batch is committed along with its rows, so one that Spark replays
     after a stop is not written again. Starting the same `name` again resumes the stream. It runs
     every `interval`, such as "1 minute", or without one until the input at hand is used up.
+
+    A stream with state needs `cache`: each micro-batch must be computed once and in full, also
+    on a replay. Without state, reading wide rows again is cheaper than caching them.
     """
     mark = f"stream/{name}"
 
     def commit(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
         try:
-            # Spark's own state only advances if every partition is computed, also on a replay.
-            batch.count()
+            if cache:
+                batch.persist().count()
             with warehouse.transaction() as txn:
                 if batch_id > txn.marks.get(mark, -1):
                     write(txn, batch)
@@ -41,13 +45,9 @@ def start(
             batch.unpersist()
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    return (
-        rows.writeStream.outputMode("update")
-        .option("checkpointLocation", f"{warehouse.root}/_streams/{name}")
-        .foreachBatch(commit)
-        .trigger(**trigger)
-        .start()
-    )
+    writer = rows.writeStream.outputMode("update").foreachBatch(commit).trigger(**trigger)
+    with tuned(rows.sparkSession, WIDE_ROWS):
+        return writer.start(checkpointLocation=f"{warehouse.root}/_streams/{name}")
 
 
 def bucket_of(keys: Sequence[str], buckets: int) -> Column:

@@ -1,0 +1,5 @@
+"""Tests of the library. All shops, products, people and files in them are made up."""
+
+import pytest
+
+pytest.register_assert_rewrite("tests.compare")

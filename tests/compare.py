@@ -53,3 +53,8 @@ def _close(found: object, wanted: object) -> bool:
     if isinstance(found, float) and isinstance(wanted, float):
         return math.isclose(found, wanted, rel_tol=1e-9, abs_tol=_ABSOLUTE_TOLERANCE)
     return found == wanted
+
+
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan as text."""
+    return rows._jdf.queryExecution().executedPlan().toString()
