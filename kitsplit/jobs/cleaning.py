@@ -5,13 +5,12 @@ from pyspark.sql import functions as F
 
 from kitsplit.functions.money import AMOUNT
 from kitsplit.functions.sales import SALE_ID
-from kitsplit.jobs.rewrite import dates_of, extents_of
 from kitsplit.operators.groups import Groups
 from kitsplit.operators.skew import lookup
 from kitsplit.sources.conform import check_columns
 from kitsplit.sources.scratch import materialize
 from kitsplit.sources.tables import SALES
-from kitsplit.sources.warehouse import Warehouse
+from kitsplit.sources.warehouse import Warehouse, partitions_of
 
 RELOADED_SALES = "reloaded_sales"
 VALID_SALES = "valid_sales"
@@ -58,7 +57,7 @@ def remove_reloads(warehouse: Warehouse) -> DataFrame:
         sales = txn.read(SALES.name)
         reloads = materialize(find_reloads(sales))
         kept = sales.join(reloads, "recordseq", "anti")
-        txn.replace_partitions(SALES.name, dates_of(extents_of(reloads)), kept)
+        txn.replace_partitions(SALES.name, partitions_of(reloads, "filedate"), kept)
         txn.append(RELOADED_SALES, reloads)
     return reloads
 

@@ -20,13 +20,12 @@ from kitsplit.functions.sales import (
     is_item_row,
 )
 from kitsplit.functions.text import fold
-from kitsplit.jobs.rewrite import dates_of, extents_of
 from kitsplit.operators.groups import Groups
 from kitsplit.operators.skew import lookup
 from kitsplit.plans.breakout import with_keys_of
 from kitsplit.sources.scratch import materialize
 from kitsplit.sources.tables import ARCHIVE, SALES
-from kitsplit.sources.warehouse import Warehouse, in_partitions
+from kitsplit.sources.warehouse import Warehouse, in_partitions, partitions_of
 
 UNDONE_CHILDREN = "undone_children"
 
@@ -61,7 +60,7 @@ def undo_calls(warehouse: Warehouse, batch: tuple[datetime.date, str] | None = N
     with warehouse.transaction() as txn:
         archive = txn.read(ARCHIVE.name)
         archived = materialize(_archived_sales(archive.where(in_scope)))
-        dates = dates_of(extents_of(archived))
+        dates = partitions_of(archived, "filedate")
         sales = txn.read(SALES.name)
         of_dates = sales.where(in_partitions(SALES, dates))
         children = materialize(with_keys_of(of_dates, _child_keys(of_dates, archived)))

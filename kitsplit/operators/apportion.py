@@ -28,8 +28,10 @@ def _scaled(basis: str, operator: str) -> str:
     return f"coalesce({quick} {operator} basis_total, bigint({wide} {operator} basis_total))"
 
 
-def _signed(magnitude: str) -> str:
-    return f"CAST(CAST({magnitude} AS decimal(18,0)) * if({{0}}_cents < 0, -0.01, 0.01) AS {CENTS})"
+def _shares(magnitude: str, amounts: Sequence[str]) -> list[str]:
+    """For each amount, a number of cents as money with that amount's sign and name."""
+    signed = f"CAST({magnitude} AS decimal(18,0)) * if({{0}}_cents < 0, -0.01, 0.01)"
+    return [f"CAST({signed} AS {CENTS}) AS {{0}}".format(amount) for amount in amounts]
 
 
 def _for_each(rows: DataFrame, amounts: Sequence[str], **templates: str) -> DataFrame:
@@ -54,8 +56,8 @@ def apportion(parts: DataFrame, wholes: Groups, amounts: Sequence[str], order: s
     parts = wholes.totals(parts, [order], **{f"{a}_given": F.sum(f"{a}_floor") for a in amounts})
     for amount in amounts:
         parts = wholes.rank(parts, f"{amount}_place", [F.desc(f"{amount}_rest"), order])
-    share = _signed("{0}_floor + int({0}_place <= abs({0}_cents) - {0}_given)")
-    return parts.selectExpr(*others, *[f"{share} AS {{0}}".format(a) for a in amounts])
+    magnitude = "{0}_floor + int({0}_place <= abs({0}_cents) - {0}_given)"
+    return parts.selectExpr(*others, *_shares(magnitude, amounts))
 
 
 def is_packable(part_count: str) -> Column:
@@ -69,17 +71,19 @@ def apportion_packed(wholes: DataFrame, amounts: Sequence[str]) -> DataFrame:
 
     `parts` is an array of structs with a positive `basis`; those sum to `basis_total`.
     """
-
-    def claim(part: str, index: str) -> str:
-        """A number that sorts parts by remainder, and earlier parts above later equals."""
-        return f"{_scaled(f'{part}.basis', '%')} * {MOST_PACKED_PARTS} - {index}"
-
     others = [name for name in wholes.columns if name not in (*amounts, "parts")]
-    left_over = f"aggregate(parts, abs({{0}}_cents), (n, p) -> n - {_scaled('p.basis', 'div')})"
-    claims = f"sort_array(transform(parts, (p, i) -> {claim('p', 'i')}), false)"
-    first_unmet = f"if({{0}}_cents != 0, {claims}[int({left_over})], 0)"
-    wholes = _for_each(_for_each(wholes, amounts, cents=_IN_CENTS), amounts, bar=first_unmet)
-    share = _signed(f"{_scaled('part.basis', 'div')} + int({claim('part', 'index')} > {{0}}_bar)")
+    # A claim sorts parts by remainder, and earlier parts above later ones with the same.
+    floor, claim = _scaled("p.basis", "div"), f"{_scaled('p.basis', '%')} * {MOST_PACKED_PARTS} - i"
+    wholes = _for_each(wholes, amounts, cents=_IN_CENTS)
+    wholes = _for_each(
+        wholes,
+        amounts,
+        floors=f"if({{0}}_cents != 0, transform(parts, p -> {floor}), NULL)",
+        claims=f"if({{0}}_cents != 0, transform(parts, (p, i) -> {claim}), NULL)",
+    )
+    left_over = "int(aggregate({0}_floors, abs({0}_cents), (rest, given) -> rest - given))"
+    wholes = _for_each(wholes, amounts, first_unmet=f"sort_array({{0}}_claims, false)[{left_over}]")
+    magnitude = "coalesce({0}_floors[index] + int({0}_claims[index] > {0}_first_unmet), {0}_cents)"
     return wholes.selectExpr("*", "posexplode(parts) AS (index, part)").selectExpr(
-        *others, "part", *[f"{share} AS {{0}}".format(a) for a in amounts]
+        *others, "part", *_shares(magnitude, amounts)
     )

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from kitsplit.catalogue import pricing
 from kitsplit.catalogue.entries import IS_REMOVAL, variant_entries, weighted_components
+from kitsplit.functions.money import or_zero
 from kitsplit.functions.sales import SALE_ID, VARIANT, account_key, is_kind, variant_key
 from kitsplit.functions.text import fold
 from kitsplit.operators.apportion import apportion, apportion_packed, is_packable
@@ -18,13 +19,16 @@ from kitsplit.operators.groups import (
 )
 from kitsplit.operators.skew import lookup
 from kitsplit.sources.inputs import Catalogue
-from kitsplit.sources.scratch import materialize_measured
+from kitsplit.sources.scratch import materialize, materialize_measured
 from kitsplit.sources.tables import NO_ACCOUNT
 
 PRORATED = ("gross_sales", "discounts", "returns", "net_sales", "shipping", "taxes", "total_sales")
 
 _PART = ("bundle_item_id", "bundle_item_upc", "basis")
 
+# What becomes of a sale in a strict split, by the number of tests that its best bundle passes.
+_OUTCOMES = ("no_product", "no_variant", "not_listed", "no_items", "split")
+
 
 def prorate(parents: DataFrame, bundles: DataFrame, items: DataFrame) -> DataFrame:
     """Spread what each parent really paid, saved, got back and was taxed over its items.
@@ -60,7 +64,7 @@ def split_strictly(parents: DataFrame, catalogue: Catalogue) -> DataFrame:
     A parent that cannot be split keeps its own values, and `outcome` says why.
     """
     sold = parents.withColumn("sold", F.struct(*variant_key(), account_key()))
-    choices = _choose_bundles(sold.select("sold").distinct().select("sold", "sold.*"), catalogue)
+    choices = materialize(_choose_bundles(sold.select("sold").distinct(), catalogue))
     lines = lookup(choices, catalogue.items, ["bundle_id"], "left", spread_by=["sold"])
     return lookup(sold, lines, ["sold"], spread_by=SALE_ID).selectExpr(
         "recordseq AS source_recordseq",
@@ -75,32 +79,34 @@ def split_strictly(parents: DataFrame, catalogue: Catalogue) -> DataFrame:
 
 def _choose_bundles(sold: DataFrame, catalogue: Catalogue) -> DataFrame:
     """The `outcome` and `bundle_id` for each distinct product, variant and account sold."""
-    bundles = catalogue.bundles.select("bundle_id", *variant_key("bundle_upc", "bundle_variant"))
     filled = catalogue.items.select("bundle_id").distinct().selectExpr("*", "bundle_id AS usable")
+    bundles = catalogue.bundles.select("bundle_id", *variant_key("bundle_upc", "bundle_variant"))
     accounts = catalogue.listings.select("bundle_id", fold("bundle_dist_acct").alias("account"))
     candidates = bundles.join(filled, "bundle_id", "left")
-    listed = (
-        lookup(accounts.distinct(), candidates, ["bundle_id"], spread_by=["account"])
-        .groupBy(*VARIANT, "account")
-        .agg(F.struct(F.max("usable").alias("bundle_id")).alias("own"))
+    listed = lookup(accounts.distinct(), candidates, ["bundle_id"], spread_by=["account"])
+    # Under each list of codes that the catalogue knows: how many tests a sale with them passes.
+    known = (
+        listed.selectExpr(
+            "array(product, variant, account) AS codes", "if(usable IS NULL, 3, 4) passed", "usable"
+        )
+        .union(bundles.selectExpr("array(product, variant)", "2", "NULL"))
+        .union(bundles.selectExpr("array(product)", "1", "NULL"))
+        .where("codes = array_compact(codes)")
+        .groupBy("codes")
+        .agg(F.max("passed").alias("passed"), F.max("usable").alias("usable"))
     )
-    for_all = listed.where(F.col("account") == NO_ACCOUNT.lower())
-    for facts, keys in (
-        (bundles.selectExpr("product", "true AS has_product").distinct(), ["product"]),
-        (bundles.selectExpr(*VARIANT, "true AS has_variant").distinct(), VARIANT),
-        (for_all.selectExpr(*VARIANT, "own AS shared"), VARIANT),
-        (listed, [*VARIANT, "account"]),
-    ):
-        sold = lookup(sold, facts, keys, "left", spread_by=["sold"])
-    winner = "greatest(own.bundle_id, shared.bundle_id)"
-    return sold.selectExpr(
+    asked = materialize(sold).select("sold", "sold.*")
+    asked = asked.selectExpr(
         "sold",
-        f"{winner} AS bundle_id",
-        f"""CASE WHEN has_product IS NULL THEN 'no_product'
-                 WHEN has_variant IS NULL THEN 'no_variant'
-                 WHEN own IS NULL AND shared IS NULL THEN 'not_listed'
-                 WHEN {winner} IS NULL THEN 'no_items'
-                 ELSE 'split' END AS outcome""",
+        f"""explode(array(
+            array(product), array(product, variant), array(product, variant, account),
+            array(product, variant, '{NO_ACCOUNT.lower()}'))) AS codes""",
+    )
+    outcome = F.lit(list(_OUTCOMES))[or_zero(F.max("passed"))]
+    return (
+        lookup(asked, known, ["codes"], "left", spread_by=["sold"])
+        .groupBy("sold")
+        .agg(outcome.alias("outcome"), F.max("usable").alias("bundle_id"))
     )
 
 

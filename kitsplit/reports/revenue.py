@@ -15,13 +15,13 @@ from kitsplit.functions.sales import (
     BATCH,
     VARIANT,
     account_key,
+    holds,
     is_item_row,
     is_unsplit_bundle_sale,
     month_of,
     variant_key,
 )
 from kitsplit.functions.text import article_kind, fold
-from kitsplit.operators.skew import lookup
 from kitsplit.plans.breakout import unsplit_bundle_sales
 
 # The kinds of article that are recordings. Everything else is merchandise.
@@ -56,22 +56,33 @@ def monthly_statements(sales: DataFrame, bundles: DataFrame, items: DataFrame) -
 
     A bundle sale that cannot be weighted counts as direct, so no revenue is lost.
     """
+    own_code = fold(F.coalesce("fix_upc", "variant_sku")).alias("own_code")
+    keys = [account_key(), month_of("day").alias("month"), own_code]
     contents = pricing.variant_items(bundles, items).where("item_total != 0")
-    contents = contents.select(F.struct(*VARIANT).alias("bundle"), "item_upc", "pieces", "weight")
-    summed = sales.groupBy(
-        account_key(),
-        month_of("day").alias("month"),
-        F.when(is_unsplit_bundle_sale(), F.struct(*variant_key())).alias("bundle"),
-        fold(F.coalesce("fix_upc", "variant_sku")).alias("own_code"),
-    ).agg(F.sum("net_quantity").alias("quantity"), F.sum("net_sales").alias("net"))
+    through_bundles = (
+        variant_sales(unsplit_bundle_sales(sales), *keys)
+        .join(contents, VARIANT, "left")
+        .selectExpr(
+            "account",
+            "month",
+            "if(bundle_id IS NULL, own_code, item_upc) AS item_upc",
+            "quantity * pieces AS bundled_units",
+            "net * weight AS bundled_revenue",
+            "if(bundle_id IS NULL, quantity, NULL) AS direct_units",
+            "if(bundle_id IS NULL, net, NULL) AS direct_revenue",
+        )
+    )
+    direct = sales.where(~holds(is_unsplit_bundle_sale())).select(
+        *keys, F.lit(None), F.lit(None), "net_quantity", "net_sales"
+    )
     return (
-        lookup(summed, contents, ["bundle"], "left", spread_by=["own_code", "month"])
-        .groupBy("account", "month", F.expr("if(pieces IS NULL, own_code, item_upc) AS item_upc"))
+        through_bundles.union(direct)
+        .groupBy("account", "month", "item_upc")
         .agg(
-            sum_or_zero(F.expr("quantity * pieces")).alias("bundled_units"),
-            sum_revenue(F.expr("net * weight")).alias("bundled_revenue"),
-            sum_or_zero(F.expr("if(pieces IS NULL, quantity, 0)")).alias("direct_units"),
-            sum_revenue(F.expr("if(pieces IS NULL, net, 0)")).alias("direct_revenue"),
+            sum_or_zero("bundled_units").alias("bundled_units"),
+            sum_revenue("bundled_revenue").alias("bundled_revenue"),
+            sum_or_zero("direct_units").alias("direct_units"),
+            sum_revenue("direct_revenue").alias("direct_revenue"),
         )
     )
 

@@ -60,6 +60,11 @@ def _partition_label(value: object) -> str:
     return _NULL_PARTITION if value is None else str(value)
 
 
+def partitions_of(rows: DataFrame, column: str) -> list:
+    """The values of a partition column among the rows: one per folder that they fall in."""
+    return [row[0] for row in rows.select(column).distinct().collect()]
+
+
 def in_partitions(table: Table, values: Collection) -> Column:
     """A filter, never null, for some partitions of a table; None names the null partition."""
     labels = {_partition_label(value) for value in values}
@@ -178,12 +183,12 @@ class Transaction(Snapshot):
 
     def append(self, name: str, rows: DataFrame, partition_by: str | None = None) -> None:
         """Add rows. A table that does not exist is defined from them and `partition_by`."""
-        written = self._write(name, rows, partition_by)
+        written = self._write(self._defined(name, rows, partition_by), rows)
         self._update(name, folders=[*self._stored(name).folders, *written])
 
     def replace(self, name: str, rows: DataFrame, partition_by: str | None = None) -> None:
         """Make these the table's only rows; otherwise like `append`."""
-        written = self._write(name, rows, partition_by)
+        written = self._write(self._defined(name, rows, partition_by), rows)
         self._update(name, folders=written, source=None, superseded=())
 
     def replace_partitions(self, name: str, values: Collection, rows: DataFrame) -> None:
@@ -191,27 +196,36 @@ class Transaction(Snapshot):
 
         `rows` may describe the whole table; only the named partitions of it are computed.
         """
-        if not values:
+        labels = sorted({_partition_label(value) for value in values})
+        if not labels:
             return
         before = self._stored(name)
-        labels = {_partition_label(value) for value in values}
-        written = self._write(name, rows.where(in_partitions(before.table, values)))
+        rows = rows.where(in_partitions(before.table, values))
+        written = self._write(before.table, rows, labels[0] if len(labels) == 1 else None)
         others = [folder for folder in before.folders if folder.rpartition("=")[2] not in labels]
-        superseded = sorted(labels.union(before.superseded)) if before.source else ()
+        superseded = sorted({*labels, *before.superseded}) if before.source else ()
         self._update(name, folders=others + written, superseded=superseded)
 
-    def _write(self, name: str, rows: DataFrame, partition_by: str | None = None) -> list[str]:
+    def _defined(self, name: str, rows: DataFrame, partition_by: str | None) -> Table:
         if name not in self:
             self.create(Table(name, rows.schema.toNullable(), partition_by))
-        table, folder = self.definition(name), f"write={self.version}-{uuid.uuid4().hex}"
-        rows, ids = conform(rows, table), Observation()
+        return self.definition(name)
+
+    def _write(self, table: Table, rows: DataFrame, only_partition: str | None = None) -> list[str]:
+        """Write rows to a new folder and return the folders that hold them."""
+        folder = f"write={self.version}-{uuid.uuid4().hex}"
+        path = f"{self.warehouse.root}/{table.name}/{folder}"
+        rows, ids, column = conform(rows, table), Observation(), table.partition_by
         if table.identity:
             rows = rows.observe(ids, F.max(table.identity).alias("last"))
-        path = f"{self.warehouse.root}/{name}/{folder}"
         with tuned(rows.sparkSession, HEAVY_WRITES):
-            rows.write.parquet(path, partitionBy=table.partition_by)
+            if only_partition:
+                # Naming the folder spares Spark from sorting all rows by their partition.
+                rows.drop(column).write.parquet(f"{path}/{column}={only_partition}")
+            else:
+                rows.write.parquet(path, partitionBy=column)
         if table.identity:
-            self.reserve_ids(name, ids.get["last"] or 0)
+            self.reserve_ids(table.name, ids.get["last"] or 0)
         return self._folders_of(table, folder)
 
     def _update(self, name: str, **changes) -> None:

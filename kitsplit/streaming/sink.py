@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from kitsplit.session import WIDE_ROWS, tuned
-from kitsplit.sources.warehouse import Transaction, Warehouse, in_partitions
+from kitsplit.sources.warehouse import Transaction, Warehouse, in_partitions, partitions_of
 
 BUCKET = "bucket"
 # How many folders a keyed table is divided into. It must not change once the table exists.
@@ -70,7 +70,7 @@ def merge(
     if table not in txn:
         txn.append(table, first_rows.hint("rebalance", partition_by), partition_by)
         return
-    touched = [row[0] for row in changes.select(partition_by).distinct().collect()]
+    touched = partitions_of(changes, partition_by)
     stored = txn.read(table).where(in_partitions(txn.definition(table), touched))
     txn.replace_partitions(table, touched, merged_with(stored).hint("rebalance", partition_by))
 

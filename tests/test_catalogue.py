@@ -41,12 +41,11 @@ def test_null_prices_and_totals_that_cancel_give_null_weights(shop):
 
 def test_additions_load_once_whole_or_not_at_all(shop, caplog):
     overlong = entry(3, components=[{"item_name": "x" * 256}])
-    warehouse = shop.open(
-        listings=[listing(1), listing(2)],
-        entries=[entry(1, acct_omitted=True), entry(2, prices=[]), overlong, entry(4, "change")] * 2,
-    )
+    entries = [entry(1, acct_omitted=True), entry(2, prices=[]), overlong, entry(4, "change")]
+    warehouse = shop.open(listings=[listing(1), listing(2)], entries=entries * 2)
     loaded = load_additions(warehouse, shop.entries)
-    assert values(loaded, "entry_id", "position", "bundle_id", "bundle_item_id", "bundle_dist_acct") == [
+    shown = ["entry_id", "position", "bundle_id", "bundle_item_id", "bundle_dist_acct"]
+    assert values(loaded, *shown) == [
         (1, 1, 3, 10_005, "N/A"),
         (1, 2, 3, 10_006, "N/A"),
         (2, 0, 4, None, None),
@@ -110,7 +109,8 @@ def test_nesting_stops_at_a_bundle_that_is_already_on_the_path(shop):
         (1, 30_001, 1, 3, 0.125, 1.0, True),
         (1, 30_002, 1, 3, 0.125, 1.0, True),
     ]
-    assert values(cycles(shop.bundles, shop.items)) == [(1, 1, None, None), (2, 0, 2, 2), (3, 0, 2, 2)]
+    affected = values(cycles(shop.bundles, shop.items))
+    assert affected == [(1, 1, None, None), (2, 0, 2, 2), (3, 0, 2, 2)]
 
 
 def test_equal_content_counts_repeats_but_similar_content_does_not(shop):

@@ -81,7 +81,8 @@ def test_return_risk_ignores_the_outcomes_of_scored_sales(small):
 def test_imputed_prices_halve_the_error_of_the_median_and_complete_the_weights(large):
     items = impute_prices(large.bundles, large.items).toPandas()
     assert (items.predicted_price > 0).all()
-    test, median = items[items.role == "test"], items[items.role == "train"].bundle_item_price.median()
+    test = items[items.role == "test"]
+    median = items[items.role == "train"].bundle_item_price.median()
     error = np.log(test.predicted_price / test.bundle_item_price).abs().mean()
     assert error <= np.log(median / test.bundle_item_price).abs().mean() / 2
     assert np.allclose(items.dropna(subset="weight").groupby("bundle_id").weight.sum(), 1)
@@ -169,7 +170,8 @@ def test_price_quantiles_lie_within_one_percent_of_their_ranks(large):
     for item in estimates.merge(exact).itertuples():
         count = len(item.prices)
         for level, estimate in ((0.1, item.p10), (0.5, item.p50), (0.9, item.p90)):
-            low, high = max(math.floor((level - 0.01) * count), 1), math.ceil((level + 0.01) * count)
+            low = max(math.floor((level - 0.01) * count), 1)
+            high = math.ceil((level + 0.01) * count)
             assert item.prices[low - 1] - 1e-6 <= estimate <= item.prices[high - 1] + 1e-6
 
 
@@ -180,6 +182,6 @@ def test_audit_sample_is_unbiased_and_the_same_in_any_row_order(large):
     assert values(sample_for_audit(large.sales.repartition(7)), "recordseq") == drawn
     assert values(sample_for_audit(large.sales, seed=1), "recordseq") != drawn
 
-    medians = sql("SELECT filedate, account, median(recordseq) AS m FROM parents GROUP BY ALL", large)
-    chosen = sample.where("batch_parents > 20").toPandas().merge(medians)
-    assert abs((chosen.recordseq < chosen.m).mean() - 0.5) <= 2 / math.sqrt(len(chosen))
+    medians = "SELECT filedate, account, median(recordseq) AS middle FROM parents GROUP BY ALL"
+    chosen = sample.where("batch_parents > 20").toPandas().merge(sql(medians, large))
+    assert abs((chosen.recordseq < chosen.middle).mean() - 0.5) <= 2 / math.sqrt(len(chosen))

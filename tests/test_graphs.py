@@ -37,7 +37,8 @@ def steps_from(start: int, edges) -> dict[int, int]:
 
 def test_components_of_a_star_a_long_chain_and_random_edges(any_size):
     chain = random.Random(1).sample(range(1000, 1100), 100)
-    edges = random_edges(1, 60, 40) | set(zip(chain, chain[1:])) | {(500, n) for n in range(501, 570)}
+    star = {(500, point) for point in range(501, 570)}
+    edges = random_edges(1, 60, 40) | set(zip(chain, chain[1:])) | star
     links = {pair for a, b in edges if a != b for pair in ((a, b), (b, a))}
     found = defaultdict(set)
     for node, component in values(connected_components(graph(any_size, edges))):
@@ -48,8 +49,8 @@ def test_components_of_a_star_a_long_chain_and_random_edges(any_size):
 
 def test_cycles_and_distances_equal_brute_force(any_size):
     # Three cycles in a row, joined through nodes that are on none.
-    linked = [(41, 42), (42, 41), (42, 30), (30, 43), (43, 44), (44, 43), (44, 31), (31, 45), (45, 45)]
-    edges = random_edges(5, 22, 32) | set(linked)
+    walk = [41, 42, 41, 30, 43, 44, 43, 31, 45, 45]
+    edges = random_edges(5, 22, 32) | set(zip(walk, walk[1:]))
     reach = {node: steps_from(node, edges) for node, _ in edges}
     expected = {
         node: min(other for other in ahead if node in reach.get(other, ()))

@@ -36,7 +36,7 @@ VERDICT_OF_LINE = {
     raw_line(day="2021-11-05 23:59:60.000"): "bad_value",
     raw_line(day="2021-11-05"): "bad_value",
     raw_line(day="0000-01-01 00:00:00.000"): "bad_value",
-    **{raw_line(orders=text): "bad_value" for text in ("2147483648", "1.0", "+1", " 1", "١", "null")},
+    **{raw_line(orders=n): "bad_value" for n in ("2147483648", "1.0", "+1", " 1", "١", "null")},
     **{raw_line(taxes=text): "bad_value" for text in ("1e3", "NaN", ".5", "5.", "1,5", "-", "1d")},
 }
 

@@ -23,10 +23,8 @@ from tests.shop import PRICES, Shop, as_if_large, bundle, items_of, sale, values
 def skewed() -> list[tuple]:
     """Rows of id, key and value; one key and the null key hold a third of the rows each."""
     chance = random.Random(7)
-    return [
-        (n, chance.choice(["hot", None, f"k{chance.randrange(60)}"]), chance.choice([None, *range(9)]))
-        for n in range(300)
-    ]
+    keys = [chance.choice(["hot", None, f"k{chance.randrange(60)}"]) for _ in range(300)]
+    return [(number, key, chance.choice([None, *range(9)])) for number, key in enumerate(keys)]
 
 
 def facts(spark, rows) -> DataFrame:

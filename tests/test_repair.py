@@ -47,10 +47,9 @@ def test_leftover_parents_are_split_only_if_their_batch_has_no_children(shop):
 
 def test_blank_rows_are_refilled_from_the_last_addition_with_components(shop):
     blank = dict.fromkeys(ITEM_COLUMNS)
-    warehouse = shop.open(
-        sales=[sale(1, **blank), sale(2, variant_title="S", **blank), sale(3)],
-        entries=[entry(1, prices=[1.0]), entry(2), entry(2), entry(3, prices=[]), entry(4, "change")],
-    )
+    sales = [sale(1, **blank), sale(2, variant_title="S", **blank), sale(3)]
+    entries = [entry(1, prices=[1.0]), entry(2), entry(2), entry(3, prices=[]), entry(4, "change")]
+    warehouse = shop.open(sales=sales, entries=entries)
     refill_blanks(warehouse, shop.entries)
     assert values(warehouse.read(SALES.name), "recordseq", "source_recordseq", "net_sales") == [
         (2, None, None),
@@ -64,7 +63,8 @@ def test_blank_rows_are_refilled_from_the_last_addition_with_components(shop):
 def test_compaction_keeps_the_first_repeat_and_all_rows_without_a_key(shop):
     repeats = [archived(1, createuser=user) for user in ("b", "B", None)]
     repeats.append(archived(1, createdate=None, createuser="A"))
-    warehouse = shop.open(archive=[*repeats, archived(1, quantity=2), archived(None), archived(None)])
+    others = [archived(1, quantity=2), archived(None), archived(None)]
+    warehouse = shop.open(archive=repeats + others)
     assert values(compact_archive(warehouse), "recordseq", "quantity", "createuser", "copies") == [
         (None, None, None, 1),
         (None, None, None, 1),

@@ -18,9 +18,10 @@ def random_sets(seed: int, count: int, sizes: range, words: int) -> list[list[st
     """Sorted sets of words; a few words are in most sets, and half the sets vary an earlier one."""
     chance = random.Random(seed)
     vocabulary = [f"w{number}" for number in range(words)]
+    weights = [1 / (number + 1) for number in range(words)]
     sets = []
     for _ in range(count):
-        base = chance.choices(vocabulary, [1 / (n + 1) for n in range(words)], k=chance.choice(sizes))
+        base = chance.choices(vocabulary, weights, k=chance.choice(sizes))
         if sets and chance.random() < 0.5:
             base = [word for word in chance.choice(sets) if chance.random() < 0.85] + base[:2]
         sets.append(sorted(set(base)))
@@ -65,8 +66,8 @@ def test_frequent_sets_equal_counting_every_subset(any_size, min_support):
     baskets = random_sets(3, 60, range(1, 12), 20)
     members = [(f"b{n}", item) for n, items in enumerate(baskets) for item in items]
     table = any_size.createDataFrame(members * 2, "basket string, item string")
-    counts = Counter(s for items in baskets for size in (2, 3, 4) for s in combinations(items, size))
-    found = {tuple(items): support for items, support in frequent_sets(table, min_support, 4).collect()}
+    counts = Counter(s for items in baskets for n in (2, 3, 4) for s in combinations(items, n))
+    found = {tuple(items): count for items, count in values(frequent_sets(table, min_support, 4))}
     assert found == {items: count for items, count in counts.items() if count >= min_support}
 
 

@@ -49,7 +49,7 @@ STREAMS = {
 
 
 @pytest.mark.parametrize("name", STREAMS)
-def test_shuffled_parts_with_a_restart_give_the_whole_result(spark, data_root, shop, warehouse, name):
+def test_shuffled_parts_and_a_restart_change_nothing(spark, data_root, shop, warehouse, name):
     table, start, read = STREAMS[name]
     given = Inputs(spark, data_root / "sf0.001")
     rows = pq.read_table(given.path(table)).to_pylist()
@@ -67,7 +67,7 @@ def test_shuffled_parts_with_a_restart_give_the_whole_result(spark, data_root, s
 
 
 @pytest.mark.parametrize("committed", [False, True])
-def test_a_micro_batch_that_fails_at_its_commit_is_stored_once(shop, warehouse, monkeypatch, committed):
+def test_a_batch_whose_commit_fails_is_stored_once(shop, warehouse, monkeypatch, committed):
     publish = warehouse.folder.publish_text
 
     def fail(name, text):

@@ -2,7 +2,6 @@
 
 from pathlib import Path
 from types import SimpleNamespace
-from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -20,7 +19,7 @@ from tests.shop import DECEMBER, NOVEMBER, bundle, entry, frame, items_of, listi
 
 
 def files_under(folder: str) -> dict[Path, bytes]:
-    return {path: path.read_bytes() for path in Path(urlparse(folder).path).rglob("*.parquet") if path.is_file()}
+    return {path: path.read_bytes() for path in Path(folder).rglob("*") if path.is_file()}
 
 
 def test_stored_sales_round_trip_exactly_and_storing_again_adds_nothing(spark, warehouse):
