@@ -32,6 +32,10 @@ def _adopt(warehouse: Warehouse, args: Arguments) -> None:
             txn.attach(table, inputs.path(table))
 
 
+def _consolidate(warehouse: Warehouse, args: Arguments) -> None:
+    install.consolidate(warehouse, args.table)
+
+
 def _options(args: Arguments) -> breakout.Options:
     return breakout.Options(
         sales_table=args.table,
@@ -97,6 +101,8 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--reset", action="store_true", help="empty the catalogue and archive")
     command = add("adopt", "take over existing Parquet tables without copying them", _adopt)
     command.add_argument("folder", help="folder with one <table>.parquet per table")
+    command = add("consolidate", "merge the small files of a table", _consolidate)
+    command.add_argument("table")
     command = add("breakout", "archive and split one batch", _break_out, batch, splitting)
     command.add_argument("--run-id", help="name under which a restart finds the finished call")
     add("backfill", "break out all batches not yet archived", _backfill, splitting)

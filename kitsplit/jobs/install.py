@@ -1,4 +1,4 @@
-"""Setting up a warehouse: the catalogue tables, the archive and the two pricing views."""
+"""Setting up and keeping a warehouse: its tables, its two pricing views, and its files."""
 
 import json
 from functools import reduce
@@ -59,6 +59,13 @@ def define_views(warehouse: Warehouse) -> None:
         warehouse.spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS {query}")
 
 
+def consolidate(warehouse: Warehouse, table: str) -> None:
+    """Rewrite a table that many appends, such as a stream's, have left in small files."""
+    with warehouse.transaction() as txn:
+        column = txn.definition(table).partition_by
+        txn.replace(table, txn.read(table).hint("rebalance", *([column] if column else [])))
+
+
 def describe(snapshot: Snapshot) -> DataFrame:
     """One row per stored table and column: its type, its rules, and the table's `row_count`."""
 

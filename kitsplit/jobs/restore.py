@@ -28,6 +28,7 @@ from kitsplit.sources.tables import ARCHIVE, SALES
 from kitsplit.sources.warehouse import Warehouse, in_partitions, partitions_of
 
 UNDONE_CHILDREN = "undone_children"
+UNDONE_ARCHIVE = "undone_archive"
 
 _COPIED = [name for name in SALES.schema.names if name not in ("recordseq", *ITEM_COLUMNS)]
 
@@ -47,8 +48,8 @@ _ARCHIVED = {
 def undo_calls(warehouse: Warehouse, batch: tuple[datetime.date, str] | None = None) -> DataFrame:
     """Undo the calls on one batch, given as file date and account, or on all archived batches.
 
-    The batches leave the archive, so they can be broken out again. The removed item rows are kept
-    in a side table. Returns one row per archived sale, with its `action`:
+    The batches leave the archive, so they can be broken out again. The item rows and archive rows
+    that are removed go to side tables. Returns one row per archived sale, with its `action`:
 
     - "restored": put back from the archive and one of its children;
     - "restored_from_archive": put back with only the archived columns, for lack of a child;
@@ -73,6 +74,7 @@ def undo_calls(warehouse: Warehouse, batch: tuple[datetime.date, str] | None = N
         txn.replace_partitions(SALES.name, dates, rows)
         txn.replace_partitions(ARCHIVE.name, dates, archive.where(~in_scope))
         txn.append(UNDONE_CHILDREN, children.to(sales.schema))
+        txn.append(UNDONE_ARCHIVE, archive.where(in_scope))
     return plan.selectExpr(
         "recordseq",
         "batch.*",
@@ -101,16 +103,17 @@ def _child_keys(sales: DataFrame, archived: DataFrame) -> DataFrame:
     names = {"batch": _batch(), "product": product, "title": F.struct(product, "product_title")}
     sales, archived = sales.withColumns(names), archived.withColumns(names)
 
-    def by(key: str, how: str, rows: DataFrame, table: DataFrame = archived) -> DataFrame:
+    def among(rows: DataFrame, key: str, table: DataFrame, how: str = "semi") -> DataFrame:
         return lookup(rows, table.select(key).distinct(), [key], how, spread_by=SALE_ID)
 
     is_evident = holds(F.isnotnull("source_recordseq") | is_item_row())
-    evident = by("batch", "semi", sales.where(is_evident))
+    evident = among(sales.where(is_evident), "batch", archived)
+
     no_code = "variant_id IS NULL AND fix_upc IS NULL AND variant_title IS NOT NULL"
     one_price = " AND ".join(f"net_sales <=> {name}" for name in ITEM_PRICE_COLUMNS)
-    likely = by("product", "semi", sales.where(~is_evident & F.expr(f"{no_code} AND {one_price}")))
-    likely = by("recordseq", "anti", likely)
-    likely = by("title", "anti", likely, archived.dropna(subset=["variant_id", "product_title"]))
+    likely = among(sales.where(~is_evident).where(no_code).where(one_price), "product", archived)
+    likely = among(likely, "recordseq", archived, "anti")
+    likely = among(likely, "title", archived.dropna(subset=["variant_id", "product_title"]), "anti")
     return evident.select("recordseq").union(likely.select("recordseq"))
 
 

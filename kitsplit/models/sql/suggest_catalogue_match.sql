@@ -4,7 +4,8 @@ WITH unknown AS (
     GROUP BY product, title
     QUALIFY row_number() OVER (PARTITION BY product ORDER BY count(*) DESC, title) = 1),
 texts AS (
-    SELECT text, list_distinct([lower(w) FOR w IN regexp_extract_all(text, '[\p{L}\p{N}]+')]) AS words
+    SELECT text,
+           list_distinct([lower(w) FOR w IN regexp_extract_all(text, '[\p{L}\p{N}]+')]) AS words
     FROM (SELECT title AS text FROM unknown UNION SELECT bundle_name FROM bundle))
 SELECT product, title, bundle_id,
        len(list_intersect(t.words, n.words)) / len(list_distinct(t.words || n.words)) AS similarity

@@ -14,12 +14,15 @@ class Folder:
         self._fs = given.getFileSystem(spark._jsc.hadoopConfiguration())
         self.path = self._fs.makeQualified(given).toString()
 
+    def has(self, name: str) -> bool:
+        """Whether there is a file or subfolder of that name."""
+        return self._fs.exists(self._child(name))
+
     def names(self, subfolder: str) -> list[str]:
         """The names in a subfolder; none if it does not exist."""
-        path = self._child(subfolder)
-        if not self._fs.exists(path):
+        if not self.has(subfolder):
             return []
-        return [status.getPath().getName() for status in self._fs.listStatus(path)]
+        return [found.getPath().getName() for found in self._fs.listStatus(self._child(subfolder))]
 
     def read_text(self, name: str) -> str:
         """The content of a small text file."""
@@ -31,13 +34,13 @@ class Folder:
 
     def publish_text(self, name: str, text: str) -> bool:
         """Make a new file appear with its whole content at once. False if the name is taken."""
-        target, draft = self._child(name), self._child(f"{name}.{uuid.uuid4().hex}.draft")
+        draft = self._child(f"{name}.{uuid.uuid4().hex}.draft")
         stream = self._fs.create(draft, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        return not self._fs.exists(target) and self._fs.rename(draft, target)
+        return not self.has(name) and self._fs.rename(draft, self._child(name))
 
     def _child(self, name: str):
         return self._new_path(f"{self.path}/{name}")

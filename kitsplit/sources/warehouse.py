@@ -14,6 +14,7 @@ DataFrame keeps showing the version it was read from. A warehouse has one writer
 import json
 import uuid
 import zlib
+from bisect import bisect_left
 from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
@@ -28,7 +29,6 @@ from kitsplit.sources.conform import conform
 from kitsplit.sources.files import Folder
 from kitsplit.sources.tables import INT, TEXT, Table
 
-_VERSIONS = "_versions"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -83,11 +83,17 @@ class Snapshot:
     `marks` holds the numbers that jobs commit along with their rows to recognise finished work.
     """
 
-    def __init__(self, warehouse: "Warehouse", version: int, tables: dict, marks: dict[str, int]):
+    def __init__(
+        self,
+        warehouse: "Warehouse",
+        version: int,
+        tables: dict[str, _Stored],
+        marks: dict[str, int],
+    ):
         self.warehouse = warehouse
         self.version = version
         self.marks = marks
-        self._tables: dict[str, _Stored] = tables
+        self._tables = tables
 
     def __contains__(self, name: str) -> bool:
         return name in self._tables
@@ -105,26 +111,12 @@ class Snapshot:
         `written_in` adds a column of that name with the version that wrote each row, which is
         0 for the rows of an attached source.
         """
-        stored, spark = self._stored(name), self.warehouse.spark
-        table, parts = stored.table, []
-
-        def add(rows: DataFrame, version: str) -> None:
-            if written_in:
-                rows = rows.withColumn(written_in, F.expr(version))
-            parts.append(conform(rows, table.plus(**{written_in: INT}) if written_in else table))
-
-        if stored.source:
-            source = spark.read.schema(table.schema).parquet(stored.source)
-            if stored.superseded:
-                source = source.where(~in_partitions(table, stored.superseded))
-            add(source, "0")
-        if stored.folders:
-            base = f"{self.warehouse.root}/{name}"
-            reader = spark.read.schema(table.plus(write=TEXT).schema).option("basePath", base)
-            written = reader.parquet(*[f"{base}/{folder}" for folder in stored.folders])
-            add(written, "int(split_part(write, '-', 1))")
-        if not parts:
-            add(spark.range(1).drop("id").limit(0), "0")
+        stored = self._stored(name)
+        shape = stored.table.plus(**{written_in: INT}) if written_in else stored.table
+        parts = [
+            conform(rows.withColumn(written_in, F.expr(version)) if written_in else rows, shape)
+            for rows, version in self._parts(stored)
+        ]
         return reduce(DataFrame.union, parts)
 
     def last_id(self, name: str) -> int:
@@ -149,6 +141,22 @@ class Snapshot:
             if folder not in stored.folders
         )
 
+    def _parts(self, stored: _Stored) -> Iterator[tuple[DataFrame, str]]:
+        """The scans that make up a table, each with the SQL for the version of its rows."""
+        spark, table = self.warehouse.spark, stored.table
+        if stored.source:
+            source = spark.read.schema(table.schema).parquet(stored.source)
+            if stored.superseded:
+                source = source.where(~in_partitions(table, stored.superseded))
+            yield source, "0"
+        if stored.folders:
+            base = f"{self.warehouse.root}/{table.name}"
+            reader = spark.read.schema(table.plus(write=TEXT).schema).option("basePath", base)
+            paths = [f"{base}/{folder}" for folder in stored.folders]
+            yield reader.parquet(*paths), "int(split_part(write, '-', 1))"
+        if not stored.source and not stored.folders:
+            yield spark.range(1).drop("id").limit(0), "0"
+
     def _folders_of(self, table: Table, write: str) -> list[str]:
         if not table.partition_by:
             return [write]
@@ -243,9 +251,7 @@ class Warehouse:
     def snapshot(self, version: int | None = None) -> Snapshot:
         """The tables as of a version, by default the latest. Version 0 has no tables."""
         if version is None:
-            names = self.folder.names(_VERSIONS)
-            numbers = [int(name.partition(".")[0]) for name in names if name.endswith(".json")]
-            version = max(numbers, default=0)
+            version = self._latest_version()
         if version == 0:
             return Snapshot(self, 0, {}, {})
         saved = json.loads(self.folder.read_text(_version_file(version)))
@@ -284,9 +290,20 @@ class Warehouse:
         self.read(name).createOrReplaceTempView(self._view_name(name))
         return self._view_name(name)
 
+    def _latest_version(self) -> int:
+        """Versions have no gaps, so the last is found without listing thousands of them."""
+
+        def is_missing(version: int) -> bool:
+            return not self.folder.has(_version_file(version))
+
+        beyond = 1
+        while not is_missing(beyond):
+            beyond *= 2
+        return bisect_left(range(1, beyond), True, key=is_missing)
+
     def _view_name(self, name: str) -> str:
         return f"`{name}_{zlib.crc32(self.root.encode()):08x}`"
 
 
 def _version_file(version: int) -> str:
-    return f"{_VERSIONS}/{version:08d}.json"
+    return f"_versions/{version:08d}.json"

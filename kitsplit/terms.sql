@@ -52,7 +52,8 @@ typed_entries AS (
     FROM catalogue_entry),
 entries AS (
     SELECT * FROM typed_entries
-    WHERE entry_kind IN ('add', 'change', 'remove') AND product IS NOT NULL AND variant IS NOT NULL),
+    WHERE entry_kind IN ('add', 'change', 'remove')
+      AND product IS NOT NULL AND variant IS NOT NULL),
 latest_entries AS (
     SELECT * FROM entries
     QUALIFY row_number() OVER (
@@ -67,8 +68,8 @@ file_lines AS (
            CASE WHEN line_no = 1 OR f IS NULL OR f = [''] THEN 'skipped'
                 WHEN len(f) != 40 THEN 'bad_shape'
                 WHEN (f[1] IN ('NULL', '')
-                      OR strftime(try_strptime(f[1], '%Y-%m-%d %H:%M:%S.%g'), '%Y-%m-%d %H:%M:%S.%g')
-                         = f[1])
+                      OR strftime(try_strptime(f[1], '%Y-%m-%d %H:%M:%S.%g'),
+                                  '%Y-%m-%d %H:%M:%S.%g') = f[1])
                      AND list_bool_and([
                          regexp_full_match(f[i], 'NULL||-?[0-9]+([.][0-9]+)?')
                          FOR i IN [15, 30, 31, 32, 33, 35, 36, 37]])

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from kitsplit.catalogue.pricing import weighted_lines
 from kitsplit.jobs.breakout import break_out_batch
 from kitsplit.jobs.catalogue import delete_unpriced_items, load_additions
-from kitsplit.jobs.install import define_views, install
+from kitsplit.jobs.install import consolidate, define_views, install
 from kitsplit.jobs.intake import store_sales
 from kitsplit.sources.conform import SchemaMismatch
 from kitsplit.sources.scratch import scratch_folder
@@ -78,6 +78,17 @@ def test_the_later_of_two_writers_is_refused(spark, warehouse):
     assert values(warehouse.read("numbers"), "id") == [0, 1]
 
 
+def test_many_appends_are_all_found_and_can_be_consolidated(spark, warehouse):
+    for number in range(9):
+        assert warehouse.snapshot().version == number
+        with warehouse.transaction() as txn:
+            txn.append("numbers", spark.range(number, number + 1))
+    consolidate(warehouse, "numbers")
+    numbers = warehouse.read("numbers")
+    assert values(numbers, "id") == list(range(9)) and len(numbers.inputFiles()) == 1
+    assert values(warehouse.snapshot(3).read("numbers"), "id") == [0, 1, 2]
+
+
 def test_defaults_fill_omitted_columns_but_not_given_nulls(spark, warehouse):
     install(warehouse)
     rows = frame(spark, LISTINGS, [listing(1, account=None)])
