@@ -58,6 +58,23 @@ def near_duplicates(
     beyond the pairs they appear in.
     """
     codes = materialize(bundle_codes(bundles, items))
+    copies = materialize(_with_original(bundles, codes))
+    originals = copies.where("id = bundle_id").select("id", "product")
+    members = lookup(codes.toDF("id", "token"), originals, ["id"], "semi", spread_by=["token"])
+    ranked = materialize(rank_tokens(members))
+
+    pairs = _on_both_sides(similar_pairs(ranked, ranked, threshold), originals)
+    pairs = _on_both_sides(pairs.where("left_product != right_product"), copies.drop("product"))
+    return pairs.selectExpr(
+        "least(left_bundle_id, right_bundle_id) AS bundle_a",
+        "greatest(left_bundle_id, right_bundle_id) AS bundle_b",
+        "shared AS shared_items",
+        "similarity",
+    )
+
+
+def _with_original(bundles: DataFrame, codes: DataFrame) -> DataFrame:
+    """Each bundle of several codes, with the `id` of the first of its `product` and content."""
     # A bundle without a product code shares its product with no other.
     product = F.struct(fold("bundle_upc"), F.expr("if(bundle_upc IS NULL, bundle_id, NULL)"))
     contents = (
@@ -66,31 +83,16 @@ def near_duplicates(
         .where("size > 1")
         .join(bundles.select("bundle_id", product.alias("product")), "bundle_id")
     )
-    copies = Groups(contents, "product", "content").totals(
-        contents, ["bundle_id"], id=F.min("bundle_id")
-    )
-    copies = materialize(copies.select("id", "bundle_id", "product"))
-    originals = copies.where("id = bundle_id").select("id")
-    members = lookup(codes.toDF("id", "token"), originals, ["id"], "semi", spread_by=["token"])
-    ranked = materialize(rank_tokens(members))
+    alike = Groups(contents, "product", "content")
+    return alike.totals(contents, ["bundle_id"], id=F.min("bundle_id")).drop("size", "content")
 
-    pairs = similar_pairs(ranked, ranked, threshold)
-    sides = {"left": "right_id", "right": "left_id"}
-    products = copies.where("id = bundle_id").select("id", "product")
-    for side, other in sides.items():
-        renamed = products.toDF(f"{side}_id", f"{side}_product")
-        pairs = lookup(pairs, renamed, [f"{side}_id"], spread_by=[other])
-    pairs = pairs.where("left_product != right_product")
-    for side, other in sides.items():
-        renamed = copies.selectExpr(f"id AS {side}_id", "bundle_id AS copy")
-        pairs = lookup(pairs, renamed, [f"{side}_id"], spread_by=[other])
-        pairs = pairs.drop(f"{side}_id").withColumnRenamed("copy", f"{side}_id")
-    return pairs.selectExpr(
-        "least(left_id, right_id) AS bundle_a",
-        "greatest(left_id, right_id) AS bundle_b",
-        "shared AS shared_items",
-        "similarity",
-    )
+
+def _on_both_sides(pairs: DataFrame, table: DataFrame) -> DataFrame:
+    """Join a table by `id` to both sets of each pair, its columns prefixed `left_` and `right_`."""
+    for side, other in (("left", "right"), ("right", "left")):
+        renamed = table.toDF(*[f"{side}_{name}" for name in table.columns])
+        pairs = lookup(pairs, renamed, [f"{side}_id"], spread_by=[f"{other}_id"])
+    return pairs
 
 
 def families(bundles: DataFrame, items: DataFrame) -> DataFrame:

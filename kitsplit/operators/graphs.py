@@ -9,11 +9,16 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kitsplit.operators.groups import Groups
 from kitsplit.operators.skew import lookup
 from kitsplit.sources.scratch import materialize, materialize_counted, materialize_measured
 
 _OTHER_END = {"src": "dst", "dst": "src"}
 
+# Paths are listed one by one while no two nodes have more than these, or longer ones, between them.
+_FEW_PATHS = 8
+_SHORT_PATH = 32
+
 
 def _at_both_ends(edges: DataFrame, nodes: DataFrame, how: str = "inner") -> DataFrame:
     """Join a table keyed by `node` to both ends, its columns prefixed `src_` and `dst_`."""
@@ -128,21 +133,26 @@ def simple_paths(edges: DataFrame) -> DataFrame:
     """Totals over all paths that visit no node twice.
 
     Each edge has a number of parallel `paths` and their summed `weight`; both multiply along a
-    path. Rows are per `src`, `dst`, number of `steps` and `passed`, the nodes left behind that lie
-    on a cycle. Other nodes cannot come up again, so paths that differ only in them share a row,
-    and a graph without cycles stays small however many paths it has. Each pass doubles the length.
+    path. Rows are per `src`, `dst`, number of `steps` and `passed`, which holds at least those
+    nodes left behind that lie on a cycle. No other node can come up again. So where paths are many,
+    it pays to find the cycles first and let paths that differ only in other nodes share a row.
     """
     edges = materialize(edges.where("src != dst"))
+    listed = _join_paths(edges.withColumn("passed", F.array("src")), only_if_few=True)
+    if listed is not None:
+        return listed
     on_cycle = cycle_members(edges).selectExpr("node AS src", "array(node) AS passed")
-    shorter = materialize(
-        lookup(edges, on_cycle, ["src"], "left", spread_by=["dst"]).selectExpr(
-            "src", "dst", "1 AS steps", "coalesce(passed, array()) AS passed", "paths", "weight"
-        )
-    )
-    longest, length = shorter, 1
+    edges = lookup(edges, on_cycle, ["src"], "left", spread_by=["dst"])
+    return _join_paths(materialize(edges.withColumn("passed", F.expr("coalesce(passed, array())"))))
+
+
+def _join_paths(edges: DataFrame, only_if_few: bool = False) -> DataFrame | None:
+    """Each pass continues the longest paths so far with all others, which doubles their length."""
+    found = edges.selectExpr("src", "dst", "1 AS steps", "passed", "paths", "weight")
+    longest, length = found, 1
     while True:
-        onward = shorter.selectExpr("src AS dst", "struct(*) AS rest")
-        longer, measured = materialize_measured(
+        onward = found.selectExpr("src AS dst", "struct(*) AS rest")
+        longer = (
             lookup(longest, onward, ["dst"], spread_by=["src"])
             .where("NOT arrays_overlap(passed, array_append(rest.passed, rest.dst))")
             .selectExpr(
@@ -154,10 +164,13 @@ def simple_paths(edges: DataFrame) -> DataFrame:
                 "weight * rest.weight AS weight",
             )
             .groupBy("src", "dst", "steps", "passed")
-            .agg(F.sum("paths").alias("paths"), F.sum("weight").alias("weight")),
-            longest=F.max("steps"),
+            .agg(F.sum("paths").alias("paths"), F.sum("weight").alias("weight"))
         )
-        shorter, length = shorter.union(longer), length * 2
-        if measured["longest"] != length:
-            return shorter
+        longer = Groups(longer, "src", "dst").totals(longer, ["passed"], ways=F.count("*"))
+        longer, most = materialize_measured(longer, steps=F.max("steps"), ways=F.max("ways"))
+        found, length = found.union(longer.drop("ways")), length * 2
+        if most["steps"] != length:
+            return found
+        if only_if_few and (most["ways"] > _FEW_PATHS or length >= _SHORT_PATH):
+            return None
         longest = longer.where(f"steps = {length}")

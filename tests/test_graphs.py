@@ -3,6 +3,7 @@
 import random
 from collections import Counter, defaultdict
 
+import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -73,8 +74,9 @@ def path_totals(spark, edges) -> dict[tuple, tuple]:
     return {row[:3]: row[3:] for row in values(totals)}
 
 
-def test_simple_paths_equal_brute_force(spark):
-    edges = random_edges(2, 7, 28)
+@pytest.mark.parametrize("count", [14, 45])
+def test_simple_paths_equal_brute_force_whether_few_or_many(spark, count):
+    edges = random_edges(2, 6, count) | {(20, 21), (20, 22), (21, 0), (22, 0), (1, 30)}
     counts, paths = Counter(), [(src,) for src in {src for src, _ in edges}]
     while paths:
         paths = [(*p, dst) for p in paths for src, dst in edges if src == p[-1] and dst not in p]
