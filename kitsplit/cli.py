@@ -4,8 +4,9 @@ import argparse
 import datetime
 import logging
 from collections.abc import Callable, Sequence
+from importlib import import_module
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from kitsplit.jobs import breakout, catalogue, cleaning, install, intake, repair, restore
 from kitsplit.plans.breakout import DISTRIBUTOR_ID, FORMAT_TYPE_ID
@@ -77,10 +78,20 @@ def _fed(job: Callable[[Warehouse, DataFrame], DataFrame], table: Table) -> Job:
     return lambda warehouse, args: job(warehouse, _source(warehouse, args, table))
 
 
+def _query(name: str) -> Callable[[SparkSession, str], DataFrame]:
+    package, _, function = name.partition(".")
+    try:
+        return getattr(import_module(f"kitsplit.{package}.queries"), function)
+    except (ModuleNotFoundError, AttributeError):
+        raise argparse.ArgumentTypeError(f"there is no query {name}") from None
+
+
 def _parser() -> argparse.ArgumentParser:
-    common, batch, splitting, source = (argparse.ArgumentParser(add_help=False) for _ in range(4))
-    common.add_argument("warehouse", help="root folder of the warehouse")
-    common.add_argument("--output", help="new folder for the result, instead of showing it")
+    output, stored, batch, splitting, source = (
+        argparse.ArgumentParser(add_help=False) for _ in range(5)
+    )
+    stored.add_argument("warehouse", help="root folder of the warehouse")
+    output.add_argument("--output", help="new folder for the result, instead of showing it")
     batch.add_argument("filedate", type=datetime.date.fromisoformat, help="as YYYY-MM-DD")
     batch.add_argument("account")
     splitting.add_argument("--table", default=SALES.name, help="sales table to work on")
@@ -93,8 +104,8 @@ def _parser() -> argparse.ArgumentParser:
     jobs = parser.add_subparsers(required=True, metavar="job")
 
     def add(name: str, summary: str, job: Job, *parents) -> argparse.ArgumentParser:
-        command = jobs.add_parser(name, help=summary, parents=[common, *parents])
-        command.set_defaults(job=job)
+        command = jobs.add_parser(name, help=summary, parents=[output, stored, *parents])
+        command.set_defaults(run=lambda spark, args: job(Warehouse(spark, args.warehouse), args))
         return command
 
     command = add("install", "create missing tables", _install)
@@ -118,6 +129,11 @@ def _parser() -> argparse.ArgumentParser:
     add("validate", "store valid and invalid sales apart", _fed(cleaning.validate, SALES), source)
     add("add-bundles", "load typed additions", _fed(catalogue.load_additions, ENTRIES), source)
     add("apply-entries", "apply the latest entries", _fed(catalogue.apply_entries, ENTRIES), source)
+
+    command = jobs.add_parser("query", help="run a query on a folder of tables", parents=[output])
+    command.add_argument("query", type=_query, help="such as reports.top_items_per_account")
+    command.add_argument("folder", help="folder with one <table>.parquet per table")
+    command.set_defaults(run=lambda spark, args: args.query(spark, args.folder))
     return parser
 
 
@@ -125,7 +141,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run the job that the arguments name."""
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(message)s")
-    result = args.job(Warehouse(get_session(), args.warehouse), args)
+    result = args.run(get_session(), args)
     if result is None:
         return
     if args.output:

@@ -93,7 +93,7 @@ def detect_bundles(sales: DataFrame, bundles: DataFrame) -> DataFrame:
     products = sold.groupBy("product").agg(
         holds(F.bool_or(mentions_bundle("product_title"))).alias("has_keyword"),
         F.expr("min(recordseq) % 5 = 0 AS held_out"),
-        F.min(fold("product_type")).alias("type"),
+        F.mode(fold("product_type"), deterministic=True).alias("type"),
         *_named(_PRODUCT_FEATURES),
     )
     known = bundles.select(fold("bundle_upc").alias("product"), F.lit(True).alias("catalogued"))

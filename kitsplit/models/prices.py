@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from kitsplit.catalogue.audit import IS_PRICED
 from kitsplit.catalogue.pricing import ITEM_ID, item_key, join_bundles, with_weights
 from kitsplit.functions.text import article_kind
-from kitsplit.operators.groups import Groups
+from kitsplit.operators.groups import Groups, medians
 from kitsplit.operators.ridge import solve_ridge
 from kitsplit.operators.skew import lookup
 from kitsplit.sources.scratch import materialize
@@ -19,19 +19,18 @@ _VALUE_TOLERANCE = 1e-5
 def impute_prices(bundles: DataFrame, items: DataFrame) -> DataFrame:
     """Predict every item's price, and weight bundles with predictions for the missing ones.
 
-    The prediction is the median price of the item's code, else of its kind of article, else of
-    all items. A fifth of the priced rows has the `role` "test" and is not learned from.
+    The prediction is the median price of the item's code, else of its kind of article, else the
+    geometric mean of all. A fifth of the priced rows has the `role` "test" and is not learned from.
     """
     role = f"""CASE WHEN NOT {IS_PRICED} THEN 'missing' WHEN bundle_item_id % 5 = 0 THEN 'test'
                     ELSE 'train' END AS role"""
     kind = article_kind("bundle_item_name").alias("kind")
     rows = items.select("*", F.expr(role), item_key(), kind)
     train = rows.where("role = 'train'")
-    median = F.percentile_approx("bundle_item_price", 0.5)
-    overall = train.agg(median).first()[0] or 1.0
+    overall = train.agg(F.expr("exp(avg(ln(bundle_item_price)))")).first()[0] or 1.0
     for key in ("kind", "item_upc"):
-        medians = train.groupBy(key).agg(median.alias(f"by_{key}"))
-        rows = lookup(rows, medians, [key], "left", spread_by=ITEM_ID)
+        usual = medians(train, key, "bundle_item_price").selectExpr(key, f"median AS by_{key}")
+        rows = lookup(rows, usual, [key], "left", spread_by=ITEM_ID)
 
     trusted = F.expr(f"if(abs(ln(by_item_upc / by_kind)) > {_MOST_LOG_GAP}, NULL, by_item_upc)")
     rows = rows.withColumn("predicted_price", F.coalesce(trusted, "by_kind", F.lit(overall)))

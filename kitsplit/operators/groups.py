@@ -16,6 +16,10 @@ from kitsplit.sources.scratch import materialize
 
 Order = Sequence[Column | str]
 
+# The places of the two middle values, which are the same place for an odd count.
+LOWER_MIDDLE = "(observations + 1) div 2"
+UPPER_MIDDLE = "observations div 2 + 1"
+
 
 class Groups:
     """The groups that `keys` form in `rows`, nulls grouping together.
@@ -124,5 +128,11 @@ def value_at(value: str, place: str) -> Column:
     return F.max(F.when(F.expr(f"smaller < {place}"), F.col(value)))
 
 
-LOWER_MIDDLE = "(observations + 1) div 2"
-UPPER_MIDDLE = "observations div 2 + 1"
+def medians(rows: DataFrame, key: str, value: str) -> DataFrame:
+    """The exact `median` of non-null values per key, and their number of `observations`."""
+    middle = (value_at(value, LOWER_MIDDLE) + value_at(value, UPPER_MIDDLE)) / 2
+    return (
+        value_counts(rows, key, value)
+        .groupBy(key)
+        .agg(middle.alias("median"), F.sum("occurrences").alias("observations"))
+    )

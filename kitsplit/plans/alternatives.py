@@ -9,14 +9,7 @@ from kitsplit.functions.money import or_zero
 from kitsplit.functions.sales import SALE_ID, VARIANT, account_key, is_kind, variant_key
 from kitsplit.functions.text import fold
 from kitsplit.operators.apportion import apportion, apportion_packed, is_packable
-from kitsplit.operators.groups import (
-    LOWER_MIDDLE,
-    UPPER_MIDDLE,
-    Groups,
-    join_as_of,
-    value_at,
-    value_counts,
-)
+from kitsplit.operators.groups import Groups, join_as_of, medians
 from kitsplit.operators.skew import lookup
 from kitsplit.sources.inputs import Catalogue
 from kitsplit.sources.scratch import materialize, materialize_measured
@@ -95,13 +88,10 @@ def _choose_bundles(sold: DataFrame, catalogue: Catalogue) -> DataFrame:
         .groupBy("codes")
         .agg(F.max("passed").alias("passed"), F.max("usable").alias("usable"))
     )
-    asked = materialize(sold).select("sold", "sold.*")
-    asked = asked.selectExpr(
-        "sold",
-        f"""explode(array(
-            array(product), array(product, variant), array(product, variant, account),
-            array(product, variant, '{NO_ACCOUNT.lower()}'))) AS codes""",
-    )
+    probes = f"""array(
+        array(product), array(product, variant), array(product, variant, account),
+        array(product, variant, '{NO_ACCOUNT.lower()}'))"""
+    asked = materialize(sold).select("*", "sold.*").withColumn("codes", F.explode(F.expr(probes)))
     outcome = F.lit(list(_OUTCOMES))[or_zero(F.max("passed"))]
     return (
         lookup(asked, known, ["codes"], "left", spread_by=["sold"])
@@ -131,15 +121,10 @@ def standalone_weights(sales: DataFrame, bundles: DataFrame, items: DataFrame) -
     """Weights from the median price each item fetches alone, or its list price if it never did."""
     single = sales.where("product_price > 0 AND fix_upc IS NULL AND variant_sku IS NOT NULL")
     single = single.where(is_kind("order")).withColumn("item_upc", fold("variant_sku"))
-    middle = value_at("product_price", LOWER_MIDDLE) + value_at("product_price", UPPER_MIDDLE)
-    medians = (
-        value_counts(single, "item_upc", "product_price")
-        .groupBy("item_upc")
-        .agg(F.sum("occurrences").alias("observations"), (middle / 2).alias("median_price"))
-    )
+    fetched = medians(single, "item_upc", "product_price")
     keyed = items.select("*", pricing.item_key())
-    priced = lookup(keyed, medians, ["item_upc"], "left", spread_by=pricing.ITEM_ID)
-    priced = priced.withColumn("basis_price", F.coalesce("median_price", "bundle_item_price"))
+    priced = lookup(keyed, fetched, ["item_upc"], "left", spread_by=pricing.ITEM_ID)
+    priced = priced.withColumn("basis_price", F.coalesce("median", "bundle_item_price"))
     return pricing.weighted_items(bundles, priced, "basis_price").selectExpr(
         "bundle_item_id",
         "bundle_id",

@@ -31,6 +31,9 @@ _SESSION = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # The passes of a job generate the same code again and again. Let them share it.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every expression takes longer than building it.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

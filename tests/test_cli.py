@@ -29,6 +29,13 @@ def test_a_new_warehouse_is_filled_from_sales_and_entries(shop, warehouse):
     assert values(warehouse.read(SALES.name), "net_sales") == [2.5, 7.5]
 
 
+def test_a_query_runs_by_name(shop, capsys):
+    main(["query", "catalogue.bundle_item_totals", shop.fill().folder])
+    assert "P1" in capsys.readouterr().out
+    with pytest.raises(SystemExit):
+        main(["query", "catalogue.unknown", shop.folder])
+
+
 def test_a_source_with_other_columns_is_refused(shop, warehouse):
     with pytest.raises(SchemaMismatch):
         main(["merge", warehouse.root, shop.fill().path(SALES)])
