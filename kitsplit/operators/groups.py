@@ -35,11 +35,15 @@ class Groups:
     def totals(self, rows: DataFrame, spread_by: Sequence[str], **aggregates: Column) -> DataFrame:
         """Add aggregates of the whole group. `spread_by` should tell its rows apart."""
         if not self._hot:
-            group = Window.partitionBy(*self._keys)
-            return rows.withColumns({name: agg.over(group) for name, agg in aggregates.items()})
-        keyed = rows.withColumn("_group", F.struct(*self._keys))
-        totals = keyed.groupBy("_group").agg(*[agg.alias(name) for name, agg in aggregates.items()])
-        return self._hot.join(keyed, totals, ["_group"], "inner", spread_by).drop("_group")
+            whole = Window.partitionBy(*self._keys)
+            return rows.withColumns({name: agg.over(whole) for name, agg in aggregates.items()})
+        named = [agg.alias(name) for name, agg in aggregates.items()]
+        totals = rows.groupBy(*self._keys).agg(*named)
+        # Structs are equal even where their fields are null, which keeps the null group together.
+        group = F.struct(*self._keys).alias("_group")
+        copied = self._hot.copy(totals).select(group, "_salt", *aggregates)
+        cut = self._hot.cut(rows, spread_by).select(group, "*")
+        return cut.join(copied, ["_group", "_salt"]).drop("_group", "_salt")
 
     def rank(self, rows: DataFrame, name: str, order: Order) -> DataFrame:
         """Add each row's place in its group, from 1."""

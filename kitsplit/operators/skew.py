@@ -44,7 +44,7 @@ class HotKeys:
 
     @cached_property
     def _slices(self) -> DataFrame | None:
-        """The number of `_slices` for the `_key_hash` of each hot key; None if there is none.
+        """Each `_hot` key, as a struct, with its number of `_slices`; None if there is none.
 
         The counts come from a sample. They only steer the layout, never a result, and are stored
         so that a retried task sees the same ones.
@@ -58,42 +58,44 @@ class HotKeys:
         slices = F.ceil(F.least(F.col("count") / sampled_rows, F.lit(partitions)) * _OVERCUT)
         hot, found = materialize_counted(
             self._rows.sample(fraction=sampled_rows / hot_rows, seed=0)
-            .groupBy(F.xxhash64(*self._keys).alias("_key_hash"))
+            .groupBy(F.struct(*self._keys).alias("_hot"))
             .count()
             .where(F.col("count") > sampled_rows)
             .orderBy(F.desc("count"))
             .limit(_MOST_HOT_KEYS)
-            .select("_key_hash", slices.alias("_slices"))
+            .select("_hot", slices.alias("_slices"))
         )
         return hot if found else None
 
+    def separate(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows that have a hot key, and the others."""
+        marked = self._with_slices(rows)
+        hot, others = marked.where("_slices > 1"), marked.where("_slices = 1")
+        return hot.drop("_slices"), others.drop("_slices")
+
+    def cut(self, rows: DataFrame, spread_by: Sequence[str]) -> DataFrame:
+        """Add a `_salt` that deals the rows of each hot key out over its slices."""
+        salt = F.pmod(F.xxhash64(*spread_by), "_slices")
+        return self._with_slices(rows).withColumn("_salt", salt).drop("_slices")
+
+    def copy(self, rows: DataFrame) -> DataFrame:
+        """Repeat the rows of each hot key under every `_salt` that `cut` can give it."""
+        salts = F.expr("explode(sequence(0, _slices - 1))")
+        return self._with_slices(rows).withColumn("_salt", salts).drop("_slices")
+
     def join(
-        self,
-        facts: DataFrame,
-        table: DataFrame,
-        on: Sequence[str],
-        how: str,
-        spread_by: Sequence[str],
+        self, many: DataFrame, few: DataFrame, how: str, spread_by: Sequence[str]
     ) -> DataFrame:
-        """Join with the facts of each hot key cut in slices and its table rows copied to each.
-
-        `on` names the keys, or one struct of them, which hashes the same.
-        """
+        """Join on the keys, `many` being the side in which they are hot."""
         if not self:
-            return facts.join(table, list(on), how)
-
-        def salted(rows: DataFrame, salt: str) -> DataFrame:
-            return (
-                rows.withColumn("_key_hash", F.xxhash64(*on))
-                .join(F.broadcast(self._slices), "_key_hash", "left")
-                .fillna(1, "_slices")
-                .withColumn("_salt", F.expr(salt))
-                .drop("_key_hash", "_slices")
-            )
+            return many.join(few, [*self._keys], how)
+        salted = self.cut(many, spread_by).join(self.copy(few), [*self._keys, "_salt"], how)
+        return salted.drop("_salt")
 
-        cut = salted(facts, f"pmod(xxhash64({', '.join(spread_by)}), _slices)")
-        copied = salted(table, "explode(sequence(0, _slices - 1))")
-        return cut.join(copied, [*on, "_salt"], how).drop("_salt")
+    def _with_slices(self, rows: DataFrame) -> DataFrame:
+        keyed = rows.withColumn("_hot", F.struct(*self._keys))
+        marked = keyed.join(F.broadcast(self._slices), "_hot", "left")
+        return marked.drop("_hot").fillna(1, "_slices")
 
 
 def lookup(
@@ -117,4 +119,28 @@ def lookup(
         table, count = materialize_counted(table)
         if count <= setting(table.sparkSession, BROADCAST_ROWS) and is_small(table):
             return facts.join(F.broadcast(table), list(on), how)
-    return (HotKeys(facts, on) if hot is None else hot).join(facts, table, on, how, spread_by)
+    return (HotKeys(facts, on) if hot is None else hot).join(facts, table, how, spread_by)
+
+
+def fan_out(
+    facts: DataFrame,
+    parts: DataFrame,
+    on: Sequence[str],
+    *,
+    spread_by: Sequence[str],
+    part_id: Sequence[str],
+    hot: HotKeys | None = None,
+) -> DataFrame:
+    """A left `lookup` in which a key may be hot among the `parts` as well.
+
+    Adaptive execution can split either side of an inner join, but never the right side of a left
+    join. Such keys certainly have parts, so they are joined apart, with the sides swapped.
+    """
+    parts = parts.dropna(subset=list(on))
+    crowded = HotKeys(parts, on)
+    if not crowded:
+        return lookup(facts, parts, on, "left", spread_by=spread_by, hot=hot)
+    crowded_facts, facts = crowded.separate(facts)
+    crowded_parts, parts = crowded.separate(parts)
+    swapped = crowded.join(crowded_parts, crowded_facts, "inner", part_id)
+    return lookup(facts, parts, on, "left", spread_by=spread_by, hot=hot).unionByName(swapped)

@@ -10,7 +10,7 @@ from kitsplit.functions.sales import SALE_ID, VARIANT, account_key, is_kind, var
 from kitsplit.functions.text import fold
 from kitsplit.operators.apportion import apportion, apportion_packed, is_packable
 from kitsplit.operators.groups import Groups, join_as_of, medians
-from kitsplit.operators.skew import lookup
+from kitsplit.operators.skew import fan_out, lookup
 from kitsplit.sources.inputs import Catalogue
 from kitsplit.sources.scratch import materialize, materialize_measured
 from kitsplit.sources.tables import NO_ACCOUNT
@@ -58,7 +58,9 @@ def split_strictly(parents: DataFrame, catalogue: Catalogue) -> DataFrame:
     """
     sold = parents.withColumn("sold", F.struct(*variant_key(), account_key()))
     choices = materialize(_choose_bundles(sold.select("sold").distinct(), catalogue))
-    lines = lookup(choices, catalogue.items, ["bundle_id"], "left", spread_by=["sold"])
+    lines = fan_out(
+        choices, catalogue.items, ["bundle_id"], spread_by=["sold"], part_id=pricing.ITEM_ID
+    )
     return lookup(sold, lines, ["sold"], spread_by=SALE_ID).selectExpr(
         "recordseq AS source_recordseq",
         "outcome",

@@ -22,7 +22,7 @@ from kitsplit.functions.sales import (
 from kitsplit.functions.text import fold
 from kitsplit.operators.groups import Groups
 from kitsplit.operators.numbering import Bounds, block_bits, sum_earlier
-from kitsplit.operators.skew import HotKeys, is_small, lookup
+from kitsplit.operators.skew import HotKeys, fan_out, is_small, lookup
 from kitsplit.sources.conform import cast_strictly
 from kitsplit.sources.inputs import Catalogue
 from kitsplit.sources.scratch import materialize
@@ -54,7 +54,8 @@ def unsplit_bundle_sales(sales: DataFrame) -> DataFrame:
 def expand(parents: DataFrame, lines: DataFrame, hot: HotKeys | None = None) -> DataFrame:
     """Each parent beside each of its `product_lines`, or beside nulls if it has none."""
     keyed = parents.withColumn("product", fold("product_id"))
-    return repeat_per_listing(lookup(keyed, lines, ["product"], "left", spread_by=SALE_ID, hot=hot))
+    pairs = fan_out(keyed, lines, ["product"], spread_by=SALE_ID, part_id=ITEM_ID, hot=hot)
+    return repeat_per_listing(pairs)
 
 
 def as_children(

@@ -22,6 +22,7 @@ from kitsplit.functions.sales import (
     variant_key,
 )
 from kitsplit.functions.text import article_kind, fold
+from kitsplit.operators.skew import fan_out
 from kitsplit.plans.breakout import unsplit_bundle_sales
 
 # The kinds of article that are recordings. Everything else is merchandise.
@@ -59,18 +60,16 @@ def monthly_statements(sales: DataFrame, bundles: DataFrame, items: DataFrame) -
     own_code = fold(F.coalesce("fix_upc", "variant_sku")).alias("own_code")
     keys = [account_key(), month_of("day").alias("month"), own_code]
     contents = pricing.variant_items(bundles, items).where("item_total != 0")
-    through_bundles = (
-        variant_sales(unsplit_bundle_sales(sales), *keys)
-        .join(contents, VARIANT, "left")
-        .selectExpr(
-            "account",
-            "month",
-            "if(bundle_id IS NULL, own_code, item_upc) AS item_upc",
-            "quantity * pieces AS bundled_units",
-            "net * weight AS bundled_revenue",
-            "if(bundle_id IS NULL, quantity, NULL) AS direct_units",
-            "if(bundle_id IS NULL, net, NULL) AS direct_revenue",
-        )
+    sold = variant_sales(unsplit_bundle_sales(sales), *keys)
+    pairs = fan_out(sold, contents, VARIANT, spread_by=["own_code", "month"], part_id=["item_upc"])
+    through_bundles = pairs.selectExpr(
+        "account",
+        "month",
+        "if(bundle_id IS NULL, own_code, item_upc) AS item_upc",
+        "quantity * pieces AS bundled_units",
+        "net * weight AS bundled_revenue",
+        "if(bundle_id IS NULL, quantity, NULL) AS direct_units",
+        "if(bundle_id IS NULL, net, NULL) AS direct_revenue",
     )
     direct = sales.where(~holds(is_unsplit_bundle_sale())).select(
         *keys, F.lit(None), F.lit(None), "net_quantity", "net_sales"

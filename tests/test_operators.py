@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from kitsplit.operators.apportion import MOST_PACKED_PARTS
 from kitsplit.operators.groups import Groups, join_as_of
 from kitsplit.operators.numbering import number_rows
-from kitsplit.operators.skew import lookup
+from kitsplit.operators.skew import fan_out, lookup
 from kitsplit.plans.alternatives import prorate
 from kitsplit.session import BROADCAST_ROWS, SMALL_INPUT_BYTES
 from kitsplit.sources.scratch import materialize
@@ -42,13 +42,28 @@ def test_lookup_equals_a_plain_join(spark, skewed, how):
     assert values(joined) == values(rows.join(table, "key", how))
 
 
-def test_lookup_spreads_a_hot_key_over_many_tasks(spark):
+def test_fan_out_equals_a_left_join_whichever_side_is_hot(spark, skewed):
+    session = as_if_large(spark)
+    rows = facts(session, [*skewed, *[(number, "partless", 0) for number in range(300, 320)]])
+    keys = ["hot", "k3", "unsold", None] * 10 + ["k4", "k5", "k5"]
+    parts = session.createDataFrame(list(enumerate(keys)), "part long, key string")
+    joined = fan_out(rows, parts, ["key"], spread_by=["id"], part_id=["part"])
+    assert values(joined) == values(rows.join(parts, "key", "left"))
+
+
+@pytest.mark.parametrize("hot_side", ["facts", "parts"])
+def test_a_key_with_a_third_of_the_rows_is_spread_over_the_tasks(spark, hot_side):
     session = as_if_large(spark, hot_key_rows=1000)
     session.conf.set("spark.sql.adaptive.enabled", "false")
-    rows = session.range(60_000).selectExpr("id", "if(id % 3 = 0, 0, id) AS key")
-    joined = lookup(rows, session.range(60_000).toDF("key"), ["key"], spread_by=["id"])
-    loads = values(joined.groupBy(F.spark_partition_id()).count(), "count")
-    assert sum(loads) == 60_000 and max(loads) < 1.5 * sum(loads) / len(loads)
+    even = session.range(60_000).selectExpr("id", "id AS key")
+    lopsided = session.range(60_000).selectExpr("id", "if(id % 3 = 0, 0, id) AS key")
+    rows, parts = (lopsided, even) if hot_side == "facts" else (even, lopsided)
+    joined = fan_out(rows, parts.toDF("part", "key"), ["key"], spread_by=["id"], part_id=["part"])
+    per_task = joined.groupBy(F.spark_partition_id()).agg(F.expr("count_if(key = 0) AS hot_rows"))
+    loads = values(per_task, "hot_rows")
+    assert sum(loads) == 20_000 and max(loads) < 20_000 / 3
+    totals = values(joined.groupBy(F.spark_partition_id()).count(), "count")
+    assert max(totals) < 1.5 * sum(totals) / int(session.conf.get("spark.sql.shuffle.partitions"))
 
 
 @pytest.mark.parametrize(("most_rows", "is_broadcast"), [(10, True), (9, False)])
