@@ -12,6 +12,7 @@ from kitsplit.operators.skew import lookup
 from kitsplit.sources.inputs import Catalogue
 
 ITEM_ID = ["bundle_item_id"]
+LINE_ID = ["bundle_item_id", "copy_no"]
 
 
 def item_key() -> Column:
@@ -70,24 +71,20 @@ def weighted_items(
     return with_line_price(join_bundles(with_weights(items, price), bundles))
 
 
-def with_listings(items: DataFrame, listings: DataFrame) -> DataFrame:
-    """Keep the items of listed bundles, and add how many `listings` the bundle has.
+def per_listing(items: DataFrame, listings: DataFrame) -> DataFrame:
+    """Each item once per listing of its bundle, whichever account that is for, with a `copy_no`.
 
-    Each listing repeats every line of its bundle, whichever account it is for. Carrying a count
-    keeps those copies out of the joins until `repeat_per_listing` makes them.
+    Listings are counted first, so that the join is never many to many.
     """
-    return join_bundles(items, listings.groupBy("bundle_id").agg(F.count("*").alias("listings")))
-
-
-def repeat_per_listing(lines: DataFrame) -> DataFrame:
-    """One copy of each row per listing, numbered by `copy_no`; one copy if it has no count."""
-    return lines.withColumn("copy_no", F.expr("explode(sequence(1, int(coalesce(listings, 1))))"))
+    counts = listings.groupBy("bundle_id").agg(F.count("*").alias("listings"))
+    copy_no = F.expr("explode(sequence(1, int(listings)))")
+    return join_bundles(items, counts).withColumn("copy_no", copy_no).drop("listings")
 
 
 def weighted_lines(catalogue: Catalogue) -> DataFrame:
     """One row per bundle, item and listing, with the item's weight and weighted price."""
-    items = with_listings(weighted_items(catalogue.bundles, catalogue.items), catalogue.listings)
-    return repeat_per_listing(items).selectExpr(
+    items = weighted_items(catalogue.bundles, catalogue.items)
+    return per_listing(items, catalogue.listings).selectExpr(
         "bundle_upc",
         "bundle_item_upc",
         "bundle_item_name",
@@ -115,13 +112,8 @@ def product_lines(
         items, price = weighted_items(bundles, catalogue.items), "line_price"
     else:
         items, price = join_bundles(catalogue.items, bundles), "bundle_item_price"
-    return with_listings(items, catalogue.listings).selectExpr(
-        "product",
-        "bundle_item_id",
-        "bundle_item_upc",
-        "bundle_item_name",
-        f"{price} AS booked_price",
-        "listings",
+    return per_listing(items, catalogue.listings).selectExpr(
+        "product", *LINE_ID, "bundle_item_upc", "bundle_item_name", f"{price} AS booked_price"
     )
 
 

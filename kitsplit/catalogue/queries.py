@@ -30,7 +30,7 @@ def join_distributors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each item of an existing bundle once per listing of that bundle."""
     catalogue = Inputs(spark, data_dir).catalogue
     items = pricing.join_bundles(catalogue.items, catalogue.bundles)
-    listed = pricing.repeat_per_listing(pricing.with_listings(items, catalogue.listings))
+    listed = pricing.per_listing(items, catalogue.listings)
     return listed.select("bundle_id", "bundle_upc", "bundle_item_id", "bundle_item_upc", "copy_no")
 
 

@@ -46,6 +46,7 @@ def similar_pairs(left: DataFrame, right: DataFrame, threshold: Fraction) -> Dat
     def suffices(shared: str) -> str:
         return f"({shared}) * {top + bottom} >= (left_size + right_size) * {top}"
 
+    # From a token on, a set has this many left to share. The smaller set needs more of them.
     left_rest, right_rest = "left_size - left_place + 1", "right_size - right_place + 1"
     left_prefix = left.where(f"({left_rest}) * {top + bottom} >= 2 * left_size * {top}")
     right_prefix = right.where(f"({right_rest}) * {bottom} >= right_size * {top}")
@@ -109,6 +110,7 @@ def _short_matches(wanted: DataFrame, offered: DataFrame, threshold: Fraction) -
     else containing it. Keeping just that one per subset makes the work linear.
     """
     spare = _spare_tokens("size(tokens)", threshold)
+    # Token by token, each subset so far either hashes it in or, while it may, leaves it out.
     subsets = f"""
         inline(aggregate(tokens, array(struct(0L AS subset, 0 AS left_out)), (so_far, token) ->
             concat(

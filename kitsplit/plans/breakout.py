@@ -11,7 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kitsplit.catalogue.pricing import ITEM_ID, product_lines, repeat_per_listing
+from kitsplit.catalogue.pricing import LINE_ID, product_lines
 from kitsplit.functions.sales import (
     ITEM_CODE_COLUMNS,
     ITEM_NAME_COLUMNS,
@@ -54,8 +54,8 @@ def unsplit_bundle_sales(sales: DataFrame) -> DataFrame:
 def expand(parents: DataFrame, lines: DataFrame, hot: HotKeys | None = None) -> DataFrame:
     """Each parent beside each of its `product_lines`, or beside nulls if it has none."""
     keyed = parents.withColumn("product", fold("product_id"))
-    pairs = fan_out(keyed, lines, ["product"], spread_by=SALE_ID, part_id=ITEM_ID, hot=hot)
-    return repeat_per_listing(pairs)
+    pairs = fan_out(keyed, lines, ["product"], spread_by=SALE_ID, part_id=LINE_ID, hot=hot)
+    return pairs.fillna(1, "copy_no")
 
 
 def as_children(
@@ -84,28 +84,27 @@ def split_with_keys(
     """Like `split`, with gap-free keys in the order of parent, item and copy.
 
     Keys are dealt out to a narrow table of parents, so the children, which are several times as
-    many and 52 columns wide, are never shuffled or sorted for them.
+    many and 52 columns wide, are never shuffled or sorted for them. Parent keys must be unique.
     """
     sold = materialize(parents.select("recordseq", fold("product_id").alias("product")))
     best_sellers = HotKeys(sold, ["product"])
     lines = materialize(_placed_in_product(product_lines(catalogue, weighted, sold)))
-    fanout = lines.where("lines_before = 0").select("product", "lines")
-    sold = lookup(sold, fanout, ["product"], "left", spread_by=SALE_ID, hot=best_sellers)
+    counts = lines.where("line_no = 1").select("product", "lines")
+    sold = lookup(sold, counts, ["product"], "left", spread_by=SALE_ID, hot=best_sellers)
     runs = keys.reserve(sold, F.expr("coalesce(lines, 1)")).select("recordseq", "key_before")
     parents = parents.join(runs, "recordseq")
     if is_small(lines):
         # No shuffle lies ahead, and a batch that fills only a few files would fan out in few tasks.
         bits = block_bits(parents.sparkSession, keys.parent_bounds)
         parents = parents.repartition(F.shiftright("recordseq", bits))
-    own_key = F.expr("key_before + coalesce(lines_before, 0) + copy_no")
+    own_key = F.expr("key_before + coalesce(line_no, 1)")
     return as_children(expand(parents, lines, best_sellers)).withColumn("recordseq", own_key)
 
 
 def _placed_in_product(lines: DataFrame) -> DataFrame:
-    """Add the product's number of `lines`, copies included, and the `lines_before` each item's."""
+    """Add each line's `line_no` within its product, and the product's number of `lines`."""
     products = Groups(lines, "product")
-    lines = products.sum_before(lines, "lines_before", F.col("listings"), ITEM_ID)
-    return products.totals(lines, ITEM_ID, lines=F.sum("listings"))
+    return products.totals(products.rank(lines, "line_no", LINE_ID), LINE_ID, lines=F.count("*"))
 
 
 def archive_rows(

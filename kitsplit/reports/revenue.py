@@ -24,6 +24,7 @@ from kitsplit.functions.sales import (
 from kitsplit.functions.text import article_kind, fold
 from kitsplit.operators.skew import fan_out
 from kitsplit.plans.breakout import unsplit_bundle_sales
+from kitsplit.sources.scratch import materialize
 
 # The kinds of article that are recordings. Everything else is merchandise.
 MUSIC_KINDS = ("cd", "lp", "cassette", "download")
@@ -60,7 +61,7 @@ def monthly_statements(sales: DataFrame, bundles: DataFrame, items: DataFrame) -
     own_code = fold(F.coalesce("fix_upc", "variant_sku")).alias("own_code")
     keys = [account_key(), month_of("day").alias("month"), own_code]
     contents = pricing.variant_items(bundles, items).where("item_total != 0")
-    sold = variant_sales(unsplit_bundle_sales(sales), *keys)
+    sold = materialize(variant_sales(unsplit_bundle_sales(sales), *keys))
     pairs = fan_out(sold, contents, VARIANT, spread_by=["own_code", "month"], part_id=["item_upc"])
     through_bundles = pairs.selectExpr(
         "account",

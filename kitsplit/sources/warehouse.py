@@ -224,14 +224,13 @@ class Transaction(Snapshot):
         folder = f"write={self.version}-{uuid.uuid4().hex}"
         path = f"{self.warehouse.root}/{table.name}/{folder}"
         rows, ids, column = conform(rows, table), Observation(), table.partition_by
+        if only_partition:
+            # Naming the folder spares Spark from sorting all rows by their partition.
+            rows, path, column = rows.drop(column), f"{path}/{column}={only_partition}", None
         if table.identity:
             rows = rows.observe(ids, F.max(table.identity).alias("last"))
         with tuned(rows.sparkSession, HEAVY_WRITES):
-            if only_partition:
-                # Naming the folder spares Spark from sorting all rows by their partition.
-                rows.drop(column).write.parquet(f"{path}/{column}={only_partition}")
-            else:
-                rows.write.parquet(path, partitionBy=column)
+            rows.write.parquet(path, partitionBy=column)
         if table.identity:
             self.reserve_ids(table.name, ids.get["last"] or 0)
         return self._folders_of(table, folder)

@@ -38,7 +38,7 @@ PRICES = [7.5, 5.423064067, 3.232980501, 3.823955432]
 ITEM_NAMES = [f"{TITLE}-{kind}" for kind in ("CD\t", "Shirt XL", "Tote", "Patch")]
 
 
-def sale(recordseq: int = 100, **changes) -> dict:
+def sale(recordseq: int | None = 100, **changes) -> dict:
     """A sale of the bundle. Each unused text column holds its own name, so that swaps show."""
     texts = {column.name: column.name for column in SALES.schema if column.dataType == TEXT}
     amounts = dict.fromkeys(ITEM_PRICE_COLUMNS, 19.98)
