@@ -12,6 +12,7 @@ from kitsplit.jobs.breakout import archive
 from kitsplit.plans.breakout import split, unsplit_bundle_sales
 from kitsplit.reports.revenue import item_sales
 from kitsplit.sources.inputs import Catalogue
+from kitsplit.sources.scratch import materialize
 from kitsplit.sources.warehouse import Transaction, Warehouse
 from kitsplit.streaming import sink
 
@@ -105,7 +106,7 @@ def watch_unmatched_products(
     matched = product_profiles(catalogue).where("lines > 0")
 
     def write(txn: Transaction, changed: DataFrame) -> None:
-        unmatched = changed.join(matched, "product", "anti")
+        unmatched = materialize(changed.join(matched, "product", "anti"))
         alerts = unmatched.select("product", "alert_recordseq")
         if ALERTS in txn:
             alerts = alerts.join(txn.read(ALERTS), "product", "anti")

@@ -10,13 +10,15 @@ from kitsplit.session import get_session
 from kitsplit.sources.warehouse import Warehouse
 from tests.shop import Shop, as_if_large
 
+# The tests run thousands of tiny queries, which never repay the JVM's slower compiler.
+_JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
     settings = {
         "spark.driver.memory": "3g",
-        # The tests run thousands of tiny queries, which never repay the JVM's slower compiler.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": _JVM_OPTIONS,
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
