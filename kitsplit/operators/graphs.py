@@ -59,6 +59,20 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return components
 
 
+def least_linked(edges: DataFrame, labels: DataFrame | None = None) -> DataFrame:
+    """For each `node` linked to another, the `least` label in its component.
+
+    `labels` gives each `node` a `label`. Without it, nodes are their own labels.
+    """
+    members = connected_components(edges)
+    if labels is None:
+        members = materialize(members.withColumn("label", F.col("node")))
+    else:
+        members = materialize(members.join(labels, "node"))
+    least = members.groupBy("component").agg(F.min("label").alias("least"))
+    return lookup(members, least, ["component"], spread_by=["node"]).select("node", "least")
+
+
 def cycle_members(edges: DataFrame) -> DataFrame:
     """For each `node` on a cycle, the least node of its strongly connected `component`.
 

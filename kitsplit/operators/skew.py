@@ -98,6 +98,27 @@ class HotKeys:
         return marked.drop("_hot").fillna(1, "_slices")
 
 
+class StoredTable:
+    """A table that has been computed, stored and measured, so that joins can go by its size."""
+
+    def __init__(self, rows: DataFrame):
+        self.rows, self.count = materialize_counted(rows)
+
+    def attach(
+        self,
+        facts: DataFrame,
+        on: Sequence[str],
+        how: str = "inner",
+        *,
+        spread_by: Sequence[str],
+        hot: HotKeys | None = None,
+    ) -> DataFrame:
+        """Join it to `facts`: broadcast if it is small in rows and bytes, else salted."""
+        if self.count <= setting(facts.sparkSession, BROADCAST_ROWS) and is_small(self.rows):
+            return facts.join(F.broadcast(self.rows), list(on), how)
+        return (HotKeys(facts, on) if hot is None else hot).join(facts, self.rows, how, spread_by)
+
+
 def lookup(
     facts: DataFrame,
     table: DataFrame,
@@ -116,9 +137,7 @@ def lookup(
     if is_small(facts):
         return facts.join(table, list(on), how)
     if is_small(table):
-        table, count = materialize_counted(table)
-        if count <= setting(table.sparkSession, BROADCAST_ROWS) and is_small(table):
-            return facts.join(F.broadcast(table), list(on), how)
+        return StoredTable(table).attach(facts, on, how, spread_by=spread_by, hot=hot)
     return (HotKeys(facts, on) if hot is None else hot).join(facts, table, how, spread_by)
 
 

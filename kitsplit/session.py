@@ -11,8 +11,15 @@ SMALL_INPUT_BYTES = "spark.kitsplit.smallInputBytes"
 HOT_KEY_ROWS = "spark.kitsplit.hotKeyRows"
 # A table with more rows than this is never broadcast by the library.
 BROADCAST_ROWS = "spark.kitsplit.broadcastRows"
+# Where many rows join many, a key's rows meet in blocks of about this size from either side.
+PAIR_BLOCK_ROWS = "spark.kitsplit.pairBlockRows"
 
-_DEFAULTS = {SMALL_INPUT_BYTES: 32 << 20, HOT_KEY_ROWS: 100_000, BROADCAST_ROWS: 500_000}
+_DEFAULTS = {
+    SMALL_INPUT_BYTES: 32 << 20,
+    HOT_KEY_ROWS: 100_000,
+    BROADCAST_ROWS: 500_000,
+    PAIR_BLOCK_ROWS: 256,
+}
 
 # Code fused over all 52 sales columns takes the JVM so long to compile that jobs on whole rows
 # run at half speed. Above this many columns, Spark generates small methods instead.
