@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from kitsplit.llm.html_text import composite_densities, extract_main_text, main_text
+from kitsplit.llm.html_text import composite_density, extract_main_text, main_text, subtree_sizes
 from kitsplit.llm.html_tree import parse_page
 from kitsplit.llm.queries import page_texts, read_table
 from tests.llm.made_up import prose, table, with_clashing
@@ -57,7 +57,8 @@ def test_references_and_white_space():
 def test_the_density_formula():
     nodes = parse_page(f"<div><p>{'x' * 90}</p><p><a>{'y' * 10}</a></p></div>")
     base = math.log(100 / 90 * 10 + 10 / 100 * 100 + math.e**math.e)
-    assert composite_densities(nodes)[1] == pytest.approx(100 / 3 * math.log(100 / 10 * 3, base))
+    body, div, *_ = subtree_sizes(nodes)
+    assert composite_density(div, body) == pytest.approx(100 / 3 * math.log(100 / 10 * 3, base))
 
 
 def test_odd_rows(spark):
