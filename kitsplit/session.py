@@ -26,9 +26,12 @@ _DEFAULTS = {
 WIDE_ROWS = {"spark.sql.codegen.maxFields": "40"}
 # A few shuffled bytes can be much work if they then fan out or go to many folders.
 HEAVY_WRITES = {**WIDE_ROWS, "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k"}
+# A batch for Python is held several times over, in both processes and outside the heap.
+LEAN_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "8m"}
 
 _SESSION = {
     **WIDE_ROWS,
+    **LEAN_BATCHES,
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     # Split a skewed join even if that costs the next step a shuffle.

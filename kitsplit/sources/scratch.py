@@ -12,7 +12,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from kitsplit.session import WIDE_ROWS, tuned
+from kitsplit.session import LEAN_BATCHES, WIDE_ROWS, tuned
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
@@ -39,11 +39,26 @@ def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
     """Compute the rows now and return them read back, with no lineage behind them."""
     spark = rows.sparkSession
     path = path or scratch_folder(spark, "step")
-    with tuned(spark, WIDE_ROWS):
+    with tuned(spark, WIDE_ROWS | LEAN_BATCHES):
         rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_bucketed(rows: DataFrame, column: str, buckets: int) -> DataFrame:
+    """Like `materialize`, in buckets, so that grouping or joining on `column` needs no shuffle.
+
+    Only a catalog can tell Spark of buckets, so the files are entered there for a moment.
+    """
+    spark, name = rows.sparkSession, f"kitsplit_step_{uuid.uuid4().hex}"
+    with tuned(spark, LEAN_BATCHES):
+        writer = rows.write.bucketBy(buckets, column)
+        writer.saveAsTable(name, "parquet", path=scratch_folder(spark, "step"))
+    try:
+        return spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE {name}")
+
+
 def materialize_measured(
     rows: DataFrame, path: str | None = None, **aggregates: Column
 ) -> tuple[DataFrame, dict[str, Any]]:
