@@ -8,12 +8,13 @@ corpus needs segmenting only once:
    positions in that list. A frequent word is thus one entry per block, and never a hot key.
 2. The lists are dealt out to *shards* by hash. A shard segments each of its chunks once, and
    answers every block with the ids of the chunks it asked for.
-3. Each block joins these ids back to its texts by position.
+3. Each block joins these ids back to its texts by position. The texts are never shuffled.
 """
 
 import os
 import zlib
 from collections.abc import Iterable, Iterator
+from functools import partial
 from itertools import pairwise
 from pathlib import Path
 
@@ -29,12 +30,15 @@ from sentencepiece import SentencePieceProcessor
 from kitsplit.llm import packing
 from kitsplit.llm.batches import bytes_of, cut_bytes, in_slices, offsets_of, sizes_of, slices_of
 from kitsplit.llm.columns import text_or_empty
-from kitsplit.sources.scratch import materialize
+from kitsplit.sources.scratch import materialize_bucketed
 
 MARKER = "▁"
 
 _BLOCK_CHUNKS = 1 << 22
 _SLICE_BYTES = 1 << 20
+# Blocks are large, so few should share a bucket. Spark allows no more buckets by default.
+_BUCKETS_PER_TASK = 2
+_MOST_BUCKETS = 100_000
 # A block's rows either hold some of its texts, or the chunks that it asks one shard for.
 _BLOCK_ROW = pa.schema(
     {
@@ -46,6 +50,7 @@ _BLOCK_ROW = pa.schema(
         "chunks": pa.binary(),
     }
 )
+_RESULT = pa.schema({"doc_id": pa.int64(), "ids": pa.list_(pa.int32()), "decoded": pa.string()})
 
 
 def load_model(path: str | None = None) -> bytes:
@@ -59,13 +64,15 @@ def encode_documents(
     add_bos: bool = False,
     add_eos: bool = True,
     shards: int | None = None,
+    round_trip: bool = False,
 ) -> DataFrame:
     """Per row of `docs`, its `doc_id` and the `ids` that SentencePiece gives its whole `text`.
 
     A null or empty text has only the start and end ids that were asked for. Rows with null or
     repeated ids are each encoded. Other columns are ignored, and an empty table gives an empty one.
     A task holds the distinct chunks of one of the `shards`, by default one per shuffle partition.
-    A model whose pieces can cross a whitespace marker is refused.
+    A model whose pieces can cross a whitespace marker is refused. `round_trip` adds the text that
+    the ids decode to, as `decoded`, without a second exchange with Python.
     """
     processor = SentencePieceProcessor(model_proto=model)
     _check_separable(processor)
@@ -79,15 +86,24 @@ def encode_documents(
         first_block = TaskContext.get().partitionId() << 32
         for block, slices in enumerate(_blocks(batches, model), first_block):
             yield pa.RecordBatch.from_pylist([*_block_rows(block, slices, shards)], _BLOCK_ROW)
+            slices.clear()
+            pa.default_memory_pool().release_unused()
 
     def segment_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _answer(batches, model)
 
-    def join_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _assemble([row for batch in batches for row in batch.to_pylist()], before, after)
+    result = _RESULT if round_trip else _RESULT.remove(_RESULT.get_field_index("decoded"))
+
+    def join_ids(texts: pa.Table, answers: pa.Table) -> pa.Table:
+        batches = _assemble(texts, answers.to_pylist(), before, after)
+        if round_trip:
+            decoder = SentencePieceProcessor(model_proto=model)
+            batches = (b.append_column("decoded", _decode(decoder, b["ids"])) for b in batches)
+        return pa.Table.from_batches(batches, result)
 
     texts = docs.select(F.col("doc_id").cast("long"), text_or_empty("text")).toDF("doc_id", "text")
-    blocks = materialize(texts.mapInArrow(cut_blocks, from_arrow_schema(_BLOCK_ROW)))
+    blocks = texts.mapInArrow(cut_blocks, from_arrow_schema(_BLOCK_ROW))
+    blocks = materialize_bucketed(blocks, "block", min(_BUCKETS_PER_TASK * tasks, _MOST_BUCKETS))
     answers = (
         blocks.where("shard IS NOT NULL")
         .select("block", "shard", "steps", "chunks")
@@ -98,10 +114,9 @@ def encode_documents(
     return (
         blocks.where("shard IS NULL")
         .select("block", "doc_ids", "positions")
-        .unionByName(answers, allowMissingColumns=True)
-        .repartition(tasks, "block")
         .groupBy("block")
-        .applyInArrow(join_ids, "doc_id long, ids array<int>")
+        .cogroup(answers.groupBy("block"))
+        .applyInArrow(join_ids, from_arrow_schema(result))
     )
 
 
@@ -110,18 +125,16 @@ def decode(ids: Column | str, model: bytes) -> Column:
 
     @F.arrow_udf("string")
     def decode_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        processor = None
+        of_slice = partial(_decode, SentencePieceProcessor(model_proto=model))
+        return (in_slices(of_slice, lists) for lists in batches)
 
-        def of_slice(lists: pa.Array) -> pa.Array:
-            flat, ends = lists.flatten().to_numpy().tolist(), offsets_of(sizes_of(lists)).tolist()
-            texts = [processor.decode(flat[a:b]) if a < b else "" for a, b in pairwise(ends)]
-            return pa.array(texts, pa.string())
+    return decode_ids(ids)
 
-        for lists in batches:
-            processor = processor or SentencePieceProcessor(model_proto=model)
-            yield in_slices(of_slice, lists)
 
-    return decode_ids(ids)
+def _decode(processor: SentencePieceProcessor, lists: pa.Array) -> pa.Array:
+    flat, ends = lists.flatten().to_numpy(), offsets_of(sizes_of(lists)).tolist()
+    texts = (processor.decode(flat[a:b].tolist()) if a < b else "" for a, b in pairwise(ends))
+    return pa.array(texts, pa.string())
 
 
 def _check_separable(processor: SentencePieceProcessor) -> None:
@@ -164,18 +177,19 @@ def _block_rows(block: int, slices: list[tuple], shards: int) -> Iterator[dict]:
     never_empty = [*chunks, pa.array([MARKER], pa.large_binary())]
     encoded = pa.chunked_array(never_empty).dictionary_encode().combine_chunks()
     codes = encoded.indices.to_numpy()
-    # Frequent chunks come first, so that most positions are small numbers.
-    order = np.argsort(-np.bincount(codes), kind="stable")
+    hashes = map(zlib.crc32, encoded.dictionary.to_numpy(zero_copy_only=False))
+    shard_of = np.fromiter(hashes, np.int64) % shards
+    # Frequent chunks get the small positions. Among equals, a shard's are sorted, to pack well.
+    keys = pa.table({"rarity": -np.bincount(codes), "shard": shard_of, "chunk": encoded.dictionary})
+    order = pc.sort_indices(keys, [(name, "ascending") for name in keys.column_names]).to_numpy()
     distinct, position_of = encoded.dictionary.take(order), np.argsort(order).astype(np.int32)
     bounds = pairwise(offsets_of([len(part) for part in chunks]))
     for ids, sizes, (start, end) in zip(doc_ids, counts, bounds):
         positions = pa.ListArray.from_arrays(offsets_of(sizes), position_of[codes[start:end]])
         yield {"block": block, "doc_ids": ids, "positions": packing.pack_lists(positions)}
 
-    shard_of = np.fromiter(map(zlib.crc32, distinct.to_numpy(zero_copy_only=False)), np.int64)
-    shard_of %= shards
-    by_shard = np.argsort(shard_of, kind="stable")
-    used, starts = np.unique(shard_of[by_shard], return_index=True)
+    by_shard = np.argsort(shard_of[order], kind="stable")
+    used, starts = np.unique(shard_of[order][by_shard], return_index=True)
     for shard, positions in zip(used.tolist(), np.split(by_shard, starts[1:])):
         yield {
             "block": block,
@@ -204,24 +218,24 @@ def _answer(requests: Iterable[pa.RecordBatch], model: bytes) -> Iterator[pa.Rec
         yield pa.record_batch([batch["block"], batch["steps"], ids], ["block", "steps", "ids"])
 
 
-def _assemble(rows: list[dict], before: list[int], after: list[int]) -> Iterator[pa.RecordBatch]:
-    """The ids of each text of one block, from its rows of texts and of answers."""
-    answers = [row for row in rows if row["ids"] is not None]
+def _assemble(
+    texts: pa.Table, answers: list[dict], before: list[int], after: list[int]
+) -> Iterator[pa.RecordBatch]:
+    """The ids of each text of one block, between the ids `before` and `after`."""
     ends = pa.array([before, after], pa.list_(pa.int32()))
     table = pa.concat_arrays([*(packing.unpack_lists(row["ids"]) for row in answers), ends])
     opening, closing = len(table) - 2, len(table) - 1
     places = [packing.unpack_numbers(row["steps"]).cumsum(dtype=np.int64) for row in answers]
     table = table.take(np.argsort(np.concatenate([*places, [opening, closing]])))
-    for row in rows:
-        if row["positions"] is not None:
-            positions = packing.unpack_lists(row["positions"])
-            bounds = positions.offsets.to_numpy()
-            framed = np.insert(
-                positions.values.to_numpy(),
-                np.repeat(bounds, 2)[1:-1],
-                np.tile([opening, closing], len(positions)),
-            )
-            joined = pc.take(table, framed)
-            starts = joined.offsets.to_numpy()[bounds + 2 * np.arange(len(bounds))]
-            ids = pa.ListArray.from_arrays(starts, joined.values)
-            yield pa.record_batch([pa.array(row["doc_ids"], pa.int64()), ids], ["doc_id", "ids"])
+    for doc_ids, packed in zip(texts["doc_ids"], texts["positions"]):
+        positions = packing.unpack_lists(packed.as_py())
+        bounds = positions.offsets.to_numpy()
+        framed = np.insert(
+            positions.values.to_numpy(),
+            np.repeat(bounds, 2)[1:-1],
+            np.tile([opening, closing], len(positions)),
+        )
+        joined = table.take(framed)
+        starts = joined.offsets.to_numpy()[bounds + 2 * np.arange(len(bounds))]
+        ids = pa.ListArray.from_arrays(starts, joined.values)
+        yield pa.record_batch([doc_ids.values, ids], ["doc_id", "ids"])

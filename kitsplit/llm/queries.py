@@ -94,17 +94,17 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's number of tokens, and digests of its ids and of what they decode to."""
-    model = pieces.load_model()
-    encoded = pieces.encode_documents(read_table(spark, data_dir, "documents"), model)
-    return encoded.select("doc_id", *token_summary(model))
+    docs = read_table(spark, data_dir, "documents")
+    encoded = pieces.encode_documents(docs, pieces.load_model(), round_trip=True)
+    return encoded.select("doc_id", *token_summary())
 
 
-def token_summary(model: bytes) -> list[Column]:
-    """`n_tokens`, `ids_sha256` and `decoded_sha256`, from the column `ids`."""
+def token_summary() -> list[Column]:
+    """`n_tokens`, `ids_sha256` and `decoded_sha256`, from the columns `ids` and `decoded`."""
     return [
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2(pieces.decode("ids", model), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     ]
 
 

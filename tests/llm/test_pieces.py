@@ -29,7 +29,8 @@ def test_ids_and_decoded_texts_are_those_of_the_library(spark, model, monkeypatc
     rows = [*enumerate(texts), (1, "again"), (1, "again"), (None, "no id")]
 
     docs = with_clashing(documents(spark, rows), "ids", "block", "shard")
-    encoded = pieces.encode_documents(docs, model, shards=5)
+    encoded = pieces.encode_documents(docs, model, shards=5, round_trip=True)
+    assert encoded.where(encoded.decoded != pieces.decode("ids", model)).isEmpty()
     found = encoded.select("doc_id", "ids", pieces.decode("ids", model)).collect()
     library = SentencePieceProcessor(model_proto=model)
     expected = [(doc_id, library.encode(text or "", add_eos=True)) for doc_id, text in rows]
