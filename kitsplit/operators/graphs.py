@@ -4,16 +4,21 @@ Every pass is stored, so plans stay short and a lost executor costs at most one
 run until nothing changes; none has a limit on depth.
 """
 
+from collections.abc import Iterator
 from functools import reduce
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kitsplit.operators.groups import Groups
 from kitsplit.operators.skew import lookup
+from kitsplit.session import HOT_KEY_ROWS, setting
 from kitsplit.sources.scratch import materialize, materialize_counted, materialize_measured
 
 _OTHER_END = {"src": "dst", "dst": "src"}
+_LINKS_AT_ONCE = 1 << 19
 
 # Paths are listed one by one while no two nodes have more than these, or longer ones, between them.
 _FEW_PATHS = 8
@@ -33,13 +38,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Randomised contraction (Bögeholz, Brand and Todor, 2020): each node joins whichever of itself
     and its neighbours has the least hash. That shrinks every component by a constant factor, so
-    even a long chain takes a logarithmic number of ever cheaper passes.
+    even a long chain takes a logarithmic number of ever cheaper passes. Before each pass, every
+    task drops those of its links that its others imply. The passes end when no more links are
+    left than a single key may have rows, and one task joins up that remainder.
     """
-    merges = []
+    merges, few = [], setting(edges.sparkSession, HOT_KEY_ROWS)
+    at_once = max(few, _LINKS_AT_ONCE)
     while True:
-        links = edges.selectExpr("least(src, dst) AS src", "greatest(src, dst) AS dst")
-        edges, remaining = materialize_counted(links.where("src != dst").distinct())
-        if not remaining:
+        edges, remaining = materialize_counted(_stars(edges, at_once).where("src != dst"))
+        if remaining <= few:
             break
         lot = f"xxhash64({len(merges)}, {{}})".format
         winner = f"if({lot('src')} < {lot('dst')}, src, dst) AS winner"
@@ -51,7 +58,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         merges.append(merge)
         edges = _at_both_ends(edges, merge).selectExpr("src_component src", "dst_component dst")
 
-    components = edges.toDF("node", "component")
+    components = materialize(_stars(edges.coalesce(1), at_once).toDF("node", "component"))
     for merge in reversed(merges):
         later = components.toDF("component", "final")
         followed = lookup(merge, later, ["component"], "left", spread_by=["node"])
@@ -59,6 +66,35 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return components
 
 
+def _stars(edges: DataFrame, at_once: int) -> DataFrame:
+    """For each run of over `at_once` links in a task, link every node to the least it reaches."""
+
+    # Nested functions are shipped with the job, so executors need only NumPy and PyArrow.
+    def joined_up(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
+        ends = [batch[end].to_numpy() for end in ("src", "dst") for batch in batches]
+        nodes, places = np.unique(np.concatenate(ends), return_inverse=True)
+        links, least = places.reshape(2, -1), np.arange(len(nodes))
+        while (links[0] != links[1]).any():
+            np.minimum.at(least, links.max(axis=0), links.min(axis=0))
+            while (least[least] != least).any():
+                least = least[least]
+            links = least[links]
+        return pa.record_batch([nodes, nodes[least]], ["src", "dst"])
+
+    def thin_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        run = []
+        for batch in batches:
+            run.append(batch)
+            if sum(map(len, run)) > at_once:
+                yield joined_up(run)
+                run = []
+        if run:
+            yield joined_up(run)
+
+    links = edges.where("src != dst").selectExpr("bigint(src) AS src", "bigint(dst) AS dst")
+    return links.mapInArrow(thin_links, "src long, dst long")
+
+
 def least_linked(edges: DataFrame, labels: DataFrame | None = None) -> DataFrame:
     """For each `node` linked to another, the `least` label in its component.
 
