@@ -69,15 +69,30 @@ def likeness(first: Column | str, second: Column | str) -> Column:
 
     @F.arrow_udf("double")
     def compare_fingerprints(firsts: pa.Array, seconds: pa.Array) -> pa.Array:
-        left, right = _lanes(firsts), _lanes(seconds)
-        a, b = left["signs"].astype(float), right["signs"].astype(float)
-        norms = np.sqrt(np.vecdot(a, a) * np.vecdot(b, b))
-        cosines = np.clip(np.vecdot(a, b) / np.maximum(norms, 1), 0, 1)
-        return pa.array(np.where(left == right, 1.0, cosines))
+        return pa.array(_likeness(_lanes(firsts), _lanes(seconds)))
 
     return compare_fingerprints(first, second)
 
 
+def compare(first: Column | str, second: Column | str) -> Column:
+    """In one step, the fingerprints `first` and `second` of two texts, and their `likeness`."""
+
+    @F.arrow_udf("first binary, second binary, likeness double")
+    def compare_texts(firsts: pa.Array, seconds: pa.Array) -> pa.Array:
+        left, right = _sum_paragraphs(firsts), _sum_paragraphs(seconds)
+        fields = [_to_binary(left), _to_binary(right), _likeness(left, right)]
+        return pa.StructArray.from_arrays(fields, ["first", "second", "likeness"])
+
+    return compare_texts(text_or_empty(first), text_or_empty(second))
+
+
+def _likeness(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    a, b = left["signs"].astype(float), right["signs"].astype(float)
+    norms = np.sqrt(np.vecdot(a, a) * np.vecdot(b, b))
+    cosines = np.clip(np.vecdot(a, b) / np.maximum(norms, 1), 0, 1)
+    return np.where(left == right, 1.0, cosines)
+
+
 def _sum_paragraphs(texts: pa.Array) -> np.ndarray:
     sums = np.zeros(len(texts), _LAYOUT)
     for text, uniform, signs in zip(texts.cast(pa.large_binary()), sums["uniform"], sums["signs"]):

@@ -19,7 +19,7 @@ from kitsplit.llm.batches import byte_grams, bytes_of, offsets_of, sizes_of, sli
 MAX_ORDER = 6
 # This byte occurs in no UTF-8 text. It fills the context of a text's first bytes and is not coded.
 _START = 0xFF
-_WINDOW_BYTES = 2 << 20
+_WINDOW_BYTES = 1 << 20
 
 # A context tree is one set of sorted arrays for each context length, from 0 up.
 Tree = list[dict[str, np.ndarray]]

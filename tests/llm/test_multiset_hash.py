@@ -5,7 +5,7 @@ import struct
 
 import pytest
 
-from kitsplit.llm.multiset_hash import fingerprint, likeness, updated
+from kitsplit.llm.multiset_hash import compare, fingerprint, likeness, updated
 from tests.llm.made_up import prose, table
 
 PARAGRAPHS = [prose(seed, 8) for seed in range(40)]
@@ -57,6 +57,8 @@ def test_likeness_follows_the_share_of_common_paragraphs(spark):
     found = [row[0] for row in rows.select(likeness(fingerprint("a"), fingerprint("b"))).collect()]
     assert found[:3] == [1, 1, 0]
     assert found[3:] == pytest.approx([0.5, 0], abs=0.2)
+    at_once = [tuple(row[0]) for row in rows.select(compare("a", "b")).collect()]
+    assert at_once == [(*map(plain_fingerprint, pair), alike) for pair, alike in zip(pairs, found)]
 
 
 def test_a_null_fingerprint_is_that_of_the_empty_text(spark):
