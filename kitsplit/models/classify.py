@@ -21,8 +21,8 @@ RETURN_WINDOW_DAYS = 60
 _FEATURE_SLOTS = 1 << 12
 # The weight of the penalty on coefficients, in training rows.
 _PRIOR_ROWS = 10
-# Further steps no longer change the ranking of held-out cases.
-_FITTING_STEPS = 25
+# A fit ends when its loss stops falling. One that is still going after this many steps has failed.
+_GIVE_UP_AFTER = 10_000
 _SCORE_DECIMALS = 6
 
 # Aggregates over a product's sales. Its title and ids are left out on purpose.
@@ -45,6 +45,10 @@ _SALE_FEATURES = {
 }
 
 
+class NotConverged(RuntimeError):
+    """A model's fit did not settle, so its chances cannot be trusted."""
+
+
 def _named(features: Mapping[str, str]) -> list[Column]:
     return [F.expr(f"{expression} AS {name}") for name, expression in features.items()]
 
@@ -54,7 +58,8 @@ def with_chance(
 ) -> DataFrame:
     """Add the `chance` that `label` holds, by logistic regression on the training rows.
 
-    Where those rows do not show both outcomes, every chance is their smoothed rate.
+    The fit runs until it converges, or raises `NotConverged`. Where the training rows do not show
+    both outcomes, every chance is their smoothed rate.
     """
     cases, seen = materialize_measured(
         cases, total=F.count_if(is_training), positive=F.count_if(is_training & F.col(label))
@@ -64,9 +69,12 @@ def with_chance(
     hasher = FeatureHasher(inputCols=features, outputCol="features", numFeatures=_FEATURE_SLOTS)
     hashed = hasher.transform(cases).withColumn("label", F.col(label).cast("double"))
     learner = LogisticRegression(
-        regParam=_PRIOR_ROWS / seen["total"], standardization=False, maxIter=_FITTING_STEPS
+        regParam=_PRIOR_ROWS / seen["total"], standardization=False, maxIter=_GIVE_UP_AFTER
     )
-    chance = _probability(learner.fit(hashed.where(is_training)))
+    model = learner.fit(hashed.where(is_training))
+    if model.summary.totalIterations >= _GIVE_UP_AFTER:
+        raise NotConverged(f"the model of {label} is still changing after {_GIVE_UP_AFTER} steps")
+    chance = _probability(model)
     return hashed.select(*cases.columns, F.round(chance, _SCORE_DECIMALS).alias("chance"))
 
 

@@ -12,10 +12,8 @@ from kitsplit.plans.breakout import unsplit_bundle_sales
 from kitsplit.reports.revenue import item_sales
 from kitsplit.sources.scratch import materialize_measured
 
-# How many of the months before the forecast serve as examples.
-_TRAINING_MONTHS = 6
-# With fewer examples than this per feature, the forecast is the mean of the last quarter.
-_EXAMPLES_PER_FEATURE = 10
+# The weight of the penalty on coefficients, in examples. It steadies the fit when they are few.
+_PRIOR_EXAMPLES = 10
 
 # The units that describe an item, by how many months before the month in hand they were ordered.
 _SPANS = {
@@ -39,19 +37,21 @@ def forecast_demand(
 ) -> DataFrame:
     """Forecast the units ordered in `month` for each item that was sold in a bundle before it.
 
-    One regression, shared by all items, learns from the preceding months how a month's units
-    follow from an item's recent past. `actual_units` is there for judging it and is not used.
+    One regression, shared by all items, learns from all preceding months how a month's units
+    follow from an item's past. `actual_units` is there for judging it and is not used. If sales
+    only began last month there is nothing to learn from, and that month is repeated.
     """
     features = [f"{expression} AS {name}" for name, expression in _FEATURES.items()]
     history, counted = materialize_measured(
         _histories(sales, bundles, items, month).selectExpr("*", *features),
         examples=F.expr("count_if(in_hand < 0)"),
     )
-    forecast = "last_quarter / least(age, 3)"
-    if counted["examples"] > _EXAMPLES_PER_FEATURE * len(_FEATURES):
+    forecast = "last_month"
+    if counted["examples"]:
         assembler = VectorAssembler(inputCols=list(_FEATURES), outputCol="features")
         history = assembler.transform(history).selectExpr("*", f"{_LABEL} AS label")
-        model = LinearRegression(solver="normal", regParam=1e-3).fit(history.where("in_hand < 0"))
+        learner = LinearRegression(solver="normal", regParam=_PRIOR_EXAMPLES / counted["examples"])
+        model = learner.fit(history.where("in_hand < 0"))
         history, forecast = model.transform(history), "expm1(prediction)"
     return history.where("in_hand = 0").selectExpr(
         "item_upc",
@@ -64,7 +64,7 @@ def forecast_demand(
 def _histories(
     sales: DataFrame, bundles: DataFrame, items: DataFrame, month: datetime.date
 ) -> DataFrame:
-    """The `units`, `age` and spans of each item in each recent month after its first.
+    """The `units`, `age` and spans of each item in each month after its first.
 
     `in_hand` counts the months from the one to be forecast, which is 0.
     """
@@ -77,7 +77,7 @@ def _histories(
         item_sales(ordered.where("month <= 0"), bundles, items, "month")
         .groupBy("item_upc", "month")
         .agg(sum_or_zero("units").alias("ordered"))
-        .selectExpr("*", f"explode(sequence(greatest(month, {-_TRAINING_MONTHS}), 0)) AS in_hand")
+        .selectExpr("*", "explode(sequence(month, 0)) AS in_hand")
         .selectExpr("*", "in_hand - month AS ago")
         .groupBy("item_upc", "in_hand")
         .agg(

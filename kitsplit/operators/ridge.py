@@ -65,7 +65,7 @@ def _solve_in_tasks(terms: DataFrame, tolerance: float, tasks: int) -> DataFrame
             direction = residual + (residual @ residual) / square * direction
         return pd.DataFrame({"unknown": names, "x": x})
 
-    dealt = terms.withColumn("task", F.pmod(F.xxhash64("part"), tasks))
+    dealt = terms.withColumn("task", F.pmod(F.xxhash64("part"), tasks)).repartition(tasks, "task")
     return dealt.groupBy("task").applyInPandas(solve, "unknown string, x double")
 
 

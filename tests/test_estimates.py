@@ -9,7 +9,8 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kitsplit.models.classify import detect_bundles, return_risk
+from kitsplit.models import classify
+from kitsplit.models.classify import NotConverged, detect_bundles, return_risk
 from kitsplit.models.demand import forecast_demand
 from kitsplit.models.prices import implied_values, impute_prices
 from kitsplit.operators.ridge import solve_ridge
@@ -18,7 +19,7 @@ from kitsplit.reports.orders import order_reach, unit_price_quantiles
 from kitsplit.sources.inputs import Inputs
 from kitsplit.specs import with_terms
 from tests.compare import run_sql
-from tests.shop import values
+from tests.shop import sale, values
 
 SCORED_PERIOD = datetime.date(2023, 8, 1), datetime.date(2023, 10, 31)
 FORECAST_MONTH = datetime.date(2023, 12, 1)
@@ -78,6 +79,12 @@ def test_return_risk_ignores_the_outcomes_of_scored_sales(small):
     assert_same_estimates(scored, rescored, "recordseq", "risk")
 
 
+def test_a_fit_that_has_not_converged_is_refused(small, monkeypatch):
+    monkeypatch.setattr(classify, "_GIVE_UP_AFTER", 3)
+    with pytest.raises(NotConverged):
+        return_risk(small.sales, *SCORED_PERIOD)
+
+
 def test_imputed_prices_halve_the_error_of_the_median_and_complete_the_weights(large):
     items = impute_prices(large.bundles, large.items).toPandas()
     assert (items.predicted_price > 0).all()
@@ -119,6 +126,20 @@ def test_forecast_ignores_the_sales_of_its_month(small):
     assert_same_estimates(*forecasts, "item_upc", "forecast_units")
 
 
+def test_forecast_learns_from_few_examples_and_from_old_ones(shop):
+    def forecast(ordered: str) -> float:
+        sales = shop.sales.withColumn("ordered_item_quantity", F.expr(ordered))
+        return forecast_demand(sales, shop.bundles, shop.items, FORECAST_MONTH).first()[-1]
+
+    days = [datetime.datetime(2022 + at // 12, at % 12 + 1, 1) for at in range(23)]
+    shop.fill(sales=[sale(key, day=day) for key, day in enumerate(days)])
+    # Units alternate between 0 and 30, so a mean of the last months would give 10.
+    assert forecast("recordseq % 2 * 30") > 20
+    # Moving units between the first two months leaves the last half year's examples as they were.
+    moved = "if(recordseq < 2, 1 - recordseq, recordseq % 2) * 30"
+    assert forecast(moved) != forecast("recordseq % 2 * 30")
+
+
 def test_implied_values_equal_a_dense_solution(small):
     rows = sql(
         """SELECT * FROM items JOIN bundle USING (bundle_id) WHERE bundle_price > 0
