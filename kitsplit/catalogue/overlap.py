@@ -60,12 +60,11 @@ def near_duplicates(
     codes = materialize(bundle_codes(bundles, items))
     copies = materialize(_with_original(bundles, codes))
     originals = copies.where("id = bundle_id").select("id", "product")
-    members = lookup(codes.toDF("id", "token"), originals, ["id"], "semi", spread_by=["token"])
+    members = lookup(codes.toDF("id", "token"), originals, ["id"], spread_by=["token"])
     ranked = materialize(rank_tokens(members))
 
-    pairs = _on_both_sides(similar_pairs(ranked, ranked, threshold), originals)
-    pairs = _on_both_sides(pairs.where("left_product != right_product"), copies.drop("product"))
-    return pairs.selectExpr(
+    pairs = similar_pairs(ranked, ranked, threshold, differing_in="product")
+    return _on_both_sides(pairs, copies.drop("product")).selectExpr(
         "least(left_bundle_id, right_bundle_id) AS bundle_a",
         "greatest(left_bundle_id, right_bundle_id) AS bundle_b",
         "shared AS shared_items",

@@ -2,7 +2,8 @@
 
 MLlib's FP-growth has no limit on set size, so a few large, similar baskets make it list
 exponentially many sets, and it gathers all frequent items in one place. Here each level is a
-join and a count, and only sets that proved frequent are extended.
+join and a count, and only sets that proved frequent are extended. The pairs of a large basket are
+spread over all tasks.
 """
 
 from functools import reduce
@@ -10,6 +11,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kitsplit.operators.pairs import pair_join
 from kitsplit.operators.skew import lookup
 from kitsplit.sources.scratch import materialize, materialize_counted
 
@@ -26,11 +28,10 @@ def frequent_sets(members: DataFrame, min_support: int, max_size: int) -> DataFr
     for size in range(2, max_size + 1):
         stem = [f"item_{place}" for place in range(1, size)]
         last = occurrences.toDF("basket", *stem, "stem_rarity", "stem_mask")
-        grown = (
-            lookup(last, occurrences, ["basket", *stem[:-1]], spread_by=stem[-1:])
-            .where(f"stem_rarity < rarity OR stem_rarity = rarity AND {stem[-1]} < item")
-            .selectExpr("basket", *stem, "item", "rarity", "stem_mask & mask AS mask")
-        )
+        rarest_first = f"stem_rarity < rarity OR stem_rarity = rarity AND {stem[-1]} < item"
+        grown = pair_join(
+            last, occurrences, ["basket", *stem[:-1]], rarest_first, spread_by=(stem[-1], "item")
+        ).selectExpr("basket", *stem, "item", "rarity", "stem_mask & mask AS mask")
         frequent, count = materialize_counted(
             grown.groupBy(*stem, "item")
             .agg(F.expr("count(*) + bit_count(max(mask)) AS support"))

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kitsplit.operators.groups import Groups
+from kitsplit.operators.pairs import pair_join
 from kitsplit.operators.skew import lookup
 from kitsplit.sources.scratch import materialize, materialize_counted
 
@@ -30,44 +31,54 @@ def rank_tokens(members: DataFrame) -> DataFrame:
     return sets.totals(placed, ["token"], size=F.count("*")).drop("sets")
 
 
-def similar_pairs(left: DataFrame, right: DataFrame, threshold: Fraction) -> DataFrame:
-    """All pairs that reach the threshold, the left set being the smaller by size, then id.
+def candidate_pairs(
+    left: DataFrame, right: DataFrame, threshold: Fraction, differing_in: str | None = None
+) -> DataFrame:
+    """The ids and sizes of pairs that may reach the threshold, the left set being the smaller.
 
     Both sides are rows of one `rank_tokens`. Two sets this similar must share one of their first
-    few tokens (prefix filtering; Xiao, Wang, Lin and Yu, 2008), so only those are joined, and the
-    candidates are then counted exactly. Returns `left_id`, `right_id`, `shared`, `similarity`.
+    few tokens (prefix filtering; Xiao, Wang, Lin and Yu, 2008), so only those are joined. Sets
+    that agree in the column `differing_in` are no pair.
     """
     top, bottom = threshold.numerator, threshold.denominator
-    ranking = ("id", "size", "place")
+    ranking = ["id", "size", "place", *filter(None, [differing_in])]
     left = left.select("token", *[F.col(name).alias(f"left_{name}") for name in ranking])
     right = right.select("token", *[F.col(name).alias(f"right_{name}") for name in ranking])
-    pair = ["left_id", "right_id", "left_size", "right_size"]
-
-    def suffices(shared: str) -> str:
-        return f"({shared}) * {top + bottom} >= (left_size + right_size) * {top}"
-
     # From a token on, a set has this many left to share. The smaller set needs more of them.
     left_rest, right_rest = "left_size - left_place + 1", "right_size - right_place + 1"
-    left_prefix = left.where(f"({left_rest}) * {top + bottom} >= 2 * left_size * {top}")
-    right_prefix = right.where(f"({right_rest}) * {bottom} >= right_size * {top}")
-    candidates = (
-        lookup(right_prefix, left_prefix, ["token"], spread_by=["right_id"])
-        .where("left_size < right_size OR left_size = right_size AND left_id < right_id")
-        .where(suffices(f"least({left_rest}, {right_rest})"))
-        .select(*pair)
-        .distinct()
-    )
-    asked = lookup(candidates, left.select("left_id", "token"), ["left_id"], spread_by=["right_id"])
-    held = ["right_id", "token"]
+    left = left.where(f"({left_rest}) * {top + bottom} >= 2 * left_size * {top}")
+    right = right.where(f"({right_rest}) * {bottom} >= right_size * {top}")
+    promising = F.expr("left_size < right_size OR left_size = right_size AND left_id < right_id")
+    promising &= _suffices(f"least({left_rest}, {right_rest})", threshold)
+    if differing_in:
+        promising &= F.col(f"left_{differing_in}") != F.col(f"right_{differing_in}")
+    met = pair_join(left, right, ["token"], promising, spread_by=("left_id", "right_id"))
+    return met.select("left_id", "right_id", "left_size", "right_size").distinct()
+
+
+def similar_pairs(
+    left: DataFrame, right: DataFrame, threshold: Fraction, differing_in: str | None = None
+) -> DataFrame:
+    """The `candidate_pairs` that pass: `left_id`, `right_id`, tokens `shared`, `similarity`."""
+    candidates = candidate_pairs(left, right, threshold, differing_in)
+    left = left.selectExpr("id AS left_id", "token")
+    right = right.selectExpr("id AS right_id", "token")
+    asked = lookup(candidates, left, ["left_id"], spread_by=["right_id"])
     return (
-        lookup(asked, right.select(*held), held, spread_by=["left_id"])
-        .groupBy(*pair)
+        lookup(asked, right, right.columns, spread_by=["left_id"])
+        .groupBy(*candidates.columns)
         .agg(F.count("*").alias("shared"))
-        .where(suffices("shared"))
-        .selectExpr(*pair[:2], "shared", "shared / (left_size + right_size - shared) AS similarity")
+        .where(_suffices("shared", threshold))
+        .withColumn("similarity", F.expr("shared / (left_size + right_size - shared)"))
+        .drop("left_size", "right_size")
     )
 
 
+def _suffices(shared: str, threshold: Fraction) -> Column:
+    top, bottom = threshold.numerator, threshold.denominator
+    return F.expr(f"({shared}) * {top + bottom} >= (left_size + right_size) * {top}")
+
+
 def best_matches(wanted: DataFrame, offered: DataFrame, threshold: Fraction) -> DataFrame:
     """For each distinct `tokens` array wanted, the most similar one offered, if similar enough.
 

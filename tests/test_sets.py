@@ -9,7 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from kitsplit.operators.itemsets import frequent_sets
-from kitsplit.operators.similarity import best_matches, rank_tokens, similar_pairs
+from kitsplit.operators.pairs import pair_join
+from kitsplit.operators.similarity import best_matches, candidate_pairs, rank_tokens, similar_pairs
 from kitsplit.sources.scratch import materialize
 from tests.shop import values
 
@@ -77,3 +78,19 @@ def test_a_giant_basket_counts_without_its_items_being_paired(spark):
     members = spark.range(100_000).selectExpr(f"explode({homes}) AS basket", "string(id) AS item")
     found = frequent_sets(members, min_support=3, max_size=4)
     assert values(found.groupBy(F.size("items"), "support").count()) == [(2, 3, 50_000)]
+
+
+def test_the_pairs_of_one_large_basket_are_spread_over_the_tasks(any_size):
+    members = any_size.range(2003).selectExpr("id div 2000 AS basket", "id")
+    left, right = members.toDF("basket", "first"), members.toDF("basket", "second")
+    pairs = pair_join(left, right, ["basket"], "first < second", spread_by=("first", "second"))
+    tasks = pairs.select(F.spark_partition_id().alias("task"))
+    per_task = values(tasks.groupBy("task").count(), "count")
+    assert sum(per_task) == 2000 * 1999 // 2 + 3
+    assert max(per_task) < sum(per_task) / 3
+
+
+def test_variants_of_one_product_are_never_candidates(spark):
+    tokens = "explode(array('a', 'b', 'c', 'd', string(id))) AS token"
+    ranked = materialize(rank_tokens(spark.range(1000).selectExpr("id", "'p' AS product", tokens)))
+    assert candidate_pairs(ranked, ranked, Fraction("0.6"), differing_in="product").isEmpty()
