@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kitsplit.catalogue.pricing import with_line_price
-from kitsplit.functions.money import share, without_residue
+from kitsplit.functions.money import share
 from kitsplit.functions.sales import VARIANT, holds, variant_key
 from kitsplit.operators.groups import Groups
 from kitsplit.sources.conform import default_sql
@@ -60,11 +60,7 @@ def per_component(rows: DataFrame) -> DataFrame:
 
 def weighted_components(rows: DataFrame) -> DataFrame:
     """Like `per_component`, with each component's `weight` and `line_price` in its entry."""
-
-    def summed(term: str) -> Column:
-        return F.expr(f"aggregate(components, 0D, (total, c) -> total + coalesce({term}, 0D))")
-
-    total = without_residue(summed("c.item_price"), summed("abs(c.item_price)"))
+    total = F.expr("aggregate(components, 0D, (total, c) -> total + coalesce(c.item_price, 0D))")
     lines = per_component(rows.withColumn("item_total", total))
     return with_line_price(lines.withColumn("weight", share("item_price", "item_total")))
 

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kitsplit.functions.money import share, to_cents, without_residue
+from kitsplit.functions.money import share, to_cents
 from kitsplit.functions.sales import VARIANT, variant_key
 from kitsplit.functions.text import fold
 from kitsplit.operators.apportion import apportion, basis_of
@@ -33,8 +33,7 @@ def bundle_codes(bundles: DataFrame, items: DataFrame) -> DataFrame:
 
 def sum_item_prices(items: DataFrame) -> DataFrame:
     """The `item_total` per `bundle_id`: null prices are skipped, and only nulls give null."""
-    total = without_residue(F.sum("bundle_item_price"), F.sum(F.abs("bundle_item_price")))
-    return items.groupBy("bundle_id").agg(total.alias("item_total"))
+    return items.groupBy("bundle_id").agg(F.sum("bundle_item_price").alias("item_total"))
 
 
 def item_totals(bundles: DataFrame, items: DataFrame) -> DataFrame:
@@ -49,14 +48,8 @@ def zero_total_bundles(bundles: DataFrame, items: DataFrame) -> DataFrame:
 
 def with_weights(items: DataFrame, price: str = "bundle_item_price") -> DataFrame:
     """Add the `item_total` of each item's bundle, and the item's `weight` in it."""
-    summed = Groups(items, "bundle_id").totals(
-        items, ITEM_ID, _total=F.sum(price), _magnitude=F.sum(F.abs(price))
-    )
-    return (
-        summed.withColumn("item_total", without_residue(F.col("_total"), F.col("_magnitude")))
-        .withColumn("weight", share(price, "item_total"))
-        .drop("_total", "_magnitude")
-    )
+    summed = Groups(items, "bundle_id").totals(items, ITEM_ID, item_total=F.sum(price))
+    return summed.withColumn("weight", share(price, "item_total"))
 
 
 def with_line_price(weighted: DataFrame) -> DataFrame:

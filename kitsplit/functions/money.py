@@ -11,9 +11,6 @@ AMOUNT = "decimal(38,4)"
 CENTS = "decimal(18,2)"
 REVENUE_DECIMALS = 6
 
-# A sum this small beside its terms is floating-point residue, as in 0.1 + 0.2 - 0.3.
-RESIDUE = 1e-14
-
 
 def _column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value
@@ -49,14 +46,6 @@ def sum_revenue(value: Column | str) -> Column:
     return F.round(sum_or_zero(value), REVENUE_DECIMALS)
 
 
-def without_residue(total: Column, magnitude: Column) -> Column:
-    """`total`, or exactly zero if its terms cancel; `magnitude` sums their absolute values.
-
-    Otherwise the order of the rows would decide between no weights and weights of 1e16.
-    """
-    return F.when(F.abs(total) <= magnitude * RESIDUE, 0.0).otherwise(total)
-
-
 def share(part: Column | str, total: Column | str) -> Column:
     """`part` over `total`, unrounded; null if the total is zero or either is null."""
     return F.try_divide(part, total)

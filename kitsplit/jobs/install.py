@@ -6,7 +6,6 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kitsplit.functions.money import RESIDUE
 from kitsplit.sources.tables import ARCHIVE, CATALOGUE_TABLES
 from kitsplit.sources.warehouse import Snapshot, Warehouse
 
@@ -16,24 +15,21 @@ _DESCRIPTION = """array<struct<
     column_name: string, position: int, data_type: string, is_identity: boolean,
     default_rule: string>>"""
 
-_VIEWS = {
-    "bundle_item_totals": """
-        WITH sums AS (
-            SELECT bundle_id, sum(bundle_item_price) AS total, sum(abs(bundle_item_price)) AS size
-            FROM {bundle_item} GROUP BY bundle_id)
-        SELECT bundle_id, bundle_upc, if(abs(total) <= size * {residue}, 0, total) AS item_total
-        FROM {bundle} JOIN sums USING (bundle_id)""",
-    "bundle_lines": """
-        WITH listed AS (
-            SELECT bundle_id, totals.bundle_upc, bundle_price, item_total
-            FROM bundle_item_totals AS totals
-            JOIN {bundle} USING (bundle_id)
-            JOIN {bundle_distributor} USING (bundle_id))
-        SELECT bundle_upc, bundle_item_upc, bundle_item_name, bundle_price, bundle_item_price,
-               try_divide(bundle_item_price, item_total) AS bundle_weight,
-               bundle_weight * bundle_price AS bundle_line_price
-        FROM {bundle_item} JOIN listed USING (bundle_id)""",
-}
+_ITEM_TOTALS = """
+    SELECT bundle_id, bundle_upc, item_total
+    FROM bundle
+    JOIN (SELECT bundle_id, sum(bundle_item_price) AS item_total FROM bundle_item GROUP BY ALL)
+    USING (bundle_id)"""
+_LINES = f"""
+    WITH listed AS (
+        SELECT bundle_id, totals.bundle_upc, bundle_price, item_total
+        FROM ({_ITEM_TOTALS}) AS totals
+        JOIN bundle USING (bundle_id)
+        JOIN bundle_distributor USING (bundle_id))
+    SELECT bundle_upc, bundle_item_upc, bundle_item_name, bundle_price, bundle_item_price,
+           try_divide(bundle_item_price, item_total) AS bundle_weight,
+           bundle_weight * bundle_price AS bundle_line_price
+    FROM bundle_item JOIN listed USING (bundle_id)"""
 
 
 def install(warehouse: Warehouse, reset: bool = False) -> None:
@@ -51,16 +47,14 @@ def install(warehouse: Warehouse, reset: bool = False) -> None:
 def define_views(warehouse: Warehouse) -> None:
     """Offer `bundle_item_totals` and `bundle_lines` to the session's SQL.
 
-    They are defined over the warehouse's table views, so they show every later commit.
+    Each query on them sees the latest commit, whichever session made it.
     """
-    sources = {table.name: warehouse.view(table.name) for table in CATALOGUE_TABLES}
-    for name, query in _VIEWS.items():
-        query = query.format(residue=RESIDUE, **sources)
-        warehouse.spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS {query}")
+    for name, query in {"bundle_item_totals": _ITEM_TOTALS, "bundle_lines": _LINES}.items():
+        warehouse.define_view(name, query, [table.name for table in CATALOGUE_TABLES])
 
 
 def consolidate(warehouse: Warehouse, table: str) -> None:
-    """Rewrite a table that many appends, such as a stream's, have left in small files."""
+    """Rewrite a table that many appends have left in small files."""
     with warehouse.transaction() as txn:
         column = txn.definition(table).partition_by
         txn.replace(table, txn.read(table).hint("rebalance", *([column] if column else [])))

@@ -13,9 +13,8 @@ DataFrame keeps showing the version it was read from. A warehouse has one writer
 
 import json
 import uuid
-import zlib
 from bisect import bisect_left
-from collections.abc import Collection, Iterator
+from collections.abc import Callable, Collection, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from functools import reduce
@@ -30,6 +29,8 @@ from kitsplit.sources.files import Folder
 from kitsplit.sources.tables import INT, TEXT, Table
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# A folder without rows, from which SQL views learn a table's columns.
+_SCHEMA_FOLDER = "write=0-schema"
 
 
 class ConcurrentWrite(RuntimeError):
@@ -138,7 +139,7 @@ class Snapshot:
             for name, stored in self._tables.items()
             for write in self.warehouse.folder.names(name)
             for folder in self._folders_of(stored.table, write)
-            if folder not in stored.folders
+            if folder not in stored.folders and folder != _SCHEMA_FOLDER
         )
 
     def _parts(self, stored: _Stored) -> Iterator[tuple[DataFrame, str]]:
@@ -157,6 +158,26 @@ class Snapshot:
         if not stored.source and not stored.folders:
             yield spark.range(1).drop("id").limit(0), "0"
 
+    def _latest_rows_sql(self, name: str) -> str:
+        """SQL for the rows that the version `_latest` lists for a table."""
+        stored, base = self._stored(name), f"{self.warehouse.root}/{name}"
+        if stored.table.partition_by:
+            raise ValueError(f"{name} is partitioned, so a view cannot follow it")
+        if not self.warehouse.folder.has(f"{name}/{_SCHEMA_FOLDER}"):
+            no_rows = self.read(name).limit(0)
+            no_rows.write.parquet(f"{base}/{_SCHEMA_FOLDER}", mode="ignore")
+        columns = ", ".join(stored.table.schema.names)
+        source = "NULL" if stored.source is None else repr(stored.source)
+        listed = f"""(
+            SELECT if(nullif(tables['{name}'].source, {source}) IS NULL, tables['{name}'],
+                      raise_error('{name} was attached anew; define its views again'))
+            FROM _latest)"""
+        own = f"""SELECT {columns} FROM parquet.`{base}`
+            WHERE array_contains({listed}.folders, 'write=' || write)"""
+        attached = f"""SELECT {columns} FROM parquet.`{stored.source}`
+            WHERE {listed}.source = {source}"""
+        return f"{own} UNION ALL {attached}" if stored.source else own
+
     def _folders_of(self, table: Table, write: str) -> list[str]:
         if not table.partition_by:
             return [write]
@@ -184,6 +205,11 @@ class Transaction(Snapshot):
         """
         self._tables[table.name] = _Stored(table, source=Folder(self.warehouse.spark, path).path)
 
+    def written(self, name: str) -> DataFrame:
+        """The rows of a table that this transaction wrote, read back."""
+        rows = self.read(name, written_in="_version")
+        return rows.where(F.col("_version") == self.version).drop("_version")
+
     def reserve_ids(self, name: str, through: int | None) -> None:
         """Keep new ids of a table above `through`."""
         if through is not None and through > self.last_id(name):
@@ -214,6 +240,14 @@ class Transaction(Snapshot):
         superseded = sorted({*labels, *before.superseded}) if before.source else ()
         self._update(name, folders=others + written, superseded=superseded)
 
+    def merge_writes(self, name: str, after: int, merge: Callable[[DataFrame], DataFrame]) -> None:
+        """Rewrite the rows of all versions above `after`, passed through `merge`, as one write."""
+        before = self._stored(name)
+        older = [folder for folder in before.folders if _version_of(folder) <= after]
+        recent = [folder for folder in before.folders if _version_of(folder) > after]
+        part = Snapshot(self.warehouse, self.version, {name: _Stored(before.table, recent)}, {})
+        self._update(name, folders=older + self._write(before.table, merge(part.read(name))))
+
     def _defined(self, name: str, rows: DataFrame, partition_by: str | None) -> Table:
         if name not in self:
             self.create(Table(name, rows.schema.toNullable(), partition_by))
@@ -270,24 +304,30 @@ class Warehouse:
         base = base or self.snapshot()
         txn = Transaction(self, base.version + 1, dict(base._tables), dict(base.marks))
         yield txn
-        changed = [name for name in txn if txn._tables[name] != base._tables.get(name)]
-        if not changed and txn.marks == base.marks:
+        if txn._tables == base._tables and txn.marks == base.marks:
             return
         tables = {name: stored.to_json() for name, stored in txn._tables.items()}
         listing = json.dumps({"tables": tables, "marks": txn.marks})
         if not self.folder.publish_text(_version_file(txn.version), listing):
             raise ConcurrentWrite(f"{self.root} changed after version {base.version} was read")
-        for name in changed:
-            if self.spark.catalog.tableExists(self._view_name(name)):
-                self.view(name)
 
-    def view(self, name: str) -> str:
-        """The name of a temporary SQL view of the table, which follows this session's commits.
+    def define_view(self, name: str, query: str, tables: Collection[str]) -> None:
+        """Offer a query over unpartitioned tables as a temporary SQL view of their latest version.
 
-        Call it again to pick up the commits of other sessions, as with REFRESH TABLE.
+        Spark resolves a view's text again whenever it is used. So the view itself reads the last
+        version file and keeps the folders listed there, whichever session committed them. That
+        file is found before the tables are listed, so no folder that it names can be missed.
         """
-        self.read(name).createOrReplaceTempView(self._view_name(name))
-        return self._view_name(name)
+        snapshot = self.snapshot()
+        oldest = _version_file(snapshot.version).rpartition("/")[2]
+        listing = "tables map<string, struct<folders: array<string>, source: string>>"
+        latest = f"""_latest AS (
+            SELECT from_json(max_by(value, _metadata.file_name), '{listing}').tables AS tables
+            FROM text.`{self.root}/_versions/*.json` WHERE _metadata.file_name >= '{oldest}')"""
+        terms = [latest, *[f"{table} AS ({snapshot._latest_rows_sql(table)})" for table in tables]]
+        self.spark.sql(
+            f"CREATE OR REPLACE TEMPORARY VIEW {name} AS WITH {', '.join(terms)} FROM ({query})"
+        )
 
     def _latest_version(self) -> int:
         """Versions have no gaps, so the last is found without listing thousands of them."""
@@ -300,8 +340,9 @@ class Warehouse:
             beyond *= 2
         return bisect_left(range(1, beyond), True, key=is_missing)
 
-    def _view_name(self, name: str) -> str:
-        return f"`{name}_{zlib.crc32(self.root.encode()):08x}`"
+
+def _version_of(folder: str) -> int:
+    return int(folder.removeprefix("write=").partition("-")[0])
 
 
 def _version_file(version: int) -> str:

@@ -4,6 +4,7 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from kitsplit.catalogue.pricing import weighted_lines
@@ -13,7 +14,7 @@ from kitsplit.jobs.install import consolidate, define_views, install
 from kitsplit.jobs.intake import store_sales
 from kitsplit.sources.conform import SchemaMismatch
 from kitsplit.sources.scratch import scratch_folder
-from kitsplit.sources.tables import ENTRIES, LISTINGS, SALES
+from kitsplit.sources.tables import ENTRIES, ITEMS, LISTINGS, SALES
 from kitsplit.sources.warehouse import ConcurrentWrite, Warehouse
 from tests.shop import DECEMBER, NOVEMBER, bundle, entry, frame, items_of, listing, sale, values
 
@@ -111,7 +112,7 @@ def test_installing_keeps_rows_unless_it_resets(spark, shop):
 def test_views_equal_the_functions_and_follow_commits(spark, shop):
     warehouse = shop.open(
         bundles=[bundle(1), bundle(2)],
-        items=items_of(1, [6.0, None, 2.0]) + items_of(2, [0.1, 0.2, -0.3]),
+        items=items_of(1, [6.0, None, 2.0]) + items_of(2, [0.25, 0.5, -0.75]),
         listings=[listing(1), listing(1), listing(2)],
     )
     define_views(warehouse)
@@ -121,6 +122,23 @@ def test_views_equal_the_functions_and_follow_commits(spark, shop):
     assert spark.sql("SELECT count(*) FROM bundle_lines").first()[0] == 6
 
 
+def test_views_follow_the_commits_of_other_sessions(spark, shop):
+    warehouse = shop.open(items=items_of(1, [6.0, None, 0.0]))
+    reader = spark.newSession()
+    define_views(Warehouse(reader, warehouse.root))
+    assert reader.table("bundle_lines").count() == 3
+    delete_unpriced_items(warehouse)
+    with pytest.raises(InterruptedError), warehouse.transaction() as unfinished:
+        unfinished.append(ITEMS.name, shop.items)
+        raise InterruptedError
+    assert values(reader.sql("FROM bundle_lines"), "bundle_item_price") == [6.0]
+
+    with warehouse.transaction() as txn:
+        txn.attach(ITEMS, shop.path(LISTINGS))
+    with pytest.raises(PySparkException, match="define its views again"):
+        reader.table("bundle_lines").collect()
+
+
 def test_scratch_folders_lie_in_the_folder_that_the_session_names():
     def cluster(settings):
         context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
