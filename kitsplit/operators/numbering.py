@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from kitsplit.functions.money import or_zero
 from kitsplit.operators.groups import earlier_rows
+from kitsplit.sources.scratch import materialize_measured
 
 # A block spans at most 2**_BLOCK_BITS values of the ordering column.
 _BLOCK_BITS = 18
@@ -38,6 +39,15 @@ def number_rows(
     return counted.withColumn(name, F.col("_earlier") + (after + 1)).drop("_earlier")
 
 
+def number_as_stored(rows: DataFrame, name: str, *, after: int) -> DataFrame:
+    """Like `number_rows` for rows without any key. They are stored first, which fixes an order."""
+    stored, measured = materialize_measured(
+        rows.withColumn("_place", F.monotonically_increasing_id()), last=F.max("_place")
+    )
+    bounds = (0, measured["last"] or 0)
+    return number_rows(stored, name, after=after, by="_place", bounds=bounds).drop("_place")
+
+
 def sum_earlier(
     rows: DataFrame,
     sizes: Mapping[str, Column],
@@ -47,11 +57,11 @@ def sum_earlier(
     ties: Sequence[str] = (),
 ) -> DataFrame:
     """Add, under each name in `sizes`, the sum of that size over all earlier rows."""
-    bits = block_bits(rows.sparkSession, bounds)
+    bits = _block_bits(rows.sparkSession, bounds)
     return _sum_earlier(rows.withColumns(dict(sizes)), list(sizes), by, bounds, ties, bits)
 
 
-def block_bits(spark: SparkSession, bounds: Bounds) -> int:
+def _block_bits(spark: SparkSession, bounds: Bounds) -> int:
     """By how many bits to shift values within `bounds` to get small blocks for every core."""
     blocks_wanted = _BLOCKS_PER_CORE * spark.sparkContext.defaultParallelism
     return min(((bounds[1] - bounds[0]) // blocks_wanted).bit_length(), _BLOCK_BITS)

@@ -104,6 +104,16 @@ class StoredTable:
     def __init__(self, rows: DataFrame):
         self.rows, self.count = materialize_counted(rows)
 
+    @cached_property
+    def is_small(self) -> bool:
+        """Whether it has so few rows and bytes that it may be broadcast."""
+        return self.count <= setting(self.rows.sparkSession, BROADCAST_ROWS) and is_small(self.rows)
+
+    @property
+    def hinted(self) -> DataFrame:
+        """The rows for a plain join: broadcast if small, and else left to adaptive execution."""
+        return F.broadcast(self.rows) if self.is_small else self.rows
+
     def attach(
         self,
         facts: DataFrame,
@@ -113,9 +123,9 @@ class StoredTable:
         spread_by: Sequence[str],
         hot: HotKeys | None = None,
     ) -> DataFrame:
-        """Join it to `facts`: broadcast if it is small in rows and bytes, else salted."""
-        if self.count <= setting(facts.sparkSession, BROADCAST_ROWS) and is_small(self.rows):
-            return facts.join(F.broadcast(self.rows), list(on), how)
+        """Join it to `facts`: broadcast if it is small, else with their hot keys salted."""
+        if self.is_small:
+            return facts.join(self.hinted, list(on), how)
         return (HotKeys(facts, on) if hot is None else hot).join(facts, self.rows, how, spread_by)
 
 

@@ -21,8 +21,8 @@ from kitsplit.functions.sales import (
 )
 from kitsplit.functions.text import fold
 from kitsplit.operators.groups import Groups
-from kitsplit.operators.numbering import Bounds, block_bits, sum_earlier
-from kitsplit.operators.skew import HotKeys, fan_out, is_small, lookup
+from kitsplit.operators.numbering import Bounds, sum_earlier
+from kitsplit.operators.skew import HotKeys, StoredTable, fan_out
 from kitsplit.sources.conform import cast_strictly
 from kitsplit.sources.inputs import Catalogue
 from kitsplit.sources.scratch import materialize
@@ -79,26 +79,38 @@ def split(parents: DataFrame, catalogue: Catalogue, weighted: bool = False) -> D
 
 
 def split_with_keys(
-    parents: DataFrame, catalogue: Catalogue, keys: NewKeys, weighted: bool = False
+    parents: DataFrame,
+    catalogue: Catalogue,
+    keys: NewKeys,
+    weighted: bool = False,
+    sold: DataFrame | None = None,
 ) -> DataFrame:
     """Like `split`, with gap-free keys in the order of parent, item and copy.
 
-    Keys are dealt out to a narrow table of parents, so the children, which are several times as
-    many and 52 columns wide, are never shuffled or sorted for them. Parent keys must be unique.
+    Keys are dealt out to `sold`, a stored table of the parents' `recordseq` and `product_id`; it is
+    made here unless the caller has one. The 52-column parents are then shuffled exactly once, by
+    their key, which must be unique. Their children, several times as many, are never shuffled.
     """
-    sold = materialize(parents.select("recordseq", fold("product_id").alias("product")))
+    if sold is None:
+        sold = materialize(parents.select("recordseq", "product_id"))
+    sold = sold.select("recordseq", fold("product_id").alias("product"))
     best_sellers = HotKeys(sold, ["product"])
-    lines = materialize(_placed_in_product(product_lines(catalogue, weighted, sold)))
-    counts = lines.where("line_no = 1").select("product", "lines")
-    sold = lookup(sold, counts, ["product"], "left", spread_by=SALE_ID, hot=best_sellers)
-    runs = keys.reserve(sold, F.expr("coalesce(lines, 1)")).select("recordseq", "key_before")
-    parents = parents.join(runs, "recordseq")
-    if is_small(lines):
-        # No shuffle lies ahead, and a batch that fills only a few files would fan out in few tasks.
-        bits = block_bits(parents.sparkSession, keys.parent_bounds)
-        parents = parents.repartition(F.shiftright("recordseq", bits))
+    lines = StoredTable(_placed_in_product(product_lines(catalogue, weighted, sold)))
+    counts = lines.hinted.where("line_no = 1").select("product", "lines")
+    size = F.expr("coalesce(lines, 1)")
+    # Without this, a batch that fills only a few files could fan out in just as few tasks.
+    parents = parents.repartition("recordseq")
+    if lines.is_small:
+        runs = keys.reserve(sold.join(counts, "product", "left"), size).drop("lines")
+        pairs = parents.join(runs, "recordseq").join(lines.hinted, "product", "left")
+    else:
+        runs = keys.reserve(best_sellers.join(sold, counts, "left", SALE_ID), size).drop("lines")
+        items = fan_out(
+            runs, lines.rows, ["product"], spread_by=SALE_ID, part_id=LINE_ID, hot=best_sellers
+        )
+        pairs = parents.join(items, "recordseq")
     own_key = F.expr("key_before + coalesce(line_no, 1)")
-    return as_children(expand(parents, lines, best_sellers)).withColumn("recordseq", own_key)
+    return as_children(pairs.fillna(1, "copy_no")).withColumn("recordseq", own_key)
 
 
 def _placed_in_product(lines: DataFrame) -> DataFrame:

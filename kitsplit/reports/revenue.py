@@ -43,13 +43,13 @@ def item_sales(
     parents: DataFrame, bundles: DataFrame, items: DataFrame, *keys: Column | str
 ) -> DataFrame:
     """`variant_sales` per coded item of the variant, with its `lines`, `units` and `revenue`."""
-    contents = pricing.variant_items(bundles, items).where("item_upc IS NOT NULL")
-    return (
-        variant_sales(parents, *keys)
-        .join(contents, VARIANT)
-        .selectExpr(
-            "*", "sales * pieces AS lines", "quantity * pieces AS units", "net * weight AS revenue"
-        )
+    return per_item(variant_sales(parents, *keys), pricing.variant_items(bundles, items))
+
+
+def per_item(sold: DataFrame, contents: DataFrame) -> DataFrame:
+    """`item_sales` from `variant_sales` and `pricing.variant_items` that are already at hand."""
+    return sold.join(contents.where("item_upc IS NOT NULL"), VARIANT).selectExpr(
+        "*", "sales * pieces AS lines", "quantity * pieces AS units", "net * weight AS revenue"
     )
 
 
@@ -61,7 +61,12 @@ def monthly_statements(sales: DataFrame, bundles: DataFrame, items: DataFrame) -
     own_code = fold(F.coalesce("fix_upc", "variant_sku")).alias("own_code")
     keys = [account_key(), month_of("day").alias("month"), own_code]
     contents = pricing.variant_items(bundles, items).where("item_total != 0")
-    sold = materialize(variant_sales(unsplit_bundle_sales(sales), *keys))
+    is_parent = holds(is_unsplit_bundle_sale())
+    # Only parents need their variant, and the other sales sum to far fewer rows without it.
+    codes = {name: F.when(is_parent, F.col(name)) for name in ("product_id", "variant_id")}
+    marked = sales.withColumns({**codes, "is_parent": is_parent})
+    summed = materialize(variant_sales(marked, *keys, "is_parent"))
+    sold = summed.where("is_parent")
     pairs = fan_out(sold, contents, VARIANT, spread_by=["own_code", "month"], part_id=["item_upc"])
     through_bundles = pairs.selectExpr(
         "account",
@@ -72,8 +77,8 @@ def monthly_statements(sales: DataFrame, bundles: DataFrame, items: DataFrame) -
         "if(bundle_id IS NULL, quantity, NULL) AS direct_units",
         "if(bundle_id IS NULL, net, NULL) AS direct_revenue",
     )
-    direct = sales.where(~holds(is_unsplit_bundle_sale())).select(
-        *keys, F.lit(None), F.lit(None), "net_quantity", "net_sales"
+    direct = summed.where("NOT is_parent").selectExpr(
+        "account", "month", "own_code", "NULL", "NULL", "quantity", "net"
     )
     return (
         through_bundles.union(direct)

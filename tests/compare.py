@@ -1,11 +1,14 @@
 """Comparing a DataFrame with the result of a DuckDB statement over the same tables."""
 
 import math
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 
 # Sums rounded to six decimals can differ in the last one with the order of their terms.
 _ABSOLUTE_TOLERANCE = 1.5e-6
@@ -58,3 +61,16 @@ def _close(found: object, wanted: object) -> bool:
 def plan_of(rows: DataFrame) -> str:
     """The physical plan as text."""
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+@contextmanager
+def watching_writes(inspect: Callable[[str], None]) -> Iterator[None]:
+    """Show `inspect` the plan of everything that is written as Parquet while the block runs."""
+    write = DataFrameWriter.parquet
+
+    def watched(writer: DataFrameWriter, *args, **options) -> None:
+        inspect(plan_of(writer._df))
+        write(writer, *args, **options)
+
+    with mock.patch.object(DataFrameWriter, "parquet", watched):
+        yield

@@ -4,13 +4,13 @@ import re
 
 import pytest
 
-from kitsplit.jobs.breakout import break_out_batch
+from kitsplit.jobs.breakout import backfill, break_out_batch, work_off_requests
 from kitsplit.jobs.intake import store_sales
 from kitsplit.plans.breakout import NewKeys, split_with_keys
 from kitsplit.reports.controls import sample_for_audit
-from kitsplit.reports.revenue import top_items
-from kitsplit.sources.tables import CATALOGUE_TABLES, SALES, STORED_SALES, Table
-from tests.compare import plan_of
+from kitsplit.reports.revenue import monthly_statements, top_items
+from kitsplit.sources.tables import ARCHIVE, CATALOGUE_TABLES, REQUESTS, SALES, STORED_SALES, Table
+from tests.compare import plan_of, watching_writes
 from tests.shop import DECEMBER, NOVEMBER, Shop, as_if_large, sale
 
 
@@ -45,6 +45,31 @@ def test_keyed_children_pass_through_no_single_task(large_shop):
     assert "SinglePartition" not in plan_of(children)
 
 
+def test_wide_parents_are_shuffled_once(any_size, tmp_path, capsys):
+    shop = Shop(any_size, tmp_path).fill()
+    children = split_with_keys(shop.sales, shop.catalogue, NewKeys(100, (100, 100)))
+    children.explain("formatted")
+    assert len(re.findall(r"\) Exchange\nInput .*referrer_url", capsys.readouterr().out)) == 1
+
+
+def test_jobs_on_many_batches_scan_the_sales_at_most_four_times(large_shop):
+    large_shop.add(REQUESTS, [{"request_id": 1, "filedate": NOVEMBER, "accountname": "Lanterns"}])
+    for job in (backfill, lambda copy: work_off_requests(copy, large_shop.requests)):
+        plans, copy = [], large_shop.working_copy(STORED_SALES, ARCHIVE, *CATALOGUE_TABLES)
+        with watching_writes(plans.append):
+            job(copy)
+        # The greatest key takes one more, narrow scan, and the log counts the rewritten table.
+        scans = [scan for plan in plans for scan in columns_read(plan, SALES)]
+        assert len([scan for scan in scans if "product_title" in scan]) <= 3
+
+
+def test_monthly_statements_scan_the_sales_once(large_shop):
+    plans = []
+    with watching_writes(plans.append):
+        statements = monthly_statements(large_shop.sales, large_shop.bundles, large_shop.items)
+    assert len(columns_read("\n".join([*plans, plan_of(statements)]), SALES)) == 1
+
+
 def test_revenue_reports_scan_sales_once_and_only_the_columns_they_need(large_shop):
     plan = plan_of(top_items(large_shop.sales, large_shop.bundles, large_shop.items))
     tested = {"product_title", "variant_title", "fix_upc"}
