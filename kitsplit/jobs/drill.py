@@ -18,6 +18,7 @@ from kitsplit.jobs.breakout import (
     Options,
     break_out_batch,
 )
+from kitsplit.session import cloned
 from kitsplit.sources.tables import ARCHIVE, SALES
 from kitsplit.sources.warehouse import Warehouse
 
@@ -43,24 +44,26 @@ def rehearse_restarts(
 ) -> DataFrame:
     """Per `stop_point`, the totals of a new copy on which a call stopped there and was restarted.
 
-    All rows should be equal, with no key twice and no parent left. The drills run side by side.
+    All rows should be equal, with no key twice and no parent left. The drills run side by side,
+    each in a session of its own, because a job changes its session's settings while it writes.
     """
 
     def drill(stop_point: str, copy: Warehouse) -> DataFrame:
         with suppress(Stopped):
             break_out_batch(copy, filedate, account, stopping_at(stop_point), run_id="drill")
         reopened = Warehouse(copy.spark, copy.root)
-        call = break_out_batch(reopened, filedate, account, run_id="drill")
-        totals = _control_totals(reopened, call.replaced)
-        return totals.select(F.lit(stop_point).alias("stop_point"), "*")
+        return break_out_batch(reopened, filedate, account, run_id="drill").replaced
 
-    copies = [new_copy() for _ in STOP_POINTS]
+    copies, drills = {point: new_copy() for point in STOP_POINTS}, {}
     with ThreadPoolExecutor(len(copies)) as pool:
-        drills = [
-            pool.submit(inheritable_thread_target(copy.spark)(drill), point, copy)
-            for point, copy in zip(STOP_POINTS, copies)
-        ]
-    return reduce(DataFrame.union, [finished.result() for finished in drills])
+        for point, copy in copies.items():
+            apart = Warehouse(cloned(copy.spark), copy.root)
+            drills[point] = pool.submit(inheritable_thread_target(apart.spark)(drill), point, apart)
+    totals = [
+        _control_totals(copy, drills[point].result()).select(F.lit(point).alias("stop_point"), "*")
+        for point, copy in copies.items()
+    ]
+    return reduce(DataFrame.union, totals)
 
 
 def _control_totals(warehouse: Warehouse, parents: DataFrame) -> DataFrame:

@@ -28,6 +28,13 @@ WIDE_ROWS = {"spark.sql.codegen.maxFields": "40"}
 HEAVY_WRITES = {**WIDE_ROWS, "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k"}
 # A batch for Python is held several times over, in both processes and outside the heap.
 LEAN_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "8m"}
+# Streams remember every order line and file line they have seen, which outgrows the heap.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 _SESSION = {
     **WIDE_ROWS,
@@ -36,11 +43,6 @@ _SESSION = {
     "spark.sql.adaptive.enabled": "true",
     # Split a skewed join even if that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Streams remember every order line and file line they have seen, which outgrows the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # The passes of a job generate the same code again and again. Let them share it.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
@@ -55,6 +57,14 @@ def get_session(master: str | None = None, extra: Mapping[str, str] | None = Non
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def cloned(spark: SparkSession) -> SparkSession:
+    """A session with the same settings, whose own settings and views stay apart."""
+    clone = spark.newSession()
+    for name, value in spark.conf.getAll.items() - clone.conf.getAll.items():
+        clone.conf.set(name, value)
+    return clone
+
+
 def setting(spark: SparkSession, name: str) -> int:
     """The session's value for one of the library's settings, or its default."""
     return int(spark.conf.get(name, str(_DEFAULTS[name])))

@@ -1,5 +1,5 @@
 """Jobs that keep warehouse tables current as rows arrive.
 
 Sales come months late and still count, so no stream here has a watermark or drops a row for its
-age. Their state therefore only grows; `kitsplit.session.get_session` keeps it in RocksDB.
+age. Their state therefore only grows; it is kept in RocksDB unless the session says otherwise.
 """

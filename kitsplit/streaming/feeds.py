@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from kitsplit.catalogue.entries import IS_REMOVAL, latest_entries, weighted_components
-from kitsplit.functions.money import AMOUNT, sum_or_zero
 from kitsplit.jobs.intake import LOADED_LINES, QUARANTINE
 from kitsplit.sources import sales_files
 from kitsplit.sources.warehouse import Transaction, Warehouse
@@ -22,61 +21,53 @@ def take_in_lines(
 ) -> StreamingQuery:
     """Store good lines as typed rows, quarantine bad ones, and log the totals of each file.
 
-    A file name and line number counts once, however much later it is repeated.
+    A file name and line number counts once, however much later it is repeated. An amount too
+    large for the totals stops the stream before anything of its micro-batch is committed.
     """
     judged = sales_files.judge_lines(lines.dropDuplicates(sales_files.LINE_KEY))
     counts = [F.count_if(F.col("verdict") == name).alias(name) for name in sales_files.VERDICTS]
-    # An absurd amount of over 34 digits stays out of the total rather than stop the stream.
-    amount = F.expr(sales_files.field_value("net_sales")).try_cast(AMOUNT)
-    net_sales = sum_or_zero(F.when(F.col("verdict") == sales_files.ACCEPTED, amount))
-    totals = [*counts, net_sales.alias("net_sales")]
+    totals = [*counts, sales_files.accepted_net_sales().alias("net_sales")]
 
     def write(txn: Transaction, batch: DataFrame) -> None:
-        txn.append(LOADED_LINES, sales_files.accepted_rows(batch), partition_by="filedate")
-        txn.append(QUARANTINE, sales_files.rejected_lines(batch))
-        txn.append(FILE_TOTALS, batch.groupBy("file_name").agg(*totals))
+        sink.append(txn, FILE_TOTALS, batch.groupBy("file_name").agg(*totals), condense=_per_file)
+        sink.append(txn, LOADED_LINES, sales_files.accepted_rows(batch), "filedate")
+        sink.append(txn, QUARANTINE, sales_files.rejected_lines(batch))
 
     return sink.start(judged, warehouse, LOADED_LINES, write, interval)
 
 
 def file_totals(warehouse: Warehouse) -> DataFrame:
     """Per file taken in so far: its lines by verdict, and the net sales of the accepted ones."""
-    totals = [F.sum(name).alias(name) for name in (*sales_files.VERDICTS, "net_sales")]
-    return warehouse.read(FILE_TOTALS).groupBy("file_name").agg(*totals)
+    return _per_file(warehouse.read(FILE_TOTALS))
+
+
+def _per_file(totals: DataFrame) -> DataFrame:
+    sums = [F.sum(name).alias(name) for name in (*sales_files.VERDICTS, "net_sales")]
+    return totals.groupBy("file_name").agg(*sums)
 
 
 def follow_entries(
-    entries: DataFrame,
-    warehouse: Warehouse,
-    interval: str | None = None,
-    buckets: int = sink.BUCKETS,
+    entries: DataFrame, warehouse: Warehouse, interval: str | None = None
 ) -> StreamingQuery:
     """Keep the weighted lines of each variant as its latest entry has them.
 
     The state remembers removals, so an older entry that arrives late revives nothing.
     """
-    latest = (
-        latest_entries(entries, "entry_id", "entry_kind", "bundle_price", "components")
-        .withColumnsRenamed({"product": "bundle_upc", "variant": "bundle_variant"})
-        .select("*", sink.bucket_of(_VARIANT, buckets))
-    )
+    latest = latest_entries(entries, "entry_id", "entry_kind", "bundle_price", "components")
+    latest = latest.withColumnsRenamed({"product": "bundle_upc", "variant": "bundle_variant"})
 
     def write(txn: Transaction, changed: DataFrame) -> None:
         lines = weighted_components(changed.where(f"NOT {IS_REMOVAL}")).select(
-            *_VARIANT,
-            "position",
-            "entry_id",
-            "item_upc",
-            "item_price",
-            "weight",
-            "line_price",
-            sink.BUCKET,
+            *_VARIANT, "position", "entry_id", "item_upc", "item_price", "weight", "line_price"
         )
-        sink.upsert(txn, VARIANT_LINES, _VARIANT, changed, lines)
+        # A row without a position supersedes the lines of a variant that now has none.
+        emptied = changed.where(f"{IS_REMOVAL} OR nvl(array_size(components), 0) = 0")
+        rows = lines.unionByName(emptied.select(*_VARIANT), allowMissingColumns=True)
+        sink.upsert(txn, VARIANT_LINES, _VARIANT, rows)
 
     return sink.start(latest, warehouse, VARIANT_LINES, write, interval)
 
 
 def variant_lines(warehouse: Warehouse) -> DataFrame:
     """The lines that `follow_entries` has stored."""
-    return warehouse.read(VARIANT_LINES).drop(sink.BUCKET)
+    return sink.current(warehouse.snapshot(), VARIANT_LINES, _VARIANT).where("position IS NOT NULL")

@@ -1,18 +1,22 @@
-"""Streams of sales: splitting them, and keeping revenue, alerts and balances current."""
+"""Streams of sales: splitting them, and keeping revenue, alerts and balances current.
+
+The catalogue is fixed for the life of a stream. What it needs of it is stored once, at its start.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from kitsplit.catalogue.audit import product_profiles
+from kitsplit.catalogue.pricing import product_lines, variant_items
 from kitsplit.functions.money import REVENUE_DECIMALS, sum_amounts, sum_or_zero
 from kitsplit.functions.sales import has_batch, holds, is_unsplit_bundle_sale, month_of
 from kitsplit.functions.text import fold
-from kitsplit.jobs.breakout import archive
-from kitsplit.plans.breakout import split, unsplit_bundle_sales
-from kitsplit.reports.revenue import item_sales
+from kitsplit.operators.skew import StoredTable
+from kitsplit.plans.breakout import archive_rows, as_children, unsplit_bundle_sales
+from kitsplit.reports.revenue import per_item, variant_sales
 from kitsplit.sources.inputs import Catalogue
-from kitsplit.sources.scratch import materialize
+from kitsplit.sources.tables import ARCHIVE
 from kitsplit.sources.warehouse import Transaction, Warehouse
 from kitsplit.streaming import sink
 
@@ -35,14 +39,18 @@ def split_sales(
     sale that each came from.
     """
     is_parent = holds(has_batch() & is_unsplit_bundle_sale())
+    lines = StoredTable(product_lines(catalogue)).hinted
 
     def write(txn: Transaction, batch: DataFrame) -> None:
         parents = batch.where(is_parent)
         passed = batch.where(~is_parent).withColumnRenamed("recordseq", "source_recordseq")
-        children = split(parents, catalogue).to(passed.schema)
+        pairs = parents.withColumn("product", fold("product_id")).join(lines, "product", "left")
+        children = as_children(pairs).to(passed.schema)
         rows = passed.selectExpr("*", "false AS is_child").union(children.selectExpr("*", "true"))
-        archive(txn, parents)
-        txn.append(SPLIT_SALES, rows, partition_by="filedate")
+        if ARCHIVE.name not in txn:
+            txn.create(ARCHIVE)
+        sink.append(txn, ARCHIVE.name, archive_rows(parents), "filedate")
+        sink.append(txn, SPLIT_SALES, rows, "filedate")
 
     return sink.start(sales, warehouse, SPLIT_SALES, write, interval, cache=False)
 
@@ -54,19 +62,16 @@ def track_daily_revenue(
     warehouse: Warehouse,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Keep one row of weighted bundle revenue per day of sale and item.
+    """Keep the weighted bundle revenue per day of sale and item, for `daily_revenue` to read.
 
-    The stored table is the only state: each micro-batch is summed and added to the months it
-    touches, however far back they lie.
+    The stored table is the only state. Each micro-batch appends its own sums, however far back
+    their days lie, and they are added up as writes are merged.
     """
-
-    def summed(rows: DataFrame) -> DataFrame:
-        totals = [sum_or_zero(name).alias(name) for name in ("lines", "units", "revenue")]
-        return rows.groupBy(*_DAY_AND_ITEM).agg(*totals)
+    contents = StoredTable(variant_items(bundles, items)).hinted
 
     def write(txn: Transaction, batch: DataFrame) -> None:
-        added = summed(item_sales(batch, bundles, items, "month", "sale_date"))
-        sink.merge(txn, DAILY_REVENUE, "month", batch, added, lambda old: summed(old.union(added)))
+        added = _summed(per_item(variant_sales(batch, "month", "sale_date"), contents))
+        sink.append(txn, DAILY_REVENUE, added, "month", condense=_summed)
 
     dated = unsplit_bundle_sales(sales.where("day IS NOT NULL")).select(
         "product_id",
@@ -80,17 +85,18 @@ def track_daily_revenue(
 
 
 def daily_revenue(warehouse: Warehouse) -> DataFrame:
-    """What `track_daily_revenue` has stored. Revenue is rounded here, so errors never add up."""
-    stored = warehouse.read(DAILY_REVENUE).drop("month")
+    """One current row per day and item. Revenue is rounded only here, so errors never add up."""
+    stored = _summed(warehouse.read(DAILY_REVENUE)).drop("month")
     return stored.withColumn("revenue", F.round("revenue", REVENUE_DECIMALS))
 
 
+def _summed(rows: DataFrame) -> DataFrame:
+    totals = [sum_or_zero(name).alias(name) for name in ("lines", "units", "revenue")]
+    return rows.groupBy(*_DAY_AND_ITEM).agg(*totals)
+
+
 def watch_unmatched_products(
-    sales: DataFrame,
-    catalogue: Catalogue,
-    warehouse: Warehouse,
-    interval: str | None = None,
-    buckets: int = sink.BUCKETS,
+    sales: DataFrame, catalogue: Catalogue, warehouse: Warehouse, interval: str | None = None
 ) -> StreamingQuery:
     """Append one alert for each bundle product that sells without catalogue lines, and tally it."""
     tallies = (
@@ -103,16 +109,15 @@ def watch_unmatched_products(
             F.min("recordseq").alias("alert_recordseq"),
         )
     )
-    matched = product_profiles(catalogue).where("lines > 0")
+    matched = StoredTable(product_profiles(catalogue).where("lines > 0").select("product")).hinted
 
     def write(txn: Transaction, changed: DataFrame) -> None:
-        unmatched = materialize(changed.join(matched, "product", "anti"))
+        unmatched = changed.join(matched, "product", "anti")
         alerts = unmatched.select("product", "alert_recordseq")
         if ALERTS in txn:
             alerts = alerts.join(txn.read(ALERTS), "product", "anti")
-        txn.append(ALERTS, alerts)
-        rows = unmatched.drop("alert_recordseq").select("*", sink.bucket_of(["product"], buckets))
-        sink.upsert(txn, UNMATCHED, ["product"], rows, rows)
+        sink.append(txn, ALERTS, alerts)
+        sink.upsert(txn, UNMATCHED, ["product"], unmatched.drop("alert_recordseq"))
 
     return sink.start(tallies, warehouse, ALERTS, write, interval)
 
@@ -120,11 +125,11 @@ def watch_unmatched_products(
 def unmatched_products(warehouse: Warehouse) -> DataFrame:
     """The tallies of `watch_unmatched_products`, each with the sale that raised its alert."""
     snapshot = warehouse.snapshot()
-    return snapshot.read(UNMATCHED).drop(sink.BUCKET).join(snapshot.read(ALERTS), "product")
+    return sink.current(snapshot, UNMATCHED, ["product"]).join(snapshot.read(ALERTS), "product")
 
 
 def track_order_balances(
-    sales: DataFrame, warehouse: Warehouse, interval: str | None = None, buckets: int = sink.BUCKETS
+    sales: DataFrame, warehouse: Warehouse, interval: str | None = None
 ) -> StreamingQuery:
     """Keep the balance of each bundle order line that has returns, in whatever order they come."""
     totals = (
@@ -136,19 +141,22 @@ def track_order_balances(
             (-sum_or_zero("returned_item_quantity")).alias("returned_units"),
             sum_amounts("net_sales").alias("balance"),
             F.max("day").alias("last_day"),
+            F.expr("bool_or(returned_item_quantity < 0) AS has_returns"),
         )
-        .select("*", sink.bucket_of(_ORDER_LINE, buckets))
     )
 
     def write(txn: Transaction, changed: DataFrame) -> None:
-        sink.upsert(txn, ORDER_BALANCES, _ORDER_LINE, changed, changed.where("returned_units > 0"))
+        # A line whose returns were reversed is written too, to supersede its earlier row.
+        balances = changed.where("has_returns").drop("has_returns")
+        sink.upsert(txn, ORDER_BALANCES, _ORDER_LINE, balances)
 
     return sink.start(totals, warehouse, ORDER_BALANCES, write, interval)
 
 
 def order_balances(warehouse: Warehouse) -> DataFrame:
     """What `track_order_balances` has stored, with how much of each order line came back."""
-    return warehouse.read(ORDER_BALANCES).selectExpr(
+    stored = sink.current(warehouse.snapshot(), ORDER_BALANCES, _ORDER_LINE)
+    return stored.where("returned_units > 0").selectExpr(
         *_ORDER_LINE,
         "ordered_units",
         "returned_units",

@@ -1,17 +1,22 @@
-"""Writing a stream to a warehouse exactly once."""
+"""Writing a stream to a warehouse exactly once, at a cost that follows the micro-batch's size.
+
+A micro-batch only ever appends. In a table with keys it appends the rows of the keys that changed,
+and readers take the latest. Small writes are merged like the digits of a counter: every 8th append
+merges the last 8, every 64th the last 64, and so on. So both the number of folders and the number
+of times that a row is rewritten grow only with the logarithm of the stream's age.
+"""
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from kitsplit.session import WIDE_ROWS, tuned
-from kitsplit.sources.warehouse import Transaction, Warehouse, in_partitions, partitions_of
+from kitsplit.session import STATE_ON_DISK, WIDE_ROWS, tuned
+from kitsplit.sources.warehouse import Snapshot, Transaction, Warehouse
 
-BUCKET = "bucket"
-# How many folders a keyed table is divided into. It must not change once the table exists.
-BUCKETS = 16
+_WRITES_PER_MERGE = 8
+_CHANGED_IN = "changed_in"
 
 
 def start(
@@ -46,41 +51,46 @@ def start(
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = rows.writeStream.outputMode("update").foreachBatch(commit).trigger(**trigger)
-    with tuned(rows.sparkSession, WIDE_ROWS):
+    with tuned(rows.sparkSession, WIDE_ROWS | STATE_ON_DISK):
         return writer.start(checkpointLocation=f"{warehouse.root}/_streams/{name}")
 
 
-def bucket_of(keys: Sequence[str], buckets: int) -> Column:
-    """`bucket`: a partition column for a table that has no date to be divided by."""
-    return F.pmod(F.hash(*keys), buckets).alias(BUCKET)
-
-
-def merge(
+def append(
     txn: Transaction,
     table: str,
-    partition_by: str,
-    changes: DataFrame,
-    first_rows: DataFrame,
-    merged_with: Callable[[DataFrame], DataFrame],
+    rows: DataFrame,
+    partition_by: str | None = None,
+    condense: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> None:
-    """Rewrite the partitions that `changes` falls in as `merged_with` their stored rows.
+    """Append rows, and merge the recent writes if that is due, passing them through `condense`."""
 
-    A table that does not exist yet is created with `first_rows`.
-    """
-    if table not in txn:
-        txn.append(table, first_rows.hint("rebalance", partition_by), partition_by)
-        return
-    touched = partitions_of(changes, partition_by)
-    stored = txn.read(table).where(in_partitions(txn.definition(table), touched))
-    txn.replace_partitions(table, touched, merged_with(stored).hint("rebalance", partition_by))
+    def in_few_files(rows: DataFrame) -> DataFrame:
+        return rows.hint("rebalance", *filter(None, [partition_by]))
 
+    txn.append(table, in_few_files(rows), partition_by)
+    mark = f"appends/{table}"
+    began_after = txn.marks.setdefault(f"{mark}/began", txn.version - 1)
+    txn.marks[mark] = txn.marks.get(mark, 0) + 1
+    span, after = _WRITES_PER_MERGE, None
+    while txn.marks[mark] % span == 0:
+        after = txn.marks.get(f"{mark}/{span}", began_after)
+        txn.marks[f"{mark}/{span}"] = txn.version
+        span *= _WRITES_PER_MERGE
+    if after is not None:
+        txn.merge_writes(table, after, lambda recent: in_few_files(condense(recent)))
 
-def upsert(
-    txn: Transaction, table: str, keys: Sequence[str], changes: DataFrame, rows: DataFrame
-) -> None:
-    """Replace all stored rows with the `keys` of `changes` by `rows`. Both have a `bucket`."""
 
-    def merged_with(stored: DataFrame) -> DataFrame:
-        return stored.join(changes, list(keys), "anti").unionByName(rows)
+def upsert(txn: Transaction, table: str, keys: Sequence[str], rows: DataFrame) -> None:
+    """Let `rows` supersede all stored rows with the same `keys`. Read the table with `current`."""
+    stamped = rows.withColumn(_CHANGED_IN, F.lit(txn.version))
+    append(txn, table, stamped, condense=lambda changes: _latest(changes, keys))
+
+
+def current(snapshot: Snapshot, table: str, keys: Sequence[str]) -> DataFrame:
+    """The rows that the last `upsert` of each key wrote."""
+    return _latest(snapshot.read(table), keys).drop(_CHANGED_IN)
+
 
-    merge(txn, table, BUCKET, changes, rows, merged_with)
+def _latest(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    age = F.rank().over(Window.partitionBy(*keys).orderBy(F.desc(_CHANGED_IN)))
+    return changes.withColumn("_age", age).where("_age = 1").drop("_age")

@@ -9,7 +9,7 @@ from pyspark.errors import StreamingQueryException
 from kitsplit.sources.inputs import Inputs
 from kitsplit.sources.tables import ARCHIVE, ENTRIES, EXPORT_LINES, SALES
 from kitsplit.specs import spec_sql
-from kitsplit.streaming import feeds, sales
+from kitsplit.streaming import feeds, sales, sink
 from tests.compare import assert_same_rows, run_sql
 from tests.shop import entry, sale, values
 
@@ -113,3 +113,25 @@ def test_a_balance_follows_a_return_that_comes_before_its_order(shop, warehouse)
         shop.add(SALES, [arrival])
         sales.track_order_balances(shop.stream(SALES), warehouse).awaitTermination()
         assert values(sales.order_balances(warehouse), "status") == status
+
+
+def test_a_micro_batch_writes_only_what_changed_and_keeps_its_state_on_disk(shop, warehouse):
+    refund = {"ordered_item_quantity": 0, "returned_item_quantity": -1}
+    changed = [sale(key) for key in range(1900, 2100)]
+    for arrival in ([sale(key, **refund) for key in range(2000)], changed):
+        shop.add(SALES, arrival)
+        stream = sales.track_order_balances(shop.stream(SALES), warehouse)
+        stream.awaitTermination()
+    stored = warehouse.snapshot().read(sales.ORDER_BALANCES, written_in="version")
+    assert values(stored.groupBy("version").count()) == [(1, 2000), (2, 100)]
+    assert "rocksdbPutCount" in stream.lastProgress["stateOperators"][0]["customMetrics"]
+
+
+def test_small_writes_are_merged_so_that_folders_stay_few(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(sink, "_WRITES_PER_MERGE", 2)
+    for number in range(1, 8):
+        change = spark.range(1).selectExpr(f"{number % 3} AS key", f"{number} AS value")
+        with warehouse.transaction() as txn:
+            sink.upsert(txn, "numbers", ["key"], change)
+        assert len(txn.read("numbers").inputFiles()) == number.bit_count()
+    assert values(sink.current(txn, "numbers", ["key"])) == [(0, 6), (1, 7), (2, 5)]
