@@ -8,7 +8,17 @@ from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kitsplit.jobs import breakout, catalogue, cleaning, install, intake, repair, restore
+from kitsplit.jobs import (
+    breakout,
+    catalogue,
+    cleaning,
+    extend,
+    install,
+    intake,
+    monthly,
+    repair,
+    restore,
+)
 from kitsplit.plans.breakout import DISTRIBUTOR_ID, FORMAT_TYPE_ID
 from kitsplit.session import get_session
 from kitsplit.sources.conform import check_columns
@@ -125,9 +135,13 @@ def _parser() -> argparse.ArgumentParser:
     add("store-sales", "copy sales into folders by date", _fed(intake.store_sales, SALES), source)
     add("load-files", "parse sales file lines", _fed(intake.load_lines, EXPORT_LINES), source)
     add("merge", "merge deliveries into sales", _fed(intake.merge_deliveries, EXPORT_LINES), source)
+    process = _fed(monthly.process_deliveries, EXPORT_LINES)
+    add("monthly", "merge deliveries and split their bundle sales", process, source)
+    add("add-late", "append late sales under new keys", _fed(intake.add_late_sales, SALES), source)
     add("dedupe", "remove sales that were loaded twice", _plain(cleaning.remove_reloads))
     add("validate", "store valid and invalid sales apart", _fed(cleaning.validate, SALES), source)
     add("add-bundles", "load typed additions", _fed(catalogue.load_additions, ENTRIES), source)
+    add("extend", "add missing items and listings", _fed(extend.extend_bundles, ENTRIES), source)
     add("apply-entries", "apply the latest entries", _fed(catalogue.apply_entries, ENTRIES), source)
 
     command = jobs.add_parser("query", help="run a query on a folder of tables", parents=[output])

@@ -16,11 +16,11 @@ from kitsplit.catalogue.entries import (
 )
 from kitsplit.catalogue.pricing import join_bundles, variant_bundles
 from kitsplit.functions.sales import VARIANT, variant_key
-from kitsplit.operators.numbering import bounds_of, sum_earlier
+from kitsplit.operators.numbering import Bounds, bounds_of, sum_earlier
 from kitsplit.operators.skew import lookup
 from kitsplit.sources.inputs import Catalogue
-from kitsplit.sources.scratch import materialize, report
-from kitsplit.sources.tables import BUNDLES, ENTRIES, ITEMS, LISTINGS, Table
+from kitsplit.sources.scratch import materialize, materialize_measured, report
+from kitsplit.sources.tables import BUNDLES, ENTRIES, ITEMS, LISTINGS
 from kitsplit.sources.warehouse import Transaction, Warehouse
 
 LOADED_ENTRIES = "loaded_entry"
@@ -34,26 +34,22 @@ def load_additions(warehouse: Warehouse, entries: DataFrame) -> DataFrame:
     An entry with over-long text is reported and left out whole. Returns the new rows as stored,
     one per item with its `entry_id` and `position`; a bundle without items has position 0.
     """
-    additions = entries.where(IS_ADDITION).dropDuplicates(["entry_id"])
+    additions, ids = _stored_with_bounds(entries.where(IS_ADDITION).dropDuplicates(["entry_id"]))
     report(additions.where(has_long_text()), "additions were rejected for over-long text")
     with warehouse.transaction() as txn:
         new = additions.where(~has_long_text())
         if LOADED_ENTRIES in txn:
             new = new.join(txn.read(LOADED_ENTRIES), "entry_id", "anti")
-        new = _with_new_ids(txn, new.withColumn("bundle_id", F.lit(None).cast("long")), entries)
+        new = _with_new_ids(txn, new.withColumn("bundle_id", F.lit(None).cast("long")), ids)
         loaded = new.select("entry_id", "bundle_id", "last_item_id")
         txn.append(BUNDLES.name, new)
         txn.append(ITEMS.name, _items_of(new))
         txn.append(LISTINGS.name, listings_of(new))
         txn.append(LOADED_ENTRIES, loaded)
-
-    def added_to(table: Table) -> DataFrame:
-        return txn.read(table.name, written_in="version").where(F.col("version") == txn.version)
-
     return (
-        loaded.join(added_to(BUNDLES), "bundle_id")
-        .join(added_to(LISTINGS).drop("bundle_dist_id"), "bundle_id")
-        .join(added_to(ITEMS), "bundle_id", "left")
+        loaded.join(txn.written(BUNDLES.name), "bundle_id")
+        .join(txn.written(LISTINGS.name).drop("bundle_dist_id"), "bundle_id")
+        .join(txn.written(ITEMS.name), "bundle_id", "left")
         .selectExpr(
             "entry_id",
             "coalesce(int(bundle_item_id - last_item_id), 0) AS position",
@@ -65,10 +61,16 @@ def load_additions(warehouse: Warehouse, entries: DataFrame) -> DataFrame:
     )
 
 
-def _with_new_ids(txn: Transaction, changes: DataFrame, entries: DataFrame) -> DataFrame:
+def _stored_with_bounds(entries: DataFrame) -> tuple[DataFrame, Bounds]:
+    """The entries, stored because several steps read them, and their least and greatest id."""
+    stored, ids = materialize_measured(entries, low=F.min("entry_id"), high=F.max("entry_id"))
+    return stored, (ids["low"] or 0, ids["high"] or 0)
+
+
+def _with_new_ids(txn: Transaction, changes: DataFrame, entry_ids: Bounds) -> DataFrame:
     """Fill each null `bundle_id` with a new id, and add the `last_item_id` before each entry's.
 
-    `changes` has at most one row for each of the `entries`; ids rise in their order.
+    `changes` has at most one row for each entry; ids rise in their order.
     """
     catalogue = Catalogue.stored_in(txn)
     # Orphaned items and listings hold ids too, and must not end up in a new bundle.
@@ -78,7 +80,7 @@ def _with_new_ids(txn: Transaction, changes: DataFrame, entries: DataFrame) -> D
         "earlier_bundles": F.expr("int(bundle_id IS NULL)"),
         "earlier_items": F.array_size("components"),
     }
-    counted = sum_earlier(changes, sizes, by="entry_id", bounds=bounds_of(entries, "entry_id"))
+    counted = sum_earlier(changes, sizes, by="entry_id", bounds=entry_ids)
     new_id = F.col("earlier_bundles") + (txn.last_id(BUNDLES.name) + 1)
     ids = {
         "bundle_id": F.coalesce("bundle_id", new_id),
@@ -125,7 +127,7 @@ def apply_entries(warehouse: Warehouse, entries: DataFrame) -> DataFrame:
                 "components": F.expr(f"if({IS_REMOVAL}, NULL, components)"),
             }
         )
-        changes = _with_new_ids(txn, winners, entries)
+        changes = _with_new_ids(txn, *_stored_with_bounds(winners))
         new = _changed_catalogue(old, changes)
         txn.replace(BUNDLES.name, new.bundles)
         txn.replace(ITEMS.name, new.items)

@@ -7,14 +7,29 @@ from pyspark.sql import functions as F
 
 from kitsplit.functions.money import sum_amounts
 from kitsplit.functions.sales import ITEM_PRICE_COLUMNS, in_batch
-from kitsplit.jobs import breakout, catalogue, cleaning, install, intake, repair, restore
+from kitsplit.functions.text import fold
+from kitsplit.jobs import (
+    breakout,
+    catalogue,
+    cleaning,
+    extend,
+    install,
+    intake,
+    monthly,
+    repair,
+    restore,
+)
 from kitsplit.jobs.breakout import Options, Outcome, break_out_batch
 from kitsplit.jobs.drill import rehearse_restarts
 from kitsplit.jobs.rewrite import extents_of, new_keys, store_children
+from kitsplit.operators.skew import lookup
 from kitsplit.plans.breakout import split_with_keys
 from kitsplit.plans.queries import ACCOUNT, FILEDATE
+from kitsplit.session import cloned
 from kitsplit.sources.inputs import Catalogue, Inputs
+from kitsplit.sources.scratch import materialize
 from kitsplit.sources.tables import ARCHIVE, CATALOGUE_TABLES, SALES, STORED_SALES
+from kitsplit.sources.warehouse import Warehouse
 
 _ALL_TABLES = (STORED_SALES, ARCHIVE, *CATALOGUE_TABLES)
 
@@ -189,6 +204,13 @@ def merge_sales_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     return intake.merge_deliveries(inputs.working_copy(STORED_SALES), inputs.export_lines)
 
 
+def process_sales_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The monthly run's account of the rows and revenue of every delivered batch."""
+    inputs = Inputs(spark, data_dir)
+    log = monthly.process_deliveries(inputs.working_copy(*_ALL_TABLES), inputs.export_lines)
+    return log.drop("received_at")
+
+
 def dedupe_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales that were removed for having been loaded twice."""
     removed = cleaning.remove_reloads(Inputs(spark, data_dir).working_copy(STORED_SALES))
@@ -215,6 +237,25 @@ def upsert_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalogue.apply_entries(inputs.working_copy(*CATALOGUE_TABLES), inputs.entries)
 
 
+def extend_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The items and listings that entries add to existing bundles.
+
+    `view_lines` is the number of lines of the bundle's product, as another session then sees them
+    in views that it defined beforehand.
+    """
+    inputs = Inputs(spark, data_dir)
+    warehouse, reader = inputs.working_copy(*CATALOGUE_TABLES), cloned(spark)
+    install.define_views(Warehouse(reader, warehouse.root))
+    added = extend.extend_bundles(warehouse, inputs.entries)
+
+    product = fold("bundle_upc").alias("product")
+    seen = reader.table("bundle_lines").groupBy(product).agg(F.count("*").alias("view_lines"))
+    products = inputs.bundles.select("bundle_id", product)
+    per_bundle = lookup(products, materialize(seen), ["product"], spread_by=["bundle_id"])
+    counted = lookup(added, per_bundle, ["bundle_id"], "left", spread_by=["position"])
+    return counted.fillna(0, "view_lines").select(*added.columns, "view_lines")
+
+
 def register_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the SQL views show per product before and after unpriced items are deleted."""
     warehouse = Inputs(spark, data_dir).working_copy(*CATALOGUE_TABLES)

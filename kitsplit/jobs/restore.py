@@ -2,7 +2,8 @@
 
 The archive keeps only nine columns of a sale. But each child copied 44 of them, so an archive row
 and one child together give back the sale. The children of this library name their parent. Older
-ones do not, and are paired with the archived sales in key order where their numbers allow it.
+ones do not. Where several archived sales could be their parent, they are paired in key order, and
+the result says that this is a guess.
 """
 
 import datetime
@@ -20,12 +21,13 @@ from kitsplit.functions.sales import (
     is_item_row,
 )
 from kitsplit.functions.text import fold
+from kitsplit.jobs.rewrite import SUPERSEDED_SALES
 from kitsplit.operators.groups import Groups
 from kitsplit.operators.skew import lookup
 from kitsplit.plans.breakout import with_keys_of
 from kitsplit.sources.scratch import materialize
 from kitsplit.sources.tables import ARCHIVE, SALES
-from kitsplit.sources.warehouse import Warehouse, in_partitions, partitions_of
+from kitsplit.sources.warehouse import Snapshot, Warehouse, in_partitions, partitions_of
 
 UNDONE_CHILDREN = "undone_children"
 UNDONE_ARCHIVE = "undone_archive"
@@ -52,33 +54,42 @@ def undo_calls(warehouse: Warehouse, batch: tuple[datetime.date, str] | None = N
     that are removed go to side tables. Returns one row per archived sale, with its `action`:
 
     - "restored": put back from the archive and one of its children;
+    - "restored_by_guess": likewise, but the child may be that of another sale of the same batch,
+      product, size and quantity, so the order and address columns need checking;
     - "restored_from_archive": put back with only the archived columns, for lack of a child;
     - "still_present": its call had never removed it;
+    - "superseded": not put back, because a later delivery has replaced its batch;
     - "item_row": not put back, being itself a child that a second call split again;
     - "no_key": not put back, because without a key it may repeat another row.
     """
     in_scope = holds(in_batch(*batch)) if batch else F.lit(True)
     with warehouse.transaction() as txn:
         archive = txn.read(ARCHIVE.name)
-        archived = materialize(_archived_sales(archive.where(in_scope)))
+        archived = materialize(_archived_sales(txn, archive.where(in_scope)))
         dates = partitions_of(archived, "filedate")
         sales = txn.read(SALES.name)
         of_dates = sales.where(in_partitions(SALES, dates))
-        children = materialize(with_keys_of(of_dates, _child_keys(of_dates, archived)))
+        standing = archived.where("NOT is_superseded")
+        children = materialize(with_keys_of(of_dates, _child_keys(of_dates, standing)))
         children = children.withColumn("batch", _batch())
         kept = sales.join(children, "recordseq", "anti")
 
-        plan = materialize(_with_obstacles(archived, kept, children))
+        plan = materialize(_with_obstacles(standing.dropna(subset=SALE_ID), kept, children))
         plan = materialize(_with_donors(plan, children))
         rows = kept.unionByName(_rebuilt(plan), allowMissingColumns=True)
         txn.replace_partitions(SALES.name, dates, rows)
         txn.replace_partitions(ARCHIVE.name, dates, archive.where(~in_scope))
         txn.append(UNDONE_CHILDREN, children.to(sales.schema))
         txn.append(UNDONE_ARCHIVE, archive.where(in_scope))
-    return plan.selectExpr(
+    passed_over = archived.where("is_superseded OR recordseq IS NULL").withColumn(
+        "obstacle", F.expr("if(is_superseded, 'superseded', 'no_key')")
+    )
+    return plan.unionByName(passed_over, allowMissingColumns=True).selectExpr(
         "recordseq",
         "batch.*",
-        "coalesce(obstacle, if(donor IS NULL, 'restored_from_archive', 'restored')) AS action",
+        """CASE WHEN obstacle IS NOT NULL THEN obstacle
+                WHEN donor IS NULL THEN 'restored_from_archive'
+                WHEN is_guess THEN 'restored_by_guess' ELSE 'restored' END AS action""",
         "donor.order_id",
         "product_id",
         "variant_id",
@@ -117,14 +128,17 @@ def _child_keys(sales: DataFrame, archived: DataFrame) -> DataFrame:
     return evident.select("recordseq").union(likely.select("recordseq"))
 
 
-def _archived_sales(archive: DataFrame) -> DataFrame:
+def _archived_sales(snapshot: Snapshot, archive: DataFrame) -> DataFrame:
     """Each archived key once, under the column names of sales; rows without a key as they are."""
     values = ", ".join(f"{source} AS {name}" for source, name in _ARCHIVED.items())
     rows = archive.selectExpr("recordseq", f"struct({values}) AS sale", "createdate")
     first = F.expr("min_by(sale, struct(createdate IS NULL, createdate, sale)) AS sale")
     keyed = rows.where("recordseq IS NOT NULL").groupBy("recordseq").agg(first)
-    sales = keyed.union(rows.where("recordseq IS NULL").drop("createdate"))
-    return sales.select("recordseq", "sale.*").withColumn("batch", _batch())
+    replaced = snapshot.read(SUPERSEDED_SALES) if SUPERSEDED_SALES in snapshot else rows.limit(0)
+    keyed = keyed.join(replaced.selectExpr("recordseq", "true AS is_superseded"), SALE_ID, "left")
+    keyless = rows.where("recordseq IS NULL").selectExpr("recordseq", "sale", "false")
+    sales = keyed.fillna(False, "is_superseded").union(keyless)
+    return sales.select("recordseq", "sale.*", "is_superseded").withColumn("batch", _batch())
 
 
 def _with_obstacles(archived: DataFrame, kept: DataFrame, children: DataFrame) -> DataFrame:
@@ -132,10 +146,7 @@ def _with_obstacles(archived: DataFrame, kept: DataFrame, children: DataFrame) -
     # Splitting a child again yields all lines of its product, so a twin of it is among them.
     line = F.struct("batch", fold("product_id"), "variant_id", "product_title").alias("line")
     lines = children.select(line, F.lit(True).alias("is_item")).distinct()
-    obstacle = F.expr(
-        """CASE WHEN recordseq IS NULL THEN 'no_key' WHEN is_present THEN 'still_present'
-                WHEN is_item THEN 'item_row' END"""
-    )
+    obstacle = F.when(F.col("is_present"), "still_present").when(F.col("is_item"), "item_row")
     flagged = lookup(archived.select("*", line), lines, ["line"], "left", spread_by=SALE_ID)
     flagged = flagged.join(kept.selectExpr("recordseq", "true AS is_present"), "recordseq", "left")
     return flagged.withColumn("obstacle", obstacle).drop("line", "is_item", "is_present")
@@ -147,7 +158,7 @@ def _with_donors(archived: DataFrame, children: DataFrame) -> DataFrame:
     names_parent = parents.selectExpr("recordseq AS source_recordseq", "true AS names_parent")
     linked = lookup(children, names_parent, ["source_recordseq"], "left", spread_by=SALE_ID)
     named = linked.where("names_parent").groupBy("source_recordseq").agg(F.min("recordseq"))
-    named = named.toDF("recordseq", "child_key")
+    named = named.toDF("recordseq", "child_key").withColumn("is_guess", F.lit(False))
     paired = _pair_in_key_order(
         parents.join(named, "recordseq", "anti"), linked.where("names_parent IS NULL")
     )
@@ -160,8 +171,8 @@ def _pair_in_key_order(parents: DataFrame, children: DataFrame) -> DataFrame:
     """Pair each parent's `recordseq` with a `child_key` among children that name no parent.
 
     A lot is the sales of one batch, product, size and quantity. They all have equally many
-    children, written in the order of their parents. A lot whose children cannot be divided evenly
-    is left unpaired.
+    children, most likely written in the order of their parents, so the pairing `is_guess` unless
+    the lot has just one parent. A lot whose children cannot be divided evenly is left unpaired.
     """
     lot = F.struct("batch", "product_id", "variant_title", "net_quantity").alias("lot")
     parents = parents.select("recordseq", lot)
@@ -181,7 +192,7 @@ def _pair_in_key_order(parents: DataFrame, children: DataFrame) -> DataFrame:
         .withColumn("place", F.expr("place * (children div parents)"))
     )
     found = wanted.join(placed(children, ["first", "child_key"], "children"), ["lot", "place"])
-    return found.select("recordseq", "child_key")
+    return found.selectExpr("recordseq", "child_key", "parents > 1 AS is_guess")
 
 
 def _rebuilt(plan: DataFrame) -> DataFrame:

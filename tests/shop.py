@@ -32,16 +32,16 @@ from kitsplit.sources.warehouse import Warehouse
 
 NOVEMBER = datetime.date(2021, 11, 15)
 DECEMBER = datetime.date(2021, 12, 15)
-LOADED_AT = datetime.datetime(2021, 12, 2, 14, 48, 49, 620000)
+LOADED_AT = datetime.datetime(2021, 12, 6, 9, 30, 15, 250000)
 TITLE = "Lanterns: Forty Years (CD Bundle)"
-PRICES = [7.5, 5.423064067, 3.232980501, 3.823955432]
+PRICES = [12.0, 9.123456789, 4.876543211, 6.0]
 ITEM_NAMES = [f"{TITLE}-{kind}" for kind in ("CD\t", "Shirt XL", "Tote", "Patch")]
 
 
 def sale(recordseq: int | None = 100, **changes) -> dict:
     """A sale of the bundle. Each unused text column holds its own name, so that swaps show."""
     texts = {column.name: column.name for column in SALES.schema if column.dataType == TEXT}
-    amounts = dict.fromkeys(ITEM_PRICE_COLUMNS, 19.98)
+    amounts = dict.fromkeys(ITEM_PRICE_COLUMNS, 24.98)
     amounts |= dict.fromkeys(("discounts", "returns", "shipping", "taxes"), 0.0)
     return {
         **texts,
@@ -69,7 +69,7 @@ def sale(recordseq: int | None = 100, **changes) -> dict:
 
 def bundle(bundle_id: int = 1, **changes) -> dict:
     codes = {"bundle_upc": f"P{bundle_id}", "bundle_variant": f"V{bundle_id}"}
-    return {"bundle_id": bundle_id, **codes, "bundle_name": TITLE, "bundle_price": 19.98, **changes}
+    return {"bundle_id": bundle_id, **codes, "bundle_name": TITLE, "bundle_price": 24.98, **changes}
 
 
 def items_of(bundle_id: int | None, prices: Sequence, codes: Sequence | None = None) -> list[dict]:

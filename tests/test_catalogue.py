@@ -4,13 +4,16 @@ import datetime
 from itertools import combinations
 
 import pytest
+from pyspark.errors import PySparkException
 
 from kitsplit.catalogue.entries import price_history
 from kitsplit.catalogue.nesting import cycles, flattened_lines
 from kitsplit.catalogue.overlap import duplicates, near_duplicates
 from kitsplit.catalogue.pricing import weighted_items, weighted_lines, zero_total_bundles
 from kitsplit.jobs.catalogue import apply_entries, load_additions
-from kitsplit.sources.tables import CATALOGUE_TABLES, ENTRIES
+from kitsplit.jobs.extend import UnknownBundle, add_items, add_listings, extend_bundles
+from kitsplit.jobs.install import define_views
+from kitsplit.sources.tables import CATALOGUE_TABLES, ENTRIES, ITEMS, LISTINGS
 from tests.shop import ITEM_NAMES, PRICES, bundle, entry, frame, items_of, listing, values
 
 
@@ -20,14 +23,15 @@ def day(number: int) -> datetime.datetime:
 
 def test_weights_are_shares_of_the_item_total(shop):
     lines = weighted_lines(shop.fill().catalogue).orderBy("bundle_item_upc").collect()
-    weights = [0.375375375, 0.271424628, 0.161810836, 0.191389161]
+    weights = [0.375, 0.285108025, 0.152391975, 0.1875]
+    prices = [9.3675, 7.121998456, 3.806751544, 4.68375]
     assert [line.bundle_weight for line in lines] == pytest.approx(weights, abs=1e-9)
-    assert [line.bundle_line_price for line in lines] == pytest.approx(PRICES, abs=1e-9)
+    assert [line.bundle_line_price for line in lines] == pytest.approx(prices, abs=1e-9)
     assert [line.bundle_item_name for line in lines] == ITEM_NAMES
 
 
 def test_null_prices_and_totals_that_cancel_give_null_weights(shop):
-    prices = {1: [None, 3.0, 1.0], 2: [0.0, 0.0], 3: [0.1, 0.2, -0.3], 4: [None], 5: [1e-20, 1e-20]}
+    prices = {1: [None, 3.0, 1.0], 2: [0.0, 0.0], 3: [1.0, 0.5, -1.5], 4: [None], 5: [1e-20, 1e-20]}
     shop.fill(
         bundles=[bundle(number) for number in prices],
         items=[item for number in prices for item in items_of(number, prices[number])],
@@ -39,6 +43,12 @@ def test_null_prices_and_totals_that_cancel_give_null_weights(shop):
     assert values(zero_total_bundles(shop.bundles, shop.items), "bundle_id") == [2, 3]
 
 
+def test_a_small_total_of_large_prices_is_not_taken_for_zero(shop):
+    shop.fill(items=items_of(1, [1e15, 8.0, -1e15]))
+    assert values(weighted_items(shop.bundles, shop.items), "item_total") == [8.0] * 3
+    assert zero_total_bundles(shop.bundles, shop.items).isEmpty()
+
+
 def test_additions_load_once_whole_or_not_at_all(shop, caplog):
     overlong = entry(3, components=[{"item_name": "x" * 256}])
     entries = [entry(1, acct_omitted=True), entry(2, prices=[]), overlong, entry(4, "change")]
@@ -78,6 +88,31 @@ def test_applying_entries_again_adds_no_rows(shop):
     assert stored == [[1, 4], [1, 1, 4, 4], [1, 4]]
 
 
+def test_an_item_and_a_listing_can_be_added_to_a_bundle(spark, shop):
+    warehouse = shop.open()
+    define_views(warehouse)
+    item = frame(spark, ITEMS, items_of(1, [8.0], ["NEW"])).drop("bundle_item_id")
+    with warehouse.transaction() as txn:
+        assert values(add_items(txn, item), "bundle_item_id") == [10_005]
+        add_listings(txn, frame(spark, LISTINGS, [listing()]).drop("bundle_dist_acct"))
+    assert values(warehouse.read(LISTINGS.name), "bundle_dist_acct") == ["LANTERNS", "N/A"]
+    lines = spark.table("bundle_lines").where("bundle_item_upc = 'NEW'")
+    assert values(lines, "bundle_weight") == [0.2, 0.2]
+
+    with pytest.raises(UnknownBundle), warehouse.transaction() as txn:
+        add_listings(txn, frame(spark, LISTINGS, [listing(2)]))
+    with pytest.raises(PySparkException, match="255"), warehouse.transaction() as txn:
+        add_listings(txn, frame(spark, LISTINGS, [listing(1, "x" * 256)]))
+    assert warehouse.snapshot().version == 2
+
+
+def test_extending_bundles_again_adds_nothing(shop, caplog):
+    warehouse = shop.open(entries=[entry(1), entry(2, bundle_variant="unknown")])
+    assert values(extend_bundles(warehouse, shop.entries), "position") == [0, 1, 2]
+    assert "1 entries cannot extend" in caplog.text
+    assert extend_bundles(warehouse, shop.entries).isEmpty()
+
+
 def test_price_history_joins_equal_prices_and_breaks_at_removals(any_size):
     entries = [
         entry(9, "remove", day=1),

@@ -3,6 +3,9 @@
 import datetime
 from decimal import Decimal
 
+import pytest
+from pyspark.errors import PySparkException
+
 from kitsplit.jobs.cleaning import (
     INVALID_SALES,
     RELOADED_SALES,
@@ -11,8 +14,10 @@ from kitsplit.jobs.cleaning import (
     validate,
 )
 from kitsplit.jobs.intake import QUARANTINE, load_lines, merge_deliveries
+from kitsplit.jobs.monthly import process_deliveries
 from kitsplit.sources.sales_files import judge_lines
-from kitsplit.sources.tables import EXPORT_LINES, SALES
+from kitsplit.sources.tables import ARCHIVE, EXPORT_LINES, SALES
+from kitsplit.streaming.feeds import take_in_lines
 from tests.shop import DECEMBER, LOADED_AT, NOVEMBER, Shop, file_line, frame, raw_line, sale, values
 
 LATER = LOADED_AT + datetime.timedelta(days=1)
@@ -71,7 +76,7 @@ def test_the_newest_delivery_replaces_its_batch_and_nothing_else(shop):
     )
     assert values(merge_deliveries(warehouse, shop.export_lines)) == [
         (NOVEMBER, "lanterns", "replaced", 1, 2, 15),
-        (NOVEMBER, "other", "kept", 1, 1, Decimal("19.98")),
+        (NOVEMBER, "other", "kept", 1, 1, Decimal("24.98")),
         (DECEMBER, "lanterns", "added", 0, 0, 0),
     ]
     merged = warehouse.read(SALES.name)
@@ -82,6 +87,33 @@ def test_the_newest_delivery_replaces_its_batch_and_nothing_else(shop):
     assert values(warehouse.read(QUARANTINE), "file_name") == ["d"]
 
 
+def test_an_amount_too_large_for_a_total_is_named_and_nothing_is_committed(shop):
+    warehouse = shop.open(lines=[file_line(7, raw_line(net_sales="9" * 36))])
+    with pytest.raises(PySparkException, match="a.tsv, line 7"):
+        merge_deliveries(warehouse, shop.export_lines)
+    with pytest.raises(PySparkException, match="a.tsv, line 7"):
+        take_in_lines(shop.stream(EXPORT_LINES), warehouse).awaitTermination()
+    assert warehouse.snapshot().version == 1
+
+
+def test_the_monthly_run_is_one_commit_and_skips_what_it_has_handled(shop):
+    parent = raw_line(product_id="P1", product_title="a bundle")
+    other_date = file_line(2, raw_line(), file_name="b", filedate=DECEMBER)
+    warehouse = shop.open(
+        sales=[sale(1), sale(2, accountname="Other")], lines=[file_line(2, parent), other_date]
+    )
+    log = process_deliveries(warehouse, shop.export_lines)
+    figures = values(log, "superseded", "parents", "children", "net_after")
+    assert figures == [(0, 0, 0, 1), (1, 1, 4, 32)]
+    assert warehouse.snapshot().version == 2
+    sales, archive = warehouse.read(SALES.name), warehouse.read(ARCHIVE.name)
+    assert sorted(values(sales, "recordseq") + values(archive, "recordseq")) == [*range(2, 9)]
+
+    assert process_deliveries(warehouse, shop.export_lines).isEmpty()
+    assert values(warehouse.read(SALES.name)) == values(sales)
+    assert values(warehouse.read(ARCHIVE.name)) == values(archive)
+
+
 def test_only_rows_of_later_loads_are_removed_as_reloads(any_size, tmp_path):
     loads = {5: LOADED_AT, 4: LOADED_AT, 3: LATER, 2: None}
     sales = [sale(key, order_id="same", createdate=time) for key, time in loads.items()]
@@ -99,8 +131,8 @@ def test_only_rows_of_later_loads_are_removed_as_reloads(any_size, tmp_path):
 
 def test_validation_allows_one_cent_and_stores_each_row_once(spark, warehouse):
     sales = [
-        sale(1, gross_sales=19.97),
-        sale(2, gross_sales=19.9699),
+        sale(1, gross_sales=24.97),
+        sale(2, gross_sales=24.9699),
         sale(3, gross_sales=None, taxes=None),
         sale(4, accountname="  ", day=None, net_sales=None, net_quantity=-(2**31)),
     ]

@@ -3,17 +3,31 @@
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
-from kitsplit.functions.sales import ITEM_COLUMNS
+from kitsplit.functions.sales import ITEM_COLUMNS, ITEM_PRICE_COLUMNS, in_batch
 from kitsplit.jobs.breakout import Options, backfill, break_out_batch
+from kitsplit.jobs.intake import merge_deliveries
 from kitsplit.jobs.repair import compact_archive, finish_interrupted_calls, refill_blanks
 from kitsplit.jobs.restore import UNDONE_CHILDREN, undo_calls
-from kitsplit.sources.tables import ARCHIVE, SALES
-from tests.shop import LOADED_AT, NOVEMBER, PRICES, entry, items_of, sale, values
+from kitsplit.plans.queries import ACCOUNT, FILEDATE
+from kitsplit.sources.inputs import Inputs
+from kitsplit.sources.tables import ARCHIVE, CATALOGUE_TABLES, SALES, STORED_SALES
+from tests.shop import (
+    LOADED_AT,
+    NOVEMBER,
+    PRICES,
+    entry,
+    file_line,
+    items_of,
+    raw_line,
+    sale,
+    values,
+)
 
 NEW_SALES = [
-    sale(1, taxes=1.5, total_sales=21.48),
-    sale(2, discounts=-2.0, net_sales=17.98, total_sales=17.98, shipping_city="Elsewhere"),
+    sale(1, taxes=1.5, total_sales=26.48),
+    sale(2, discounts=-2.0, net_sales=22.98, total_sales=22.98, shipping_city="Elsewhere"),
     sale(3, product_id="unknown"),
     sale(4, product_title="Poster", variant_title=None),
     sale(5, accountname="Other"),
@@ -53,7 +67,7 @@ def test_blank_rows_are_refilled_from_the_last_addition_with_components(shop):
     refill_blanks(warehouse, shop.entries)
     assert values(warehouse.read(SALES.name), "recordseq", "source_recordseq", "net_sales") == [
         (2, None, None),
-        (3, None, 19.98),
+        (3, None, 24.98),
         (4, 1, 6.0),
         (5, 1, 2.0),
     ]
@@ -85,11 +99,50 @@ def test_undoing_calls_gives_back_the_sales_exactly(shop, calls, children_name_p
         forget_parents(warehouse)
 
     report = undo_calls(warehouse)
-    assert values(report.where("action != 'item_row'"), "action") == ["restored"] * 3
+    alike = "restored" if children_name_parents else "restored_by_guess"
+    actions = values(report.where("action != 'item_row'"), "recordseq", "action")
+    assert actions == [(1, alike), (2, alike), (3, "restored")]
     assert values(warehouse.read(SALES.name).drop("source_recordseq")) == values(shop.sales)
     assert warehouse.read(ARCHIVE.name).isEmpty()
 
 
+def test_a_pairing_that_the_order_of_children_gets_wrong_is_marked_as_a_guess(shop):
+    warehouse = shop.open(sales=NEW_SALES[:3])
+    break_out_batch(warehouse, NOVEMBER, "Lanterns")
+    with warehouse.transaction() as txn:
+        backwards = txn.read(SALES.name).withColumn("recordseq", F.expr("100 - recordseq"))
+        txn.replace(SALES.name, backwards.drop("source_recordseq"))
+    assert values(undo_calls(warehouse), "recordseq", "order_id", "action") == [
+        (1, "o2", "restored_by_guess"),
+        (2, "o1", "restored_by_guess"),
+        (3, "o3", "restored"),
+    ]
+
+
+def test_undoing_does_not_revive_a_sale_that_a_later_delivery_corrected(shop):
+    corrected = raw_line(product_id="P1", product_title="a bundle")
+    warehouse = shop.open(lines=[file_line(2, corrected)])
+    break_out_batch(warehouse, NOVEMBER, "Lanterns")
+    merge_deliveries(warehouse, shop.export_lines)
+    assert backfill(warehouse).children.count() == 4
+    report = undo_calls(warehouse)
+    assert values(report, "net_sales", "action") == [(1.0, "restored"), (24.98, "superseded")]
+    assert values(warehouse.read(SALES.name), "net_sales") == [1.0]
+
+
+def test_undoing_a_call_on_generated_sales_gives_back_what_was_archived_or_copied(spark, data_root):
+    given = Inputs(spark, data_root / "sf0.01")
+    warehouse = given.working_copy(STORED_SALES, *CATALOGUE_TABLES)
+    assert not break_out_batch(warehouse, FILEDATE, ACCOUNT).children.isEmpty()
+    undo_calls(warehouse)
+    kept = [name for name in SALES.schema.names if name not in (*ITEM_PRICE_COLUMNS, "fix_upc")]
+    before, after = (
+        values(sales.where(in_batch(FILEDATE, ACCOUNT)), *kept, "round(net_sales, 4)")
+        for sales in (given.sales, warehouse.read(SALES.name))
+    )
+    assert after == before
+
+
 def test_undoing_one_batch_leaves_the_others_split(shop):
     warehouse = shop.open(sales=NEW_SALES)
     backfill(warehouse)
