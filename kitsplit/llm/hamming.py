@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from kitsplit.llm.batches import offsets_of
 from kitsplit.operators.pairs import pair_join
 
-POSTING_LIST = ["mask", "bits"]
+# The bits come first because Spark sorts fastest on the first key, and masks are few.
+POSTING_LIST = ["bits", "mask"]
 
 # The lowest bit of every byte. One addition then counts eight bit positions, up to 255 each.
 _BYTE_COUNTERS = np.uint64(0x0101010101010101)
