@@ -35,6 +35,12 @@ def in_slices(work: Callable[[pa.Array], pa.Array], values: pa.Array) -> pa.Arra
     return pa.concat_arrays([work(values[rows]) for rows in slices_of(values)])
 
 
+def release_memory() -> None:
+    """Hand freed memory back. A Python worker outlives its task, and would otherwise keep it."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def bytes_of(texts: pa.Array) -> np.ndarray:
     """The bytes of all texts, one after the other, without copying them."""
     texts = texts.cast(pa.large_binary())

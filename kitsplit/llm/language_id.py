@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kitsplit.llm import ppm
-from kitsplit.llm.batches import sizes_of
+from kitsplit.llm.batches import release_memory, sizes_of
 from kitsplit.llm.columns import private_name, text_or_empty, with_fields
 from kitsplit.operators.skew import StoredTable
 from kitsplit.sources.scratch import materialize_counted
@@ -127,6 +127,7 @@ def _prediction(docs: DataFrame, model: LanguageModel) -> Column:
         if trees.value:
             bits = ppm.code_lengths(trees.value, texts)
             known = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
+        release_memory()
         fewest = bits.min(axis=1)
         fields = {
             "lang_pred": np.where(known, names[bits.argmin(axis=1)], UNDETERMINED),

@@ -219,7 +219,7 @@ def _stray_links(members: DataFrame, close: DataFrame, min_similarity: float) ->
         .selectExpr("dst AS fingerprint", "stray_id", "stray_line")
     )
     once = "NOT stray OR stray_id < id"
-    return (
+    return materialize(
         pair_join(visits, members, ["fingerprint"], once, spread_by=("stray_id", "id"))
         .where(_similar("stray_line", "line", min_similarity))
         .selectExpr("stray_id AS src", "cluster AS dst")

@@ -28,7 +28,15 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from sentencepiece import SentencePieceProcessor
 
 from kitsplit.llm import packing
-from kitsplit.llm.batches import bytes_of, cut_bytes, in_slices, offsets_of, sizes_of, slices_of
+from kitsplit.llm.batches import (
+    bytes_of,
+    cut_bytes,
+    in_slices,
+    offsets_of,
+    release_memory,
+    sizes_of,
+    slices_of,
+)
 from kitsplit.llm.columns import text_or_empty
 from kitsplit.sources.scratch import materialize_bucketed
 
@@ -83,11 +91,12 @@ def encode_documents(
     shards = shards or tasks
 
     def cut_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_memory()
         first_block = TaskContext.get().partitionId() << 32
         for block, slices in enumerate(_blocks(batches, model), first_block):
             yield pa.RecordBatch.from_pylist([*_block_rows(block, slices, shards)], _BLOCK_ROW)
             slices.clear()
-            pa.default_memory_pool().release_unused()
+            release_memory()
 
     def segment_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _answer(batches, model)
@@ -95,6 +104,7 @@ def encode_documents(
     result = _RESULT if round_trip else _RESULT.remove(_RESULT.get_field_index("decoded"))
 
     def join_ids(texts: pa.Table, answers: pa.Table) -> pa.Table:
+        release_memory()
         batches = _assemble(texts, answers.to_pylist(), before, after)
         if round_trip:
             decoder = SentencePieceProcessor(model_proto=model)
