@@ -20,7 +20,7 @@ ASIDE = prose(9, 400)
 @pytest.mark.parametrize(
     "page",
     [
-        f"<div><ul>{LINKS}</ul></div><div><div>{STORY}</div><ul>{LINKS}</ul></div><div>© 2020</div>",
+        f"<div><ul>{LINKS}</ul></div><div><div>{STORY}</div><ul>{LINKS}</ul></div><p>© 2020</p>",
         f"<table><tr><td><ul>{LINKS}</ul><td>{'<br>'.join(BLOCKS)}<tr><td>Imprint</table>",
         f"<header>{ASIDE}</header><main>{STORY}</main><aside>{ASIDE}</aside><footer>{ASIDE}",
         f"<div>{STORY}</div><div id='userComments'><article><p>{ASIDE}</article></div>",
@@ -72,7 +72,8 @@ def test_odd_rows(spark):
 
 def test_generated_pages_give_their_articles(spark, data_root):
     folder = data_root / "sf0.01"
-    for page in page_texts(spark, folder).join(read_table(spark, folder, "pages"), "page_id").collect():
+    pages = page_texts(spark, folder).join(read_table(spark, folder, "pages"), "page_id")
+    for page in pages.collect():
         pieces = re.split("<[^>]*>", re.search("<article>(.*)</article>", page.html, re.DOTALL)[1])
         blocks = [" ".join(html.unescape(piece).split()) for piece in pieces]
         assert page.text == "\n".join(filter(None, blocks))

@@ -103,5 +103,6 @@ def test_without_labels_everything_is_undetermined(spark):
 
 def test_held_out_accuracy_on_generated_documents(spark, data_root):
     folder = data_root / "sf0.01"
-    judged = predicted_languages(spark, folder).join(read_table(spark, folder, "documents"), "doc_id")
+    docs = read_table(spark, folder, "documents")
+    judged = predicted_languages(spark, folder).join(docs, "doc_id")
     assert judged.where("held_out").selectExpr("avg(int(lang = lang_pred))").first()[0] >= 0.97

@@ -57,8 +57,8 @@ def corpus() -> list[str]:
     shared = [f"{front} {back}", f"{back} {front}", prose(102, 70, "cc")]
     footers = ["All rights reserved.", "ALL RIGHTS  RESERVED!", "---", ""]
     return [
-        "\n".join([prose(seed, 12), with_typo(shared[seed % 3]), footers[seed % 4], prose(seed, 12)])
-        for seed in range(36)
+        "\n".join([prose(doc, 12), with_typo(shared[doc % 3]), footers[doc % 4], prose(doc, 12)])
+        for doc in range(36)
     ]
 
 
@@ -111,7 +111,8 @@ def test_odd_rows(spark):
     docs = with_clashing(docs, "line", "place", "doc", "removed_lines")
     cleaned = dedup_lines(docs)
     assert cleaned.columns == docs.columns
-    assert sorted(((row.doc_id, row.text, row.removed_lines) for row in cleaned.collect()), key=str) == [
+    found = cleaned.select("doc_id", "text", "removed_lines").collect()
+    assert sorted(map(tuple, found), key=str) == [
         (1, None, 0),
         (2, "", 0),
         (3, "a b\n", 1),

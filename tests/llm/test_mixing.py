@@ -32,7 +32,10 @@ def plain_targets(sizes: dict, weights: dict) -> dict:
 
 
 @settings(deadline=None, max_examples=200, database=None)
-@given(st.dictionaries(st.integers(1, 9000), st.integers(1, 5), min_size=1, max_size=4), st.floats(0, 1))
+@given(
+    histogram=st.dictionaries(st.integers(1, 9000), st.integers(1, 5), min_size=1, max_size=4),
+    share=st.floats(0, 1),
+)
 def test_no_choice_comes_nearer_the_budget(histogram, share):
     lengths, counts = np.array([*histogram]), np.array([*histogram.values()])
     budget = int(share * (lengths @ counts))

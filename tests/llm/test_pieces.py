@@ -11,7 +11,8 @@ from sentencepiece import SentencePieceProcessor
 from kitsplit.llm import packing, pieces
 from tests.llm.made_up import documents, prose, table, with_clashing
 
-ODD_TEXTS = [None, "", " ", "  ", "a ", " a", "▁", "a▁▁ b", "a\nb\r\n\tc", "<s></s>", "\x00😀", "日本語"]
+ODD_TEXTS = [None, "", " ", "  ", "a ", " a", "▁", "a▁▁ b"]
+ODD_TEXTS += ["a\nb\r\n\tc", "<s></s>", "\x00😀", "日本語"]
 
 
 @pytest.fixture(scope="module")
@@ -60,6 +61,6 @@ def test_a_model_whose_pieces_cross_words_is_refused(spark, model):
 def test_packing_round_trips():
     for numbers in ([], [0, 254, 255, 256, 70_000, 2**32 - 1]):
         assert packing.unpack_numbers(packing.pack_numbers(np.array(numbers))).tolist() == numbers
-    strings, lists = pa.array([b"x", b"", b"\xff" * 300]), pa.array([[9], [], [1, 31_999]])
-    assert packing.unpack_strings(packing.pack_strings(strings[1:])).tolist() == strings[1:].tolist()
-    assert packing.unpack_lists(packing.pack_lists(lists[1:])).tolist() == lists[1:].tolist()
+    strings, lists = pa.array([b"x", b"", b"\xff" * 300])[1:], pa.array([[9], [], [1, 31_999]])[1:]
+    assert packing.unpack_strings(packing.pack_strings(strings)).tolist() == strings.tolist()
+    assert packing.unpack_lists(packing.pack_lists(lists)).tolist() == lists.tolist()

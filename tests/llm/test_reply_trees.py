@@ -30,7 +30,8 @@ def test_escaping_hides_every_control_string_and_can_be_undone(spark):
     draw = random.Random(0)
     texts = ["a < b \\ [c]", *("".join(draw.choices(parts, k=6)) for _ in range(2000))]
     escaped = TEMPLATE.escape(F.col("text"))
-    rows = table(spark, zip(texts), "text string").select(escaped, TEMPLATE.unescape(escaped)).collect()
+    given = table(spark, zip(texts), "text string")
+    rows = given.select(escaped, TEMPLATE.unescape(escaped)).collect()
     assert rows[0][0] == texts[0]
     assert [restored for _, restored in rows] == texts
     assert not any(control in safe for safe, _ in rows for control in controls)
@@ -81,7 +82,8 @@ def test_plain_conversations_keep_every_row_in_order_without_python(spark):
     said = [("assistant" if at % 2 else "user", f"turn {at}") for at in range(70)]
     rows = [(1, 3 * at - 9, *turn) for at, turn in enumerate(said)]
     long = "long " * 300_000
-    rows += [(2, None, "user", "last"), (2, 0, "user", "b"), (2, 0, "user", "a"), (2, 1, "tool", long)]
+    rows += [(2, None, "user", "last"), (2, 0, "user", "b"), (2, 0, "user", "a")]
+    rows.append((2, 1, "tool", long))
     turns = table(spark, reversed(rows), "conv_id long, turn long, role string, text string")
     formatted = format_reply_trees(*chain_turns(turns))
     assert not any(word in plan_of(formatted) for word in ("Python", "Arrow", "Pandas"))

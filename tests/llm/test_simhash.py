@@ -10,7 +10,14 @@ import xxhash
 
 from kitsplit.llm.hamming import majority_bits
 from kitsplit.llm.simhash import close_fingerprints, drop_near_duplicates, simhash_groups
-from tests.llm.made_up import documents, in_small_blocks, least_reachable, prose, table, with_clashing
+from tests.llm.made_up import (
+    documents,
+    in_small_blocks,
+    least_reachable,
+    prose,
+    table,
+    with_clashing,
+)
 
 ALL_BITS = (1 << 64) - 1
 
@@ -41,25 +48,28 @@ def test_votes_are_counted_right_in_groups_of_any_size():
 
 def test_groups_match_all_pairs(spark):
     odd = [None, "", " \t\n", "One", "ONE", "one Two", "Ä b\x1cc d e", "ä b\x1cc d e"]
-    texts = [*odd, *near_copies(40), *[prose(seed % 15, 40) for seed in range(20)], prose(2, 20_000)]
+    texts = [*odd, *near_copies(40), *[prose(at % 15, 40) for at in range(20)], prose(2, 20_000)]
     prints = dict(enumerate(map(plain_simhash, texts)))
     links = [(a, b) for a, b in combinations(prints, 2) if (prints[a] ^ prints[b]).bit_count() <= 2]
     assert any(prints[a] != prints[b] for a, b in links)
 
-    found = simhash_groups(with_clashing(documents(spark, enumerate(texts)), "fingerprint")).collect()
+    docs = with_clashing(documents(spark, enumerate(texts)), "fingerprint")
+    found = simhash_groups(docs).collect()
     assert {row.doc_id: row.fingerprint & ALL_BITS for row in found} == prints
     assert {row.doc_id: row.component_id for row in found} == least_reachable(prints, links)
 
 
 @pytest.mark.parametrize("distance, claimed_count", [(1, 100), (2, 10**12), (3, 100)])
-def test_the_index_reports_every_close_pair_once_even_in_crowded_lists(spark, distance, claimed_count):
+def test_every_close_pair_is_reported_once_even_in_crowded_lists(spark, distance, claimed_count):
     draw = random.Random(distance)
     centres = [draw.getrandbits(64) for _ in range(3)]
     flips = [sum(1 << 5 * bit + 3 for bit in draw.sample(range(13), at % 3)) for at in range(120)]
     prints = sorted({(draw.choice(centres) ^ flip) - (1 << 63) for flip in flips})
-    expected = [(a, b) for a, b in combinations(prints, 2) if ((a ^ b) & ALL_BITS).bit_count() <= distance]
+    pairs = combinations(prints, 2)
+    expected = [(a, b) for a, b in pairs if ((a ^ b) & ALL_BITS).bit_count() <= distance]
     rows = table(in_small_blocks(spark), zip(prints), "fingerprint long")
-    assert sorted(map(tuple, close_fingerprints(rows, claimed_count, distance).collect())) == expected
+    found = close_fingerprints(rows, claimed_count, distance).collect()
+    assert sorted(map(tuple, found)) == expected
 
 
 def test_one_row_of_each_group_stays_whatever_the_ids(spark):
@@ -69,7 +79,8 @@ def test_one_row_of_each_group_stays_whatever_the_ids(spark):
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     expected = [(5, first), (7, second), (8, ""), (None, third)]
-    assert sorted(map(tuple, kept.collect()), key=str) == [(*row, *["mine"] * 3) for row in expected]
+    found = sorted(map(tuple, kept.collect()), key=str)
+    assert found == [(*row, *["mine"] * 3) for row in expected]
 
 
 def test_an_empty_table_has_no_groups(spark):

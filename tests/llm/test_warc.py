@@ -34,7 +34,8 @@ def record(kind: str, own_id: str | None, *concurrent_to: str) -> bytes:
 def test_pages_come_back_as_captures(spark, tmp_path):
     rows = [*PAGES, PAGES[0], (None, "https://example.org/none", "<p>same</p>")]
     folder = tmp_path / "archives"
-    warc.write_archives(with_clashing(table(spark, rows, SCHEMA), "payload", "content"), str(folder))
+    pages = with_clashing(table(spark, rows, SCHEMA), "payload", "content")
+    warc.write_archives(pages, str(folder))
     unzipped = b"".join(gzip.decompress(file.read_bytes()) for file in folder.glob("part-*"))
     assert unzipped.count(b"\r\nWARC-Type: ") == 3 * len(rows)
 
@@ -102,6 +103,7 @@ def test_no_pages_give_no_captures(spark, tmp_path):
 
 def test_damage_is_reported():
     whole = record("response", "<a>")
-    for damaged in (whole[:-5], gzip.compress(whole)[:-9], b"<html>", whole.replace(b": 2", b": x")):
+    cut_short = [whole[:-5], gzip.compress(whole)[:-9]]
+    for damaged in (*cut_short, b"<html>", whole.replace(b": 2", b": x")):
         with pytest.raises(warc_format.DamagedArchive):
             list(warc_format.parse_records(damaged))
