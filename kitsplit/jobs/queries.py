@@ -28,7 +28,7 @@ from kitsplit.plans.queries import ACCOUNT, FILEDATE
 from kitsplit.session import cloned
 from kitsplit.sources.inputs import Catalogue, Inputs
 from kitsplit.sources.scratch import materialize
-from kitsplit.sources.tables import ARCHIVE, CATALOGUE_TABLES, SALES, STORED_SALES
+from kitsplit.sources.tables import ARCHIVE, CATALOGUE_TABLES, PARTNER_SALES, SALES, STORED_SALES
 from kitsplit.sources.warehouse import Warehouse
 
 _ALL_TABLES = (STORED_SALES, ARCHIVE, *CATALOGUE_TABLES)
@@ -56,7 +56,12 @@ def _with_lineage(call: Outcome) -> DataFrame:
 
 
 def breakout_other_sales_table(
-    spark: SparkSession, data_dir: str, table: str = "distributor_sales", distributor_id: int = 311
+    spark: SparkSession,
+    data_dir: str,
+    table: str = PARTNER_SALES.name,
+    distributor_id: int = 311,
+    filedate: datetime.date = datetime.date(2023, 6, 30),
+    account: str = ACCOUNT,
 ) -> DataFrame:
     """One call on another distributor's sales table, in its own warehouse with its own archive.
 
@@ -66,9 +71,9 @@ def breakout_other_sales_table(
     shared = Catalogue.stored_in(inputs.working_copy(*CATALOGUE_TABLES).snapshot())
     theirs = inputs.working_copy()
     with theirs.transaction() as txn:
-        txn.attach(STORED_SALES.named(table), inputs.path(SALES))
+        txn.attach(STORED_SALES.named(table), inputs.path(SALES.named(table)))
     options = Options(sales_table=table, catalogue=shared, distributor_id=distributor_id)
-    return _with_lineage(break_out_batch(theirs, FILEDATE, ACCOUNT, options))
+    return _with_lineage(break_out_batch(theirs, filedate, account, options))
 
 
 def replaced_rows(

@@ -115,6 +115,9 @@ SALES = Table(
     defaults={"createdate": NOW, "createuser": USER},
 )
 
+# The sales of a second distributor, with keys of their own.
+PARTNER_SALES = SALES.named("partner_sales")
+
 # In a warehouse, each child also names its parent. The column is null on all other rows.
 STORED_SALES = SALES.plus(source_recordseq=BIGINT)
 

@@ -15,6 +15,7 @@ import pyarrow.parquet as pq
 # Per table: the columns that identify a row, further ones that are never null, and the hot ones.
 _TABLES = {
     "storefront_sales": (["recordseq"], [], ["order_id"]),
+    "partner_sales": (["recordseq"], [], []),
     "bundle": (["bundle_id"], [], ["bundle_name"]),
     "bundle_item": (["bundle_item_id"], [], ["bundle_item_upc"]),
     "bundle_distributor": ([], [], []),

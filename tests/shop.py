@@ -21,6 +21,7 @@ from kitsplit.sources.tables import (
     EXPORT_LINES,
     ITEMS,
     LISTINGS,
+    PARTNER_SALES,
     REQUESTS,
     SALES,
     SALES_LINE,
@@ -157,6 +158,7 @@ class Shop(Inputs):
         """Write the default tables, or the given `sales`, `bundles`, `items` and so on."""
         defaults = {
             "sales": (SALES, [sale()]),
+            "partner_sales": (PARTNER_SALES, []),
             "bundles": (BUNDLES, [bundle()]),
             "items": (ITEMS, items_of(1, PRICES)),
             "listings": (LISTINGS, [listing()]),
