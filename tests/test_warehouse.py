@@ -4,6 +4,7 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
@@ -135,7 +136,8 @@ def test_views_follow_the_commits_of_other_sessions(spark, shop):
 
     with warehouse.transaction() as txn:
         txn.attach(ITEMS, shop.path(LISTINGS))
-    with pytest.raises(PySparkException, match="define its views again"):
+    # If several stages meet the error at once, Spark passes it on unconverted.
+    with pytest.raises((PySparkException, Py4JJavaError), match="define its views again"):
         reader.table("bundle_lines").collect()
 
 
