@@ -198,7 +198,8 @@ def _around_heads(suspects: DataFrame, min_similarity: float) -> tuple[DataFrame
         F.expr("min_by(struct(id, line), struct(-variants, place)) AS head")
     )
     members, measured = materialize_measured(
-        lookup(suspects, heads, ["family"], spread_by=["id"])
+        StoredTable(heads)
+        .attach(suspects, ["family"], spread_by=["id"])
         .withColumn("stray", ~_similar("line", "head.line", min_similarity))
         .withColumn("cluster", F.expr("if(stray, id, head.id)"))
         .drop("head"),
