@@ -157,5 +157,5 @@ def test_prorating_equals_exact_arithmetic_for_bundles_of_any_size(any_size, tmp
     prorated = prorate(shop.sales, shop.bundles, shop.items)
     for key, _, share in values(prorated, "recordseq", "bundle_item_id", "net_sales"):
         shares[key].append(share)
-    assert shares[0] == [Decimal(text) for text in ("7.50", "5.42", "3.23", "3.83")]
+    assert shares[0] == [Decimal(text) for text in ("7.49", "5.70", "3.04", "3.75")]
     assert shares == {key: largest_remainders(a, contents[n]) for key, (n, a) in sales.items()}

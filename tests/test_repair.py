@@ -99,7 +99,8 @@ def test_undoing_calls_gives_back_the_sales_exactly(shop, calls, children_name_p
         forget_parents(warehouse)
 
     report = undo_calls(warehouse)
-    alike = "restored" if children_name_parents else "restored_by_guess"
+    # The children of a second call name only the first call's children, which are gone.
+    alike = "restored" if children_name_parents and calls == 1 else "restored_by_guess"
     actions = values(report.where("action != 'item_row'"), "recordseq", "action")
     assert actions == [(1, alike), (2, alike), (3, "restored")]
     assert values(warehouse.read(SALES.name).drop("source_recordseq")) == values(shop.sales)
