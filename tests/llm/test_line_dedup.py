@@ -87,6 +87,15 @@ def test_a_fingerprint_does_not_depend_on_neighbouring_lines():
     assert line_fingerprints(pa.array(lines)).tolist() == alone
 
 
+@pytest.mark.parametrize(("length", "least_share"), [(100, 0.6), (200, 0.85), (400, 0.95)])
+def test_a_typo_seldom_moves_a_fingerprint_out_of_reach(length, least_share):
+    lines = [prose(seed, length, "bb")[:length] for seed in range(500)]
+    typos = [f"{line[: length // 2]}x{line[length // 2 + 1 :]}" for line in lines]
+    before, after = (line_fingerprints(pa.array(side)).view(np.uint64) for side in (lines, typos))
+    assert np.mean(np.bitwise_count(before ^ after) <= 3) >= least_share
+    assert np.bitwise_count(before[1:] ^ before[:-1]).min() > 3
+
+
 @pytest.mark.parametrize("count", [10, 10**6, 10**11])
 def test_some_mask_hides_any_three_differences(count):
     masks = pigeonhole_masks(count, 3)
@@ -99,7 +108,7 @@ def test_the_result_matches_all_pairs(spark, session):
     texts = corpus()
     expected = plain_dedup(texts)
     with_typos = [line for text in expected for line in text.split("\n") if len(line) > 200]
-    assert 3 <= len(with_typos) <= len(texts) // 2
+    assert 3 <= len(with_typos) <= 4
     found = dedup_lines(documents(session(spark), enumerate(texts))).orderBy("doc_id").collect()
     assert [row.text for row in found] == expected
 
