@@ -2,16 +2,16 @@
 
 A message has a `conv_id`, a `message_id` within it, the `parent_id` it replies to, a `score`, a
 `role` and a `text`. Paths are found by self-joins on the ids alone, each of which doubles their
-length; texts are joined in once, at the end. Everything is a built-in Spark operation.
+length; texts are shuffled once, at the end. Everything is a built-in Spark operation.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kitsplit.llm.chat_template import ChatTemplate
 from kitsplit.llm.columns import text_or_empty
 from kitsplit.operators.groups import Groups, earlier_rows
-from kitsplit.operators.skew import lookup
+from kitsplit.operators.skew import HotKeys, lookup
 from kitsplit.sources.scratch import materialize, materialize_measured
 
 
@@ -56,7 +56,13 @@ def format_reply_trees(
         text_or_empty("role").alias("role"),
         text_or_empty("text").alias("text"),
     )
-    return _render(lookup(steps, said, ["node"], spread_by=["leaf"]), template)
+    steps, said = (rows.select("*", "node.conv_id") for rows in (steps, said))
+    huge = HotKeys(steps.select("conv_id").union(said.select("conv_id")), ["conv_id"])
+    if not huge:
+        return _render(_turns_by_conversation(steps, said), template)
+    (huge_steps, steps), (huge_said, said) = huge.separate(materialize(steps)), huge.separate(said)
+    ordinary = _render(_turns_by_conversation(steps, said), template)
+    return ordinary.union(_render(_turns_by_branch(huge_steps, huge_said), template))
 
 
 def _node(message_id: str) -> Column:
@@ -118,13 +124,29 @@ def _ranked(steps: DataFrame) -> DataFrame:
     return ranked.select("leaf", "rank", "score")
 
 
+def _turns_by_conversation(steps: DataFrame, said: DataFrame) -> DataFrame:
+    """Each step with what was said there. One shuffle serves both this and the rendering."""
+    places = steps.selectExpr("conv_id", "node", "struct(leaf, height, rank, score) AS place")
+    return (
+        places.unionByName(said, allowMissingColumns=True)
+        .repartition("conv_id")
+        .withColumn("places", F.collect_list("place").over(Window.partitionBy("conv_id", "node")))
+        .where("place IS NULL")
+        .select("conv_id", "role", "text", F.inline("places"))
+    )
+
+
+def _turns_by_branch(steps: DataFrame, said: DataFrame) -> DataFrame:
+    """The same for trees too large for one task, at the price of a second shuffle."""
+    turns = lookup(steps, said.drop("conv_id"), ["node"], spread_by=["leaf"])
+    return turns.repartition("conv_id", "leaf")
+
+
 def _render(turns: DataFrame, template: ChatTemplate) -> DataFrame:
     header, body = template.header(F.col("role")), template.escape(F.col("text"))
-    before = earlier_rows(["leaf"], [F.desc("height"), "role", "text"])
-    placed = (
-        turns.repartition("leaf")
-        .withColumn("marked", F.concat(header, body, F.lit(template.end)))
-        .withColumn("offset", F.coalesce(F.sum(F.octet_length("marked")).over(before), F.lit(0)))
+    before = earlier_rows(["conv_id", "leaf"], [F.desc("height"), "role", "text"])
+    placed = turns.withColumn("marked", F.concat(header, body, F.lit(template.end))).withColumn(
+        "offset", F.coalesce(F.sum(F.octet_length("marked")).over(before), F.lit(0))
     )
     offset = F.col("offset").cast("int")
     span = F.struct(
@@ -134,11 +156,11 @@ def _render(turns: DataFrame, template: ChatTemplate) -> DataFrame:
     trained = F.when(F.col("role") == template.trained_role, span)
     in_order = F.sort_array(F.collect_list(F.struct("offset", "marked")))
     return (
-        placed.groupBy("leaf", "rank", "score")
+        placed.groupBy("conv_id", "leaf", "rank", "score")
         .agg(
             F.count("*").alias("n_turns"),
             F.array_join(in_order["marked"], "").alias("text"),
             F.sort_array(F.collect_list(trained)).alias("loss_spans"),
         )
-        .selectExpr("leaf.conv_id", "leaf.id AS leaf_id", "* EXCEPT (leaf)")
+        .selectExpr("conv_id", "leaf.id AS leaf_id", "* EXCEPT (conv_id, leaf)")
     )

@@ -2,6 +2,7 @@
 
 import math
 import random
+import re
 from statistics import mean
 
 import pytest
@@ -11,6 +12,7 @@ from kitsplit.llm.chat_template import ChatTemplate
 from kitsplit.llm.reply_trees import chain_turns, format_reply_trees
 from tests.compare import plan_of
 from tests.llm.made_up import table, with_clashing
+from tests.shop import as_if_large
 
 MESSAGES = "conv_id long, message_id long, parent_id long, score double, role string, text string"
 TEMPLATE = ChatTemplate()
@@ -60,6 +62,23 @@ def test_all_branches_in_the_order_of_their_scores(any_size):
     assert read_back(format_reply_trees(table(any_size, rows, MESSAGES), branches=None)) == expected
 
 
+def test_texts_are_shuffled_once(spark, capsys):
+    rows = [(1, 1, None, 0.0, "user", "a"), (1, 2, 1, 0.0, "assistant", "b")]
+    format_reply_trees(table(spark, rows, MESSAGES)).explain("formatted")
+    shuffled = re.findall(r"\d\) Exchange\nInput.*", capsys.readouterr().out)
+    assert sum("text#" in columns or "marked#" in columns for columns in shuffled) == 1
+
+
+def test_a_huge_tree_beside_small_ones(spark):
+    rows = [(conv_id, 0, None, 0.0, "user", "q") for conv_id in (None, 1, 2)]
+    rows += [(None, at, 0, float(at), "assistant", f"a{at}") for at in range(1, 400)]
+    formatted = format_reply_trees(table(as_if_large(spark), rows, MESSAGES), branches=2)
+    assert read_back(formatted) == [
+        *[(None, [("user", "q"), ("assistant", best)], [best]) for best in ("a399", "a398")],
+        *[(conv_id, [("user", "q")], []) for conv_id in (1, 2)],
+    ]
+
+
 def test_odd_trees(spark):
     rows = [
         (None, 1, 99, None, None, None),
