@@ -30,9 +30,11 @@ def slices_of(values: pa.Array, size: int = SLICE_SIZE) -> Iterator[slice]:
     return (slice(start, end) for start, end in pairwise([0, *cuts.tolist(), len(values)]))
 
 
-def in_slices(work: Callable[[pa.Array], pa.Array], values: pa.Array) -> pa.Array:
+def in_slices(
+    work: Callable[[pa.Array], pa.Array], values: pa.Array, size: int = SLICE_SIZE
+) -> pa.Array:
     """Apply a row-wise function a slice at a time, which bounds the memory it needs."""
-    return pa.concat_arrays([work(values[rows]) for rows in slices_of(values)])
+    return pa.concat_arrays([work(values[rows]) for rows in slices_of(values, size)])
 
 
 def release_memory() -> None:

@@ -1,5 +1,7 @@
 """An exact test of Levenshtein distance whose cost follows the distance, not the length."""
 
+from itertools import zip_longest
+
 import numpy as np
 
 # Diagonals advance together while more than this many still match, and then one by one.
@@ -14,6 +16,8 @@ def within_edits(first: str, second: str, limit: int) -> bool:
     """
     if abs(len(first) - len(second)) > limit:
         return False
+    if _word_edits(first, second) <= limit:
+        return True
     a, b = (np.frombuffer(text.encode("utf-32-le"), np.int32) for text in (first, second))
     same_end = _common_run(a[::-1], b[::-1])
     rows, columns = len(a) - same_end, len(b) - same_end
@@ -34,6 +38,13 @@ def within_edits(first: str, second: str, limit: int) -> bool:
     return False
 
 
+def _word_edits(first: str, second: str) -> int:
+    """A quick upper bound of the distance: the cost of retyping each word that is not in place."""
+    pairs = zip_longest(first.split(" "), second.split(" "), fillvalue="")
+    retyped = sum(max(len(a), len(b)) for a, b in pairs if a != b)
+    return retyped + abs(first.count(" ") - second.count(" "))
+
+
 def _advance(a: np.ndarray, b: np.ndarray, diagonals: np.ndarray, reach: np.ndarray) -> None:
     """Move each diagonal's `reach` past the characters that match there."""
     moving = np.flatnonzero(a[reach] == b[reach + diagonals])

@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kitsplit.llm.batches import byte_grams, bytes_of, in_slices, sizes_of
+from kitsplit.llm.batches import bytes_of, cut_bytes, in_slices, offsets_of, sizes_of
 from kitsplit.llm.columns import document_key, let, private_name, text_or_empty
 from kitsplit.llm.edit_distance import within_edits
 from kitsplit.llm.hamming import majority_bits, mask_array, mask_of, meet, post
@@ -27,13 +27,16 @@ from kitsplit.operators.skew import StoredTable, lookup
 from kitsplit.sources.scratch import materialize, materialize_counted, materialize_measured
 
 _GRAM_BYTES = 4
-# Anything between words other than a single space.
-_SEPARATORS = r"[^\pL\pM\pN]{2,}|[^\pL\pM\pN ]"
-# The multipliers of the SplitMix64 finaliser, each with the shift that precedes it.
-_SCRAMBLE = ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB))
+# What stands between words. The ASCII part is too frequent for a pattern, and has a byte table.
+_WIDE_SEPARATORS = r"[^\pL\pM\pN\x00-\x7F]+"
+_ASCII_SEPARATORS = bytes(at if at > 127 or chr(at).isalnum() else ord(" ") for at in range(256))
+# Compiling that pattern takes as long as searching a megabyte, so it gets larger slices.
+_NORMALISED_AT_ONCE = 1 << 21
+# The multipliers of the MurmurHash3 and SplitMix64 finalisers.
+_MIX_32 = np.array([0x85EBCA6B, 0xC2B2AE35], np.uint32)
+_MIX_64 = np.array([0xBF58476D1CE4E5B9, 0x94D049BB133111EB], np.uint64)
 # A heavy vote takes 16 bits of a run's hash: 6 choose its position, and 10 one of these weights.
-_HEAVY_VOTES = 2
-_HEAVY_WEIGHTS = np.ldexp([[1.0], [-1.0]], np.arange(512)).ravel()
+_HEAVY_WEIGHTS = np.ldexp([[1.0], [-1.0]], 3 * np.arange(-256, 256)).ravel()
 
 
 def dedup_lines(docs: DataFrame, max_distance: int = 3, min_similarity: float = 0.8) -> DataFrame:
@@ -71,35 +74,23 @@ def dedup_lines(docs: DataFrame, max_distance: int = 3, min_similarity: float =
 
 def normalise(lines: pa.Array) -> pa.Array:
     """The words of each line in lower case, joined by single spaces."""
-    spaced = pc.replace_substring_regex(pc.utf8_lower(lines), _SEPARATORS, " ")
-    return pc.ascii_trim(spaced, " ")
+    return in_slices(_normalise_slice, lines, _NORMALISED_AT_ONCE)
 
 
 def line_fingerprints(normalised: pa.Array) -> np.ndarray:
-    """The weighted SimHash of each line's set of 4-byte runs.
+    """The weighted SimHash of each line's 4-byte runs.
 
-    Each run counts once, or the common ones would give all long lines of a language one value.
-    It votes on every bit, and on two of them with a heavy weight. With equal votes alone, many
+    A run votes on every bit, and on two of them with a heavy weight. With equal votes alone, many
     bits are won so narrowly that one typo turns them: a line of 200 characters then stays within
-    3 bits of its original in four cases of ten, and with the weights in over nine.
+    3 bits of its original in four cases of ten, and with the weights in over nine. The weights are
+    so far apart that common runs do not give all long lines of a language one value.
     """
-    # 0xFF occurs in no text. It keeps the lines apart and gives the shortest ones a run.
-    start, glue = (pa.scalar(part, pa.large_binary()) for part in (b"\xff" * 3, b""))
-    padded = pc.binary_join_element_wise(start, normalised.cast(pa.large_binary()), glue)
-    data = bytes_of(padded)
-    grams = byte_grams(data, _GRAM_BYTES)[data[_GRAM_BYTES - 1 :] != 0xFF]
-
-    line_marks = np.arange(len(normalised) + 1, dtype=np.uint64) << 32
-    marked = np.sort(np.repeat(line_marks[:-1], sizes_of(normalised)) | grams)
-    marked = np.concatenate([marked[:1], marked[1:][marked[1:] != marked[:-1]]])
-    hashes = marked & 0xFFFFFFFF
-    for shift, multiplier in _SCRAMBLE:
-        hashes ^= hashes >> shift
-        hashes *= multiplier
-    hashes ^= hashes >> 31
-    sizes = np.diff(np.searchsorted(marked, line_marks))
-    won, tied = _heavy_votes(hashes, sizes)
-    return won | tied & majority_bits(hashes, sizes)
+    fingerprints, tied = _heavy_votes(*_run_hashes(normalised, _MIX_32))
+    # The light votes count only where the heavy ones are tied, which is rare in a long line.
+    undecided = np.flatnonzero(tied)
+    light = majority_bits(*_run_hashes(normalised.take(undecided), _MIX_64))
+    fingerprints[undecided] |= tied[undecided] & light
+    return np.where(sizes_of(normalised), fingerprints, 0)
 
 
 def pigeonhole_masks(count: int, max_distance: int) -> list[int]:
@@ -118,12 +109,36 @@ def pigeonhole_masks(count: int, max_distance: int) -> list[int]:
     ]
 
 
+def _normalise_slice(lines: pa.Array) -> pa.Array:
+    lines = pc.replace_substring_regex(pc.utf8_lower(lines), _WIDE_SEPARATORS, " ")
+    data = np.frombuffer(bytes_of(lines).tobytes().translate(_ASCII_SEPARATORS), np.uint8)
+    spaces = data == ord(" ")
+    surplus = np.flatnonzero(spaces[1:] & spaces[:-1])
+    offsets = offsets_of(sizes_of(lines))
+    spaced = cut_bytes(np.delete(data, surplus), offsets - np.searchsorted(surplus, offsets))
+    return pc.ascii_trim(spaced.view(pa.large_string()), " ")
+
+
+def _run_hashes(lines: pa.Array, multipliers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A hash of every run of bytes that overlaps a line, and how many each line has."""
+    # 0xFF occurs in no text. It keeps the lines apart and gives the shortest ones a run.
+    gap = b"\xff" * (_GRAM_BYTES - 1)
+    end, glue = (pa.scalar(part, pa.large_binary()) for part in (gap, b""))
+    padded = pc.binary_join_element_wise(lines.cast(pa.large_binary()), end, glue)
+    data, sizes = gap + bytes_of(padded).tobytes(), sizes_of(padded)
+    hashes = np.ndarray(sizes.sum(), f"<u{_GRAM_BYTES}", data, strides=1).astype(multipliers.dtype)
+    for multiplier in multipliers:
+        hashes *= multiplier
+        hashes ^= hashes >> 4 * hashes.itemsize
+    return hashes, sizes
+
+
 def _heavy_votes(hashes: np.ndarray, sizes: np.ndarray) -> list[np.ndarray]:
-    """For consecutive groups of hashes, the bits that heavy votes win, and those left tied."""
-    sums = np.zeros(64 * len(sizes))
-    first_bits = np.repeat(np.arange(0, len(sums), 64), sizes)
-    for votes in hashes.view(np.uint16).reshape(-1, 4).T[:_HEAVY_VOTES]:
-        sums += np.bincount(first_bits + (votes & 63), _HEAVY_WEIGHTS.take(votes >> 6), len(sums))
+    """For consecutive groups of 32-bit hashes, the bits that heavy votes win, and those tied."""
+    votes = hashes.view(np.uint16)
+    positions = np.repeat(64 * np.arange(len(sizes)), 2 * sizes)
+    positions += votes & 63
+    sums = np.bincount(positions, _HEAVY_WEIGHTS[votes >> 6], 64 * len(sizes))
     return [np.packbits(bits, bitorder="little").view(np.int64) for bits in (sums > 0, sums == 0)]
 
 
@@ -139,8 +154,7 @@ def _lines(docs: DataFrame) -> DataFrame:
 def _signature(line: str) -> Column:
     """The `fingerprint` and exact `digest` of the normalised line; null if nothing is left."""
 
-    def of_slice(lines: pa.Array) -> pa.Array:
-        normalised = normalise(lines)
+    def of_slice(normalised: pa.Array) -> pa.Array:
         digests = map(xxhash.xxh3_64_intdigest, normalised.cast(pa.large_binary()).to_pylist())
         fields = [line_fingerprints(normalised), np.fromiter(digests, np.uint64).view(np.int64)]
         blank = pa.array(sizes_of(normalised) == 0)
@@ -148,7 +162,7 @@ def _signature(line: str) -> Column:
 
     @F.arrow_udf("fingerprint long, digest long")
     def sign_lines(lines: pa.Array) -> pa.Array:
-        return in_slices(of_slice, lines)
+        return in_slices(of_slice, normalise(lines))
 
     return sign_lines(line)
 

@@ -63,7 +63,7 @@ def corpus() -> list[str]:
 
 
 @settings(deadline=None, max_examples=400, database=None)
-@given(st.text("abé", max_size=14), st.text("abé", max_size=14))
+@given(st.text("abé ", max_size=14), st.text("abé ", max_size=14))
 def test_the_edit_check_is_exact(first, second):
     distance = edit_distance(first, second)
     assert within_edits(first, second, distance)
@@ -81,6 +81,13 @@ def test_normalising_keeps_only_words():
     assert normalise(lines).to_pylist() == ["über all 2 mal", "", "", "日本語"]
 
 
+@settings(deadline=None, max_examples=200, database=None)
+@given(st.lists(st.text("aÉ1 ,_—\t\0", max_size=6), max_size=6))
+def test_normalising_keeps_neighbouring_lines_apart(lines):
+    expected = [" ".join(re.findall(r"[^\W_]+", line.lower())) for line in lines]
+    assert normalise(pa.array(lines, pa.string())).to_pylist() == expected
+
+
 def test_a_fingerprint_does_not_depend_on_neighbouring_lines():
     lines = ["a", "", prose(0, 400), "ab", prose(1, 5)]
     alone = [line_fingerprints(pa.array([line]))[0] for line in lines]
