@@ -4,6 +4,7 @@ A node's density is its characters per tag, raised the less of it is links. The
 children's densities have the greatest sum is the heart of the content. The lowest density on the
 path from there to the body is the threshold: each branch that stays at or above it adds its own
 subtree of greatest sum, so content that is split over several containers is found too.
+Where the page marks its content, the heart is sought there, as a long discussion can outweigh it.
 Within a chosen subtree, only lists of links below the threshold are dropped.
 """
 
@@ -56,7 +57,7 @@ def main_text(html: str) -> str:
     sizes = subtree_sizes(nodes)
     density = [composite_density(size, sizes[0]) for size in sizes]
     best = _greatest_sums(nodes, density)
-    path = [best[0]]
+    path = [best[_search_area(nodes, sizes)]]
     while path[-1]:
         path.append(nodes[path[-1]].parent)
     threshold = min(density[index] for index in path)
@@ -98,6 +99,19 @@ def composite_density(size: Size, body: Size) -> float:
     return chars / tags * math.log(chars / (link_chars or 1) * tags / (size.links or 1), base)
 
 
+def _search_area(nodes: list[Node], sizes: list[Size]) -> int:
+    """The page's one article with a headline and more, else its one main element, else the body."""
+    article_of = [0] * len(nodes)
+    marked = {"h1": set(), "main": set()}
+    for index, node in enumerate(nodes):
+        article = article_of[index] = index if node.tag == "article" else article_of[node.parent]
+        if node.tag == "h1" and article and sizes[article].chars > sizes[index].chars:
+            marked["h1"].add(article)
+        elif node.tag == "main" and sizes[index].chars:
+            marked["main"].add(index)
+    return next((found.pop() for found in marked.values() if len(found) == 1), 0)
+
+
 def _greatest_sums(nodes: list[Node], density: list[float]) -> list[int]:
     """For each node, the node in its subtree whose children's densities add up to most."""
     sums, best = [0.0] * len(nodes), [None] * len(nodes)

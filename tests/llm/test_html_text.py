@@ -49,6 +49,17 @@ def test_headlines_and_short_blocks_of_the_article_stay():
     assert main_text(page) == "\n".join(["Title", *BLOCKS, "Yes."])
 
 
+@pytest.mark.parametrize("tag", ["article", "main"])
+def test_a_long_unnamed_discussion_does_not_outweigh_the_marked_content(tag):
+    remarks = "".join(f"<div><p>{prose(seed, 80)}</p></div>" for seed in range(20, 60))
+    page = f"<{tag}><h1>Title</h1>{STORY}</{tag}><section>{remarks}</section>"
+    assert main_text(page) == "\n".join(["Title", *BLOCKS])
+
+
+def test_an_empty_main_element_hides_nothing():
+    assert main_text(f"<main></main><div>{STORY}</div>") == "\n".join(BLOCKS)
+
+
 def test_references_and_white_space():
     page = "<p> Fish &amp;amp; <i>ch</i>ips\n\t&lt;b&gt; &#233;&#x1F600; <a href=x>here</a>.</p>"
     assert main_text(page) == "Fish &amp; chips <b> é😀 here."
