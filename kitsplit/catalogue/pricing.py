@@ -8,7 +8,8 @@ from kitsplit.functions.sales import VARIANT, variant_key
 from kitsplit.functions.text import fold
 from kitsplit.operators.apportion import apportion, basis_of
 from kitsplit.operators.groups import Groups
-from kitsplit.operators.skew import lookup
+from kitsplit.operators.skew import HotKeys, lookup
+from kitsplit.session import HOT_KEY_ROWS, setting
 from kitsplit.sources.inputs import Catalogue
 
 ITEM_ID = ["bundle_item_id"]
@@ -67,11 +68,21 @@ def weighted_items(
 def per_listing(items: DataFrame, listings: DataFrame) -> DataFrame:
     """Each item once per listing of its bundle, whichever account that is for, with a `copy_no`.
 
-    Listings are counted first, so that the join is never many to many.
+    Listings are counted first, so that the join is never many to many. If some bundle has very
+    many, the copies are made in runs that are dealt out over the tasks.
     """
     counts = listings.groupBy("bundle_id").agg(F.count("*").alias("listings"))
-    copy_no = F.expr("explode(sequence(1, int(listings)))")
-    return join_bundles(items, counts).withColumn("copy_no", copy_no).drop("listings")
+    listed, numbers = join_bundles(items, counts), "1, int(listings)"
+    if HotKeys(listings, ["bundle_id"]):
+        spark = items.sparkSession
+        run = setting(spark, HOT_KEY_ROWS)
+        # A fixed number, or adaptive execution would merge the runs again for their few bytes.
+        tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        runs = listed.withColumn("first_no", F.expr(f"explode(sequence({numbers}, {run}))"))
+        listed = runs.repartition(tasks, *ITEM_ID, "first_no")
+        numbers = f"first_no, int(least(first_no + {run - 1}L, listings))"
+    copy_no = F.expr(f"explode(sequence({numbers}))")
+    return listed.withColumn("copy_no", copy_no).drop("listings", "first_no")
 
 
 def weighted_lines(catalogue: Catalogue) -> DataFrame:

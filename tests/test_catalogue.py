@@ -9,12 +9,27 @@ from pyspark.errors import PySparkException
 from kitsplit.catalogue.entries import price_history
 from kitsplit.catalogue.nesting import cycles, flattened_lines
 from kitsplit.catalogue.overlap import duplicates, near_duplicates
-from kitsplit.catalogue.pricing import weighted_items, weighted_lines, zero_total_bundles
+from kitsplit.catalogue.pricing import (
+    per_listing,
+    weighted_items,
+    weighted_lines,
+    zero_total_bundles,
+)
 from kitsplit.jobs.catalogue import apply_entries, load_additions
 from kitsplit.jobs.extend import UnknownBundle, add_items, add_listings, extend_bundles
 from kitsplit.jobs.install import define_views
 from kitsplit.sources.tables import CATALOGUE_TABLES, ENTRIES, ITEMS, LISTINGS
-from tests.shop import ITEM_NAMES, PRICES, bundle, entry, frame, items_of, listing, values
+from tests.shop import (
+    ITEM_NAMES,
+    PRICES,
+    as_if_large,
+    bundle,
+    entry,
+    frame,
+    items_of,
+    listing,
+    values,
+)
 
 
 def day(number: int) -> datetime.datetime:
@@ -49,6 +64,16 @@ def test_a_small_total_of_large_prices_is_not_taken_for_zero(shop):
     assert zero_total_bundles(shop.bundles, shop.items).isEmpty()
 
 
+def test_the_copies_of_a_much_listed_item_are_made_by_several_tasks(spark):
+    session = as_if_large(spark, hot_key_rows=7)
+    items = session.range(3).selectExpr("id AS bundle_id", "id AS bundle_item_id")
+    listings = session.range(102).selectExpr("id div 100 AS bundle_id")
+    lines = per_listing(items, listings).selectExpr("bundle_id", "copy_no", "spark_partition_id()")
+    rows = values(lines)
+    assert [row[:2] for row in rows] == [*((0, no) for no in range(1, 101)), (1, 1), (1, 2)]
+    assert len({task for bundle_id, _, task in rows if bundle_id == 0}) > 3
+
+
 def test_additions_load_once_whole_or_not_at_all(shop, caplog):
     overlong = entry(3, components=[{"item_name": "x" * 256}])
     entries = [entry(1, acct_omitted=True), entry(2, prices=[]), overlong, entry(4, "change")]
