@@ -12,7 +12,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kitsplit.operators.groups import Groups
 from kitsplit.operators.skew import lookup
 from kitsplit.session import HOT_KEY_ROWS, setting
 from kitsplit.sources.scratch import materialize, materialize_counted, materialize_measured
@@ -216,11 +215,15 @@ def _join_paths(edges: DataFrame, only_if_few: bool = False) -> DataFrame | None
             .groupBy("src", "dst", "steps", "passed")
             .agg(F.sum("paths").alias("paths"), F.sum("weight").alias("weight"))
         )
-        longer = Groups(longer, "src", "dst").totals(longer, ["passed"], ways=F.count("*"))
-        longer, most = materialize_measured(longer, steps=F.max("steps"), ways=F.max("ways"))
-        found, length = found.union(longer.drop("ways")), length * 2
+        longer, most = materialize_measured(longer, steps=F.max("steps"))
+        found, length = found.union(longer), length * 2
         if most["steps"] != length:
             return found
-        if only_if_few and (most["ways"] > _FEW_PATHS or length >= _SHORT_PATH):
+        if only_if_few and (length >= _SHORT_PATH or _most_ways(longer) > _FEW_PATHS):
             return None
         longest = longer.where(f"steps = {length}")
+
+
+def _most_ways(paths: DataFrame) -> int:
+    """The greatest number of rows between any two nodes."""
+    return paths.groupBy("src", "dst").count().agg(F.max("count")).first()[0]
