@@ -5,6 +5,8 @@ Everything here is a built-in Spark expression.
 
 import re
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -44,11 +46,15 @@ class ChatTemplate:
 
     def escape(self, text: Column) -> Column:
         """The text without any control string."""
-        return F.regexp_replace(text, f"({self._openers('*')})", r"$1\\")
+        escaped = F.regexp_replace(text, f"({self._openers('*')})", r"$1\\")
+        # Looking for a character is many times faster than trying the pattern at every place.
+        firsts = sorted({control[0] for control in self._controls})
+        return F.when(reduce(or_, map(text.contains, firsts)), escaped).otherwise(text)
 
     def unescape(self, text: Column) -> Column:
         """The inverse of `escape`."""
-        return F.regexp_replace(text, rf"({self._openers('+')})\\", "$1")
+        restored = F.regexp_replace(text, rf"({self._openers('+')})\\", "$1")
+        return F.when(text.contains("\\"), restored).otherwise(text)
 
     def header(self, role: Column) -> Column:
         """What stands before the text of a turn."""
