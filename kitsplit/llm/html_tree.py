@@ -5,10 +5,11 @@ names itself, by tag, role, class or id, is left out.
 """
 
 import re
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Collection
 from dataclasses import dataclass
-from html.parser import HTMLParser
+
+from kitsplit.llm.html_tokens import START, TEXT, tokens_of
 
 # Elements that start a new line.
 _BLOCKS = frozenset(
@@ -67,8 +68,13 @@ class Node:
 def parse_page(html: str) -> list[Node]:
     """The nodes in page order. The first is the body, and `parent` is an index into the list."""
     builder = _TreeBuilder()
-    builder.feed(html)
-    builder.close()
+    for kind, value, attributes in tokens_of(html):
+        if kind == TEXT:
+            builder.add_text(value)
+        elif kind == START:
+            builder.open(value, attributes)
+        else:
+            builder.close([value])
     builder.end_run()
     kept, new_index = builder.nodes[:1], {0: 0}
     for index, node in enumerate(builder.nodes[1:], 1):
@@ -78,31 +84,32 @@ def parse_page(html: str) -> list[Node]:
     return kept
 
 
-class _TreeBuilder(HTMLParser):
+class _TreeBuilder:
     """Forgives missing and stray end tags, and uses no recursion, so any depth will do."""
 
     def __init__(self):
-        super().__init__()
         self.nodes = [Node(0, "body")]
         # Per open element: its tag, the node that its text belongs to, and whether it is unseen.
         self._open = [("body", 0, False)]
-        self._open_tags = Counter()
+        # Per tag, where its elements stand in that list.
+        self._depths = defaultdict(list)
+        self._spared = set()
         self._pieces, self._link_chars, self._links = [], 0, 0
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+    def open(self, tag: str, attributes: dict[str, str]) -> None:
+        """Start an element, after ending those that it cannot stand in."""
         if tag in _IMPLIED_ENDS:
-            self._close(*_IMPLIED_ENDS[tag])
+            self.close(*_IMPLIED_ENDS[tag])
         if tag in _BLOCKS:
-            self._close({"p"}, _UNSEEN)
+            self.close({"p"}, _UNSEEN)
         _, node, unseen = self._open[-1]
         if not unseen and (tag in _BLOCKS or tag in ("br", "hr")):
             self.end_run()
         if tag in _EMPTY:
             return
-        named = {name: value or "" for name, value in attrs}
-        unseen = unseen or tag in _UNSEEN or _is_invisible(named)
-        in_content = bool(self._open_tags["article"] or self._open_tags["main"])
-        furniture = _is_furniture(tag, named, in_content)
+        unseen = unseen or tag in _UNSEEN or _is_invisible(attributes)
+        in_content = bool(self._depths["article"] or self._depths["main"])
+        furniture = _is_furniture(tag, attributes, in_content)
         if tag in _BLOCKS and not unseen:
             self.nodes.append(Node(node, tag, furniture=furniture))
             node = len(self.nodes) - 1
@@ -111,16 +118,14 @@ class _TreeBuilder(HTMLParser):
         else:
             unseen = unseen or furniture
             self._links += tag == "a" and not unseen
+        self._depths[tag].append(len(self._open))
         self._open.append((tag, node, unseen))
-        self._open_tags[tag] += 1
 
-    def handle_endtag(self, tag: str) -> None:
-        self._close({tag})
-
-    def handle_data(self, data: str) -> None:
+    def add_text(self, data: str) -> None:
+        """Continue the current run, if it can be seen."""
         if not self._open[-1][2]:
             self._pieces.append(data)
-            if self._open_tags["a"]:
+            if self._depths["a"]:
                 self._link_chars += len(" ".join(data.split()))
 
     def end_run(self) -> None:
@@ -129,24 +134,29 @@ class _TreeBuilder(HTMLParser):
             self.nodes.append(Node(self._open[-1][1], "", text, self._link_chars, self._links))
         self._pieces, self._link_chars, self._links = [], 0, 0
 
-    def _close(self, tags: Collection[str], barriers: Collection[str] = ()) -> None:
+    def close(self, tags: Collection[str], barriers: Collection[str] = ()) -> None:
         """End the innermost open element among `tags`, and all elements inside it."""
-        if not any(self._open_tags[tag] for tag in tags):
+        depth = self._innermost(tags)
+        if not depth or self._innermost(barriers) > depth:
             return
-        depth = len(self._open) - 1
-        while self._open[depth][0] not in tags:
-            if self._open[depth][0] in barriers:
-                return
-            depth -= 1
         if self._open[-1][1] != self._open[depth - 1][1]:
             self.end_run()
         while len(self._open) > depth:
-            self._open_tags[self._open.pop()[0]] -= 1
+            self._depths[self._open.pop()[0]].pop()
+
+    def _innermost(self, tags: Collection[str]) -> int:
+        """The depth of the innermost open element among `tags`; 0 if there is none."""
+        depth = 0
+        for tag in tags:
+            if depths := self._depths.get(tag):
+                depth = max(depth, depths[-1])
+        return depth
 
     def _spare_wrappers(self, node: int, only_forms: bool) -> None:
         """What wraps the main content is no furniture, whatever it is called."""
         reached_content = False
-        while node:
+        while node and (node, only_forms, reached_content) not in self._spared:
+            self._spared.add((node, only_forms, reached_content))
             wrapper = self.nodes[node]
             reached_content |= wrapper.tag in ("article", "main")
             if wrapper.tag == "form" if only_forms else reached_content and wrapper.tag != "aside":

@@ -3,8 +3,11 @@
 import html
 import math
 import re
+import time
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from kitsplit.llm.html_text import composite_density, extract_main_text, main_text, subtree_sizes
 from kitsplit.llm.html_tree import parse_page
@@ -15,6 +18,8 @@ BLOCKS = [prose(seed, 45) for seed in range(4)]
 STORY = "".join(f"<p>{block}</p>" for block in BLOCKS)
 LINKS = "".join(f"<li><a href='/{at}'>{prose(at, 2)}</a></li>" for at in range(9))
 ASIDE = prose(9, 400)
+# Scraps of markup, made up for the tests that break pages on purpose.
+SCRAPS = [*"< > </ <! <![ <!-- --> <? / = ' \" & &# ; 9 a p li h1 main script body".split(), " "]
 
 
 @pytest.mark.parametrize(
@@ -65,6 +70,51 @@ def test_references_and_white_space():
     assert main_text(page) == "Fish &amp; chips <b> é😀 here."
 
 
+@pytest.mark.parametrize(
+    ("markup", "shown"),
+    [
+        ("<![foo[ x ]]>", ""),
+        ("<![ x>", ""),
+        ("<!-->", ""),
+        ("<?xml a?>", ""),
+        ("<i title='>' lang=\"<p>\"></i>", ""),
+        ("<script src='x'/>", ""),
+        ("<STYLE>a<b</Style >", ""),
+        ("<i HIDDEN>x</I>", ""),
+        (" < 3 ", " < 3 "),
+        (f"&#{'9' * 5000};", "\ufffd"),
+        (f"&#{'0' * 5000}65;", "A"),
+    ],
+    ids=lambda value: value[:12],
+)
+def test_odd_markup_shows_what_a_browser_shows(markup, shown):
+    assert main_text(f"<p>a{markup}b</p>") == f"a{shown}b"
+
+
+@settings(deadline=None, max_examples=500, database=None)
+@given(st.lists(st.sampled_from(SCRAPS), max_size=30))
+def test_any_markup_gives_trimmed_blocks(scraps):
+    text = main_text("".join(scraps))
+    assert all(block and block == " ".join(block.split()) for block in text.splitlines())
+
+
+@pytest.mark.parametrize(
+    ("opening", "first", "second"),
+    [
+        ("", "<a ", ""),
+        ("", "<!--", ""),
+        ("", "<a b='", ""),
+        ("", "<div><h1></h1>", ""),
+        ("<li><ul>", "<b>", "<li></li>"),
+        ("<p><svg>", "<g>", "<div></div>"),
+    ],
+)
+def test_unclosed_markup_does_not_stall(opening, first, second):
+    began = time.process_time()
+    assert main_text(STORY + opening + first * 40_000 + second * 40_000) == "\n".join(BLOCKS)
+    assert time.process_time() - began < 10
+
+
 def test_the_density_formula():
     nodes = parse_page(f"<div><p>{'x' * 90}</p><p><a>{'y' * 10}</a></p></div>")
     base = math.log(100 / 90 * 10 + 10 / 100 * 100 + math.e**math.e)
