@@ -24,6 +24,7 @@ from kitsplit.llm.hamming import majority_bits, mask_array, mask_of, meet, post
 from kitsplit.operators.graphs import connected_components
 from kitsplit.operators.pairs import pair_join
 from kitsplit.operators.skew import StoredTable, lookup
+from kitsplit.session import PAIR_BLOCK_ROWS, setting
 from kitsplit.sources.scratch import materialize, materialize_counted, materialize_measured
 
 _GRAM_BYTES = 4
@@ -193,8 +194,11 @@ def _later_variants(
 
     members, strays = _around_heads(_suspects(lines, firsts, fingerprints, close), min_similarity)
     if strays:
-        merged = connected_components(_stray_links(members, close, min_similarity))
-        merged = merged.toDF("cluster", "merged")
+        members, regrouped = _around_further_heads(members, strays, max_distance, min_similarity)
+        links = _stray_links(members, close, min_similarity)
+        if regrouped:
+            links = links.union(_border_links(members, close, min_similarity))
+        merged = connected_components(links).toDF("cluster", "merged")
         members = lookup(members, merged, ["cluster"], "left", spread_by=["id"])
         members = materialize(members.selectExpr("place", "coalesce(merged, cluster) AS cluster"))
     keepers = members.groupBy("cluster").agg(F.min("place").alias("keeper"))
@@ -240,6 +244,65 @@ def _around_heads(suspects: DataFrame, min_similarity: float) -> tuple[DataFrame
     return members, measured["strays"]
 
 
+def _around_further_heads(
+    members: DataFrame, strays: int, max_distance: int, min_similarity: float
+) -> tuple[DataFrame, bool]:
+    """Make a cluster of each large group among the strays, and say whether there was one.
+
+    A family can hold several groups of near copies, whose lines must not be checked pair by pair.
+    Each pass takes one group per family, and only along links that checking all pairs would find.
+    """
+    block_rows, regrouped = setting(members.sparkSession, PAIR_BLOCK_ROWS), False
+    while strays > block_rows:
+        waiting = members.where("stray")
+        drawn = F.expr("min_by(struct(id, line, fingerprint), xxhash64(place)) AS head")
+        heads = StoredTable(
+            waiting.groupBy("family", "fingerprint")
+            .agg(drawn, F.count("*").alias("lines"))
+            .groupBy("family")
+            .agg(F.max_by("head", "lines").alias("head"), F.sum("lines").alias("lines"))
+            .where(F.col("lines") > block_rows)
+        )
+        if not heads.count:
+            break
+        followers = StoredTable(
+            heads.attach(waiting, ["family"], spread_by=["id"])
+            .where(f"bit_count(fingerprint ^ head.fingerprint) <= {max_distance}")
+            .where(_similar("line", "head.line", min_similarity))
+            .selectExpr("id", "head.id AS follows")
+        )
+        if followers.rows.groupBy("follows").count().where(F.col("count") > block_rows).isEmpty():
+            break
+        members = materialize(
+            followers.attach(members, ["id"], "left", spread_by=["id"])
+            .withColumn("cluster", F.coalesce("follows", "cluster"))
+            .withColumn("stray", F.expr("stray AND follows IS NULL"))
+            .drop("follows")
+        )
+        strays, regrouped = strays - followers.count, True
+    return members, regrouped
+
+
+def _border_links(members: DataFrame, close: DataFrame, min_similarity: float) -> DataFrame:
+    """Links between the clusters of different heads, from the lines whose fingerprints meet."""
+    gathered = members.where("NOT stray").select("fingerprint", "cluster", "id", "line")
+    cells = materialize(gathered.select("fingerprint", "cluster").distinct())
+    equal = cells.select("fingerprint").distinct().select("fingerprint", "fingerprint")
+    near = close.union(close.select("dst", "src")).union(equal)
+    ends = ("src", "dst")
+    for end in ends:
+        near = lookup(near, cells.toDF(end, f"{end}_cluster"), [end], spread_by=ends)
+    borders = materialize(near.where("src_cluster < dst_cluster"))
+    left, right = (gathered.toDF(end, f"{end}_cluster", f"{end}_id", f"{end}_line") for end in ends)
+    visits = pair_join(left, borders, ["src", "src_cluster"], "true", spread_by=("src_id", "dst"))
+    return materialize(
+        pair_join(visits, right, ["dst", "dst_cluster"], "true", spread_by=("src_id", "dst_id"))
+        .where(_similar("src_line", "dst_line", min_similarity))
+        .selectExpr("src_cluster AS src", "dst_cluster AS dst")
+        .distinct()
+    )
+
+
 def _stray_links(members: DataFrame, close: DataFrame, min_similarity: float) -> DataFrame:
     """Links between clusters, from checking each stray against all lines close to it."""
     strays = members.where("stray").selectExpr(

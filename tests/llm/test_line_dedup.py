@@ -10,6 +10,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from kitsplit.llm import line_dedup
 from kitsplit.llm.edit_distance import within_edits
 from kitsplit.llm.line_dedup import dedup_lines, line_fingerprints, normalise, pigeonhole_masks
 from tests.llm.made_up import documents, in_small_blocks, least_reachable, prose, with_clashing
@@ -120,6 +121,27 @@ def test_the_result_matches_all_pairs(spark, session):
     assert [row.text for row in found] == expected
 
 
+@pytest.mark.parametrize(("bridges", "groups"), [([], 2), ([14], 1)])
+def test_a_second_group_in_a_family_is_not_paired_up(spark, monkeypatch, bridges, groups):
+    # Moving words from the front to the end keeps the fingerprint close, but costs edits.
+    words = prose(0, 200, "bb").split()
+    moved = [0] * 12 + [28] * 8 + bridges
+    texts = [" ".join([*words[by:], *words[:by], str(doc)]) for doc, by in enumerate(moved)]
+    expected = plain_dedup(texts)
+    assert sum(map(bool, expected)) == groups
+
+    paired, stray_links = [], line_dedup._stray_links
+
+    def watched(members, *further):
+        paired.append(members.where("stray").count())
+        return stray_links(members, *further)
+
+    monkeypatch.setattr(line_dedup, "_stray_links", watched)
+    found = dedup_lines(documents(in_small_blocks(spark), enumerate(texts))).orderBy("doc_id")
+    assert [row.text for row in found.collect()] == expected
+    assert sum(paired) <= 2
+
+
 def test_odd_rows(spark):
     many = "\n".join(["again"] * 50_000)
     rows = [(1, None), (2, ""), (3, "a b\n\nA, b"), (3, "a b\n\nA, b"), (4, "a b"), (5, many)]
