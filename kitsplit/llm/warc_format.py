@@ -4,11 +4,14 @@ import base64
 import gzip
 import hashlib
 import io
+import re
 import zlib
 from collections.abc import Iterator, Mapping
 
 _LINE_END = b"\r\n"
 _GZIP_MAGIC = b"\x1f\x8b"
+_LENGTH = re.compile("[0-9]{1,20}")
+_READ_AT_ONCE = 1 << 24
 
 Fields = dict[str, str]
 
@@ -69,16 +72,25 @@ def parse_records(archive: bytes) -> Iterator[tuple[Fields, bytes]]:
             if line.isspace():
                 continue
             fields = _read_fields(stream) if line.startswith(b"WARC/") else {}
-            if not fields.get("content-length", "").isdecimal():
+            if not _LENGTH.fullmatch(fields.get("content-length", "")):
                 raise DamagedArchive(f"no record with a length begins at {line[:40]!r}")
             length = int(fields["content-length"])
-            if len(block := stream.read(length)) < length:
+            if len(block := _read_block(stream, length)) < length:
                 raise DamagedArchive(f"a record of {length} bytes ends after {len(block)}")
             yield fields, block
     except (EOFError, gzip.BadGzipFile, zlib.error) as error:
         raise DamagedArchive(str(error)) from error
 
 
+def _read_block(stream: io.BufferedIOBase, length: int) -> bytes:
+    """Up to `length` bytes, read in steps so that a false length reserves no memory."""
+    parts = []
+    while part := stream.read(min(length, _READ_AT_ONCE)):
+        parts.append(part)
+        length -= len(part)
+    return b"".join(parts)
+
+
 def _read_fields(stream: io.BufferedIOBase) -> Fields:
     lines = []
     while (line := stream.readline()) not in (_LINE_END, b"\n", b""):
