@@ -5,9 +5,10 @@ both sides of the join come straight from a shuffle, and it cannot foresee that
 multiply the rows. `lookup` therefore finds hot keys itself and salts them.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import cached_property
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,6 +30,20 @@ def is_small(rows: DataFrame) -> bool:
     return size <= setting(rows.sparkSession, SMALL_INPUT_BYTES)
 
 
+def thin_copies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Keep the first row of each key within every Arrow batch, without a shuffle or any state.
+
+    On a stream, `dropDuplicates` has no such partial step, and sends all copies to one task.
+    """
+
+    def first_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keyed = batch.select(list(keys)).to_pandas(integer_object_nulls=True)
+            yield batch.filter(pa.array(~keyed.duplicated()))
+
+    return rows.mapInArrow(first_rows, rows.schema)
+
+
 class HotKeys:
     """The values of `keys` that have too many of `rows` for one task, looked for when needed.
 

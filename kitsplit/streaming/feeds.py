@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from kitsplit.catalogue.entries import IS_REMOVAL, latest_entries, weighted_components
 from kitsplit.jobs.intake import LOADED_LINES, QUARANTINE
+from kitsplit.operators.skew import thin_copies
 from kitsplit.sources import sales_files
 from kitsplit.sources.warehouse import Transaction, Warehouse
 from kitsplit.streaming import sink
@@ -24,7 +25,8 @@ def take_in_lines(
     A file name and line number counts once, however much later it is repeated. An amount too
     large for the totals stops the stream before anything of its micro-batch is committed.
     """
-    judged = sales_files.judge_lines(lines.dropDuplicates(sales_files.LINE_KEY))
+    new_lines = thin_copies(lines, sales_files.LINE_KEY).dropDuplicates(sales_files.LINE_KEY)
+    judged = sales_files.judge_lines(new_lines)
     counts = [F.count_if(F.col("verdict") == name).alias(name) for name in sales_files.VERDICTS]
     totals = [*counts, sales_files.accepted_net_sales().alias("net_sales")]
 

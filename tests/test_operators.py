@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from kitsplit.operators.apportion import MOST_PACKED_PARTS
 from kitsplit.operators.groups import Groups, join_as_of
 from kitsplit.operators.numbering import number_rows
-from kitsplit.operators.skew import fan_out, lookup
+from kitsplit.operators.skew import fan_out, lookup, thin_copies
 from kitsplit.plans.alternatives import prorate
 from kitsplit.session import BROADCAST_ROWS, SMALL_INPUT_BYTES
 from kitsplit.sources.scratch import materialize
@@ -159,3 +159,12 @@ def test_prorating_equals_exact_arithmetic_for_bundles_of_any_size(any_size, tmp
         shares[key].append(share)
     assert shares[0] == [Decimal(text) for text in ("7.49", "5.70", "3.04", "3.75")]
     assert shares == {key: largest_remainders(a, contents[n]) for key, (n, a) in sales.items()}
+
+
+def test_copies_are_thinned_where_they_lie_and_no_key_is_lost(spark):
+    # Keys this large would be confused as doubles.
+    key = f"CASE WHEN id % 1000 = 0 THEN {2**60} + id DIV 1000 WHEN id % 2 = 0 THEN 7 END AS key"
+    rows = spark.range(0, 20_000, numPartitions=4).selectExpr(key, "id")
+    kept = [row.key for row in thin_copies(rows, ["key"]).collect()]
+    assert set(kept) == {None, 7, *range(2**60, 2**60 + 20)}
+    assert kept.count(7) == kept.count(None) == 4
