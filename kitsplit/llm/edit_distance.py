@@ -1,4 +1,4 @@
-"""An exact test of Levenshtein distance whose cost follows the distance, not the length."""
+"""An exact test of Levenshtein distance. On long texts its cost follows the distance."""
 
 from itertools import zip_longest
 
@@ -6,18 +6,49 @@ import numpy as np
 
 # Diagonals advance together while more than this many still match, and then one by one.
 _FEW_DIAGONALS = 2
+# Up to this length, a whole column of the edit table is cheap to hold in one integer.
+_SHORT_TEXT = 8192
 
 
-def within_edits(first: str, second: str, limit: int) -> bool:
-    """Whether at most `limit` insertions, deletions and substitutions turn one into the other.
+def allowed_edits(length: int, min_similarity: float) -> int:
+    """The greatest distance at which two texts, the longer of this length, are still similar."""
+    return int(round((1 - min_similarity) * length, 6))
 
-    Diagonal transition (Ukkonen, 1985): for each number of edits, track how far into `first`
-    each diagonal of the edit table gets.
-    """
+
+def within_edits(first: str, second: str, limit: int) -> bool:
+    """Whether at most `limit` insertions, deletions and substitutions turn one into the other."""
     if abs(len(first) - len(second)) > limit:
         return False
     if _word_edits(first, second) <= limit:
         return True
+    shorter, longer = sorted((first, second), key=len)
+    return (_by_columns if len(longer) <= _SHORT_TEXT else _by_diagonals)(longer, shorter, limit)
+
+
+def _by_columns(longer: str, shorter: str, limit: int) -> bool:
+    """Bit vectors (Myers, 1999), read along the last cell's diagonal, on which costs never fall."""
+    places = {}
+    for at, letter in enumerate(longer):
+        places[letter] = places.get(letter, 0) | 1 << at
+    distance, ones = len(longer) - len(shorter), (1 << len(longer)) - 1
+    rises, falls = ones, 0
+    for row, letter in enumerate(shorter, distance):
+        matches = places.get(letter, 0)
+        free = (((matches & rises) + rises) ^ rises) | matches | falls
+        distance += not free >> row & 1
+        if distance > limit:
+            return False
+        gains = (falls | (ones ^ (free | rises))) << 1 | 1
+        rises = ((free & rises) << 1 | (ones ^ (free | gains))) & ones
+        falls = gains & free & ones
+    return distance <= limit
+
+
+def _by_diagonals(first: str, second: str, limit: int) -> bool:
+    """Diagonal transition (Ukkonen, 1985).
+
+    For each number of edits, track how far into `first` each diagonal of the edit table gets.
+    """
     a, b = (np.frombuffer(text.encode("utf-32-le"), np.int32) for text in (first, second))
     same_end = _common_run(a[::-1], b[::-1])
     rows, columns = len(a) - same_end, len(b) - same_end

@@ -3,7 +3,9 @@
 1. Every line is normalised and gets a SimHash. Equal lines are one line from here on.
 2. Close fingerprints are found by joining on pigeonhole blocks.
 3. Only the lines with a close or shared fingerprint are read again, to verify edit similarity.
-4. Of each connected group, the first occurrence stays.
+4. A few replaced words move a SimHash out of that reach. Lines that share a list of `line_sketch`,
+   whose search is sized from the least similarity, are therefore verified as well.
+5. Of each connected group, the first occurrence stays.
 
 Texts never travel with the fingerprints, and a group of near copies costs one check per line.
 """
@@ -19,12 +21,13 @@ from pyspark.sql import functions as F
 
 from kitsplit.llm.batches import bytes_of, cut_bytes, in_slices, offsets_of, sizes_of
 from kitsplit.llm.columns import document_key, let, private_name, text_or_empty
-from kitsplit.llm.edit_distance import within_edits
+from kitsplit.llm.edit_distance import allowed_edits, within_edits
 from kitsplit.llm.hamming import majority_bits, mask_array, mask_of, meet, post
-from kitsplit.operators.graphs import connected_components
+from kitsplit.llm.line_sketch import SKETCH_TYPE, list_lines, may_be_similar, sketch_lines
+from kitsplit.operators.graphs import connected_components, least_linked
 from kitsplit.operators.pairs import pair_join
 from kitsplit.operators.skew import StoredTable, lookup
-from kitsplit.session import PAIR_BLOCK_ROWS, setting
+from kitsplit.session import DROP_SHUFFLES, PAIR_BLOCK_ROWS, setting, tuned
 from kitsplit.sources.scratch import materialize, materialize_counted, materialize_measured
 
 _GRAM_BYTES = 4
@@ -44,11 +47,13 @@ def dedup_lines(docs: DataFrame, max_distance: int = 3, min_similarity: float =
     """`docs` with repeated lines cut from `text`, and their number as `removed_lines`.
 
     Lines end at "\\n". They are compared in lower case, with everything between words read as one
-    space. Two lines are in one group if their fingerprints differ in at most `max_distance` bits
-    and their edit similarity, 1 - distance / longer length, is at least `min_similarity`. Lines
-    whose fingerprints are connected only through others may be joined too, but never without
-    passing that check. A group's first occurrence, by `doc_id` (nulls last) and then by position,
-    stays as it was written.
+    space. Two lines are joined if their edit similarity, 1 - distance / longer length, is at least
+    `min_similarity`, and never without passing that check. A group's first occurrence, by `doc_id`
+    (nulls last) and then by position, stays as it was written.
+
+    Such a pair is certain to be found if both lines are very short, or if their fingerprints differ
+    in at most `max_distance` bits. Others are found by hashing that is sized from `min_similarity`:
+    nearly all whose edits are whole words, but fewer where most words have a typo of their own.
 
     Every row is returned. Lines without a letter or digit stay, as do null and empty texts; a text
     that loses all lines becomes empty. Rows with the same id and text are one document and get the
@@ -57,20 +62,37 @@ def dedup_lines(docs: DataFrame, max_distance: int = 3, min_similarity: float =
     if not 0 <= max_distance < 32 or not 0 <= min_similarity <= 1:
         raise ValueError("max_distance must be from 0 to 31, and min_similarity from 0 to 1")
     lines = _lines(docs)
-    signed = materialize(lines.select("place", _signature("line").alias("signature")))
-    occurrences = signed.select("place", "signature.*").where("digest IS NOT NULL")
+    signed = materialize(
+        lines.select("place", _signature("line", min_similarity).alias("signature"))
+        .select("place", "signature.*")
+        .withColumn("serial", F.monotonically_increasing_id())
+    )
+    occurrences = signed.where("digest IS NOT NULL")
     same_line = ["fingerprint", "digest"]
-    distinct = materialize(
-        occurrences.groupBy(*same_line).agg(F.min("place").alias("first"), F.count("*").alias("n"))
+    distinct, count = materialize_counted(
+        occurrences.groupBy(*same_line).agg(
+            F.min("place").alias("first"), F.min("serial").alias("id"), F.count("*").alias("n")
+        )
     )
-    repeats = (
-        StoredTable(distinct.where("n > 1"))
-        .attach(occurrences, same_line, spread_by=["place"])
-        .where("place != first")
+    repeated = StoredTable(distinct.where("n > 1"))
+    repeats = repeated.attach(occurrences, same_line, spread_by=["place"]).where("place != first")
+    firsts = distinct.selectExpr("first AS place", "fingerprint", "id")
+    links = _close_links(lines, firsts, max_distance, min_similarity)
+
+    sketched = (
+        repeated.attach(occurrences, same_line, "left", spread_by=["serial"])
+        .where("id IS NULL OR id = serial")
+        .selectExpr("serial AS id", "sketch")
     )
-    firsts = distinct.selectExpr("first AS place", "fingerprint")
-    variants = _later_variants(lines, firsts, max_distance, min_similarity)
-    return _without_lines(docs, repeats.select("place").union(variants))
+    # The sketches are read several times, which is cheap only while that join needs no shuffle.
+    sketched = sketched if repeated.is_small else materialize(sketched)
+    listed = list_lines(sketched, count, min_similarity)
+    with tuned(docs.sparkSession, DROP_SHUFFLES):
+        links = _with_listed_links(links, listed, lines, firsts, min_similarity)
+
+    places = firsts.selectExpr("id AS node", "place AS label")
+    variants = least_linked(links, places).join(places, "node").where("label != least")
+    return _without_lines(docs, repeats.select("place").union(variants.select("label")))
 
 
 def normalise(lines: pa.Array) -> pa.Array:
@@ -152,16 +174,17 @@ def _lines(docs: DataFrame) -> DataFrame:
     )
 
 
-def _signature(line: str) -> Column:
-    """The `fingerprint` and exact `digest` of the normalised line; null if nothing is left."""
+def _signature(line: str, min_similarity: float) -> Column:
+    """The `fingerprint`, exact `digest` and `sketch` of the normalised line; null if empty."""
 
     def of_slice(normalised: pa.Array) -> pa.Array:
         digests = map(xxhash.xxh3_64_intdigest, normalised.cast(pa.large_binary()).to_pylist())
         fields = [line_fingerprints(normalised), np.fromiter(digests, np.uint64).view(np.int64)]
+        fields.append(sketch_lines(normalised, min_similarity))
         blank = pa.array(sizes_of(normalised) == 0)
-        return pa.StructArray.from_arrays(fields, ["fingerprint", "digest"], mask=blank)
+        return pa.StructArray.from_arrays(fields, ["fingerprint", "digest", "sketch"], mask=blank)
 
-    @F.arrow_udf("fingerprint long, digest long")
+    @F.arrow_udf(f"fingerprint long, digest long, sketch {SKETCH_TYPE}")
     def sign_lines(lines: pa.Array) -> pa.Array:
         return in_slices(of_slice, normalise(lines))
 
@@ -170,8 +193,7 @@ def _signature(line: str) -> Column:
 
 def _similar(left: str, right: str, min_similarity: float) -> Column:
     def passes(a: str, b: str) -> bool:
-        allowed = round((1 - min_similarity) * max(len(a), len(b)), 6)
-        return a == b or within_edits(a, b, int(allowed))
+        return a == b or within_edits(a, b, allowed_edits(max(len(a), len(b)), min_similarity))
 
     @F.arrow_udf("boolean")
     def similar_lines(lefts: pa.Array, rights: pa.Array) -> pa.Array:
@@ -181,10 +203,10 @@ def _similar(left: str, right: str, min_similarity: float) -> Column:
     return similar_lines(left, right)
 
 
-def _later_variants(
+def _close_links(
     lines: DataFrame, firsts: DataFrame, max_distance: int, min_similarity: float
 ) -> DataFrame:
-    """The `place` of each distinct line in `firsts` that has an earlier one in its group."""
+    """Links between the ids of `firsts` that connect all similar lines with close fingerprints."""
     fingerprints, count = materialize_counted(
         firsts.groupBy("fingerprint").agg(F.count("*").alias("variants"))
     )
@@ -193,17 +215,74 @@ def _later_variants(
     close = materialize(meet(postings, masks, f"bit_count(src ^ dst) <= {max_distance}"))
 
     members, strays = _around_heads(_suspects(lines, firsts, fingerprints, close), min_similarity)
+    members, regrouped = _around_further_heads(members, strays, max_distance, min_similarity)
+    links = members.selectExpr("id AS src", "cluster AS dst")
     if strays:
-        members, regrouped = _around_further_heads(members, strays, max_distance, min_similarity)
-        links = _stray_links(members, close, min_similarity)
-        if regrouped:
-            links = links.union(_border_links(members, close, min_similarity))
-        merged = connected_components(links).toDF("cluster", "merged")
-        members = lookup(members, merged, ["cluster"], "left", spread_by=["id"])
-        members = materialize(members.selectExpr("place", "coalesce(merged, cluster) AS cluster"))
-    keepers = members.groupBy("cluster").agg(F.min("place").alias("keeper"))
-    judged = lookup(members, keepers, ["cluster"], spread_by=["place"])
-    return judged.where("place != keeper").select("place")
+        links = links.union(_stray_links(members, close, min_similarity))
+    if regrouped:
+        links = links.union(_border_links(members, close, min_similarity))
+    return links
+
+
+def _with_listed_links(
+    links: DataFrame, listed: DataFrame, lines: DataFrame, firsts: DataFrame, min_similarity: float
+) -> DataFrame:
+    """`links`, and more that connect the similar lines of each list.
+
+    Each line is first checked against the head of its list, which gathers the near copies. Only
+    lines that are still in different clusters after that are checked pair by pair.
+    """
+    heads = materialize(
+        listed.groupBy("list")
+        .agg(F.min("id").alias("head"), F.count("*").alias("entries"))
+        .where("entries > 1")
+    )
+    headed = materialize(lookup(listed, heads, ["list"], spread_by=["id"]))
+    others = headed.where("id != head")
+    leaders = headed.where("id = head").selectExpr("list", "id AS src", "mark AS src_mark")
+    plausible = may_be_similar("src_mark", "mark", min_similarity)
+    spokes = lookup(others, leaders, ["list"], spread_by=["id"]).where(plausible)
+    links = links.union(_verified(spokes, lines, firsts, min_similarity))
+
+    clusters = connected_components(links).toDF("id", "cluster")
+    members = materialize(
+        lookup(others.where("entries > 2"), clusters, ["id"], "left", spread_by=["list"])
+        .withColumn("cluster", F.coalesce("cluster", "id"))
+        .drop("head", "entries")
+    )
+    mixed = (
+        members.groupBy("list", "cluster")
+        .count()
+        .groupBy("list")
+        .agg(F.max_by("cluster", "count").alias("largest"), F.count("*").alias("clusters"))
+        .where("clusters > 1")
+    )
+    members = materialize(lookup(members, materialize(mixed), ["list"], spread_by=["id"]))
+    outsiders = members.where("cluster != largest").selectExpr(
+        "list", "id AS src", "mark AS src_mark", "cluster AS src_cluster"
+    )
+    once = f"(cluster = largest OR src_cluster < cluster) AND {plausible}"
+    pairs = pair_join(outsiders, members, ["list"], once, spread_by=("src", "id"))
+    return links.union(_verified(pairs, lines, firsts, min_similarity))
+
+
+def _verified(
+    pairs: DataFrame, lines: DataFrame, firsts: DataFrame, min_similarity: float
+) -> DataFrame:
+    """Those pairs of `src` and `id` whose lines are similar, as links. Each is checked once."""
+    pairs, count = materialize_counted(
+        pairs.selectExpr("least(src, id) AS src", "greatest(src, id) AS dst").distinct()
+    )
+    if not count:
+        return pairs
+    ids = pairs.selectExpr("explode(array(src, dst)) AS id").distinct()
+    wanted = StoredTable(firsts.join(ids, "id").select("id", "place"))
+    found = wanted.attach(lines, ["place"], spread_by=["place"])
+    texts = materialize(found.select("id", "line").distinct())
+    ends = ("src", "dst")
+    for end in ends:
+        pairs = lookup(pairs, texts.toDF(end, f"{end}_line"), [end], spread_by=ends)
+    return materialize(pairs.where(_similar("src_line", "dst_line", min_similarity)).select(*ends))
 
 
 def _suspects(
@@ -220,8 +299,7 @@ def _suspects(
         .withColumn("family", F.coalesce("family", "fingerprint"))
     )
     wanted = StoredTable(families.attach(firsts, ["fingerprint"], spread_by=["place"]))
-    found = wanted.attach(lines, ["place"], spread_by=["place"]).distinct()
-    return materialize(found.withColumn("id", F.monotonically_increasing_id()))
+    return materialize(wanted.attach(lines, ["place"], spread_by=["place"]).distinct())
 
 
 def _around_heads(suspects: DataFrame, min_similarity: float) -> tuple[DataFrame, int]:

@@ -28,6 +28,8 @@ WIDE_ROWS = {"spark.sql.codegen.maxFields": "40"}
 HEAVY_WRITES = {**WIDE_ROWS, "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k"}
 # A batch for Python is held several times over, in both processes and outside the heap.
 LEAN_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "8m"}
+# Once a step is stored its shuffle files are spent, but would stay until the driver's next GC.
+DROP_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 # Streams remember every order line and file line they have seen, which outgrows the heap.
 STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (

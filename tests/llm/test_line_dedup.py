@@ -11,8 +11,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from kitsplit.llm import line_dedup
-from kitsplit.llm.edit_distance import within_edits
+from kitsplit.llm.edit_distance import _by_columns, _by_diagonals, within_edits
 from kitsplit.llm.line_dedup import dedup_lines, line_fingerprints, normalise, pigeonhole_masks
+from kitsplit.llm.line_sketch import plan_bands
 from tests.llm.made_up import documents, in_small_blocks, least_reachable, prose, with_clashing
 from tests.shop import as_if_large
 
@@ -32,12 +33,10 @@ def plain_dedup(texts: list[str]) -> list[str]:
         for doc, text in enumerate(texts)
         for number, line in enumerate(text.split("\n"))
     }
-    prints = dict(zip(forms, line_fingerprints(pa.array(forms.values())).view(np.uint64).tolist()))
     links = [
         (a, b)
         for a, b in combinations([place for place in forms if forms[place]], 2)
-        if (prints[a] ^ prints[b]).bit_count() <= 3
-        and 5 * edit_distance(forms[a], forms[b]) <= max(len(forms[a]), len(forms[b]))
+        if 5 * edit_distance(forms[a], forms[b]) <= max(len(forms[a]), len(forms[b]))
     ]
     first = least_reachable(forms, links)
     return [
@@ -71,6 +70,16 @@ def test_the_edit_check_is_exact(first, second):
     assert not within_edits(first, second, distance - 1)
 
 
+@pytest.mark.parametrize("check", [_by_columns, _by_diagonals])
+@settings(deadline=None, max_examples=400, database=None)
+@given(st.text("abé ", max_size=70), st.text("abé ", max_size=70))
+def test_the_checks_for_short_and_long_texts_are_both_exact(check, first, second):
+    shorter, longer = sorted((first, second), key=len)
+    distance = edit_distance(first, second)
+    assert check(longer, shorter, distance)
+    assert not check(longer, shorter, distance - 1)
+
+
 def test_the_edit_check_copes_with_very_long_lines():
     line = prose(0, 200_000)
     assert within_edits(f"x{line}y", f"{line[:5000]}{line[5001:]}z", 3)
@@ -142,6 +151,53 @@ def test_a_second_group_in_a_family_is_not_paired_up(spark, monkeypatch, bridges
     assert sum(paired) <= 2
 
 
+def reworded(seed: int, words: int, replaced: int) -> str:
+    line = prose(seed, words, "bb").split()
+    for at in random.Random(seed + replaced).sample(range(words), replaced):
+        line[at] = prose(1000 * seed + at, 1, "cc")
+    return " ".join(line)
+
+
+def test_lines_with_replaced_words_match_all_pairs(any_size, monkeypatch):
+    monkeypatch.setattr("kitsplit.llm.line_sketch._KEYS_AT_ONCE", 16)
+    texts = [
+        reworded(seed, words, replaced)
+        for seed, words in enumerate([8, 16, 24, 56] * 4)
+        for replaced in (0, words // 8, words // 2)
+    ]
+    expected = plain_dedup(texts)
+    assert 12 <= expected.count("") <= 20
+    found = dedup_lines(documents(any_size, enumerate(texts))).orderBy("doc_id").collect()
+    assert [row.text for row in found] == expected
+
+
+def test_recall_just_above_the_least_similarity(spark):
+    pairs = [
+        (reworded(seed, words, 0), reworded(seed, words, words // 5))
+        for seed, words in enumerate([10, 20, 40, 80] * 100)
+    ]
+    similar = {
+        doc for doc, (a, b) in enumerate(pairs) if 5 * edit_distance(a, b) <= max(len(a), len(b))
+    }
+    assert 200 <= len(similar) < len(pairs)
+    found = dedup_lines(documents(spark, enumerate(map("\n".join, pairs))))
+    shortened = {row.doc_id for row in found.collect() if row.removed_lines}
+    assert shortened <= similar
+    assert len(shortened) >= 0.97 * len(similar)
+
+
+def test_very_short_lines_match_all_pairs(spark):
+    texts = [prose(seed, 1)[:6] + end for seed in range(60) for end in ("", "x", " ab", " ba cd")]
+    found = dedup_lines(documents(spark, enumerate(texts))).orderBy("doc_id").collect()
+    assert [row.text for row in found] == plain_dedup(texts)
+
+
+def test_the_search_widens_as_the_least_similarity_falls():
+    counts = [len(plan_bands(1000, similarity)) for similarity in (1, 0.95, 0.9, 0.8, 0.7)]
+    assert counts == sorted(set(counts))
+    assert plan_bands(1000, 0) == [[]]
+
+
 def test_odd_rows(spark):
     many = "\n".join(["again"] * 50_000)
     rows = [(1, None), (2, ""), (3, "a b\n\nA, b"), (3, "a b\n\nA, b"), (4, "a b"), (5, many)]
