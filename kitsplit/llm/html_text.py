@@ -4,11 +4,13 @@ A node's density is its characters per tag, raised the less of it is links. The
 children's densities have the greatest sum is the heart of the content. The lowest density on the
 path from there to the body is the threshold: each branch that stays at or above it adds its own
 subtree of greatest sum, so content that is split over several containers is found too.
-Where the page marks its content, the heart is sought there, as a long discussion can outweigh it.
+What the page marks as its content is added to that choice. A thread of posts after a marked story
+can outweigh it, and counts as furniture.
 Within a chosen subtree, only lists of links below the threshold are dropped.
 """
 
 import math
+from collections import Counter
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -16,7 +18,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kitsplit.llm.columns import text_or_empty
-from kitsplit.llm.html_tree import Node, parse_page
+from kitsplit.llm.html_tree import Node, parse_page, without_furniture
+
+# A thread has at least this many posts, and a story this many blocks after its headline.
+_SEVERAL = 3
+_POST_TAGS = frozenset(["article", "div", "li"])
 
 
 @dataclass
@@ -55,21 +61,26 @@ def main_text(html: str) -> str:
     """The main text of one page. Among equal sums, the innermost and then first element wins."""
     nodes = parse_page(html)
     sizes = subtree_sizes(nodes)
+    if threads := _threads(nodes, sizes):
+        for index in threads:
+            nodes[index].furniture = True
+        nodes = without_furniture(nodes)
+        sizes = subtree_sizes(nodes)
     density = [composite_density(size, sizes[0]) for size in sizes]
     best = _greatest_sums(nodes, density)
-    path = [best[_search_area(nodes, sizes)]]
+    path = [best[0]]
     while path[-1]:
         path.append(nodes[path[-1]].parent)
     threshold = min(density[index] for index in path)
 
-    # Where the page marks the extent of the article that was found, that holds.
-    chosen = {index for index in path if nodes[index].tag == "article"}
-    if not chosen:
-        dense = {next((index for index in path if nodes[index].tag == "main"), 0)}
-        for index, node in enumerate(nodes):
-            if node.parent in dense and density[index] >= threshold:
-                dense.add(index)
-        chosen = {best[index] for index in dense}
+    marked = _marked_content(nodes, sizes)
+    dense = {0, marked}
+    for index, node in enumerate(nodes):
+        if node.parent in dense and density[index] >= threshold:
+            dense.add(index)
+    chosen = {best[index] for index in dense}
+    # An article brings along its headline and other blocks too short to be dense.
+    chosen |= {index for index in (*path, marked) if nodes[index].tag == "article"}
     for index, node in enumerate(nodes):
         if node.parent in chosen and (density[index] >= threshold or not sizes[index].is_menu):
             chosen.add(index)
@@ -99,7 +110,7 @@ def composite_density(size: Size, body: Size) -> float:
     return chars / tags * math.log(chars / (link_chars or 1) * tags / (size.links or 1), base)
 
 
-def _search_area(nodes: list[Node], sizes: list[Size]) -> int:
+def _marked_content(nodes: list[Node], sizes: list[Size]) -> int:
     """The page's one article with a headline and more, else its one main element, else the body."""
     article_of = [0] * len(nodes)
     marked = {"h1": set(), "main": set()}
@@ -112,6 +123,24 @@ def _search_area(nodes: list[Node], sizes: list[Size]) -> int:
     return next((found.pop() for found in marked.values() if len(found) == 1), 0)
 
 
+def _threads(nodes: list[Node], sizes: list[Size]) -> list[int]:
+    """The elements after a marked story that hold several wrapped posts, and no paragraph."""
+    marked = _marked_content(nodes, sizes)
+    after = range(marked + 1, len(nodes))
+    end = next((index for index in after if nodes[index].parent < marked), len(nodes))
+    if sum(bool(node.text) for node in nodes[marked:end]) <= _SEVERAL:
+        return []
+    filled = [index for index in range(end, len(nodes)) if sizes[index].chars]
+    wrappers = {nodes[index].parent for index in filled if nodes[index].tag}
+    running_text = {nodes[index].parent for index in filled if nodes[index].tag in ("", "p")}
+    posts = Counter(nodes[index].parent for index in wrappers if nodes[index].tag in _POST_TAGS)
+    return [
+        index
+        for index in filled
+        if posts[index] >= _SEVERAL and index not in running_text and nodes[index].tag != "article"
+    ]
+
+
 def _greatest_sums(nodes: list[Node], density: list[float]) -> list[int]:
     """For each node, the node in its subtree whose children's densities add up to most."""
     sums, best = [0.0] * len(nodes), [None] * len(nodes)

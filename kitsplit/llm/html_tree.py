@@ -76,8 +76,13 @@ def parse_page(html: str) -> list[Node]:
         else:
             builder.close([value])
     builder.end_run()
-    kept, new_index = builder.nodes[:1], {0: 0}
-    for index, node in enumerate(builder.nodes[1:], 1):
+    return without_furniture(builder.nodes)
+
+
+def without_furniture(nodes: list[Node]) -> list[Node]:
+    """The nodes that are not in any furniture, their `parent` renumbered in place."""
+    kept, new_index = nodes[:1], {0: 0}
+    for index, node in enumerate(nodes[1:], 1):
         if not node.furniture and node.parent in new_index:
             node.parent, new_index[index] = new_index[node.parent], len(kept)
             kept.append(node)

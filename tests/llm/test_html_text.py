@@ -61,6 +61,21 @@ def test_a_long_unnamed_discussion_does_not_outweigh_the_marked_content(tag):
     assert main_text(page) == "\n".join(["Title", *BLOCKS])
 
 
+@pytest.mark.parametrize("tag", ["div", "article"])
+@pytest.mark.parametrize("opening", [["A lead."], BLOCKS], ids=["lead", "story"])
+def test_a_story_that_goes_on_after_its_article_is_kept(tag, opening):
+    rest = [prose(seed, 60) for seed in range(10, 16)]
+    first, second = ("".join(f"<p>{block}</p>" for block in part) for part in (opening, rest))
+    page = f"<ul>{LINKS}</ul><article><h1>Title</h1>{first}</article><{tag}>{second}</{tag}>"
+    assert main_text(page) == "\n".join(["Title", *opening, *rest])
+
+
+def test_wrapped_paragraphs_after_a_mere_lead_are_the_story():
+    wrapped = "".join(f"<div><p>{block}</p></div>" for block in BLOCKS)
+    page = f"<article><h1>Title</h1><p>A lead.</p></article><div>{wrapped}</div>"
+    assert main_text(page) == "\n".join(["Title", "A lead.", *BLOCKS])
+
+
 def test_an_empty_main_element_hides_nothing():
     assert main_text(f"<main></main><div>{STORY}</div>") == "\n".join(BLOCKS)
 
