@@ -46,6 +46,14 @@ def test_texts_and_tables_without_any_chunk(spark, model):
     assert pieces.encode_documents(documents(spark, []), model).collect() == []
 
 
+def test_a_block_in_the_making_is_smaller_than_its_texts(model):
+    texts = pa.array([prose(doc % 20, 500) for doc in range(400)])
+    batch = pa.record_batch([pa.array(range(len(texts))), texts], ["doc_id", "text"])
+    [block] = pieces._blocks([batch], model)
+    assert sum(len(chunks) for _, _, chunks in block) == 400 * 500
+    assert sum(chunks.get_total_buffer_size() for _, _, chunks in block) < texts.nbytes / 2
+
+
 def test_decoding_nothing_gives_the_empty_text(spark, model):
     rows = table(spark, [(None,), ([],)], "ids array<int>")
     assert [row[0] for row in rows.select(pieces.decode("ids", model)).collect()] == ["", ""]
