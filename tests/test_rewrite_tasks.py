@@ -4,6 +4,8 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kitsplit.jobs import rewrite
+from kitsplit.jobs.breakout import backfill
 from kitsplit.jobs.repair import refill_blanks
 from kitsplit.sources.tables import SALES
 from tests.shop import DECEMBER, NOVEMBER, Shop, entry, sale
@@ -39,3 +41,11 @@ def test_refilling_rewrites_the_kept_sales_in_small_tasks(large_shop):
     refill_blanks(warehouse, large_shop.entries)
     assert rows_per_file(warehouse.read(SALES.name).where("product_title = 'CD'")) == [1] * 10
     assert dict(large_shop.spark.conf.getAll) == settings
+
+
+def test_a_backfill_takes_more_tasks_for_more_parents(large_shop, monkeypatch):
+    monkeypatch.setattr(rewrite, "_PARENTS_PER_TASK", 40)
+    large_shop.spark.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1")
+    parents = [sale(key, filedate=DATES[key % 2]) for key in range(400)]
+    written = rows_per_file(backfill(large_shop.open(sales=parents)).children)
+    assert sum(written) == 1600 and max(written) <= 300
