@@ -40,7 +40,7 @@ def test_the_check_of_many_pairs_is_exact(letters, monkeypatch):
 def test_lines_that_quote_one_passage_are_not_sent_once_per_pair(spark, monkeypatch):
     passage = prose(0, 14, "bb")
     texts = [
-        f"{prose(doc, 1 + doc % 5)} {passage} {prose(doc, 2 + doc % 4, 'cc')}" for doc in range(90)
+        f"{prose(doc, 3 + doc % 5)} {passage} {prose(doc, 2 + doc % 4, 'cc')}" for doc in range(90)
     ]
     expected = plain_dedup(texts)
     assert 5 <= expected.count("") <= 60
