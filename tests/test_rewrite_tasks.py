@@ -5,10 +5,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kitsplit.jobs import rewrite
-from kitsplit.jobs.breakout import backfill
+from kitsplit.jobs.breakout import backfill, work_off_requests
 from kitsplit.jobs.repair import refill_blanks
-from kitsplit.sources.tables import SALES
-from tests.shop import DECEMBER, NOVEMBER, Shop, entry, sale
+from kitsplit.sources.tables import REQUESTS, SALES
+from tests.shop import DECEMBER, NOVEMBER, Shop, entry, frame, sale
 from tests.test_repair import ITEM_COLUMNS
 
 DATES = (NOVEMBER, DECEMBER)
@@ -49,3 +49,13 @@ def test_a_backfill_takes_more_tasks_for_more_parents(large_shop, monkeypatch):
     parents = [sale(key, filedate=DATES[key % 2]) for key in range(400)]
     written = rows_per_file(backfill(large_shop.open(sales=parents)).children)
     assert sum(written) == 1600 and max(written) <= 300
+
+
+def test_queued_calls_rewrite_the_kept_sales_in_small_tasks(large_shop):
+    warehouse = large_shop.open(sales=[sale(key, filedate=date) for key, date in enumerate(DATES)])
+    queue = [
+        {"request_id": key, "filedate": date, "accountname": "Lanterns"}
+        for key, date in enumerate(DATES)
+    ]
+    work_off_requests(warehouse, frame(large_shop.spark, REQUESTS, queue))
+    assert rows_per_file(warehouse.read(SALES.name).where("product_title = 'CD'")) == [1] * 10
