@@ -1,14 +1,16 @@
 """Checking many pairs of lines at once gives what checking them one by one gives."""
 
 import random
-from itertools import combinations
+from itertools import combinations, count
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from kitsplit.llm import edit_batches, line_dedup, line_pairs, line_sketch
-from tests.llm.made_up import documents, in_small_blocks, prose, table
+from kitsplit.sources import scratch
+from tests.llm.made_up import documents, in_small_blocks, least_reachable, prose, table
 from tests.llm.test_line_dedup import edit_distance, plain_dedup
 
 
@@ -58,6 +60,47 @@ def test_lines_that_quote_one_passage_are_not_sent_once_per_pair(spark, monkeypa
     assert len(texts) < received.value <= 15 * len(texts)
 
 
+def test_the_pairs_of_lines_that_quote_one_passage_are_never_stored(spark, tmp_path, monkeypatch):
+    passage = prose(0, 24, "bb")
+    texts = [f"{prose(doc, 12)} {passage}" for doc in range(1500)]
+    folders = (f"{tmp_path}/{step}" for step in count())
+    monkeypatch.setattr(scratch, "scratch_folder", lambda *_: next(folders))
+    line_dedup.dedup_lines(documents(spark, enumerate(texts)))
+    list_entries = len(texts) * len(line_sketch.plan_bands(len(texts), 0.8))
+    assert max(pq.read_table(step).nbytes for step in tmp_path.iterdir()) <= 32 * list_entries
+
+
+@pytest.mark.parametrize("tile_pairs", [40, 1 << 21])
+def test_tiles_link_just_the_clusters_with_similar_lines_in_one_list(
+    spark, monkeypatch, tile_pairs
+):
+    monkeypatch.setattr(line_pairs, "_TILE_PAIRS", tile_pairs)
+    draw, ids = random.Random(0), range(90)
+    texts = [f"{prose(at % 9, 20, 'bb')} {at}" for at in ids]
+    clusters = [at % 4 if at < 30 else at for at in ids]
+    lists = [set(draw.sample(range(24), draw.randint(1, 2))) for _ in ids]
+    known = [*enumerate(clusters)]
+    similar = [(a, b) for a, b in combinations(ids, 2) if a % 9 == b % 9 and lists[a] & lists[b]]
+    entries = [(name, at, clusters[at]) for at in ids for name in lists[at]]
+    members = table(spark, entries, "list long, id long, cluster long")
+    lines = table(spark, enumerate(texts), "id long, line string")
+    found = line_pairs.cluster_links(
+        members, lambda wanted: lines.join(wanted, "id"), line_dedup.normalise, 0.8
+    )
+    expected = least_reachable(ids, known + similar)
+    assert 10 < len(set(expected.values())) < 50
+    assert least_reachable(ids, known + found.collect()) == expected
+
+
+def test_sifting_keeps_each_line_that_may_have_a_similar_one_in_its_list(monkeypatch):
+    texts = pa.array([prose(seed, 30, "bb") for seed in (0, 1, 2, 0, 3, 1)])
+    entries = np.column_stack([[7] * 6, range(10, 16), *line_sketch.mark_lines(texts)])[::-1]
+    kept = line_sketch._sifted(entries, 0.8).drop_columns("list").to_pydict()
+    assert kept == {"id": [11, 13, 15], "head": [None, 10, None], "mated": [True, False, True]}
+    monkeypatch.setattr(line_sketch, "_SHORT_LIST", 5)
+    assert line_sketch._sifted(entries, 0.8)["mated"].to_pylist() == [True] * 5
+
+
 @pytest.mark.parametrize("width", [0, 4, 5])
 def test_band_lists_hold_the_ids_however_far_apart(spark, width):
     ids = [7, 3, 1 << 40, 135, 40_000, 8, 9, 1 << 33]
