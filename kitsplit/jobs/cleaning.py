@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from kitsplit.functions.money import AMOUNT
 from kitsplit.functions.sales import SALE_ID
+from kitsplit.jobs.rewrite import in_bounded_tasks
 from kitsplit.operators.groups import Groups
 from kitsplit.operators.skew import lookup
 from kitsplit.sources.conform import check_columns
@@ -57,7 +58,8 @@ def remove_reloads(warehouse: Warehouse) -> DataFrame:
         sales = txn.read(SALES.name)
         reloads = materialize(find_reloads(sales))
         kept = sales.join(reloads, "recordseq", "anti")
-        txn.replace_partitions(SALES.name, partitions_of(reloads, "filedate"), kept)
+        dates = partitions_of(reloads, "filedate")
+        txn.replace_partitions(SALES.name, dates, in_bounded_tasks(kept, dates))
         txn.append(RELOADED_SALES, reloads)
     return reloads
 

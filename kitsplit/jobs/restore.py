@@ -21,7 +21,7 @@ from kitsplit.functions.sales import (
     is_item_row,
 )
 from kitsplit.functions.text import fold
-from kitsplit.jobs.rewrite import SUPERSEDED_SALES
+from kitsplit.jobs.rewrite import SUPERSEDED_SALES, in_bounded_tasks
 from kitsplit.operators.groups import Groups
 from kitsplit.operators.skew import lookup
 from kitsplit.plans.breakout import with_keys_of
@@ -76,9 +76,10 @@ def undo_calls(warehouse: Warehouse, batch: tuple[datetime.date, str] | None = N
 
         plan = materialize(_with_obstacles(standing.dropna(subset=SALE_ID), kept, children))
         plan = materialize(_with_donors(plan, children))
-        rows = kept.unionByName(_rebuilt(plan), allowMissingColumns=True)
+        rows = in_bounded_tasks(kept, dates).unionByName(_rebuilt(plan), allowMissingColumns=True)
         txn.replace_partitions(SALES.name, dates, rows)
-        txn.replace_partitions(ARCHIVE.name, dates, archive.where(~in_scope))
+        still_archived = in_bounded_tasks(archive.where(~in_scope), dates)
+        txn.replace_partitions(ARCHIVE.name, dates, still_archived)
         txn.append(UNDONE_CHILDREN, children.to(sales.schema))
         txn.append(UNDONE_ARCHIVE, archive.where(in_scope))
     passed_over = archived.where("is_superseded OR recordseq IS NULL").withColumn(

@@ -59,3 +59,18 @@ def test_queued_calls_rewrite_the_kept_sales_in_small_tasks(large_shop):
     ]
     work_off_requests(warehouse, frame(large_shop.spark, REQUESTS, queue))
     assert rows_per_file(warehouse.read(SALES.name).where("product_title = 'CD'")) == [1] * 10
+
+
+def test_queued_calls_share_out_a_large_row_group(large_shop, monkeypatch):
+    monkeypatch.setattr(rewrite, "_KEPT_PER_TASK", 160)
+    large_shop.spark.conf.set("spark.kitsplit.smallInputBytes", "0")
+    plain = [sale(key, filedate=DATES[key % 2], product_title="CD") for key in range(2, 802)]
+    parents = [sale(key, filedate=date) for key, date in enumerate(DATES)]
+    warehouse = large_shop.open(sales=parents + plain)
+    queue = [
+        {"request_id": key, "filedate": date, "accountname": "Lanterns"}
+        for key, date in enumerate(DATES)
+    ]
+    work_off_requests(warehouse, frame(large_shop.spark, REQUESTS, queue))
+    written = rows_per_file(warehouse.read(SALES.name).where("product_title = 'CD'"))
+    assert sum(written) == 810 and max(written) <= 160
