stream_breakout: write date folders without sorting the rows first

Symptom: Writing the split sales spilled to disk, and the largest write task grew with the busiest file date.
Evidence: On 1.6 million sales, one task sorted 522,331 full-width rows by date, held 436 MB and spilled. Rebalancing cannot divide what one earlier task made for one date.
Fix: Streams now keep a file open per folder, up to eight, when they append to or merge a partitioned table, so rows go straight to Parquet. Row groups are 16 MB, so eight open files buffer what one did. A task with more folders sorts the rest as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1084 -> 1029 s, shuffle 6.52 -> 6.52 GB, spill 0.31 -> 0.00 GB, read 3.10 -> 3.11 GB, longest task 12 -> 15 s, peak JVM execution memory of a task 906 -> 319 MB; at 6 GB of input CPU 6677 -> 5194 s, shuffle 39.82 -> 39.80 GB, spill 2.65 -> 0.00 GB, read 18.64 -> 18.68 GB, longest task 32 -> 28 s, peak JVM execution memory of a task 906 -> 489 MB; with hot keys, at 1 GB of input CPU 1116 -> 1032 s, shuffle 6.51 -> 6.51 GB, spill 0.26 -> 0.00 GB, read 3.09 -> 3.10 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 1007 -> 319 MB.

@@ -35,6 +35,14 @@ _TASK_BYTES = (
 WIDE_ROWS = {"spark.sql.codegen.maxFields": "40"}
 # A few shuffled bytes can be much work if they then fan out or go to many folders.
 HEAVY_WRITES = {**WIDE_ROWS, "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k"}
+# Spark sorts a task's rows by folder, and so holds them all, before it writes one. With a file
+# open per folder they pass straight through, until a task meets too many and sorts the rest.
+# Each open file buffers a row group, so these files share the usual size of one.
+OPEN_FILES = 8
+UNSORTED_WRITES = {
+    "spark.sql.maxConcurrentOutputFileWriters": str(OPEN_FILES + 1),
+    "parquet.block.size": str((128 << 20) // OPEN_FILES),
+}
 # A batch for Python is held several times over, in both processes and outside the heap. At this
 # size its buffers come from the JVM's pool; larger ones are allocated anew for each batch.
 LEAN_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "2m"}

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from kitsplit.session import STATE_ON_DISK, WIDE_ROWS, tuned
+from kitsplit.session import STATE_ON_DISK, UNSORTED_WRITES, WIDE_ROWS, tuned
 from kitsplit.sources.warehouse import Snapshot, Transaction, Warehouse
 
 _WRITES_PER_MERGE = 8
@@ -67,7 +67,11 @@ def append(
     def in_few_files(rows: DataFrame) -> DataFrame:
         return rows.hint("rebalance", *filter(None, [partition_by]))
 
-    txn.append(table, in_few_files(rows), partition_by)
+    # Rebalancing leaves a task few folders, but maybe too many rows to sort in memory: it never
+    # divides the rows that one earlier task made for one folder.
+    settings = UNSORTED_WRITES if partition_by else {}
+    with tuned(rows.sparkSession, settings):
+        txn.append(table, in_few_files(rows), partition_by)
     mark = f"appends/{table}"
     began_after = txn.marks.setdefault(f"{mark}/began", txn.version - 1)
     txn.marks[mark] = txn.marks.get(mark, 0) + 1
@@ -77,7 +81,8 @@ def append(
         txn.marks[f"{mark}/{span}"] = txn.version
         span *= _WRITES_PER_MERGE
     if after is not None:
-        txn.merge_writes(table, after, lambda recent: in_few_files(condense(recent)))
+        with tuned(txn.warehouse.spark, settings):
+            txn.merge_writes(table, after, lambda recent: in_few_files(condense(recent)))
 
 
 def upsert(txn: Transaction, table: str, keys: Sequence[str], rows: DataFrame) -> None:

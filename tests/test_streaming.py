@@ -1,17 +1,20 @@
 """Streams that are fed in parts, stopped and resumed end up where one pass would."""
 
+import datetime
 import random
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from kitsplit.session import OPEN_FILES
 from kitsplit.sources.inputs import Inputs
 from kitsplit.sources.tables import ARCHIVE, ENTRIES, EXPORT_LINES, SALES
 from kitsplit.specs import spec_sql
 from kitsplit.streaming import feeds, sales, sink
 from tests.compare import assert_same_rows, run_sql
-from tests.shop import entry, sale, values
+from tests.event_log import recorded_plans
+from tests.shop import DECEMBER, NOVEMBER, entry, sale, values
 
 # Per stream: the table it reads, how to start it, and how to read what it stored.
 STREAMS = {
@@ -87,6 +90,34 @@ def test_a_batch_whose_commit_fails_is_stored_once(shop, warehouse, monkeypatch,
     assert values(warehouse.read(ARCHIVE.name), "recordseq") == [1]
 
 
+def test_split_sales_are_written_and_merged_without_a_sort(shop, warehouse, tmp_path, monkeypatch):
+    monkeypatch.setattr(sink, "_WRITES_PER_MERGE", 2)
+    shop.fill(sales=[sale(1), sale(2, filedate=DECEMBER)]).add(SALES, [sale(3)])
+    arriving, settings = shop.stream(SALES, batch_bytes=1), dict(shop.spark.conf.getAll)
+    with recorded_plans(shop.spark, tmp_path) as plans:
+        sales.split_sales(arriving, shop.catalogue, warehouse).awaitTermination()
+    for table, rows in ((sales.SPLIT_SALES, 12), (ARCHIVE.name, 3)):
+        operators, stored = plans.operators(writing=table), warehouse.read(table)
+        assert (operators["WriteFiles"], operators["Sort"]) == (3, 0)
+        assert (stored.count(), len(stored.inputFiles())) == (rows, 2)
+    assert dict(shop.spark.conf.getAll) == settings
+
+
+def test_odd_sales_on_more_dates_than_open_files_are_all_split_or_passed(shop, warehouse):
+    dates = [DECEMBER + datetime.timedelta(days) for days in range(3 * OPEN_FILES)]
+    odd = [sale(1, filedate=None), sale(2, accountname=None), sale(3, product_title=None)]
+    odd += [sale(4, product_id=None)] * 2
+    shop.fill(sales=odd + [sale(5, filedate=date) for date in dates]).add(SALES, [])
+    arriving = shop.stream(SALES, batch_bytes=1)
+    sales.split_sales(arriving, shop.catalogue, warehouse).awaitTermination()
+
+    passed = [(1, None, False), (2, NOVEMBER, False), (3, NOVEMBER, False)]
+    children = [(4, NOVEMBER, True)] * 2 + [(5, date, True) for date in sorted(dates * 4)]
+    stored = warehouse.read(sales.SPLIT_SALES)
+    assert values(stored, "source_recordseq", "filedate", "is_child") == passed + children
+    assert values(warehouse.read(ARCHIVE.name), "recordseq") == [4, 4] + [5] * len(dates)
+
+
 def test_a_product_raises_one_alert_across_restarts(shop, warehouse):
     shop.fill(sales=[sale(1)])
     for key in (9, 5):
