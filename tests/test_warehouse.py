@@ -1,5 +1,6 @@
 """Versions, partitions and views of a warehouse, and setting one up."""
 
+import datetime
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -13,11 +14,25 @@ from kitsplit.jobs.breakout import break_out_batch
 from kitsplit.jobs.catalogue import delete_unpriced_items, load_additions
 from kitsplit.jobs.install import consolidate, define_views, install
 from kitsplit.jobs.intake import store_sales
+from kitsplit.session import OPEN_FILES
 from kitsplit.sources.conform import SchemaMismatch
 from kitsplit.sources.scratch import scratch_folder
 from kitsplit.sources.tables import ENTRIES, ITEMS, LISTINGS, SALES
 from kitsplit.sources.warehouse import ConcurrentWrite, Warehouse
-from tests.shop import DECEMBER, NOVEMBER, bundle, entry, frame, items_of, listing, sale, values
+from tests.event_log import recorded_plans
+from tests.shop import (
+    DECEMBER,
+    NOVEMBER,
+    Shop,
+    as_if_large,
+    bundle,
+    entry,
+    frame,
+    items_of,
+    listing,
+    sale,
+    values,
+)
 
 
 def files_under(folder: str) -> dict[Path, bytes]:
@@ -33,6 +48,34 @@ def test_stored_sales_round_trip_exactly_and_storing_again_adds_nothing(spark, w
     assert values(stored.drop("source_recordseq")) == values(source)
 
 
+@pytest.mark.parametrize("dates, shuffled", [(OPEN_FILES, False), (OPEN_FILES + 1, True)])
+def test_large_sales_are_shuffled_only_if_their_dates_are_mixed(spark, tmp_path, dates, shuffled):
+    shop = Shop(as_if_large(spark), tmp_path / "shop")
+    filedates = [None] + [NOVEMBER + datetime.timedelta(days) for days in range(dates - 1)]
+    for first in (0, 100):
+        shop.add(SALES, [sale(key, filedate=date) for key, date in enumerate(filedates * 2, first)])
+    settings = dict(shop.spark.conf.getAll)
+    with recorded_plans(spark, tmp_path) as plans:
+        stored = store_sales(shop.working_copy(), shop.sales)
+
+    operators = plans.operators(writing=SALES.name)
+    assert operators["WriteFiles"] == 1
+    assert operators["Exchange"] == operators["Sort"] == (1 if shuffled else 0)
+    assert len(stored.inputFiles()) == (dates if shuffled else 2 * dates)
+    assert values(stored.drop("source_recordseq")) == values(shop.sales)
+    assert dict(shop.spark.conf.getAll) == settings
+
+
+def test_repeated_and_blank_sales_are_stored_and_no_sales_empty_the_table(any_size, tmp_path):
+    shop, closed = Shop(any_size, tmp_path / "shop"), Shop(any_size, tmp_path / "closed")
+    shop.add(SALES, [sale(7), sale(7), sale(7, filedate=None), sale(None, accountname=""), {}])
+    closed.add(SALES, [])
+    warehouse = shop.working_copy()
+    for source in (shop.sales, shop.sales, closed.sales):
+        assert values(store_sales(warehouse, source).drop("source_recordseq")) == values(source)
+        assert warehouse.snapshot().last_id(SALES.name) == 7
+
+
 def test_sales_with_wrong_columns_are_refused(spark, warehouse):
     source = frame(spark, SALES, [sale()])
     wrong = source.drop("taxes").withColumns({"orders": F.lit("1"), "extra": F.lit(1)})
