stream_sales_file_intake: let the file totals fill the cache

Symptom: Every micro-batch of file lines was scanned four times to write three tables.
Evidence: The source itself is read once, but the plans held four scans of the cached lines. The first was a count whose result nobody used; it only filled the cache, and took two stages and an exchange.
Fix: The file totals read every line anyway, so they now fill the cache. The count remains for the replay of a committed micro-batch, which must still rebuild its state, and for the other cached streams.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 439 -> 380 s, shuffle 0.28 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 5.31 -> 3.57 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 876 -> 844 s, shuffle 1.63 -> 1.63 GB, spill 0.00 -> 0.00 GB, read 31.86 -> 21.43 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 36 -> 34 MB; with hot keys, at 1 GB of input CPU 403 -> 371 s, shuffle 0.28 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 5.31 -> 3.57 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -31,11 +31,12 @@ def take_in_lines(
     totals = [*counts, sales_files.accepted_net_sales().alias("net_sales")]
 
     def write(txn: Transaction, batch: DataFrame) -> None:
+        # The totals come first: they read every line, and so fill the cache for the other two.
         sink.append(txn, FILE_TOTALS, batch.groupBy("file_name").agg(*totals), condense=_per_file)
         sink.append(txn, LOADED_LINES, sales_files.accepted_rows(batch), "filedate")
         sink.append(txn, QUARANTINE, sales_files.rejected_lines(batch))
 
-    return sink.start(judged, warehouse, LOADED_LINES, write, interval)
+    return sink.start(judged, warehouse, LOADED_LINES, write, interval, write_fills_cache=True)
 
 
 def file_totals(warehouse: Warehouse) -> DataFrame:

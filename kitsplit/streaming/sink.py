@@ -26,6 +26,7 @@ def start(
     write: Callable[[Transaction, DataFrame], None],
     interval: str | None = None,
     cache: bool = True,
+    write_fills_cache: bool = False,
 ) -> StreamingQuery:
     """Call `write` with the new or changed rows of each micro-batch, inside one transaction.
 
@@ -34,16 +35,21 @@ def start(
     every `interval`, such as "1 minute", or without one until the input at hand is used up.
 
     A stream with state needs `cache`: each micro-batch must be computed once and in full, also
-    on a replay. Without state, reading wide rows again is cheaper than caching them.
+    on a replay. Without state, reading wide rows again is cheaper than caching them. Filling the
+    cache takes a pass of its own unless `write_fills_cache`, which is for a `write` whose first
+    query reads every row exactly once.
     """
     mark = f"stream/{name}"
 
     def commit(batch: DataFrame, batch_id: int) -> None:
         try:
             if cache:
-                batch.persist().count()
+                batch.persist()
             with warehouse.transaction() as txn:
-                if batch_id > txn.marks.get(mark, -1):
+                is_new = batch_id > txn.marks.get(mark, -1)
+                if cache and not (is_new and write_fills_cache):
+                    batch.count()
+                if is_new:
                     write(txn, batch)
                     txn.marks[mark] = batch_id
         finally:

@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from kitsplit.jobs.intake import LOADED_LINES, QUARANTINE
 from kitsplit.session import OPEN_FILES
 from kitsplit.sources.inputs import Inputs
 from kitsplit.sources.tables import ARCHIVE, ENTRIES, EXPORT_LINES, SALES
@@ -14,7 +15,7 @@ from kitsplit.specs import spec_sql
 from kitsplit.streaming import feeds, sales, sink
 from tests.compare import assert_same_rows, run_sql
 from tests.event_log import recorded_plans
-from tests.shop import DECEMBER, NOVEMBER, entry, sale, values
+from tests.shop import DECEMBER, NOVEMBER, entry, file_line, raw_line, sale, values
 
 # Per stream: the table it reads, how to start it, and how to read what it stored.
 STREAMS = {
@@ -118,6 +119,44 @@ def test_odd_sales_on_more_dates_than_open_files_are_all_split_or_passed(shop, w
     assert values(warehouse.read(ARCHIVE.name), "recordseq") == [4, 4] + [5] * len(dates)
 
 
+def test_file_lines_are_scanned_once_for_each_table_written(shop, warehouse, tmp_path):
+    shop.add(EXPORT_LINES, [file_line(2, raw_line())])
+    with recorded_plans(shop.spark, tmp_path) as plans:
+        feeds.take_in_lines(shop.stream(EXPORT_LINES), warehouse).awaitTermination()
+    operators = plans.operators()
+    assert operators["Scan parquet"] == 1
+    assert operators["InMemoryTableScan"] == operators["WriteFiles"] == 3
+
+
+@pytest.mark.parametrize("committed", [False, True])
+def test_odd_lines_of_a_replayed_batch_count_once(shop, warehouse, monkeypatch, committed):
+    publish = warehouse.folder.publish_text
+
+    def fail(name, text):
+        if committed:
+            publish(name, text)
+        raise OSError("storage is away")
+
+    def run():
+        feeds.take_in_lines(shop.stream(EXPORT_LINES), warehouse).awaitTermination()
+
+    # The broken lines are made up for this test.
+    texts = ["header", raw_line(), None, "", "cut", raw_line(orders="x")]
+    lines = [file_line(number, text) for number, text in enumerate(texts, start=1)]
+    lines.append(file_line(2, raw_line(net_sales="NULL"), file_name=None, filedate=None))
+    shop.add(EXPORT_LINES, lines * 2)
+    with monkeypatch.context() as broken, pytest.raises(StreamingQueryException):
+        broken.setattr(warehouse.folder, "publish_text", fail)
+        run()
+    shop.add(EXPORT_LINES, lines)
+    run()
+
+    assert warehouse.snapshot().version == 2
+    assert values(feeds.file_totals(warehouse)) == [(None, 0, 0, 0, 1, 0), ("a.tsv", 3, 1, 1, 1, 1)]
+    assert values(warehouse.read(LOADED_LINES), "file_name") == [None, "a.tsv"]
+    assert values(warehouse.read(QUARANTINE), "line_no") == [5, 6]
+
+
 def test_a_product_raises_one_alert_across_restarts(shop, warehouse):
     shop.fill(sales=[sale(1)])
     for key in (9, 5):
